@@ -1,0 +1,37 @@
+"""Streaming operators with bounded state, for when low latency matters more than stragglers.
+
+They forget what lies more than ``delay`` behind the newest time seen. For results that must not
+depend on the order of arrival, see ``strata.streaming.layers``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from strata.gold.marts import summarize
+
+
+def _with_watermark(stream: DataFrame, time: str, delay: str) -> DataFrame:
+    """Watermarks need an instant, so the zoneless ``time`` is read as UTC into ``_event_time``."""
+    moment = F.concat(F.col(time).cast("string"), F.lit("Z")).cast("timestamp_ltz")
+    return stream.withColumn("_event_time", moment).withWatermark("_event_time", delay)
+
+
+def drop_recent_repeats(stream: DataFrame, keys: Sequence[str], time: str, delay: str) -> DataFrame:
+    """Drop a row if one with the same ``keys`` came before it, within ``delay`` of its ``time``."""
+    timed = _with_watermark(stream, time, delay)
+    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_event_time")
+
+
+def closed_day_revenue(sales: DataFrame, dimensions: Sequence[str], delay: str) -> DataFrame:
+    """Revenue and number of sales per UTC day ``dt``, from a stream of sales with ``cents``.
+
+    In append mode a day is emitted once, when a sale ``delay`` past its end has been seen. Sales
+    that arrive for it after that are dropped.
+    """
+    timed = _with_watermark(sales, "data_venda", delay)
+    measures = ["receita", "qtd_vendas"]
+    days = summarize(timed, [F.window("_event_time", "1 day"), *dimensions], measures)
+    day = F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int"))
+    return days.select(day.alias("dt"), *dimensions, *measures)
