@@ -1,6 +1,6 @@
 """Questions about customers. None of them brings all purchases of one customer to one task."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from strata.model import MONTH
 from strata.operators.joins import lookup
 from strata.operators.ranking import first_and_last, top_n_per_key
 from strata.operators.sequences import over_sequence, with_position
+from strata.silver.sales import current_sales_where
 
 PURCHASE_ORDER = ("data_venda", "id_venda")
 
@@ -19,9 +20,10 @@ PURCHASE_ORDER = ("data_venda", "id_venda")
 _SKETCH_BITS = 14
 
 
-def totals_of_day(sales: DataFrame, day: date) -> DataFrame:
-    """What each customer bought on one day, numbered from the largest total down."""
-    that_day = sales.where(F.col("dt") == day)
+def totals_of_day(bronze: DataFrame, day: date) -> DataFrame:
+    """What each customer bought on one day, valid or not, numbered from the largest total down."""
+    start, time = F.lit(day).cast("timestamp_ntz"), F.col("data_venda")
+    that_day = current_sales_where(bronze, (time >= start) & (time < start + timedelta(days=1)))
     totals = summarize(that_day, ["id_cliente"], [measure("receita", "total")])
     return with_position(totals, [F.desc_nulls_last("total"), F.asc_nulls_last("id_cliente")])
 

@@ -27,7 +27,7 @@ def customer_totals_of_day(
     spark: SparkSession, folder: str, day: date = date(2026, 6, 1)
 ) -> DataFrame:
     """How much each customer bought on one day, largest total first."""
-    return customers.totals_of_day(_current(spark, folder), day)
+    return customers.totals_of_day(load(spark, folder, "vendas"), day)
 
 
 def customer_year_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from strata.model import Entity
 from strata.operators.joins import lookup
 from strata.plans.metrics import Meter
 from strata.sources.csv_files import CsvFiles
+from strata.storage.layout import as_given
 from strata.storage.scratch import materialize
 from strata.storage.table import Table
 
@@ -107,7 +108,7 @@ def load_strict(files: CsvFiles, entity: Entity, target: Table) -> DataFrame:
 
     accepted = verdicts.where(F.col("error").isNull()).select("arquivo_origem")
     rows = lookup(judged, accepted, "arquivo_origem", "left_semi")
-    target.write(rows.select(*entity.columns, "arquivo_origem"), "append")
+    target.write(rows.select(*entity.columns, "arquivo_origem"), "append", layout=as_given)
     stored = target.read_appended(after=target.version().number - 1)
     return verdicts.join(stored.groupBy("arquivo_origem").count(), "arquivo_origem", "left").select(
         F.col("arquivo_origem").alias("arquivo"),

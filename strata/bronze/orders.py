@@ -11,7 +11,8 @@ from strata.operators.nested import child_rows
 from strata.plans.metrics import Meter
 from strata.session import run_together
 from strata.sources.json_text import parse_objects
-from strata.storage.scratch import materialize
+from strata.storage.layout import as_given
+from strata.storage.scratch import workspace
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -47,13 +48,15 @@ def load_orders(messages: DataFrame, orders: Table, corrupt: Table) -> None:
         F.when(is_corrupt, F.col("payload")).alias("payload"),
     )
     meter = Meter(flat, corrupt=F.count_if("is_corrupt"))
-    flat = materialize(meter.frame)
-    sound = flat.where(~F.col("is_corrupt")).drop("is_corrupt", "payload")
-    broken = flat.where("is_corrupt").select("id_mensagem", "recebido_ts", "payload")
-    run_together(
-        orders.spark,
-        [lambda: orders.write(sound, "replace"), lambda: corrupt.write(broken, "replace")],
-    )
+    with workspace(orders.spark) as work:
+        flat = work.materialize(meter.frame)
+        sound = flat.where(~F.col("is_corrupt")).drop("is_corrupt", "payload")
+        broken = flat.where("is_corrupt").select("id_mensagem", "recebido_ts", "payload")
+        writes = [
+            lambda: orders.write(sound, "replace", layout=as_given),
+            lambda: corrupt.write(broken, "replace"),
+        ]
+        run_together(orders.spark, writes)
     log.info("orders: %d messages, %d of them corrupt", meter.get(), meter.get("corrupt"))
 
 

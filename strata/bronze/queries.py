@@ -1,20 +1,25 @@
 """Jobs and questions on the raw tables of a dataset folder."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.bronze.csv_checks import drift_report, infer_types
 from strata.bronze.orders import load_orders, order_items
 from strata.bronze.watermarks import Increment, extract_increments
 from strata.functions.custom import per_batch, per_value
 from strata.functions.times import instant
-from strata.model import ENTITIES, SALES
-from strata.operators.changes import union_labelled
+from strata.model import ENTITIES, SALES, Entity
+from strata.operators.changes import union_by_name, union_labelled
 from strata.operators.dedup import any_by_key, as_of, distinct_rows
 from strata.operators.projection import ColumnMapping, apply_mapping, apply_null_policy
 from strata.operators.sampling import preview, sample_by_key
+from strata.session import run_together
+from strata.sources.csv_files import CsvFiles
 from strata.sources.dataset import load
+from strata.storage.layout import as_given
 from strata.storage.scratch import scratch_folder
 from strata.storage.table import Table
 
@@ -87,6 +92,22 @@ def custom_discount_rule(spark: SparkSession, folder: str, factor: float = 0.9)
     )
 
 
+def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type that the values suggest for each column of each landed file."""
+    return infer_types(CsvFiles.from_line_table(load(spark, folder, "landing_csv")))
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each landed file departs from the schema of its table."""
+    lines = load(spark, folder, "landing_csv")
+
+    def report(entity: Entity) -> DataFrame:
+        files = CsvFiles.from_line_table(lines.where(F.col("tabela") == entity.name))
+        return drift_report(files, entity)
+
+    return union_by_name(run_together(spark, [partial(report, entity) for entity in ENTITIES]))
+
+
 def json_orders_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each order message once, from the stored order table (ok) or the quarantine (corrupt)."""
     orders, corrupt = Table.scratch(spark), Table.scratch(spark)
@@ -99,7 +120,7 @@ def json_orders_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def json_relationalize_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items of all order messages, as a stored child table."""
     items = order_items(load(spark, folder, "landing_json"))
-    return Table.scratch(spark).write(items, "replace").read()
+    return Table.scratch(spark).write(items, "replace", layout=as_given).read()
 
 
 def control_table(spark: SparkSession, folder: str) -> Table:

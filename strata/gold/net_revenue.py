@@ -9,6 +9,7 @@ from strata.model import MONTH
 from strata.session import run_together
 from strata.silver.returns import clean_returns
 from strata.silver.sales import Labels, valid_sales, with_cents
+from strata.storage.layout import as_given
 from strata.storage.table import Table
 
 
@@ -46,7 +47,7 @@ def build_net_revenue(
         gold.spark,
         [
             lambda: silver_sales.write(cleaned, "replace", MONTH),
-            lambda: silver_returns.write(clean_returns(returns), "replace"),
+            lambda: silver_returns.write(clean_returns(returns), "replace", layout=as_given),
         ],
     )
     return gold.write(net_revenue(silver_sales.read(), silver_returns.read()), "replace", MONTH)

@@ -22,7 +22,6 @@ from strata.silver.sales import labels_of, valid_sales
 from strata.silver.updates import merge_corrections
 from strata.sources.dataset import load
 from strata.storage.layout import partition_of
-from strata.storage.merge import partitions_holding
 from strata.storage.scratch import scratch_databases, scratch_folder
 from strata.storage.table import Table
 
@@ -73,8 +72,7 @@ def gold_refresh_months(spark: SparkSession, folder: str) -> DataFrame:
     silver = write_silver(bronze, Table.scratch(spark))
     gold = write_gold(silver.read(), Table.scratch(spark))
 
-    changed = merge_corrections(silver, corrections, labels_of(bronze))
-    refresh_months(silver, gold, changed | partitions_holding(silver, corrections.select(SALES.key)))
+    refresh_months(silver, gold, merge_corrections(silver, corrections, labels_of(bronze)))
     rewritten = [F.lit(list(month)) for month in gold.changed_partitions(since=0)]
     return gold.read().withColumn("refreshed", partition_of(MONTH).isin(rewritten))
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import names_where
-from strata.plans.size import broadcast_if_small, fits_broadcast
+from strata.plans.size import broadcast_if_small, estimated_bytes, fits_broadcast
+
+# A broadcast filter pays off on a table that is this many times larger than the filter.
+_WORTH_FILTERING = 8
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,15 +30,19 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that ``stored`` does not have, comparing all their columns with null equal to null.
+    """Each different row that ``stored`` lacks, comparing all columns with null equal to null.
 
-    When the rows are few, they filter ``stored`` first, so that it is scanned but not shuffled.
+    This is one aggregation over both, so copies collapse before the shuffle. When the rows are
+    few, they filter ``stored`` first, which is then scanned but not shuffled.
     """
-    content = F.struct(*rows.columns).alias("_content")
-    known = stored.select(content)
-    if fits_broadcast(rows) and not fits_broadcast(known):
-        known = known.join(F.broadcast(rows.select(content)), "_content", "left_semi")
-    return rows.select(content).join(known, "_content", "left_anti").select("_content.*")
+    known = stored.select(*rows.columns)
+    if fits_broadcast(rows) and estimated_bytes(known) > _WORTH_FILTERING * estimated_bytes(rows):
+        content = F.struct(*rows.columns).alias("_content")
+        wanted = F.broadcast(rows.select(content))
+        known = known.select(content).join(wanted, "_content", "left_semi").select("_content.*")
+    both = union_labelled({0: rows, 1: known}, "_stored")
+    seen = both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored"))
+    return seen.where(F.col("_stored") == 0).drop("_stored")
 
 
 def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

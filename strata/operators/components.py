@@ -7,6 +7,7 @@ so even a long chain takes a logarithmic number of passes, each on less data tha
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges = materialize(meter.frame)
         if passes and not meter.get():
             break
-        tasks = max(1, -(-meter.get() // edges_per_task))
+        tasks = max(1, ceil(meter.get() / edges_per_task))
         leaders = materialize(_leaders(edges, tasks, seed=len(passes)))
         passes.append(leaders)
         if tasks == 1:

@@ -8,8 +8,10 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from strata.functions.columns import all_of, quoted
 from strata.functions.times import EPOCH, instant, seconds_between
+from strata.plans.metrics import Meter
 from strata.plans.size import fits_broadcast
 from strata.session import local_frame, shuffle_width
+from strata.storage.scratch import materialize
 
 _FACT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
@@ -116,15 +118,17 @@ def period_join(events: DataFrame, periods: DataFrame, at: str, start: str, end:
     real = periods.where(
         F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(end) > F.col(start)))
     ).withColumn("_bits", F.coalesce(*widths, F.lit(_BUCKET_BITS[-1])))
-    filed = real.withColumn(
-        "_bucket", F.explode(F.sequence(bucket(seconds(start)), bucket(seconds(end))))
-    )
+    buckets = F.explode(F.sequence(bucket(seconds(start)), bucket(seconds(end))))
+    meter = Meter(real.withColumn("_bucket", buckets), in_use=F.collect_set("_bits"))
+    # Spark's size estimate ignores an explode, so the filed periods are measured by storing them.
+    filed = materialize(meter.frame)
 
-    in_use = real.agg(F.collect_set("_bits")).first()[0]
+    in_use = meter.get("in_use", [])
     probes = (
         events.where(F.col(at).isNotNull())
         .withColumn("_bits", F.explode(F.lit(sorted(in_use)).cast("array<int>")))
         .withColumn("_bucket", bucket(seconds(at)))
     )
     inside = (F.col(start) <= F.col(at)) & (F.col(end).isNull() | (F.col(at) < F.col(end)))
-    return lookup(probes, filed, ["_bits", "_bucket"], "inner").where(inside).drop("_bits", "_bucket")
+    place = ["_bits", "_bucket"]
+    return lookup(probes, filed, place, "inner").where(inside).drop(*place)

@@ -29,7 +29,9 @@ def child_rows(df: DataFrame, keep: Sequence[str], array: str, index: str) -> Da
 
     The fields of a struct element become columns. An empty or null array gives no row.
     """
-    rows = df.select(*keep, F.posexplode(quoted(array)).alias(index, array))
+    # A plain explode would have Spark compute the array twice more, to see that it is not empty.
+    elements = F.posexplode_outer(quoted(array)).alias(index, array)
+    rows = df.select(*keep, elements).where(F.col(quoted(index)).isNotNull())
     if isinstance(rows.schema[array].dataType, StructType):
         return rows.select(*keep, index, f"{quoted(array)}.*")
     return rows

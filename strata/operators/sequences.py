@@ -1,6 +1,7 @@
 """Row numbers and windows that do not send a whole table, or a whole key, to one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import all_of
 from strata.operators.ranking import Order
 from strata.session import local_frame, shuffle_width
-from strata.storage.scratch import freeze
+from strata.storage.scratch import freeze, materialize
 
 _BLOCKS_PER_TASK = 8
 
@@ -19,16 +20,18 @@ def with_position(df: DataFrame, order: Order, name: str = "position") -> DataFr
     The result's partitions are consecutive, sorted ranges, so writing it as it is gives sorted
     files that do not overlap.
     """
-    return _numbered(df, order, name)[0]
+    return _numbered(df, order, name, freeze)[0]
 
 
-def _numbered(df: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+def _numbered(
+    df: DataFrame, order: Order, name: str, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int]:
     """Sort into ranges, number inside each, and shift by the sizes of the ranges before it.
 
-    Range bounds come from sampling and differ between executions, so the ranges are checkpointed.
+    Range bounds come from sampling and differ between executions, so the ranges are stored.
     What is collected and broadcast is one row per range.
     """
-    ranges = freeze(
+    ranges = store(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
@@ -65,9 +68,9 @@ def over_sequence(
     that comes in from earlier blocks is given its sums so far.
     """
     running = running or {}
-    numbered, total = _numbered(df, [*keys, *order], "_position")
+    numbered, total = _numbered(df, [*keys, *order], "_position", materialize)
     blocks = shuffle_width(df.sparkSession) * _BLOCKS_PER_TASK
-    size = max(-(-total // blocks), before + after, 1)
+    size = max(ceil(total / blocks), before + after, 1)
 
     def block_of(offset: int) -> Column:
         return F.call_function("div", F.col("_position") + (offset - 1), F.lit(size))

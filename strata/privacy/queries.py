@@ -12,6 +12,7 @@ from strata.privacy.discovery import find_personal_data
 from strata.privacy.export import pseudonymized_sales
 from strata.silver.sales import Labels, current_sales
 from strata.sources.dataset import load
+from strata.storage.layout import as_given
 from strata.storage.table import Table
 
 # How sensitive each column of the customer registry is.
@@ -37,7 +38,8 @@ def pseudonymized_sales_export(
 ) -> DataFrame:
     """A stored export of valid sales with tokens for customers. Pass a secret salt in real use."""
     sales, registry = load(spark, folder, "vendas"), load(spark, folder, "clientes_pii")
-    return Table.scratch(spark).write(pseudonymized_sales(sales, registry, salt), "replace").read()
+    export = pseudonymized_sales(sales, registry, salt)
+    return Table.scratch(spark).write(export, "replace", layout=as_given).read()
 
 
 def role_row_filter(spark: SparkSession, folder: str) -> DataFrame:

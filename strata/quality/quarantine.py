@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import names_where
-from strata.operators.changes import missing_from
 from strata.plans.metrics import Meter
 from strata.storage.layout import as_given
-from strata.storage.scratch import materialize
+from strata.storage.scratch import workspace
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -30,12 +29,13 @@ def quarantine_rows(
     """
     judged = df.select(*(columns or df.columns), names_where(defects).alias("reasons"))
     meter = Meter(judged, invalid=F.count("reasons"))
-    judged = materialize(meter.frame)
-
-    invalid = judged.where(F.col("reasons").isNotNull())
-    if quarantine.exists:
-        invalid = missing_from(invalid, quarantine.read())
-    quarantine.write(invalid, "append")
-    valid.write(judged.where(F.col("reasons").isNull()).drop("reasons"), "replace", layout=as_given)
+    with workspace(df.sparkSession) as work:
+        judged = work.materialize(meter.frame)
+        invalid = judged.where(F.col("reasons").isNotNull())
+        if quarantine.exists:
+            invalid = invalid.exceptAll(quarantine.read().select(*invalid.columns))
+        quarantine.write(invalid, "append")
+        sound = judged.where(F.col("reasons").isNull()).drop("reasons")
+        valid.write(sound, "replace", layout=as_given)
     n_invalid = meter.get("invalid")
     log.info("%s: %d valid rows, %d invalid rows", valid.path, meter.get() - n_invalid, n_invalid)

@@ -16,6 +16,7 @@ from strata.silver.rebuild import rebuild_silver
 from strata.silver.sales import AS_LOADED, SILVER_COLUMNS, current_sales, defects, labels_of
 from strata.silver.updates import delete_requested, merge_corrections
 from strata.sources.dataset import load, register_bronze
+from strata.storage.layout import as_given
 from strata.storage.merge import merge
 from strata.storage.scratch import scratch_databases, scratch_folder
 from strata.storage.table import Table
@@ -60,7 +61,7 @@ def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def silver_customers_masked(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver customer table, which holds no clear tax number or email."""
     rows = masked_customers(load(spark, folder, "clientes"), load(spark, folder, "clientes_pii"))
-    return Table.scratch(spark).write(rows, "replace").read()
+    return Table.scratch(spark).write(rows, "replace", layout=as_given).read()
 
 
 def silver_delete_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +80,7 @@ def silver_time_travel(
     early = F.col("ingestao_ts") < instant(second_merge_from)
     for number, received in enumerate([early, ~early], start=1):
         updates = _unlabelled(corrections.where(received))
-        merge(sales, updates, [SALES.key], progress={"merges": number})
+        merge(sales, updates, SALES.key, progress={"merges": number})
     for version in sales.versions():
         log.info("version %d committed at %s", version.number, version.committed_at)
     return months_by_version(sales)

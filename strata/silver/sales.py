@@ -13,6 +13,7 @@ from strata.functions.times import month_columns
 from strata.model import CUSTOMERS, NO_CATEGORY, NO_REGION, PRODUCTS, SALES, Entity
 from strata.operators.dedup import latest_by_key
 from strata.operators.joins import lookup
+from strata.storage.scratch import materialize
 
 SILVER_COLUMNS = (
     "id_venda",
@@ -84,6 +85,17 @@ def current_sales(bronze: DataFrame, *extra: str) -> DataFrame:
     return with_derived(current(SALES, bronze, [*PRICED, *extra]))
 
 
+def current_sales_where(bronze: DataFrame, condition: Column) -> DataFrame:
+    """The current sales that meet a ``condition`` on Bronze columns, if few do.
+
+    Filtering first would let an outdated version stand in. So the filter only picks the ids that
+    have some such version, and only the rows of those ids are compared.
+    """
+    ids = materialize(bronze.where(condition).select(SALES.key).distinct())
+    versions = lookup(bronze.select(*PRICED, "ingestao_ts"), ids, SALES.key, "left_semi")
+    return current_sales(versions).where(condition)
+
+
 def valid_sales(bronze: DataFrame, *extra: str) -> DataFrame:
     """The current sales that are valid. An older valid version never stands in for one."""
     return current_sales(bronze, *extra).where("is_valid")
@@ -112,6 +124,11 @@ class Labels:
         rows = current(PRODUCTS, bronze).toDF("id_produto", "produto_categoria", "produto_marca")
         return cls(rows, PRODUCTS.key, {"produto_categoria": NO_CATEGORY})
 
+    def of(self, ids: DataFrame) -> DataFrame:
+        """The labels of the keys that occur in ``ids``, as a sale would get them."""
+        wanted = ids.select(self.key).distinct()
+        return self.rows.join(wanted, self.key, "left_semi").fillna(self.defaults)
+
     def attach(self, sales: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
         """Add the labels to the sales, none of which is lost or doubled."""
         return lookup(sales, self.rows, self.key, skew_from=skew_from).fillna(self.defaults)

@@ -1,12 +1,13 @@
 """Changing stored Silver without rebuilding it.
 
 Each function makes at most one new version, rewrites only the months in which a sale changes,
-returns those months, and can be repeated without effect.
+returns those months, and leaves the same rows when it is repeated.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,11 @@ from pyspark.sql import functions as F
 from strata.bronze.rows import BronzeRows
 from strata.bronze.watermarks import advance_marks, increment_after, read_marks
 from strata.errors import require
-from strata.functions.columns import any_of
 from strata.model import CUSTOMERS, ENTITIES, PRODUCTS, SALES, Entity
-from strata.operators.changes import union_by_name
-from strata.operators.joins import lookup
-from strata.silver.sales import AS_LOADED, RAW_CHANNEL, Labels, labels_of, silver_rows
+from strata.silver.sales import RAW_CHANNEL, Labels, labels_of, silver_rows
 from strata.storage.layout import Partition
-from strata.storage.merge import delete, merge
+from strata.storage.merge import apply_edits, delete, merge, plan_update, plan_upsert
+from strata.storage.scratch import workspace
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -41,32 +40,20 @@ def take_in(
     are now. A sale replaces the stored one only if it is the later version. Customer and product
     rows relabel the stored sales that they concern.
     """
-    versions = [arrived[SALES.name].select(*AS_LOADED)] if SALES.name in arrived else []
-    for entity, dimension in zip((CUSTOMERS, PRODUCTS), labels, strict=True):
-        if entity.name in arrived:
-            versions.append(_mislabelled(silver.read(), dimension, arrived[entity.name]))
-    if not versions:
-        silver.note_progress(progress or {})
-        return set()
-    updates = silver_rows(union_by_name(versions), labels)
-    months = merge(silver, updates, [SALES.key], order=_STORED_PRECEDENCE, progress=progress)
+    with workspace(silver.spark) as work:
+        plans = [
+            partial(plan_update, silver, work, dimension.of(arrived[entity.name]), entity.key)
+            for entity, dimension in zip((CUSTOMERS, PRODUCTS), labels, strict=True)
+            if entity.name in arrived
+        ]
+        if SALES.name in arrived:
+            sales = silver_rows(arrived[SALES.name], labels)
+            plans.append(partial(plan_upsert, silver, work, sales, SALES.key, _STORED_PRECEDENCE))
+        months = apply_edits(silver, run_together(silver.spark, plans), progress)
     log.info("silver %s: rewrote %d months", silver.path, len(months))
     return months
 
 
-def _mislabelled(stored: DataFrame, labels: Labels, arrived: DataFrame) -> DataFrame:
-    """The stored sales, as they were loaded, to which the ``arrived`` rows give other labels."""
-    names = [name for name in labels.rows.columns if name != labels.key]
-    fresh = (
-        labels.rows.join(arrived.select(labels.key).distinct(), labels.key, "left_semi")
-        .fillna(labels.defaults)
-        .withColumnsRenamed({name: f"_new_{name}" for name in names})
-    )
-    differs = any_of(~F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in names)
-    stale = lookup(stored, fresh, labels.key, "inner").where(differs)
-    return stale.withColumn("canal", F.col(RAW_CHANNEL)).select(*AS_LOADED)
-
-
 def catch_up(
     silver: Table, bronze: BronzeRows, control: Table, entities: Sequence[Entity] = ENTITIES
 ) -> set[Partition]:
@@ -96,7 +83,7 @@ def merge_corrections(
     silver: Table, corrections: DataFrame, labels: Sequence[Labels]
 ) -> set[Partition]:
     """Let the latest correction of each id replace the whole sale, whatever its age, or add it."""
-    return merge(silver, silver_rows(corrections, labels), [SALES.key])
+    return merge(silver, silver_rows(corrections, labels), SALES.key)
 
 
 def delete_requested(sales: Table, requests: DataFrame) -> set[Partition]:

@@ -7,7 +7,7 @@ A record is one line: quoted fields may hold commas and doubled quotes, but no l
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import csv_fields
@@ -22,7 +22,7 @@ CSV_PATTERN = "*.{csv,CSV,csv.gz,csv.bz2}"
 
 _RESERVED = (*CONTROL.fieldNames(), "dt_landing", WRITE_ID, "_line", "_ragged")
 _HEADERS = (
-    "_uri string, dt_landing date, arquivo_origem string, header array<string>, names array<string>"
+    "_file string, dt_landing date, arquivo_origem string, header array<string>, names array<string>"
 )
 
 
@@ -33,35 +33,49 @@ class CsvFiles:
     listing that Spark itself keeps for a scan; the lines never are.
     """
 
-    def __init__(self, files: LandedFiles):
-        self._files = files
-        rows = [(*row, standard_names(row.header, _RESERVED)) for row in self._first_lines()]
-        self.headers = local_frame(files.spark, rows, _HEADERS)
+    def __init__(self, first_lines: DataFrame, lines: DataFrame):
+        """Both have ``_file`` and ``_line``, the first also ``dt_landing`` and ``arquivo_origem``."""
+        header = csv_fields(F.col("_line")).alias("header")
+        found = first_lines.select("_file", "dt_landing", "arquivo_origem", header).collect()
+        rows = [(*row, standard_names(row.header, _RESERVED)) for row in sorted(found)]
+        self.headers = local_frame(lines.sparkSession, rows, _HEADERS)
         self.columns = list(dict.fromkeys(name for *_, names in rows for name in names))
+        self._lines = lines
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "CsvFiles":
-        return cls(LandedFiles.under(spark, folder, CSV_PATTERN))
+        """All CSV files at any depth below a folder."""
+        return cls.of(LandedFiles.under(spark, folder, CSV_PATTERN))
 
-    def _first_lines(self) -> list[Row]:
+    @classmethod
+    def of(cls, files: LandedFiles) -> "CsvFiles":
+        """The given files. Only the first block of each is read to find its header."""
+        file, line = F.col("_metadata.file_path").alias("_file"), F.col("value")
         starts = (
-            self._files.spark.read.text(self._files.paths)
-            .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00- ]"))
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("order"))
+            files.spark.read.text(files.paths)
+            .where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00- ]"))
+            .select(file, line, F.monotonically_increasing_id().alias("order"))
         )
-        first = starts.groupBy("file_path").agg(F.min_by("value", "order").alias("line"))
-        traced = first.withColumns(self._files.provenance(F.col("file_path")))
-        header = csv_fields(F.col("line")).alias("header")
-        return sorted(traced.select("file_path", "dt_landing", "arquivo_origem", header).collect())
+        first_lines = starts.groupBy("_file").agg(F.min_by(line, "order").alias("_line"))
 
-    def _lines(self, per_file: DataFrame) -> DataFrame:
         # A separator and a quote that no line can contain make the reader return whole lines,
         # while it still skips exactly the first line of each file.
-        reader = self._files.spark.read.options(header=True, sep="\n", quote="\r", escape="\r")
-        lines = reader.csv(self._files.paths, "_line string").select(
-            "_line", F.col("_metadata.file_path").alias("_uri")
+        reader = files.spark.read.options(header=True, sep="\n", quote="\r", escape="\r")
+        lines = reader.csv(files.paths, "_line string").select(file, "_line")
+        return cls(first_lines.withColumns(files.provenance(F.col("_file"))), lines)
+
+    @classmethod
+    def from_line_table(cls, table: DataFrame) -> "CsvFiles":
+        """Files kept as a table: a row per ``linha`` with its ``arquivo``, ``dt`` and ``cabecalho``."""
+        file = F.col("arquivo").alias("_file")
+        first_lines = table.select(file, "cabecalho", "dt", "arquivo").distinct()
+        return cls(
+            first_lines.toDF("_file", "_line", "dt_landing", "arquivo_origem"),
+            table.select(file, F.col("linha").alias("_line")),
         )
-        matched = lookup(lines, per_file, "_uri", "inner")
+
+    def _split(self, per_file: DataFrame) -> DataFrame:
+        matched = lookup(self._lines, per_file, "_file", "inner")
         return matched.withColumn("fields", csv_fields(F.col("_line")))
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:
@@ -76,7 +90,7 @@ class CsvFiles:
             {"positions": positions.cast("array<int>"), "width": F.size("names")}
         ).drop("header", "names")
         values = [F.get("fields", F.col("positions")[index]) for index in range(len(columns))]
-        return self._lines(per_file).select(
+        return self._split(per_file).select(
             *[F.when(value != "", value).alias(name) for name, value in zip(columns, values)],
             "dt_landing",
             "arquivo_origem",
@@ -86,6 +100,7 @@ class CsvFiles:
 
     def cells(self) -> DataFrame:
         """One row per non-empty field: ``arquivo_origem``, ``position`` from 0 and ``value``."""
-        lines = self._lines(self.headers.select("_uri", "arquivo_origem"))
-        fields = lines.select("arquivo_origem", F.posexplode("fields").alias("position", "value"))
-        return fields.where(F.col("value") != "")
+        lines = self._split(self.headers.select("_file", "arquivo_origem"))
+        # A plain explode would have Spark split every line twice more, to see that it has fields.
+        fields = F.posexplode_outer("fields").alias("position", "value")
+        return lines.select("arquivo_origem", fields).where(F.col("value") != "")

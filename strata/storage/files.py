@@ -1,6 +1,8 @@
 """Folder listings and small text files on whichever file system the session can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -63,6 +65,16 @@ class Location:
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator["Location"]:
+        """Make a uniquely named folder in this one, and remove that folder when the block ends."""
+        made = self.make_temporary_folder(prefix)
+        try:
+            yield made
+        finally:
+            self._fs.delete(made._path, True)
+            self._fs.cancelDeleteOnExit(made._path)
+
     def move_to(self, target: "Location") -> None:
         """Rename, refusing to replace anything."""
         if target.exists() or not self._fs.rename(self._path, target._path):

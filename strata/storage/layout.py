@@ -1,14 +1,16 @@
-"""Ways to spread rows over tasks before a partitioned write, which decides the files it leaves.
+"""Writing partitioned Parquet, and the ways to spread rows over tasks that decide its files.
 
 A layout is a function of the rows and the partition columns.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup, row_salt
+from strata.plans.scans import scan_size
 from strata.session import local_frame
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -16,6 +18,32 @@ Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 # A partition is named by its values as they are written in folder names, with None for null.
 Partition = tuple[str | None, ...]
 
+MEBIBYTE = 1024 * 1024
+
+# A few small files per partition do no harm, and spare a shuffle or keep a write parallel.
+_SMALL_FILES_PER_PARTITION = 8
+_SMALL_FILE_BYTES = 8 * MEBIBYTE
+
+# About as much text as makes a Parquet file of 128 MB.
+_TEXT_BYTES_PER_FILE = 512 * MEBIBYTE
+
+
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    *,
+    append: bool = False,
+    max_rows_per_file: int | None = None,
+    layout: Layout | None = None,
+) -> None:
+    """Write plain snappy Parquet, which any engine can read, to a new folder or by ``append``."""
+    arrange = layout or (capped(max_rows_per_file) if max_rows_per_file else balanced)
+    writer = arrange(df, partition_by).write.partitionBy(*partition_by)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
+    writer.parquet(path, "append" if append else "error", compression="snappy")
+
 
 def partition_of(columns: Sequence[str]) -> Column:
     """The partition that a row belongs to, as an array of its values."""
@@ -25,8 +53,18 @@ def partition_of(columns: Sequence[str]) -> Column:
 
 def rows_per_partition(df: DataFrame, columns: Sequence[str]) -> dict[Partition, int]:
     """The partitions that the rows belong to, each with its number of rows."""
-    counts = df.groupBy(partition_of(columns)).count().collect()
-    return {tuple(values): rows for values, rows in counts}
+    counts = df.groupBy(*columns).count().select(partition_of(columns), "count").collect()
+    return {tuple(values): rows for values, rows in counts if rows}
+
+
+def partitions_of(df: DataFrame, columns: Sequence[str]) -> set[Partition]:
+    return set(rows_per_partition(df, columns))
+
+
+def is_fragmented(scan: DataFrame, partitions: int) -> bool:
+    """Whether a scan of that many partitions opens too many small files."""
+    files, size = scan_size(scan)
+    return files > partitions * _SMALL_FILES_PER_PARTITION + size // _SMALL_FILE_BYTES
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -42,6 +80,13 @@ def as_given(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df
 
 
+def by_input_size(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """For text files that all go to one partition: merge the scan's tasks, and shuffle nothing."""
+    size = scan_size(df).bytes
+    few = min(size // MEBIBYTE, _SMALL_FILES_PER_PARTITION)
+    return df.coalesce(max(size // _TEXT_BYTES_PER_FILE, few, 1))
+
+
 def fixed_files(files: Mapping[Partition, int]) -> Layout:
     """Write each partition with the given number of tasks, and so of files; others with one."""
 
@@ -64,7 +109,7 @@ def capped(max_rows: int) -> Layout:
 
     def arrange(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         sizes = rows_per_partition(df, partition_by)
-        files = {partition: -(-rows // max_rows) for partition, rows in sizes.items()}
+        files = {partition: ceil(rows / max_rows) for partition, rows in sizes.items()}
         return fixed_files(files)(df, partition_by)
 
     return arrange

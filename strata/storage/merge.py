@@ -1,92 +1,152 @@
-"""Upserts and deletes on a stored table that rewrite only the partitions in which a row changes."""
+"""Upserts, updates and deletes that rewrite only the partitions in which a row changes.
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+Each is first planned as an ``Edit``, from the few columns that tell where it applies. Several
+edits can then be applied in one pass over those partitions, which makes one version.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.changes import upsert
+from strata.operators.changes import union_by_name
 from strata.operators.joins import lookup
 from strata.plans.metrics import Meter
 from strata.plans.size import broadcast_if_small, fits_broadcast
-from strata.storage.layout import Partition, partition_of, rows_per_partition
-from strata.storage.scratch import materialize
+from strata.session import run_together
+from strata.storage.layout import (
+    Partition,
+    as_given,
+    balanced,
+    is_fragmented,
+    partition_of,
+    partitions_of,
+)
+from strata.storage.scratch import Workspace, workspace
 from strata.storage.table import Table
 
 
-def partitions_holding(table: Table, keys: DataFrame) -> set[Partition]:
-    """The partitions with a row for one of ``keys``, found by reading the key columns alone."""
-    matches = table.read().join(broadcast_if_small(keys), keys.columns, "left_semi")
-    return set(rows_per_partition(matches, table.version().partition_by))
+@dataclass(frozen=True)
+class Edit:
+    """A change to some ``partitions``: ``apply`` joins their rows to ``side``, ``added`` are new."""
 
+    partitions: set[Partition]
+    side: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+    added: DataFrame | None = None
 
-def merge(
-    table: Table,
-    updates: DataFrame,
-    keys: Sequence[str],
-    *,
-    order: Sequence[str] = (),
-    progress: Mapping[str, Any] | None = None,
-) -> set[Partition]:
-    """Replace or insert rows by key in one new version, and return the partitions rewritten.
 
-    Both sides hold one row per key. With ``order``, a stored row that is greater in those columns
-    stays, so batches may be replayed or come out of turn. A row that moves to another partition
-    leaves its old one, and a partition left without rows is dropped.
+def plan_upsert(
+    table: Table, work: Workspace, updates: DataFrame, key: str, order: Sequence[str] = ()
+) -> Edit:
+    """Replace or insert whole rows. The table and the ``updates`` each hold one row per ``key``.
+
+    With ``order``, an update counts only if it is greater than the stored row in those columns,
+    so batches may be replayed or come out of turn.
     """
-    stored = table.version()
-    columns = stored.schema.fieldNames()
-    updates = updates.select(*columns)
-    if not stored.folders:
-        return table.write(updates, "replace_partitions", progress=progress).version().partitions
-
-    updates = materialize(updates)
-    old = _candidates(table, updates.select(*keys)).select(*keys, F.struct(*columns).alias("_old"))
-    wins = F.struct(*columns) != F.col("_old")
-    if order:
-        wins &= F.struct(*order) >= F.struct(*[F.col("_old")[c].alias(c) for c in order])
-    inserted = F.col("_old").isNull()
-    left = partition_of([f"_old.{name}" for name in stored.partition_by])
-    meter = Meter(
-        updates.join(old, list(keys), "left").where(inserted | wins),
-        entered=F.collect_set(partition_of(stored.partition_by)),
-        left=F.collect_set(F.when(~inserted, left)),
+    partition_by = table.version().partition_by
+    incoming = Meter(
+        updates.select(*table.version().schema.fieldNames()),
+        least=F.min(key),
+        greatest=F.max(key),
+        entered=F.collect_set(partition_of(partition_by)),
     )
-    changes = materialize(meter.frame.drop("_old"))
+    added = work.materialize(incoming.frame)
+    entered = set(map(tuple, incoming.get("entered", [])))
+
+    # Keys tend to grow with time, so their range lets Parquet skip most files by their statistics.
+    in_range = F.col(key).between(incoming.get("least", None), incoming.get("greatest", None))
+    challengers = added.select(key, F.struct(*order, key).alias("_new"))
+    wins = F.col("_new") > F.struct(*order, key) if order else F.lit(True)
+    contests = table.read().where(in_range).join(broadcast_if_small(challengers), key)
+    decided = Meter(
+        contests.select(key, wins.alias("_wins"), partition_of(partition_by).alias("_partition")),
+        left=F.collect_set(F.when(F.col("_wins"), F.col("_partition"))),
+        outdated=F.count_if(~F.col("_wins")),
+    )
+    verdicts = work.materialize(decided.frame.drop("_partition"))
+
+    def without(rows: DataFrame, won: bool) -> DataFrame:
+        keys = verdicts.where(F.col("_wins") == won).select(key)
+        return rows.join(broadcast_if_small(keys), key, "left_anti")
+
+    if decided.get("outdated"):
+        added = without(added, won=False)
+        entered = partitions_of(added, partition_by)
+    left = set(map(tuple, decided.get("left", [])))
+    return Edit(entered | left, verdicts, partial(without, won=True), added)
+
+
+def plan_update(table: Table, work: Workspace, values: DataFrame, column: str) -> Edit:
+    """Give every row the other columns of the one row of ``values`` that it equals in ``column``."""
+    names = [name for name in values.columns if name != column]
+    side = work.materialize(values.select(column, F.struct(*names).alias("_new")))
+    new, partition_by = F.col("_new"), table.version().partition_by
+    stored = table.read().select(column, F.struct(*names).alias("_old"), *partition_by)
+    outdated = lookup(stored, side, column, "inner").where(new != F.col("_old"))
+
+    def overwrite(rows: DataFrame) -> DataFrame:
+        updated = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in names}
+        return lookup(rows, side, column, skew_from=stored).withColumns(updated).drop("_new")
+
+    return Edit(partitions_of(outdated, partition_by), side, overwrite)
 
-    touched = {tuple(values) for side in ("entered", "left") for values in meter.get(side, [])}
-    if touched:
-        merged = upsert(table.read(partitions=touched), changes, keys)
-        table.write(merged, "replace_partitions", partitions=touched, progress=progress)
-    else:
+
+def plan_delete(table: Table, requests: DataFrame, column: str) -> Edit:
+    """Delete the rows that equal any request in ``column``. Nulls match nothing."""
+    side = requests.select(column).dropna().distinct()
+    partition_by = table.version().partition_by
+    stored = table.read().select(*dict.fromkeys([column, *partition_by]))
+    hit = partitions_of(lookup(stored, side, column, "left_semi"), partition_by)
+    return Edit(hit, side, lambda rows: lookup(rows, side, column, "left_anti", skew_from=stored))
+
+
+def apply_edits(
+    table: Table, edits: Sequence[Edit], progress: Mapping[str, Any] | None = None
+) -> set[Partition]:
+    """Rewrite the partitions that the edits touch, drop those left empty, and return them all.
+
+    If the edits are small enough to broadcast, stored rows go from file to file without a shuffle.
+    Added rows get files of their own, which a later rewrite folds in once there are too many.
+    """
+    edits = [edit for edit in edits if edit.partitions]
+    touched = {partition for edit in edits for partition in edit.partitions}
+    if not touched:
         table.note_progress(progress or {})
+        return touched
+
+    rows = table.read(partitions=touched)
+    added = [edit.added for edit in edits if edit.added is not None]
+    layout = balanced
+    if all(fits_broadcast(edit.side) for edit in edits) and not is_fragmented(rows, len(touched)):
+        layout, added = as_given, [balanced(new, table.version().partition_by) for new in added]
+    for edit in edits:
+        rows = edit.apply(rows)
+    rows = union_by_name([rows, *added])
+    table.write(rows, "replace_partitions", partitions=touched, layout=layout, progress=progress)
     return touched
 
 
-def _candidates(table: Table, keys: DataFrame) -> DataFrame:
-    """The stored rows worth shuffling to meet ``keys``: exact if these are few, else by partition."""
-    if fits_broadcast(keys):
-        return table.read().join(F.broadcast(keys), keys.columns, "left_semi")
-    return table.read(partitions=partitions_holding(table, keys))
+def merge(
+    table: Table,
+    updates: DataFrame,
+    key: str,
+    *,
+    order: Sequence[str] = (),
+    progress: Mapping[str, Any] | None = None,
+) -> set[Partition]:
+    """Upsert in one new version, and return the partitions that a row entered or left."""
+    with workspace(table.spark) as work:
+        return apply_edits(table, [plan_upsert(table, work, updates, key, order)], progress)
 
 
 def delete(table: Table, requests: DataFrame, columns: Sequence[str]) -> set[Partition]:
-    """Delete the rows that equal a request in any one of ``columns``; nulls match nothing.
+    """Delete the rows that equal a request in any one of ``columns``, and return their partitions.
 
-    Returns the partitions rewritten. Earlier versions still hold the rows until their folders are
-    purged; see ``strata.upkeep.retention.purgeable_folders``.
+    Earlier versions hold the rows until their folders are purged; see ``upkeep.retention``.
     """
-    wanted = {name: requests.select(name).dropna().distinct() for name in columns}
-    rows = table.read()
-    hits = [lookup(rows, values, name, "left_semi") for name, values in wanted.items()]
-    touched = set(
-        rows_per_partition(reduce(DataFrame.unionByName, hits), table.version().partition_by)
-    )
-    if touched:
-        affected = remaining = table.read(partitions=touched)
-        for name, values in wanted.items():
-            remaining = lookup(remaining, values, name, "left_anti", skew_from=affected)
-        table.write(remaining, "replace_partitions", partitions=touched)
-    return touched
+    plans = [partial(plan_delete, table, requests, column) for column in columns]
+    return apply_edits(table, run_together(table.spark, plans))

@@ -4,6 +4,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(Location(spark, _shared_root(spark)).make_temporary_folder("strata"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once into scratch Parquet and return it as a scan.
+@dataclass(frozen=True)
+class Workspace:
+    """A shared folder for intermediate results."""
 
-    For results that are used several times: readers prune its columns, and joins know its size.
-    """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(escape_glob(path))
+    folder: str
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Compute a frame once into Parquet and return it as a scan.
+
+        For results that are used several times: readers prune its columns, and joins know its size.
+        """
+        path = f"{self.folder}/{uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new workspace that goes when the block ends, so that a long-lived stream piles up none."""
+    with Location(spark, _shared_root(spark)).temporary_folder("strata") as folder:
+        yield Workspace(str(folder))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``Workspace.materialize`` for a result that must last as long as the application."""
+    return Workspace(scratch_folder(df.sparkSession)).materialize(df)
 
 
 def freeze(df: DataFrame) -> DataFrame:

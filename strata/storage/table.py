@@ -29,7 +29,7 @@ from strata.session import local_frame
 from strata.storage import catalog
 from strata.storage.files import Location, escape_glob
 from strata.storage.journal import Journal
-from strata.storage.layout import Layout, Partition, balanced, capped
+from strata.storage.layout import Layout, Partition, write_parquet
 from strata.storage.scratch import scratch_folder
 
 WRITE_ID = "write_id"
@@ -51,6 +51,7 @@ class Version:
     folders: list[str]
     added: list[str]
     progress: dict[str, Any]
+    catalog_name: str | None
 
     @property
     def schema(self) -> StructType:
@@ -74,7 +75,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
-        self.name = name
+        self._name = name
         self.root = Location(spark, path)
         self._journal = Journal(self.root / "_versions")
         self._current: Version | None = None
@@ -89,6 +90,11 @@ class Table:
     def path(self) -> str:
         return str(self.root)
 
+    @property
+    def name(self) -> str | None:
+        """The catalog name. It is remembered, so a job that knows only the path keeps it current."""
+        return self._name or (self._current and self._current.catalog_name)
+
     @property
     def exists(self) -> bool:
         return self._current is not None
@@ -184,11 +190,9 @@ class Table:
 
         write_id = uuid4().hex
         target = self.root / f"{WRITE_ID}={write_id}"
-        arrange = layout or (capped(max_rows_per_file) if max_rows_per_file else balanced)
-        writer = arrange(df, partition_by).write.partitionBy(*partition_by)
-        if max_rows_per_file:
-            writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-        writer.parquet(str(target), compression="snappy")
+        write_parquet(
+            df, str(target), partition_by, max_rows_per_file=max_rows_per_file, layout=layout
+        )
 
         added = [f"{target.name}/{f}".rstrip("/") for f in _partition_folders(target, partition_by)]
         kept = base.folders if base else []
@@ -224,6 +228,10 @@ class Table:
         schema = schema or self.spark.read.parquet(escape_glob(self.path), mergeSchema=True).schema
         return self._commit("append", schema, partition_by, (), folders)
 
+    def export(self, path: str, version: int | None = None) -> None:
+        """Copy a version to a new folder of plain Parquet, for readers that go by path alone."""
+        write_parquet(self.read(version), path, self.version(version).partition_by)
+
     def publish(self) -> "Table":
         """Point the catalog name at the current version. Every write does this itself."""
         if self.name:
@@ -281,6 +289,7 @@ class Table:
             folders=[*kept, *added],
             added=list(added),
             progress={**self.progress, **(progress or {})},
+            catalog_name=self.name,
         )
         self._journal.write(version.number, asdict(version))
         self._current = version

@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.money import to_amount, to_cents
 from strata.functions.times import month_columns
+from strata.gold.marts import summarize
 from strata.model import LOAD_DAY, MONTH, SALES
 from strata.operators.changes import missing_from, union_by_name
-from strata.plans.metrics import Meter
 from strata.session import run_together
 from strata.silver.sales import AS_LOADED, RAW_CHANNEL, Labels, refine, silver_rows, with_derived
 from strata.silver.updates import take_in
-from strata.storage.layout import partition_of
+from strata.storage.layout import partitions_of
 from strata.storage.scratch import materialize
 from strata.storage.table import Table
 from strata.streaming.batches import Batch, for_each_batch
@@ -122,7 +122,7 @@ def maintain_daily_revenue(
         )
         timely = with_derived(batch.appended(counted)).withColumn("qtd_vendas", F.lit(1))
         delayed = with_derived(batch.appended(late)).withColumn("n_late", F.lit(1)).drop("cents")
-        _add_to_daily(batch, customers.attach(union_by_name([timely, delayed])), daily)
+        _add_to_daily(batch, union_by_name([timely, delayed]), customers, daily)
 
     return for_each_batch(sales, checkpoint, handle, every)
 
@@ -134,35 +134,26 @@ def _pinned(labels: Sequence[Labels]) -> list[Labels]:
     return [replace(dimension, rows=rows) for dimension, rows in zip(labels, stored)]
 
 
-def _with_stored_months(rows: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The rows, computed once, and what the table holds in the months that they fall in."""
-    meter = Meter(rows, months=F.collect_set(partition_of(MONTH)))
-    rows = materialize(meter.frame)
-    return rows, table.read(partitions=map(tuple, meter.get("months", [])))
+def _stored_in_months_of(rows: DataFrame, table: Table) -> DataFrame:
+    return table.read(partitions=partitions_of(rows, MONTH))
 
 
 def _append_unseen(batch: Batch, sales: DataFrame, seen: Table) -> None:
     """Equal sales have the same date, so only the months in the batch can hold a repeat."""
     if batch.is_in(seen):
         return
-    rows = sales.select(*SALES.columns).distinct().withColumns(month_columns())
-    if seen.exists:
-        rows = missing_from(*_with_stored_months(rows, seen))
-    batch.append(seen, rows, MONTH)
+    rows = sales.select(*SALES.columns).withColumns(month_columns())
+    unseen = missing_from(rows, _stored_in_months_of(rows, seen)) if seen.exists else rows.distinct()
+    batch.append(seen, unseen, MONTH)
 
 
-def _daily_sums(parts: DataFrame) -> DataFrame:
-    sums = parts.groupBy("dt", "cliente_regiao", *MONTH).agg(
-        to_amount(F.sum("cents")).alias("receita"),
-        F.sum("qtd_vendas").alias("qtd_vendas"),
-        F.sum("n_late").alias("n_late"),
-    )
-    return sums.fillna(0, ["receita", "qtd_vendas", "n_late"])
-
-
-def _add_to_daily(batch: Batch, additions: DataFrame, daily: Table) -> None:
-    totals = _daily_sums(additions)
+def _add_to_daily(batch: Batch, additions: DataFrame, customers: Labels, daily: Table) -> None:
+    parts = [customers.attach(additions)]
     if daily.exists:
-        both = union_by_name(_with_stored_months(totals, daily))
-        totals = _daily_sums(both.withColumn("cents", to_cents(F.col("receita"))))
+        so_far = _stored_in_months_of(additions, daily)
+        parts.append(so_far.withColumn("cents", to_cents(F.col("receita"))))
+    counts = ["qtd_vendas", "n_late"]
+    measures = ["receita", *[F.sum(name).alias(name) for name in counts]]
+    totals = summarize(union_by_name(parts), ["dt", "cliente_regiao", *MONTH], measures)
+    totals = totals.fillna(0, ["receita", *counts])
     daily.write(totals, "replace_partitions", MONTH, progress=batch.progress)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from strata.errors import MissingInput
 from strata.sources.discovery import partition_columns
 from strata.storage.files import escape_glob
+from strata.storage.layout import MEBIBYTE
 from strata.storage.table import Table
 
-MEBIBYTE = 1024 * 1024
 HEALTHY_FILE_BYTES = 128 * MEBIBYTE
 WORTHWHILE_PARTITION_BYTES = MEBIBYTE
 
