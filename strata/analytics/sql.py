@@ -13,8 +13,8 @@ FROM (SELECT id_cliente, sum(cents) / 100 AS total
       FROM {CURRENT} WHERE dt = DATE '2026-06-01' GROUP BY ALL)"""
 
 CUSTOMER_YEAR_TOTALS = f"""
-SELECT id_cliente, ano, count(*) AS qtd_pedidos, count(cents) AS n_priced, sum(cents) / 100 AS total,
-       {MEAN_TICKET} AS ticket_medio, max(data_venda) AS ultima_venda
+SELECT id_cliente, ano, count(*) AS qtd_pedidos, count(cents) AS n_priced,
+       sum(cents) / 100 AS total, {MEAN_TICKET} AS ticket_medio, max(data_venda) AS ultima_venda
 FROM {CURRENT} GROUP BY ALL"""
 
 BUYING_CUSTOMERS = f"""

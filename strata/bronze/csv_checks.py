@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
@@ -10,6 +10,7 @@ from strata.functions.columns import names_where
 from strata.functions.parsing import parse
 from strata.model import Entity
 from strata.operators.joins import lookup
+from strata.operators.projection import ColumnMapping, apply_mapping
 from strata.plans.metrics import Meter
 from strata.sources.csv_files import CsvFiles
 from strata.storage.layout import as_given
@@ -25,6 +26,7 @@ _INFERABLE = {
     "double": (DoubleType(), ()),
     "timestamp": (TimestampNTZType(), ()),
 }
+_BIT = {name: 1 << position for position, name in enumerate(_INFERABLE)}
 
 
 def _typed(files: CsvFiles, entity: Entity, decimal_comma: bool) -> DataFrame:
@@ -119,11 +121,10 @@ def load_strict(files: CsvFiles, entity: Entity, target: Table) -> DataFrame:
     )
 
 
-def infer_types(files: CsvFiles) -> DataFrame:
-    """Per file and header column, the narrowest type that all of its values fit, else string."""
-    bit = {name: 1 << position for position, name in enumerate(_INFERABLE)}
+def _fitting_types(files: CsvFiles) -> DataFrame:
+    """Per file and header column, its ``n_values`` and the bits of the types that all fit."""
     fits = [
-        F.when(parse(F.col("value"), data_type).isNotNull(), sum(bit[n] for n in (name, *wider)))
+        F.when(parse(F.col("value"), data_type).isNotNull(), sum(_BIT[n] for n in (name, *wider)))
         for name, (data_type, wider) in _INFERABLE.items()
     ]
     seen = (
@@ -131,17 +132,36 @@ def infer_types(files: CsvFiles) -> DataFrame:
         .groupBy("arquivo_origem", "position")
         .agg(F.count("*").alias("n_values"), F.bit_and(F.coalesce(*fits, F.lit(0))).alias("fits"))
     )
-    narrowest = [F.when(F.col("fits").bitwiseAND(bit[name]) != 0, name) for name in _INFERABLE]
     named = files.headers.select("arquivo_origem", F.posexplode("names").alias("position", "name"))
-    return named.join(seen, ["arquivo_origem", "position"], "left").select(
+    return named.join(seen, ["arquivo_origem", "position"], "left")
+
+
+def _narrowest(fits: Column) -> Column:
+    names = [F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _BIT.items()]
+    return F.coalesce(*names, F.lit("string"))
+
+
+def infer_types(files: CsvFiles) -> DataFrame:
+    """Per file and header column, the narrowest type that all of its values fit, else string."""
+    return _fitting_types(files).select(
         F.col("arquivo_origem").alias("arquivo"),
         (F.col("position") + 1).alias("column_position"),
         F.col("name").alias("column_name"),
         F.coalesce("n_values", F.lit(0)).alias("n_values"),
-        F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"),
+        _narrowest(F.col("fits")).alias("inferred_type"),
     )
 
 
+def read_inferred(files: CsvFiles) -> DataFrame:
+    """For a source without a declared schema: each column in the narrowest type that loses nothing.
+
+    This costs one more pass, and a single odd value turns its column into text.
+    """
+    types = dict(_fitting_types(files).groupBy("name").agg(_narrowest(F.bit_and("fits"))).collect())
+    mapping = [ColumnMapping(name, name, types[name]) for name in files.columns]
+    return apply_mapping(files.records(), mapping)
+
+
 def drift_report(files: CsvFiles, entity: Entity) -> DataFrame:
     """One row per file, column and way in which it departs from the entity's schema.
 

@@ -45,14 +45,16 @@ SCHEMA_DRIFT = f"""
 WITH lines AS (
          SELECT *, CASE tabela WHEN 'vendas' THEN {SALE.split(", ")}
                                WHEN 'clientes' THEN ['id_cliente', 'nome', 'regiao']
-                               WHEN 'produtos' THEN ['id_produto', 'categoria', 'marca'] END AS wanted
+                               WHEN 'produtos' THEN ['id_produto', 'categoria', 'marca']
+                   END AS wanted
          FROM {LINES} WHERE wanted IS NOT NULL),
      files AS (
          SELECT tabela, arquivo, header, names, wanted, count(*) AS n,
                 count(*) - count(nullif(fields[list_position(names, wanted[1])], '')) AS n_no_key
          FROM lines GROUP BY 1, 2, 3, 4, 5),
      placed AS (
-         SELECT *, list_position(names, column_name) AS found, list_position(wanted, column_name) AS due
+         SELECT *, list_position(names, column_name) AS found,
+                list_position(wanted, column_name) AS due
          FROM (SELECT *, unnest(list_distinct(names || wanted)) AS column_name FROM files))
 SELECT tabela, arquivo, column_name, finding, if(finding = 'null_key', n_no_key, n) AS n_lines
 FROM (SELECT *, unnest([
@@ -97,7 +99,8 @@ _MESSAGES = """(
 
 ORDERS = f"""
 SELECT id_mensagem, recebido_ts, if(doc IS NULL, 'corrupt', 'ok') AS status,
-       doc ->> '$.pedido' AS pedido, {parsed("(doc ->> '$.data_venda')", "TIMESTAMP")} AS data_venda,
+       doc ->> '$.pedido' AS pedido,
+       {parsed("(doc ->> '$.data_venda')", "TIMESTAMP")} AS data_venda,
        doc ->> '$.canal' AS canal, try_cast(doc ->> '$.cliente.id_cliente' AS BIGINT) AS id_cliente,
        doc ->> '$.cliente.entrega.cidade' AS cidade,
        CASE WHEN doc IS NOT NULL THEN coalesce(json_array_length(doc, '$.itens'), 0) END::INT

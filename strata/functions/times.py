@@ -1,4 +1,4 @@
-"""Time expressions. The lake keeps UTC times without a zone, so the session's zone plays no role."""
+"""Time expressions. The lake keeps zoneless UTC times, so the session's zone plays no role."""
 
 from datetime import UTC, datetime
 

@@ -1,4 +1,4 @@
-"""The Gold jobs run on a dataset folder. Each writes scratch tables and returns what it stored."""
+"""The Gold jobs on a dataset folder. Each writes scratch tables and returns what it stored."""
 
 from functools import partial
 

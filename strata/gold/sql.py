@@ -4,7 +4,8 @@ from strata.silver.sql import CURRENT, VALID, corrected, derived, labelled, late
 
 # The mean of ``cents`` rounded half away from zero, in integers so that no half is missed.
 MEAN_TICKET = """
-    sign(sum(cents)) * ((2 * abs(sum(cents)) + count(cents)) // nullif(2 * count(cents), 0)) / 100"""
+    ((2 * abs(sum(cents)) + count(cents)) // nullif(2 * count(cents), 0))
+    * sign(sum(cents)) / 100"""
 
 _HEADLINE = f"""
     sum(cents) / 100 AS receita, count(*) AS qtd_vendas, {MEAN_TICKET} AS ticket_medio,

@@ -84,11 +84,15 @@ def exclusive_run(folder: Location, lease: timedelta) -> Iterator[None]:
     held_until = runs.read(number - 1).get("held_until") if number else None
     if held_until and utc_now() < datetime.fromisoformat(held_until):
         raise RunInProgress(f"another run holds {folder.parent} until {held_until} UTC")
-    try:
-        runs.write(number, {"held_until": (utc_now() + lease).isoformat()})
-    except WriteConflict as error:
-        raise RunInProgress(f"another run has just taken {folder.parent}") from error
+
+    def sign(entry: int, record: dict[str, str], if_taken: str) -> None:
+        try:
+            runs.write(entry, record)
+        except WriteConflict as error:
+            raise RunInProgress(f"another run has taken {folder.parent}, {if_taken}") from error
+
+    sign(number, {"held_until": (utc_now() + lease).isoformat()}, "just before this one")
     try:
         yield
     finally:
-        runs.write(number + 1, {"released_at": utc_now().isoformat()})
+        sign(number + 1, {"released_at": utc_now().isoformat()}, "as this one outlasted its lease")

@@ -15,7 +15,8 @@ FROM {VALID} GROUP BY id_cliente HAVING n_history > 0"""
 
 REVENUE_FORECAST = f"""
 WITH daily AS (
-         SELECT cliente_regiao, produto_categoria, dt - DATE '2025-07-22' AS t, sum(cents) / 100 AS y
+         SELECT cliente_regiao, produto_categoria, dt - DATE '2025-07-22' AS t,
+                sum(cents) / 100 AS y
          FROM {labelled(VALID)} WHERE dt BETWEEN DATE '2025-07-22' AND DATE '2026-07-20'
          GROUP BY ALL),
      calendar AS (

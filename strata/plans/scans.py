@@ -2,24 +2,47 @@
 
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from strata.errors import LakeError
+
+
+class ScanTooLarge(LakeError):
+    """A query would read more than it is allowed to."""
+
 
 class ScanSize(NamedTuple):
     files: int
     bytes: int
 
 
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
 def scan_size(df: DataFrame) -> ScanSize:
-    """The files that the plan opens after partition pruning, and their full size.
+    """The files that the plan and its subqueries open after partition pruning, and their size.
 
     For Parquet the bytes are an upper bound, as unused columns and row groups are skipped.
     """
-    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
-    files = size = 0
-    for leaf in (leaves.apply(index) for index in range(leaves.size())):
-        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
-            selected = leaf.selectedPartitions()
-            files += selected.totalNumberOfFiles()
-            size += selected.totalFileSize()
-    return ScanSize(files, size)
+    execution = df._jdf.queryExecution()
+    planner = execution.sparkSession().sessionState().planner()
+    subqueries = _items(execution.optimizedPlan().subqueriesAll())
+    plans = [execution.sparkPlan(), *(planner.plan(subquery).next() for subquery in subqueries)]
+    scans = [
+        leaf.selectedPartitions()
+        for plan in plans
+        for leaf in _items(plan.collectLeaves())
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec"
+    ]
+    files = sum(scan.totalNumberOfFiles() for scan in scans)
+    return ScanSize(files, sum(scan.totalFileSize() for scan in scans))
+
+
+def limit_scan(df: DataFrame, max_bytes: int) -> DataFrame:
+    """Return the frame, or fail before anything is read if its files exceed ``max_bytes``."""
+    files, size = scan_size(df)
+    if size > max_bytes:
+        raise ScanTooLarge(f"the query would open {files} files of {size} bytes; limit {max_bytes}")
+    return df

@@ -1,8 +1,8 @@
-"""Finding personal data in text columns, wherever in a value it stands."""
+"""Finding and removing personal data in text columns, wherever in a value it stands."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How personal data looks: a punctuated tax number, a phone, either as bare digits, an email.
@@ -13,6 +13,9 @@ PATTERNS = {
     "email": r"[A-Za-z0-9]@[A-Za-z0-9-]++\.[A-Za-z]{2}",
 }
 
+# A whole email address. It may start only where a word does, which keeps the search linear.
+_WHOLE_EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)++"
+
 
 def find_personal_data(
     df: DataFrame, columns: Sequence[str] | None = None, patterns: Mapping[str, str] = PATTERNS
@@ -30,3 +33,11 @@ def find_personal_data(
         for kind, pattern in patterns.items()
     ]
     return df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def redact(text: Column) -> Column:
+    """Free text with each piece of personal data replaced by its kind, as in "call [phone]"."""
+    others = {kind: pattern for kind, pattern in PATTERNS.items() if kind != "email"}
+    for kind, pattern in {"email": _WHOLE_EMAIL, **others}.items():
+        text = F.regexp_replace(text, pattern, f"[{kind}]")
+    return text

@@ -1,4 +1,4 @@
-"""Sales for analysts who may count customers but not know them."""
+"""Sales and returns for analysts who may count customers but not know them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strata.errors import require
 from strata.functions.masking import digits, token
 from strata.operators.joins import lookup
+from strata.privacy.discovery import redact
 from strata.silver.sales import valid_sales
 
 
@@ -26,3 +27,9 @@ def pseudonymized_sales(bronze: DataFrame, registry: DataFrame, salt: str) -> Da
         "dt",
         "valor_total",
     )
+
+
+def redacted_reasons(returns: DataFrame) -> DataFrame:
+    """Each return once, with the personal data taken out of the whole text of its reason."""
+    reasons = returns.select("id_devolucao", "id_venda", "motivo").distinct()
+    return reasons.withColumn("motivo", redact(F.col("motivo")))

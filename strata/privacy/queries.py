@@ -9,7 +9,7 @@ from strata.model import NO_REGION
 from strata.operators.changes import union_labelled
 from strata.privacy.access import visible_columns, visible_rows
 from strata.privacy.discovery import find_personal_data
-from strata.privacy.export import pseudonymized_sales
+from strata.privacy.export import pseudonymized_sales, redacted_reasons
 from strata.silver.sales import Labels, current_sales
 from strata.sources.dataset import load
 from strata.storage.layout import as_given
@@ -42,6 +42,11 @@ def pseudonymized_sales_export(
     return Table.scratch(spark).write(export, "replace", layout=as_given).read()
 
 
+def return_reasons_redacted(spark: SparkSession, folder: str) -> DataFrame:
+    """Why goods came back, without the tax numbers, phones and emails that customers wrote in."""
+    return redacted_reasons(load(spark, folder, "devolucoes"))
+
+
 def role_row_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The current sales that each role may see, by the customer's region."""
     bronze = load(spark, folder, "vendas")

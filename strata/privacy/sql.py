@@ -15,7 +15,8 @@ _TEXT_COLUMNS = {
 
 PERSONAL_DATA_HITS = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS tabela, '{column}' AS column_name, '{kind}' AS kind, count({column}) AS n_values,
+SELECT '{table}' AS tabela, '{column}' AS column_name, '{kind}' AS kind,
+       count({column}) AS n_values,
        count(*) FILTER (regexp_matches({column}, '{pattern}')) AS n_hits FROM {table}"""
     for table, columns in _TEXT_COLUMNS.items()
     for column in columns

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.model import SALES
@@ -63,3 +63,16 @@ def load_metrics(sales: DataFrame) -> DataFrame:
     fates = with_derived(survivors).select(F.inline(events)).groupBy("batch_id").agg(*counts)
     superseded = F.col("n_rows") - F.col("n_valid") - F.col("n_invalid")
     return loads.join(fates, "batch_id", "left").fillna(0).withColumn("n_superseded", superseded)
+
+
+def load_delays(sales: DataFrame) -> DataFrame:
+    """How many Bronze rows were loaded how many days after their sale, and the share in by then.
+
+    That tells how long a stream should wait for late rows, and how far back a night's load
+    reaches. Undated rows come last. The running share is taken over one row per number of days.
+    """
+    delay = F.datediff("dt_ingestao", F.col("data_venda").cast("date")).alias("delay_days")
+    ordered = Window.orderBy(F.asc_nulls_last("delay_days"))
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = F.sum("n_rows").over(ordered) / F.sum("n_rows").over(everything)
+    return sales.groupBy(delay).agg(F.count("*").alias("n_rows")).withColumn("loaded_share", share)

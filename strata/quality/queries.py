@@ -9,7 +9,7 @@ from strata.bronze.rows import BronzeRows
 from strata.model import SALES
 from strata.operators.changes import union_labelled
 from strata.quality.integrity import foreign_key_summary, orphans, reconcile_customers, repeated_ids
-from strata.quality.loads import arrivals_by_day, load_metrics
+from strata.quality.loads import arrivals_by_day, load_delays, load_metrics
 from strata.quality.profile import approximate_cardinality, dominant_values, profile
 from strata.quality.rules import REGISTRY_RULES, SALES_RULES, Rule, evaluate
 from strata.silver.sales import current
@@ -88,6 +88,11 @@ def load_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return load_metrics(load(spark, folder, "vendas"))
 
 
+def load_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their sale the rows reach Bronze."""
+    return load_delays(load(spark, folder, "vendas"))
+
+
 def landing_arrival_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each day, whether its sales files had landed by the nightly run."""
     return arrivals_by_day(load(spark, folder, "landing_csv").where(F.col("tabela") == SALES.name))

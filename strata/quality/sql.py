@@ -140,3 +140,9 @@ SELECT dt,
        count(arquivo) AS n_lines, count(arquivo) FILTER (late) AS n_late_lines,
        min(chegada_ts) AS first_arrival
 FROM calendar LEFT JOIN lines USING (dt) GROUP BY dt"""
+
+ROWS_BY_LOAD_DELAY = """
+SELECT *, sum(n_rows) OVER (ORDER BY delay_days NULLS LAST) / (SELECT count(*) FROM vendas)
+              AS loaded_share
+FROM (SELECT (dt_ingestao - data_venda::DATE)::INT AS delay_days, count(*) AS n_rows
+      FROM vendas GROUP BY ALL)"""

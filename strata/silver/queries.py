@@ -1,4 +1,4 @@
-"""The Silver jobs run on a dataset folder. Each writes scratch tables and returns what it stored."""
+"""The Silver jobs on a dataset folder. Each writes scratch tables and returns what it stored."""
 
 import logging
 from datetime import datetime

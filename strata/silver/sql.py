@@ -11,7 +11,8 @@ TRACED_ORDER = f"{SALE_ORDER}, arquivo_origem, batch_id"
 def latest(rows: str, key: str = "id_venda", order: str = SALE_ORDER) -> str:
     descending = ", ".join(f"{name} DESC NULLS LAST" for name in order.split(", "))
     return f"""(
-    SELECT * FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {descending}) = 1)"""
+    SELECT * FROM {rows}
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {descending}) = 1)"""
 
 
 def derived(rows: str) -> str:
@@ -20,7 +21,8 @@ def derived(rows: str) -> str:
            year(data_venda)::INT AS ano, month(data_venda)::INT AS mes,
            coalesce(cents > 0 AND id_cliente IS NOT NULL AND data_venda IS NOT NULL, false)
                AS is_valid
-    FROM (SELECT *, (valor_unit::DECIMAL(18, 2) * 100)::BIGINT * quantidade AS cents FROM {rows}))"""
+    FROM (SELECT *, (valor_unit::DECIMAL(18, 2) * 100)::BIGINT * quantidade AS cents
+          FROM {rows}))"""
 
 
 def customers(rows: str = "clientes") -> str:
@@ -42,7 +44,8 @@ def labelled(sales: str, customer_rows: str = "clientes", product_rows: str = "p
 
 def corrected(sales: str, corrections: str = "correcoes") -> str:
     return f"""(
-    SELECT {SALE}, ingestao_ts FROM {sales} WHERE id_venda NOT IN (SELECT id_venda FROM {corrections})
+    SELECT {SALE}, ingestao_ts FROM {sales}
+    WHERE id_venda NOT IN (SELECT id_venda FROM {corrections})
     UNION ALL SELECT {SALE}, ingestao_ts FROM {latest(corrections)})"""
 
 

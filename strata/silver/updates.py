@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from strata.bronze.rows import BronzeRows
 from strata.bronze.watermarks import advance_marks, increment_after, read_marks
 from strata.errors import require
-from strata.model import CUSTOMERS, ENTITIES, PRODUCTS, SALES, Entity
+from strata.model import CUSTOMERS, ENTITIES, MONTH, PRODUCTS, SALES, Entity
+from strata.session import run_together
 from strata.silver.sales import RAW_CHANNEL, Labels, labels_of, silver_rows
 from strata.storage.layout import Partition
 from strata.storage.merge import apply_edits, delete, merge, plan_update, plan_upsert
@@ -38,8 +39,11 @@ def take_in(
 
     ``arrived`` holds those rows by table name, and ``labels`` the customers and products as they
     are now. A sale replaces the stored one only if it is the later version. Customer and product
-    rows relabel the stored sales that they concern.
+    rows relabel the stored sales that they concern. The first sales to arrive start the table.
     """
+    if not silver.exists and SALES.name in arrived:
+        first = silver_rows(arrived[SALES.name], labels)
+        return silver.write(first, "replace", MONTH, progress=progress).version().partitions
     with workspace(silver.spark) as work:
         plans = [
             partial(plan_update, silver, work, dimension.of(arrived[entity.name]), entity.key)
@@ -60,11 +64,11 @@ def catch_up(
     """Take in the rows of ``entities`` loaded after their marks in the control table.
 
     The marks move only after Silver is written. A stop between the two makes the next run see the
-    same rows again, which changes nothing.
+    same rows again, which changes nothing. A table that does not exist yet starts from all rows.
     """
-    marks = read_marks(control)
+    marks = read_marks(control) if silver.exists else {}
     increments = {e.name: increment_after(bronze.of(e), marks.get(e.name)) for e in entities}
-    arrived = {name: new.rows for name, new in increments.items() if not new.is_empty}
+    arrived = {n: new.rows for n, new in increments.items() if not (new.is_empty and silver.exists)}
     months = take_in(silver, labels_of(bronze), arrived)
     advance_marks(control, increments)
     return months

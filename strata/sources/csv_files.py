@@ -22,7 +22,8 @@ CSV_PATTERN = "*.{csv,CSV,csv.gz,csv.bz2}"
 
 _RESERVED = (*CONTROL.fieldNames(), "dt_landing", WRITE_ID, "_line", "_ragged")
 _HEADERS = (
-    "_file string, dt_landing date, arquivo_origem string, header array<string>, names array<string>"
+    "_file string, dt_landing date, arquivo_origem string, "
+    "header array<string>, names array<string>"
 )
 
 
@@ -34,7 +35,7 @@ class CsvFiles:
     """
 
     def __init__(self, first_lines: DataFrame, lines: DataFrame):
-        """Both have ``_file`` and ``_line``, the first also ``dt_landing`` and ``arquivo_origem``."""
+        """Both have ``_file`` and ``_line``; the first also tells where each file is from."""
         header = csv_fields(F.col("_line")).alias("header")
         found = first_lines.select("_file", "dt_landing", "arquivo_origem", header).collect()
         rows = [(*row, standard_names(row.header, _RESERVED)) for row in sorted(found)]
@@ -66,7 +67,7 @@ class CsvFiles:
 
     @classmethod
     def from_line_table(cls, table: DataFrame) -> "CsvFiles":
-        """Files kept as a table: a row per ``linha`` with its ``arquivo``, ``dt`` and ``cabecalho``."""
+        """Files kept as a table of each ``linha`` with its ``arquivo``, ``dt``, ``cabecalho``."""
         file = F.col("arquivo").alias("_file")
         first_lines = table.select(file, "cabecalho", "dt", "arquivo").distinct()
         return cls(

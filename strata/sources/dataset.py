@@ -8,7 +8,10 @@ from strata.storage import catalog
 from strata.storage.files import Location, escape_glob
 
 SCHEMAS = {
-    **{entity.name: entity.bronze_schema for entity in ENTITIES},
+    **{
+        e.name: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in e.bronze_schema)
+        for e in ENTITIES
+    },
     "clientes_pii": (
         "id_cliente bigint, nome string, regiao string, cpf string, email string, "
         "telefone string, cidade string"

@@ -49,3 +49,12 @@ def discover_table(spark: SparkSession, path: str, database: str) -> str:
     spark.catalog.refreshTable(catalog.identifier(name))
     log.info("%s: %d columns, partitioned by %s", name, len(schema), partition_by)
     return name
+
+
+def discover_tables(spark: SparkSession, path: str, database: str) -> list[str]:
+    """Run ``discover_table`` on each folder directly below ``path``, and return the names."""
+    root = Location(spark, path)
+    tables = root.folders("[^_.]*")
+    if not tables:
+        raise MissingInput(f"there are no tables in {root}")
+    return [discover_table(spark, f"{root}/{table}", database) for table in tables]

@@ -31,7 +31,7 @@ from strata.storage.table import Table
 
 @dataclass(frozen=True)
 class Edit:
-    """A change to some ``partitions``: ``apply`` joins their rows to ``side``, ``added`` are new."""
+    """A change to ``partitions``: ``apply`` joins their rows to ``side``, ``added`` are new."""
 
     partitions: set[Partition]
     side: DataFrame
@@ -81,7 +81,7 @@ def plan_upsert(
 
 
 def plan_update(table: Table, work: Workspace, values: DataFrame, column: str) -> Edit:
-    """Give every row the other columns of the one row of ``values`` that it equals in ``column``."""
+    """Give every row the other columns of the row of ``values`` that it equals in ``column``."""
     names = [name for name in values.columns if name != column]
     side = work.materialize(values.select(column, F.struct(*names).alias("_new")))
     new, partition_by = F.col("_new"), table.version().partition_by

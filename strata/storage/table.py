@@ -92,7 +92,7 @@ class Table:
 
     @property
     def name(self) -> str | None:
-        """The catalog name. It is remembered, so a job that knows only the path keeps it current."""
+        """The catalog name. It is stored, so a job that knows only the path keeps it current."""
         return self._name or (self._current and self._current.catalog_name)
 
     @property
@@ -156,7 +156,8 @@ class Table:
     def files(self) -> DataFrame:
         """One row per data file with its partition columns and ``length``. No file is opened."""
         now = self.version()
-        schema = StructType([*StructType.fromDDL(_FILE), *(now.schema[c] for c in now.partition_by)])
+        partition_fields = [now.schema[name] for name in now.partition_by]
+        schema = StructType([*StructType.fromDDL(_FILE), *partition_fields])
         return self._scan(now.folders, schema, "binaryFile").select(*now.partition_by, "length")
 
     def changed_partitions(self, since: int) -> set[Partition]:

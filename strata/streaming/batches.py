@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.storage.table import Table
@@ -72,6 +72,16 @@ def for_each_batch(
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(Batch(rows, context.getLocalProperty("sql.streaming.queryId"), number))
 
+    return _start(stream.writeStream.foreachBatch(on_batch), checkpoint, every)
+
+
+def append_to_folder(
+    stream: DataFrame, path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Start writing the stream to a plain Parquet folder, each row once; see ``for_each_batch``."""
+    return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, every)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)

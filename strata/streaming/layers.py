@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.money import to_amount, to_cents
+from strata.functions.money import to_cents
 from strata.functions.times import month_columns
 from strata.gold.marts import summarize
 from strata.model import LOAD_DAY, MONTH, SALES
 from strata.operators.changes import missing_from, union_by_name
 from strata.session import run_together
-from strata.silver.sales import AS_LOADED, RAW_CHANNEL, Labels, refine, silver_rows, with_derived
+from strata.silver.sales import AS_LOADED, RAW_CHANNEL, Labels, refine, with_derived
 from strata.silver.updates import take_in
 from strata.storage.layout import partitions_of
 from strata.storage.scratch import materialize
@@ -80,12 +80,8 @@ def upsert_silver(
     labels = _pinned(labels)
 
     def handle(batch: Batch) -> None:
-        if batch.is_in(silver):
-            return
-        if silver.exists:
+        if not batch.is_in(silver):
             take_in(silver, labels, {SALES.name: batch.rows}, batch.progress)
-        else:
-            silver.write(silver_rows(batch.rows, labels), "replace", MONTH, progress=batch.progress)
 
     return for_each_batch(sales, checkpoint, handle, every)
 
@@ -143,8 +139,8 @@ def _append_unseen(batch: Batch, sales: DataFrame, seen: Table) -> None:
     if batch.is_in(seen):
         return
     rows = sales.select(*SALES.columns).withColumns(month_columns())
-    unseen = missing_from(rows, _stored_in_months_of(rows, seen)) if seen.exists else rows.distinct()
-    batch.append(seen, unseen, MONTH)
+    new = missing_from(rows, _stored_in_months_of(rows, seen)) if seen.exists else rows.distinct()
+    batch.append(seen, new, MONTH)
 
 
 def _add_to_daily(batch: Batch, additions: DataFrame, customers: Labels, daily: Table) -> None:

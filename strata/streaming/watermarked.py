@@ -1,7 +1,7 @@
 """Streaming operators with bounded state, for when low latency matters more than stragglers.
 
-They forget what lies more than ``delay`` behind the newest time seen. For results that must not
-depend on the order of arrival, see ``strata.streaming.layers``.
+They forget what lies more than ``delay`` behind the newest time seen, or before 1970. For results
+that must not depend on the order of arrival, see ``strata.streaming.layers``.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.gold.marts import summarize
+from strata.silver.sales import with_derived
 
 
 def _with_watermark(stream: DataFrame, time: str, delay: str) -> DataFrame:
@@ -19,18 +20,23 @@ def _with_watermark(stream: DataFrame, time: str, delay: str) -> DataFrame:
 
 
 def drop_recent_repeats(stream: DataFrame, keys: Sequence[str], time: str, delay: str) -> DataFrame:
-    """Drop a row if one with the same ``keys`` came before it, within ``delay`` of its ``time``."""
+    """Drop a row if one with the same ``keys`` came before it, within ``delay`` of its ``time``.
+
+    A row that is itself more than ``delay`` behind the newest one is dropped too.
+    """
     timed = _with_watermark(stream, time, delay)
     return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_event_time")
 
 
-def closed_day_revenue(sales: DataFrame, dimensions: Sequence[str], delay: str) -> DataFrame:
-    """Revenue and number of sales per UTC day ``dt``, from a stream of sales with ``cents``.
+def closed_day_revenue(bronze: DataFrame, dimensions: Sequence[str], delay: str) -> DataFrame:
+    """Revenue and number of the valid rows per UTC day ``dt``, from a stream of Bronze sales.
 
     In append mode a day is emitted once, when a sale ``delay`` past its end has been seen. Sales
-    that arrive for it after that are dropped.
+    that arrive for it after that are dropped. So are sales dated after their own load, as a single
+    one would close all days up to its date.
     """
-    timed = _with_watermark(sales, "data_venda", delay)
+    sound = F.col("is_valid") & (F.col("data_venda") <= F.col("ingestao_ts"))
+    timed = _with_watermark(with_derived(bronze).where(sound), "data_venda", delay)
     measures = ["receita", "qtd_vendas"]
     days = summarize(timed, [F.window("_event_time", "1 day"), *dimensions], measures)
     day = F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int"))

@@ -1,6 +1,8 @@
-"""Comparing Spark results with each other and with DuckDB."""
+"""Comparing Spark results with each other and with DuckDB, and looking at plans and files."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,22 +21,33 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that rounding in a float cannot put equal rows in another order."""
-    ranked = sorted(row, key=lambda value: isinstance(value, float))
-    return tuple(repr(value) if not isinstance(value, float) else f"{value + 0:.6e}" for value in ranked)
-
-
-def _rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
-
-
 def rows(df: DataFrame) -> list[tuple]:
     """The rows as tuples, in ascending order with nulls first."""
     found = [tuple(row) for row in df.collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def values(df: DataFrame, column: str) -> list:
+    """One column in ascending order with nulls first."""
+    return [value for (value,) in rows(df.select(column))]
+
+
+def plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def _sort_key(row: tuple) -> list[str]:
+    """Exact values first, so that the last bit of a float cannot reorder equal rows."""
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact + [f"{value + 0:.6e}" for value in row if isinstance(value, float)]
+
+
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+
+
 def _equal(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-9)
@@ -48,7 +61,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 def _assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
-    for got, wanted in zip(_rows(actual), _rows(expected)):
+    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_equal, got, wanted)), f"{got} != {wanted}"
 
 
