@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from strata.functions.money import to_amount
+from strata.functions.sketches import distinct_estimate, distinct_sketch
 from strata.functions.times import seconds_between
 from strata.gold.marts import measure, summarize
 from strata.model import MONTH
@@ -16,9 +17,6 @@ from strata.silver.sales import current_sales_where
 
 PURCHASE_ORDER = ("data_venda", "id_venda")
 
-# 2**14 buckets give distinct counts with a standard error below 1%.
-_SKETCH_BITS = 14
-
 
 def totals_of_day(bronze: DataFrame, day: date) -> DataFrame:
     """What each customer bought on one day, valid or not, numbered from the largest total down."""
@@ -118,11 +116,11 @@ def monthly_buyers(sales: DataFrame) -> DataFrame:
 
     Sales are reduced to one sketch per month; only those are merged in calendar order.
     """
-    sketch = F.hll_sketch_agg("id_cliente", _SKETCH_BITS).alias("sketch")
+    sketch = distinct_sketch("id_cliente").alias("sketch")
     to_date = F.hll_union_agg("sketch").over(Window.orderBy(*MONTH))
     return summarize(sales, MONTH, ["qtd_vendas", sketch]).select(
         *MONTH,
         "qtd_vendas",
-        F.hll_sketch_estimate("sketch").alias("approx_customers"),
-        F.hll_sketch_estimate(to_date).alias("approx_customers_to_date"),
+        distinct_estimate(F.col("sketch")).alias("approx_customers"),
+        distinct_estimate(to_date).alias("approx_customers_to_date"),
     )

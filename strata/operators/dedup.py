@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import quoted
+
 
 def latest_by_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
@@ -21,8 +23,8 @@ def latest_by_key(
     ranked = [name for name in dict.fromkeys([*order, *df.columns]) if name not in keys]
     extras = [column.alias(name) for name, column in aggregates.items()]
     winners = df.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"), *extras)
-    columns = [name if name in keys else F.col("_row")[name].alias(name) for name in df.columns]
-    return winners.select(*columns, *aggregates)
+    columns = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns]
+    return winners.selectExpr(*columns, *aggregates)
 
 
 def as_of(

@@ -54,15 +54,13 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     Decimal commas are accepted. Unreadable values and absent columns become null.
     """
     present = {field.name: field.dataType for field in df.schema}
-    columns = []
-    for field in schema:
-        value = F.col(quoted(field.name))
-        if field.name not in present:
-            value = F.lit(None).cast(field.dataType)
-        elif present[field.name] != field.dataType:
-            value = convert(value, present[field.name], field.dataType, decimal_comma=True)
-        columns.append(value.alias(field.name))
-    return df.select(*columns)
+    changes = {}
+    for name, target in ((field.name, field.dataType) for field in schema):
+        if name not in present:
+            changes[name] = F.lit(None).cast(target)
+        elif present[name] != target:
+            changes[name] = convert(F.col(quoted(name)), present[name], target, decimal_comma=True)
+    return df.withColumns(changes).selectExpr(*map(quoted, schema.fieldNames()))
 
 
 def apply_null_policy(

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from strata.functions.columns import all_of
+from strata.functions.sketches import distinct_estimate, distinct_sketch
 from strata.operators.ranking import top_n_per_key
 from strata.session import local_frame
 
-# 2**13 buckets give distinct counts with a standard error of about 1%.
-_SKETCH_BITS = 13
-
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` per column and value, null included.
@@ -77,18 +75,13 @@ def dominant_values(df: DataFrame, columns: Sequence[str], top: int = 10) -> Dat
 
 
 def approximate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, its non-null values and an estimate of how many different ones there are.
-
-    Only one fixed-size sketch per task and column is shuffled.
-    """
-    summaries = []
-    for name in columns:
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("n_values"),
-                F.hll_sketch_estimate(sketch).alias("approx_distinct"),
-            )
+    """Per column, its non-null values and an estimate of how many different ones there are."""
+    summaries = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("n_values"),
+            distinct_estimate(distinct_sketch(name)).alias("approx_distinct"),
         )
+        for name in columns
+    ]
     return df.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))

@@ -29,13 +29,13 @@ def discover_table(spark: SparkSession, path: str, database: str) -> str:
     appeared since. A folder that holds a versioned table is published at its current version.
     """
     folder = Location(spark, path)
-    if not folder.exists():
-        raise MissingInput(f"the folder {folder} does not exist")
     name = f"{database}.{folder.name}"
     versioned = Table(spark, path, name)
     if versioned.exists:
         versioned.publish()
         return name
+    if folder.is_empty():
+        raise MissingInput(f"there are no files in {folder}")
 
     schema = spark.read.parquet(escape_glob(str(folder)), mergeSchema=True).schema
     partition_by = partition_columns(folder)
@@ -54,7 +54,7 @@ def discover_table(spark: SparkSession, path: str, database: str) -> str:
 def discover_tables(spark: SparkSession, path: str, database: str) -> list[str]:
     """Run ``discover_table`` on each folder directly below ``path``, and return the names."""
     root = Location(spark, path)
-    tables = root.folders("[^_.]*")
+    tables = root.folders()
     if not tables:
         raise MissingInput(f"there are no tables in {root}")
     return [discover_table(spark, f"{root}/{table}", database) for table in tables]

@@ -1,15 +1,22 @@
 """Folder listings and small text files on whichever file system the session can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote, urlsplit
+from copy import copy
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from strata.errors import WriteConflict
 
+# Spark's readers skip names that start with an underscore or a point.
+VISIBLE = "[^_.]*"
+
+_SCHEME_AND_HOST = re.compile(r"^[^:/]+:(//[^/]*)?")
+
 
 def escape_glob(path: str) -> str:
     """A path in the form in which Spark's readers, which expand patterns, take it literally."""
@@ -20,18 +27,25 @@ class Location:
     """A file or folder. ``str`` gives its fully qualified path, ``/`` one below it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._to_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self._text = self._path.toString()
-        self._plain_path = self._path.toUri().getPath()
+        self._text = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self._on_same_system(f"{self._text.rstrip('/')}/{name}")
+
+    def _on_same_system(self, text: str) -> "Location":
+        other = copy(self)
+        other._text = text
+        return other
+
+    @property
+    def _path(self) -> JavaObject:
+        return self._to_path(self._text)
 
     @property
     def name(self) -> str:
@@ -39,22 +53,29 @@ class Location:
 
     @property
     def parent(self) -> "Location":
-        return Location(self._spark, (self._path.getParent() or self._path).toString())
+        return self._on_same_system((self._path.getParent() or self._path).toString())
 
     def relative(self, uri: str) -> str:
         """The plain path, relative to this folder, of a file URI as Spark reports it."""
-        return unquote(urlsplit(uri).path).removeprefix(self._plain_path).lstrip("/")
+        file, folder = (_SCHEME_AND_HOST.sub("", text) for text in (unquote(uri), self._text))
+        return file.removeprefix(folder).lstrip("/")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def folders(self, pattern: str = "*") -> list[str]:
+    def is_empty(self) -> bool:
+        """Whether there is nothing in this folder but markers and other hidden files."""
+        return not self._matches(VISIBLE)
+
+    def folders(self, pattern: str = VISIBLE) -> list[str]:
         """The folders that match a glob pattern, relative to this one and sorted."""
-        glob = Location(self._spark, f"{escape_glob(self._text)}/{pattern}")
-        found = self._fs.globStatus(glob._path) or []
+        found = self._matches(pattern)
         paths = [status.getPath().toString() for status in found if status.isDirectory()]
         return sorted(path.removeprefix(f"{self}/") for path in paths)
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._to_path(f"{escape_glob(self._text)}/{pattern}")) or []
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -89,7 +110,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file, which appears whole or not at all and must not exist yet."""
-        draft = Location(self._spark, f"{self}.{uuid4().hex}.draft")
+        draft = self._on_same_system(f"{self}.{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))

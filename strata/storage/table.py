@@ -224,7 +224,7 @@ class Table:
         if self.exists:
             raise WriteConflict(f"{self.path} is a table already")
         folders = _partition_folders(self.root, partition_by) if partition_by else []
-        if not folders:
+        if not folders and not (schema and self.root.is_empty()):
             raise MissingInput(f"{self.path} has no folders partitioned by {list(partition_by)}")
         schema = schema or self.spark.read.parquet(escape_glob(self.path), mergeSchema=True).schema
         return self._commit("append", schema, partition_by, (), folders)
@@ -260,7 +260,7 @@ class Table:
         def scan(some: Sequence[str], stored: StructType) -> DataFrame:
             paths = [escape_glob(f"{self.path}/{folder}") for folder in some]
             rows = self.spark.read.load(paths, file_format, stored, basePath=self.path)
-            return rows.select(*map(quoted, schema.fieldNames()), *also)
+            return rows.selectExpr(*map(quoted, schema.fieldNames()), *also)
 
         # Adopted folders lie one level above written ones, and one scan needs one depth.
         written = [folder for folder in folders if folder.startswith(f"{WRITE_ID}=")]

@@ -35,7 +35,7 @@ def file_health(
     table = Table(spark, path)
     if table.exists:
         scan, partition_by = table.read(metadata=True), table.version().partition_by
-    elif table.root.exists():
+    elif not table.root.is_empty():
         scan = spark.read.parquet(escape_glob(table.path))
         partition_by = partition_columns(table.root)
     else:

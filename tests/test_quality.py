@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.errors import SchemaMismatch
 from strata.model import CUSTOMERS
+from strata.quality.profile import approximate_cardinality
 from strata.quality.quarantine import quarantine_rows
 from strata.quality.rules import GateBlocked, Rule, evaluate, gate, has_length, not_null, unique
 from strata.quality.schemas import enforce_schema
@@ -71,3 +72,12 @@ def test_a_quarantine_splits_the_rows_and_does_not_grow_on_a_rerun(spark, df, ta
         quarantine_rows(df.union(df.where("a = 3")), defects, table, quarantine)
     assert rows(table.read()) == [(None, "56"), (1, "1-2"), (1, "34")]
     assert rows(quarantine.read()) == [(2, "34", "large"), *[(3, None, "no_b,large")] * 2]
+
+
+def test_estimates_do_not_change_when_rows_repeat_or_move(spark):
+    ids = spark.range(50_000, numPartitions=1).withColumn("empty", F.lit(None).cast("string"))
+    once, twice = (
+        rows(approximate_cardinality(df, ids.columns).drop("n_values"))
+        for df in (ids, ids.union(ids).repartition(5))
+    )
+    assert once == twice == [("empty", 0), ("id", pytest.approx(50_000, rel=0.05))]
