@@ -127,10 +127,13 @@ def _fitting_types(files: CsvFiles) -> DataFrame:
         F.when(parse(F.col("value"), data_type).isNotNull(), sum(_BIT[n] for n in (name, *wider)))
         for name, (data_type, wider) in _INFERABLE.items()
     ]
+    # As a grouping key a value is parsed once; inside bit_and it would be parsed twice.
     seen = (
         files.cells()
+        .groupBy("arquivo_origem", "position", F.coalesce(*fits, F.lit(0)).alias("fits"))
+        .count()
         .groupBy("arquivo_origem", "position")
-        .agg(F.count("*").alias("n_values"), F.bit_and(F.coalesce(*fits, F.lit(0))).alias("fits"))
+        .agg(F.sum("count").alias("n_values"), F.bit_and("fits").alias("fits"))
     )
     named = files.headers.select("arquivo_origem", F.posexplode("names").alias("position", "name"))
     return named.join(seen, ["arquivo_origem", "position"], "left")

@@ -15,11 +15,13 @@ A write that fails is never listed in a version, and every earlier version stays
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import pairwise
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from strata.errors import MissingInput, SchemaMismatch, WriteConflict
@@ -43,7 +45,7 @@ class Version:
     """One state of a table: its folders, and how far the job that feeds it had come."""
 
     number: int
-    write_id: str
+    id: str
     committed_at: str
     operation: str
     columns: dict
@@ -154,16 +156,24 @@ class Table:
         return self._scan([folder for v in appends for folder in v.added], last.schema)
 
     def files(self) -> DataFrame:
-        """One row per data file with its partition columns and ``length``. No file is opened."""
+        """One row per data file, which is not opened: its partition, ``folder`` and ``length``."""
         now = self.version()
         partition_fields = [now.schema[name] for name in now.partition_by]
         schema = StructType([*StructType.fromDDL(_FILE), *partition_fields])
-        return self._scan(now.folders, schema, "binaryFile").select(*now.partition_by, "length")
+        below_root = F.substr("path", F.lit(len(self.path) + 2))
+        folder = F.regexp_replace(below_root, "/[^/]*$", "").alias("folder")
+        listing = self._scan(now.folders, schema, "binaryFile")
+        return listing.select(*now.partition_by, folder, "length")
 
     def changed_partitions(self, since: int) -> set[Partition]:
-        """The partitions written or dropped after version ``since``."""
-        now = self.version()
-        return {now.partition(f) for f in set(now.folders) ^ set(self.version(since).folders)}
+        """The partitions whose rows were written or dropped after version ``since``."""
+        steps = pairwise([self.version(since), *self.versions(after=since)])
+        return {
+            new.partition(folder)
+            for old, new in steps
+            if new.operation != "rearrange"
+            for folder in set(old.folders) ^ set(new.folders)
+        }
 
     def write(
         self,
@@ -189,18 +199,19 @@ class Table:
         base = None if mode == "replace" else self._current
         schema = _evolve(base, df.schema, partition_by)
 
-        write_id = uuid4().hex
-        target = self.root / f"{WRITE_ID}={write_id}"
-        write_parquet(
-            df, str(target), partition_by, max_rows_per_file=max_rows_per_file, layout=layout
-        )
-
-        added = [f"{target.name}/{f}".rstrip("/") for f in _partition_folders(target, partition_by)]
+        added = self._add_folders(df, partition_by, layout, max_rows_per_file)
         kept = base.folders if base else []
         if mode == "replace_partitions":
             replaced = {*partitions, *(_folder_values(folder, partition_by) for folder in added)}
             kept = [folder for folder in kept if base.partition(folder) not in replaced]
-        return self._commit(mode, schema, partition_by, kept, added, progress, write_id)
+        return self._commit(mode, schema, partition_by, kept, added, progress)
+
+    def rearrange(self, folders: Sequence[str], layout: Layout) -> "Table":
+        """Replace some of the current folders by the same rows in other files."""
+        now = self.version()
+        added = self._add_folders(self._scan(folders, now.schema), now.partition_by, layout)
+        kept = sorted(set(now.folders) - set(folders))
+        return self._commit("rearrange", now.schema, now.partition_by, kept, added)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> "Table":
         """Take partitions out of the table without reading or writing any row."""
@@ -241,7 +252,7 @@ class Table:
             catalog.publish(
                 self.spark,
                 self.name,
-                snapshot_id=f"{now.number:010d}_{now.write_id[:8]}",
+                snapshot_id=f"{now.number:010d}_{now.id[:8]}",
                 root=self.path,
                 schema=now.schema.add(WRITE_ID, StringType()),
                 partition_by=partition_by,
@@ -270,6 +281,17 @@ class Table:
         rows = scan(written, StructType([*schema]).add(WRITE_ID, StringType()))
         return rows.unionByName(scan(adopted, schema)) if adopted else rows
 
+    def _add_folders(
+        self,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        layout: Layout | None,
+        max_rows: int | None = None,
+    ) -> list[str]:
+        target = self.root / f"{WRITE_ID}={uuid4().hex}"
+        write_parquet(df, str(target), partition_by, max_rows_per_file=max_rows, layout=layout)
+        return [f"{target.name}/{f}".rstrip("/") for f in _partition_folders(target, partition_by)]
+
     def _commit(
         self,
         operation: str,
@@ -278,11 +300,10 @@ class Table:
         kept: Sequence[str],
         added: Sequence[str] = (),
         progress: Mapping[str, Any] | None = None,
-        write_id: str | None = None,
     ) -> "Table":
         version = Version(
             number=self._current.number + 1 if self._current else 0,
-            write_id=write_id or uuid4().hex,
+            id=uuid4().hex,
             committed_at=utc_now().isoformat(),
             operation=operation,
             columns=schema.toNullable().jsonValue(),

@@ -8,6 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.storage.table import Table
+from strata.upkeep.compaction import compact
+
+# A stream is its table's only writer, so it merges its own small files, after this many batches.
+BATCHES_PER_COMPACTION = 50
 
 
 def read_folder(
@@ -50,6 +54,8 @@ class Batch:
         """Append rows made from this batch, unless an earlier attempt did."""
         if not self.is_in(table):
             table.write(rows, "append", partition_by, progress=self.progress)
+        if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(table)
 
     def appended(self, table: Table) -> DataFrame:
         """The rows that this batch appended to a table, in whichever attempt, as read back."""

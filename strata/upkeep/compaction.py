@@ -1,31 +1,44 @@
 """Merging the small files that repeated appends leave behind."""
 
 import logging
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from strata.storage.layout import Partition, fixed_files, partition_of
+from strata.storage.layout import Partition, fixed_files
 from strata.storage.table import Table
 from strata.upkeep.health import HEALTHY_FILE_BYTES
 
 log = logging.getLogger(__name__)
 
+# Files are small if they average less than this part of the target size.
+_SMALL_SHARE = 0.75
+
 
 def compact(table: Table, target_bytes: int = HEALTHY_FILE_BYTES) -> set[Partition]:
-    """Rewrite the partitions that have more files than their size calls for, and return them.
+    """Merge the small files of each partition, and return the partitions that had some to merge.
 
-    Each gets files of one to two times ``target_bytes``, or a single smaller one. All partitions
-    are written in one job and become visible in one version, so a stop loses and doubles nothing.
+    Folders of large files are not touched, so the work follows the small files and not the table.
+    They become files of one to two times ``target_bytes``, or a single smaller one, all in one
+    version, so a stop loses and doubles nothing.
     """
-    partition = partition_of(table.version().partition_by)
-    sizes = table.files().groupBy(partition).agg(F.count("*"), F.sum("length")).collect()
-    wanted = {
-        tuple(values): max(1, size // target_bytes)
-        for values, files, size in sizes
-        if (files - 1) * target_bytes >= size
-    }
-    if wanted:
-        rows = table.read(partitions=wanted)
-        table.write(rows, "replace_partitions", partitions=wanted, layout=fixed_files(wanted))
-    log.info("%s: compacted %d of %d partitions", table.path, len(wanted), len(sizes))
+    now = table.version()
+    folders = (
+        table.files()
+        .groupBy("folder")
+        .agg(F.count("*").alias("files"), F.sum("length").alias("size"))
+        .where(F.col("size") / F.col("files") < target_bytes * _SMALL_SHARE)
+    )
+    small = defaultdict(list)
+    for found in folders.collect():
+        small[now.partition(found.folder)].append(found)
+
+    sources, wanted = [], {}
+    for partition, parts in small.items():
+        if sum(part.files for part in parts) > 1:
+            sources += [part.folder for part in parts]
+            wanted[partition] = max(1, sum(part.size for part in parts) // target_bytes)
+    if sources:
+        table.rearrange(sources, fixed_files(wanted))
+    log.info("%s: compacted %d of %d partitions", table.path, len(wanted), len(now.partitions))
     return set(wanted)

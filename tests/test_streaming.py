@@ -66,6 +66,14 @@ def test_each_delivered_message_is_appended_once(spark, feed_with_crash):
     assert len(set(values(bronze.read(), "batch_id"))) == 2
 
 
+def test_a_stream_merges_its_own_small_files(table, feed, monkeypatch):
+    monkeypatch.setattr("strata.streaming.batches.BATCHES_PER_COMPACTION", 3)
+    for number in range(3):
+        feed(partial(layers.append_first_occurrences, output=table), [sale(number)])
+    assert values(table.read(), "id_venda") == [0, 1, 2]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_repeats_are_dropped_however_late_they_come(spark, feed_with_crash):
     output = CrashesOnce.scratch(spark)
     first = [sale(1), sale(1), sale(2, data_venda=None, canal=None)]

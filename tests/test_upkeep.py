@@ -50,6 +50,18 @@ def test_compaction_splits_a_large_partition_by_the_target_size(fragmented):
     assert values(fragmented.files(), "part") == [None, None, None, 0]
 
 
+def test_compaction_leaves_large_files_alone_and_counts_as_no_change(spark, table):
+    (large,) = table.write(spark.range(50_000), "append").read().inputFiles()
+    for _ in range(3):
+        table.write(spark.range(5), "append")
+    compact(table, target_bytes=100_000)
+    files = table.read().inputFiles()
+    assert len(files) == 2 and large in files
+    assert table.read().count() == 50_015
+    assert table.changed_partitions(since=3) == set()
+    assert table.read_appended(after=3).count() == 0
+
+
 def test_a_compaction_that_stops_loses_and_doubles_nothing(fragmented, monkeypatch):
     monkeypatch.setattr("strata.upkeep.compaction.fixed_files", lambda _: lambda df, _: failing(df))
     with pytest.raises(PySparkException):
