@@ -33,6 +33,8 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         return {"action": "store_true"}
     if get_origin(kind) is Literal:
         option = {"choices": get_args(kind)}
+    elif get_origin(kind) is list:
+        option = {"nargs": "+"}
     else:
         kind, *_ = get_args(kind) or [kind]
         option = {"type": _READERS.get(kind, kind)}

@@ -9,21 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.bronze import bookmark
 from strata.bronze.database import extract_table
 from strata.bronze.ingest import ingest
-from strata.bronze.rows import BronzeRows, typed
+from strata.bronze.orders import load_orders, order_items
+from strata.bronze.rows import BronzeRows, read_entity, typed
+from strata.gold import marts
 from strata.gold.dashboard import follow, rebuild_gold
+from strata.gold.star import Star
 from strata.lake.chain import Lake
-from strata.model import SALES
+from strata.model import CUSTOMERS, SALES
 from strata.plans.scans import limit_scan
+from strata.quality.quarantine import quarantine_sales
 from strata.quality.rules import SALES_RULES, gate
 from strata.reports import find_report
 from strata.silver import updates
+from strata.silver.customers import masked_customers
 from strata.silver.rebuild import rebuild_silver
-from strata.silver.sales import labels_of
+from strata.silver.sales import labels_of, with_cents
 from strata.sources import synthetic
 from strata.sources.discovery import discover_tables
 from strata.sources.jdbc import Database
 from strata.storage import catalog
-from strata.storage.layout import MEBIBYTE
+from strata.storage.layout import MEBIBYTE, as_given
 from strata.storage.table import Table
 from strata.streaming.batches import read_folder
 from strata.streaming.layers import upsert_silver
@@ -146,6 +151,59 @@ def stream(
     query.awaitTermination()
 
 
+def orders(spark: SparkSession, messages_path: str, output_root: str) -> None:
+    """Turn Parquet of JSON order messages into tables of orders, items and corrupt messages."""
+    messages = spark.read.parquet(messages_path)
+    sound, items, corrupt = (
+        Table(spark, f"{output_root}/{name}") for name in ("pedidos", "itens", "quarentena")
+    )
+    load_orders(messages, sound, corrupt)
+    items.write(order_items(messages), "replace", layout=as_given)
+
+
+def quarantine(spark: SparkSession, bronze_db: str, valid_path: str, quarantine_path: str) -> None:
+    """Split the current sales into a table of valid ones and a quarantine that gives reasons."""
+    sales = read_entity(spark, bronze_db, SALES)
+    quarantine_sales(sales, Table(spark, valid_path), Table(spark, quarantine_path))
+
+
+def mask_customers(
+    spark: SparkSession, bronze_db: str, registry_path: str, silver_path: str
+) -> None:
+    """Rebuild Silver customers with the registry's tax numbers masked and its emails hashed."""
+    customers = read_entity(spark, bronze_db, CUSTOMERS)
+    rows = masked_customers(customers, spark.read.parquet(registry_path))
+    Table(spark, silver_path).write(rows, "replace", layout=as_given)
+
+
+def _valid_silver(spark: SparkSession, silver_db: str) -> DataFrame:
+    return with_cents(catalog.read_table(spark, f"{silver_db}.{SALES.name}").where("is_valid"))
+
+
+def mart(
+    spark: SparkSession, silver_db: str, gold_path: str, dimensions: list[str], measures: list[str]
+) -> None:
+    """Rebuild a Gold table of named measures, such as receita, by any columns of Silver."""
+    marts.build_mart(_valid_silver(spark, silver_db), Table(spark, gold_path), dimensions, measures)
+
+
+def top_customers(
+    spark: SparkSession, bronze_db: str, silver_db: str, gold_path: str, count: int = 100
+) -> None:
+    """Rebuild the Gold table of the customers with the most revenue."""
+    customers = read_entity(spark, bronze_db, CUSTOMERS)
+    best = marts.top_customers(_valid_silver(spark, silver_db), customers, count)
+    Table(spark, gold_path).write(best, "replace")
+
+
+def star(
+    spark: SparkSession, bronze_db: str, silver_db: str, gold_root: str, gold_db: str | None = None
+) -> None:
+    """Rebuild the sales fact and its customer and product dimensions, for BI tools."""
+    labels = labels_of(BronzeRows.from_catalog(spark, bronze_db))
+    Star.at(spark, gold_root, gold_db).rebuild(_valid_silver(spark, silver_db), labels)
+
+
 def check(spark: SparkSession, table: str, on_fail: FailureMode = "block") -> None:
     """Hold a sales table of the catalog to the quality rules."""
     log.info("%s: %s", table, gate(catalog.read_table(spark, table), SALES_RULES, on_fail))
@@ -223,6 +281,12 @@ COMMANDS = (
     delete,
     refresh_gold,
     stream,
+    orders,
+    quarantine,
+    mask_customers,
+    mart,
+    top_customers,
+    star,
     check,
     sql,
     report,

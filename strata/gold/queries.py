@@ -54,7 +54,8 @@ def gold_top_customers(spark: SparkSession, folder: str, k: int = 100) -> DataFr
 
 def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sales fact, joined to its stored customer and product dimensions."""
-    star = Star.at(spark, scratch_folder(spark)).rebuild(BronzeRows.from_dataset(spark, folder))
+    bronze, star = BronzeRows.from_dataset(spark, folder), Star.at(spark, scratch_folder(spark))
+    star.rebuild(valid_sales(bronze.sales), labels_of(bronze), skew_from=bronze.sales)
     rows = star.joined().drop(*MONTH)
     keys = [SALES.key, *star.dimensions]
     return rows.select(*keys, *[name for name in rows.columns if name not in keys])

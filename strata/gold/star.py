@@ -1,18 +1,18 @@
 """Valid sales as a star for BI tools: a narrow fact table and two dimension tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.bronze.rows import BronzeRows
 from strata.model import MONTH
 from strata.operators.changes import union_by_name
 from strata.operators.joins import lookup
 from strata.operators.sequences import with_position
 from strata.session import local_frame, run_together
-from strata.silver.sales import Labels, labels_of, valid_sales
+from strata.silver.sales import Labels
 from strata.storage.table import Table
 
 # The key of the one dimension row that all null and unregistered ids share.
@@ -36,20 +36,23 @@ class Star:
         dimensions = {"cliente_key": table("dim_cliente"), "produto_key": table("dim_produto")}
         return cls(table("fato_vendas"), dimensions)
 
-    def rebuild(self, bronze: BronzeRows) -> "Star":
-        """Replace the dimensions, then the fact.
+    def rebuild(
+        self, sales: DataFrame, dimensions: Sequence[Labels], skew_from: DataFrame | None = None
+    ) -> "Star":
+        """Replace the customer and product dimensions, then the fact from the valid ``sales``.
 
         An id keeps its key from one build to the next, so the previous fact still joins correctly
-        while the new one is being written.
+        while the new one is being written. See ``lookup`` for ``skew_from``.
         """
-        parts = list(zip(self.dimensions.items(), labels_of(bronze), strict=True))
+        parts = list(zip(self.dimensions.items(), dimensions, strict=True))
         jobs = [partial(_write_dimension, table, key, labels) for (key, table), labels in parts]
         run_together(self.fact.spark, jobs)
 
-        facts = valid_sales(bronze.sales).select(*_FACT_COLUMNS)
+        facts = sales.select(*_FACT_COLUMNS)
+        skew_from = sales if skew_from is None else skew_from
         for (key, table), labels in parts:
             keys = table.read().select(labels.key, key)
-            facts = lookup(facts, keys, labels.key, skew_from=bronze.sales)
+            facts = lookup(facts, keys, labels.key, skew_from=skew_from)
         facts = facts.fillna(UNKNOWN_KEY, list(self.dimensions))
         self.fact.write(facts.select(*self.dimensions, *_FACT_COLUMNS), "replace", MONTH)
         return self

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import names_where
 from strata.plans.metrics import Meter
+from strata.silver.sales import AS_LOADED, current_sales, defects
 from strata.storage.layout import as_given
 from strata.storage.scratch import workspace
 from strata.storage.table import Table
@@ -17,17 +18,17 @@ log = logging.getLogger(__name__)
 
 def quarantine_rows(
     df: DataFrame,
-    defects: Mapping[str, Column],
+    faults: Mapping[str, Column],
     valid: Table,
     quarantine: Table,
     columns: Sequence[str] | None = None,
 ) -> None:
-    """Append the rows with a defect to ``quarantine``, and replace ``valid`` by all others.
+    """Append the rows with a fault to ``quarantine``, and replace ``valid`` by all others.
 
-    Both get ``columns`` (default: all); the quarantine also names the defects in ``reasons``. It
+    Both get ``columns`` (default: all); the quarantine also names the faults in ``reasons``. It
     is written first and skips rows that it has, so no row is lost by a stop or added by a rerun.
     """
-    judged = df.select(*(columns or df.columns), names_where(defects).alias("reasons"))
+    judged = df.select(*(columns or df.columns), names_where(faults).alias("reasons"))
     meter = Meter(judged, invalid=F.count("reasons"))
     with workspace(df.sparkSession) as work:
         judged = work.materialize(meter.frame)
@@ -39,3 +40,9 @@ def quarantine_rows(
         valid.write(sound, "replace", layout=as_given)
     n_invalid = meter.get("invalid")
     log.info("%s: %d valid rows, %d invalid rows", valid.path, meter.get() - n_invalid, n_invalid)
+
+
+def quarantine_sales(bronze: DataFrame, valid: Table, quarantine: Table) -> None:
+    """Split the current sales by validity. An older valid version never stands in for one."""
+    sales = current_sales(bronze, "canal", "ingestao_ts")
+    quarantine_rows(sales, defects(), valid, quarantine, [*AS_LOADED, "valor_total"])

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from strata.bronze.rows import BronzeRows
 from strata.functions.times import instant
 from strata.model import MONTH, SALES
-from strata.quality.quarantine import quarantine_rows
+from strata.quality.quarantine import quarantine_sales
 from strata.silver.customers import masked_customers
 from strata.silver.history import change_report, months_by_version
 from strata.silver.rebuild import rebuild_silver
-from strata.silver.sales import AS_LOADED, SILVER_COLUMNS, current_sales, defects, labels_of
+from strata.silver.sales import SILVER_COLUMNS, current_sales, labels_of
 from strata.silver.updates import delete_requested, merge_corrections
 from strata.sources.dataset import load, register_bronze
 from strata.storage.layout import as_given
@@ -52,9 +52,8 @@ def silver_merge_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The invalid current sales with their reasons, as set aside from the valid ones."""
-    sales = current_sales(load(spark, folder, "vendas"), "canal", "ingestao_ts")
     valid, quarantine = Table.scratch(spark), Table.scratch(spark)
-    quarantine_rows(sales, defects(), valid, quarantine, [*AS_LOADED, "valor_total"])
+    quarantine_sales(load(spark, folder, "vendas"), valid, quarantine)
     return quarantine.read()
 
 

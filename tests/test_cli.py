@@ -4,10 +4,14 @@ import shlex
 
 import pytest
 
+from strata.bronze.sql import ORDER_ITEMS
 from strata.cli import main
+from strata.gold.sql import TOP_CUSTOMERS
+from strata.silver.queries import catalogued_silver
+from strata.silver.sql import MASKED_CUSTOMERS, QUARANTINED_SALES
 from strata.storage.table import Table
 from tests.builders import bronze_frame, sale
-from tests.compare import assert_same, values
+from tests.compare import assert_matches_sql, assert_same, values
 
 
 @pytest.fixture
@@ -93,6 +97,28 @@ def test_a_lake_can_be_checked_and_kept_up(spark, strata, lake, tmp_path, capsys
     assert shown.count("/dt_ingestao=2026-08-01") == 3
 
 
+def test_further_tables_are_built_from_the_layers(spark, strata, prefix, awkward_data, tmp_path):
+    def stored(name):
+        return Table(spark, f"{tmp_path}/{name}").read()
+
+    catalogued_silver(spark, awkward_data, prefix)
+    bronze, silver = "--bronze-db @bronze", "--silver-db @silver"
+    registry = f"--registry-path {awkward_data}/clientes_pii.parquet"
+    strata(f"orders --messages-path {awkward_data}/landing_json.parquet --output-root ~")
+    strata(f"quarantine {bronze} --valid-path ~/valid --quarantine-path ~/invalid")
+    strata(f"mask-customers {bronze} {registry} --silver-path ~/masked")
+    strata(f"top-customers {bronze} {silver} --gold-path ~/top")
+    strata(f"mart {silver} --gold-path ~/mart --dimensions ano canal --measures qtd_vendas receita")
+    strata(f"star {bronze} {silver} --gold-root ~/star --gold-db @gold")
+
+    assert_matches_sql(stored("itens"), ORDER_ITEMS, awkward_data)
+    assert_matches_sql(stored("invalid"), QUARANTINED_SALES, awkward_data)
+    assert_matches_sql(stored("masked"), MASKED_CUSTOMERS, awkward_data)
+    assert_matches_sql(stored("top"), TOP_CUSTOMERS, awkward_data)
+    facts = spark.table(f"{prefix}_gold.fato_vendas").count()
+    assert facts == stored("valid").count() == sum(values(stored("mart"), "qtd_vendas"))
+
+
 def test_a_report_runs_by_name(spark, strata, sample_data, tmp_path):
     strata(f"report --name referential_summary --dataset {sample_data} --save-to ~/out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4

@@ -13,7 +13,7 @@ from strata.gold.marts import measure
 from strata.gold.star import UNKNOWN_KEY, Star
 from strata.quality.rules import GateBlocked, Rule
 from strata.silver.rebuild import write_silver
-from strata.silver.sales import labels_of, with_derived
+from strata.silver.sales import labels_of, valid_sales, with_derived
 from strata.silver.updates import merge_corrections
 from strata.sources import synthetic
 from strata.storage.table import Table
@@ -69,8 +69,8 @@ def test_star_keys_are_unique_and_stay_from_build_to_build(spark, tmp_path):
     sales = [sale(n, id_cliente=buyer) for n, buyer in enumerate([5, 5, 8, 2, 9])]
 
     def keys(*registered):
-        people = [customer(number, "Ana", "Sul") for number in registered]
-        star = Star.at(spark, str(tmp_path)).rebuild(bronze_rows(spark, sales, people))
+        bronze = bronze_rows(spark, sales, [customer(n, "Ana", "Sul") for n in registered])
+        star = Star.at(spark, str(tmp_path)).rebuild(valid_sales(bronze.sales), labels_of(bronze))
         assert "string" not in dict(star.fact.read().dtypes).values()
         return [key for _, key in rows(star.joined().select("id_venda", "cliente_key"))]
 
