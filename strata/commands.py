@@ -5,12 +5,13 @@ from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strata.bronze import bookmark
 from strata.bronze.database import extract_table
 from strata.bronze.ingest import ingest
 from strata.bronze.orders import load_orders, order_items
-from strata.bronze.rows import BronzeRows, read_entity, typed
+from strata.bronze.rows import BronzeRows, read_entity
 from strata.gold import marts
 from strata.gold.dashboard import follow, rebuild_gold
 from strata.gold.star import Star
@@ -19,12 +20,14 @@ from strata.model import CUSTOMERS, SALES
 from strata.plans.scans import limit_scan
 from strata.quality.quarantine import quarantine_sales
 from strata.quality.rules import SALES_RULES, gate
+from strata.quality.schemas import enforce_schema
 from strata.reports import find_report
 from strata.silver import updates
 from strata.silver.customers import masked_customers
 from strata.silver.rebuild import rebuild_silver
 from strata.silver.sales import labels_of, with_cents
 from strata.sources import synthetic
+from strata.sources.dataset import SCHEMAS
 from strata.sources.discovery import discover_tables
 from strata.sources.jdbc import Database
 from strata.storage import catalog
@@ -41,6 +44,16 @@ log = logging.getLogger(__name__)
 FailureMode = Literal["block", "alert"]
 
 
+def _read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Parquet that must have the columns of the dataset table ``kind``."""
+    expected = StructType.fromDDL(SCHEMAS[kind])
+    return enforce_schema(spark.read.parquet(path), expected, allow_extra=True)
+
+
+def _valid_silver(spark: SparkSession, silver_db: str) -> DataFrame:
+    return with_cents(catalog.read_table(spark, f"{silver_db}.{SALES.name}").where("is_valid"))
+
+
 def run(
     spark: SparkSession,
     root: str,
@@ -121,14 +134,15 @@ def backfill(spark: SparkSession, bronze_db: str, silver_path: str, start: date,
 
 def correct(spark: SparkSession, bronze_db: str, silver_path: str, corrections_path: str) -> None:
     """Merge corrected sales, given as Parquet, into Silver."""
-    corrections = typed(spark.read.parquet(corrections_path), SALES)
+    corrections = _read_input(spark, corrections_path, "correcoes")
     labels = labels_of(BronzeRows.from_catalog(spark, bronze_db))
     updates.merge_corrections(Table(spark, silver_path), corrections, labels)
 
 
 def delete(spark: SparkSession, silver_path: str, requests_path: str) -> None:
     """Take out of Silver the sales and customers that Parquet requests name by id."""
-    updates.delete_requested(Table(spark, silver_path), spark.read.parquet(requests_path))
+    requests = _read_input(spark, requests_path, "exclusoes")
+    updates.delete_requested(Table(spark, silver_path), requests)
 
 
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
@@ -153,7 +167,7 @@ def stream(
 
 def orders(spark: SparkSession, messages_path: str, output_root: str) -> None:
     """Turn Parquet of JSON order messages into tables of orders, items and corrupt messages."""
-    messages = spark.read.parquet(messages_path)
+    messages = _read_input(spark, messages_path, "landing_json")
     sound, items, corrupt = (
         Table(spark, f"{output_root}/{name}") for name in ("pedidos", "itens", "quarentena")
     )
@@ -172,14 +186,10 @@ def mask_customers(
 ) -> None:
     """Rebuild Silver customers with the registry's tax numbers masked and its emails hashed."""
     customers = read_entity(spark, bronze_db, CUSTOMERS)
-    rows = masked_customers(customers, spark.read.parquet(registry_path))
+    rows = masked_customers(customers, _read_input(spark, registry_path, "clientes_pii"))
     Table(spark, silver_path).write(rows, "replace", layout=as_given)
 
 
-def _valid_silver(spark: SparkSession, silver_db: str) -> DataFrame:
-    return with_cents(catalog.read_table(spark, f"{silver_db}.{SALES.name}").where("is_valid"))
-
-
 def mart(
     spark: SparkSession, silver_db: str, gold_path: str, dimensions: list[str], measures: list[str]
 ) -> None:
@@ -220,6 +230,11 @@ def report(spark: SparkSession, name: str, dataset: str) -> DataFrame:
     return find_report(name)(spark, dataset)
 
 
+def adopt(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Make a table of a plain partitioned Parquet folder, without copying or moving a file."""
+    Table(spark, path).adopt(partition_by)
+
+
 def versions(spark: SparkSession, path: str) -> DataFrame:
     """List the versions of a table, newest first."""
     return Table(spark, path).history().sort("version", ascending=False)
@@ -290,6 +305,7 @@ COMMANDS = (
     check,
     sql,
     report,
+    adopt,
     versions,
     export,
     health,

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strata.errors import MissingInput
 from strata.storage import catalog
 from strata.storage.files import Location, escape_glob
-from strata.storage.table import Table
+from strata.storage.table import WRITE_ID, Table
 
 log = logging.getLogger(__name__)
 
@@ -22,11 +22,22 @@ def partition_columns(folder: Location) -> list[str]:
     return columns
 
 
+def read_plain(
+    spark: SparkSession, folder: Location, merge_schemas: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """The rows of a plain Parquet folder, and its partition columns."""
+    partition_by = partition_columns(folder)
+    # Write folders without a version are what a table's failed first write leaves behind.
+    if folder.is_empty() or WRITE_ID in partition_by:
+        raise MissingInput(f"there is no table at {folder}")
+    return spark.read.parquet(escape_glob(str(folder)), mergeSchema=merge_schemas), partition_by
+
+
 def discover_table(spark: SparkSession, path: str, database: str) -> str:
     """Register a folder in ``database`` under its own name, copying nothing, and return the name.
 
-    The schemas of all files are merged. A later run adds the columns and partitions that have
-    appeared since. A folder that holds a versioned table is published at its current version.
+    A later run adds the columns and partitions that have appeared since. A folder that holds a
+    versioned table is published at its current version.
     """
     folder = Location(spark, path)
     name = f"{database}.{folder.name}"
@@ -34,11 +45,9 @@ def discover_table(spark: SparkSession, path: str, database: str) -> str:
     if versioned.exists:
         versioned.publish()
         return name
-    if folder.is_empty():
-        raise MissingInput(f"there are no files in {folder}")
 
-    schema = spark.read.parquet(escape_glob(str(folder)), mergeSchema=True).schema
-    partition_by = partition_columns(folder)
+    rows, partition_by = read_plain(spark, folder, merge_schemas=True)
+    schema = rows.schema
     catalog.register(spark, name, str(folder), schema, partition_by)
     known = catalog.read_table(spark, name).columns
     if added := [field for field in schema if field.name not in known]:

@@ -63,9 +63,13 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def count(self, pattern: str = VISIBLE) -> int:
+        """The number of files and folders below this one that match a glob pattern."""
+        return len(self._matches(pattern))
+
     def is_empty(self) -> bool:
         """Whether there is nothing in this folder but markers and other hidden files."""
-        return not self._matches(VISIBLE)
+        return self.count() == 0
 
     def folders(self, pattern: str = VISIBLE) -> list[str]:
         """The folders that match a glob pattern, relative to this one and sorted."""

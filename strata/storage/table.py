@@ -84,9 +84,9 @@ class Table:
         self.refresh()
 
     @classmethod
-    def scratch(cls, spark: SparkSession, name: str | None = None) -> "Table":
+    def scratch(cls, spark: SparkSession) -> "Table":
         """A new table that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark), name)
+        return cls(spark, scratch_folder(spark))
 
     @property
     def path(self) -> str:
@@ -194,6 +194,7 @@ class Table:
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+        self._refuse_foreign_files()
         if partition_by is None:
             partition_by = self._current.partition_by if self._current else ()
         base = None if mode == "replace" else self._current
@@ -209,6 +210,8 @@ class Table:
     def rearrange(self, folders: Sequence[str], layout: Layout) -> "Table":
         """Replace some of the current folders by the same rows in other files."""
         now = self.version()
+        if unknown := set(folders) - set(now.folders):
+            raise MissingInput(f"the table at {self.path} has no folders {sorted(unknown)}")
         added = self._add_folders(self._scan(folders, now.schema), now.partition_by, layout)
         kept = sorted(set(now.folders) - set(folders))
         return self._commit("rearrange", now.schema, now.partition_by, kept, added)
@@ -228,6 +231,7 @@ class Table:
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
         """Start as an empty table, unless there is one already."""
+        self._refuse_foreign_files()
         return self.publish() if self.exists else self._commit("create", schema, partition_by, ())
 
     def adopt(self, partition_by: Sequence[str], schema: StructType | None = None) -> "Table":
@@ -261,6 +265,11 @@ class Table:
             )
         return self
 
+    def _refuse_foreign_files(self) -> None:
+        """A table that starts among other files would silently leave their rows out."""
+        if not self.exists and self.root.count() > self.root.count(f"{WRITE_ID}=*"):
+            raise WriteConflict(f"{self.path} holds other files; adopt them or use another path")
+
     def _scan(
         self,
         folders: Sequence[str],

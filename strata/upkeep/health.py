@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.errors import MissingInput
-from strata.sources.discovery import partition_columns
-from strata.storage.files import escape_glob
+from strata.sources.discovery import read_plain
 from strata.storage.layout import MEBIBYTE
 from strata.storage.table import Table
 
@@ -35,11 +33,8 @@ def file_health(
     table = Table(spark, path)
     if table.exists:
         scan, partition_by = table.read(metadata=True), table.version().partition_by
-    elif not table.root.is_empty():
-        scan = spark.read.parquet(escape_glob(table.path))
-        partition_by = partition_columns(table.root)
     else:
-        raise MissingInput(f"there is no table at {table.path}")
+        scan, partition_by = read_plain(spark, table.root)
     n_files, n_bytes = F.count("*"), F.sum("file_size")
     return (
         per_file(scan, partition_by)

@@ -7,10 +7,12 @@ import pytest
 from strata.bronze.sql import ORDER_ITEMS
 from strata.cli import main
 from strata.gold.sql import TOP_CUSTOMERS
+from strata.session import local_frame
 from strata.silver.queries import catalogued_silver
 from strata.silver.sql import MASKED_CUSTOMERS, QUARANTINED_SALES
+from strata.sources.dataset import SCHEMAS
 from strata.storage.table import Table
-from tests.builders import bronze_frame, sale
+from tests.builders import bronze_frame, night, sale
 from tests.compare import assert_matches_sql, assert_same, values
 
 
@@ -44,6 +46,12 @@ def test_a_failed_job_ends_with_status_one(strata, caplog):
     assert "the catalog has no table" in caplog.text and "gold_aggregate" in caplog.text
 
 
+def test_corrections_that_lack_a_column_are_refused(spark, strata, tmp_path, caplog):
+    bronze_frame(spark, [sale(1)]).drop("canal").write.parquet(f"{tmp_path}/fixes")
+    strata("correct --bronze-db @bronze --silver-path ~/silver --corrections-path ~/fixes", 1)
+    assert "canal is missing" in caplog.text
+
+
 def test_the_three_jobs_give_what_the_nightly_run_gives(spark, strata, lake, tmp_path):
     for name in ("vendas", "clientes", "produtos"):
         strata(f"bronze --input-path ~/landing/{name} --output-path ~/raw/{name} --table {name}")
@@ -58,7 +66,8 @@ def test_the_three_jobs_give_what_the_nightly_run_gives(spark, strata, lake, tmp
 def test_changes_by_path_reach_the_catalog_and_gold(spark, strata, lake, prefix, tmp_path):
     silver = "--silver-path ~/silver/vendas"
     bronze_frame(spark, [sale(1001), sale(1002)]).write.parquet(f"{tmp_path}/corrections")
-    bronze_frame(spark, [sale(1002, id_cliente=None)]).write.parquet(f"{tmp_path}/requests")
+    requests = local_frame(spark, [(1, None, 1002, night(2))], SCHEMAS["exclusoes"])
+    requests.write.parquet(f"{tmp_path}/requests")
     bronze_frame(spark, [sale(1003)]).write.parquet(f"{tmp_path}/inbox")
 
     def published():
@@ -91,7 +100,8 @@ def test_a_lake_can_be_checked_and_kept_up(spark, strata, lake, tmp_path, capsys
     strata(f"purgeable {path}")
     health = spark.read.parquet(f"{tmp_path}/health").first()
     assert (health.n_files, health.n_rows) == (1, 602)
-    assert spark.read.parquet(f"{tmp_path}/plain").count() == 301
+    strata("adopt --path ~/plain --partition-by dt_ingestao")
+    assert Table(spark, f"{tmp_path}/plain").read().count() == 301
     shown = capsys.readouterr().out
     assert "expired" in shown and "drop_partitions" in shown
     assert shown.count("/dt_ingestao=2026-08-01") == 3

@@ -36,6 +36,12 @@ def test_discovery_picks_up_new_partitions_and_columns(spark, tmp_path, prefix):
     assert rows(spark.table(versioned)) == [(0,)]
 
 
+def test_an_unfinished_first_write_is_not_taken_for_a_table(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/vendas/write_id=0")
+    with pytest.raises(MissingInput, match="no table at"):
+        discover_tables(spark, str(tmp_path), "unused")
+
+
 def test_absent_sources_fail_plainly(spark, tmp_path):
     with pytest.raises(MissingInput, match="no tables"):
         discover_tables(spark, str(tmp_path), "unused")

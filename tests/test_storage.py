@@ -14,6 +14,7 @@ from strata.storage.layout import as_given, write_parquet
 from strata.storage.merge import apply_edits, delete, merge, plan_update, plan_upsert
 from strata.storage.scratch import CHECKPOINT_SETTING, materialize, workspace
 from strata.storage.table import Table
+from strata.upkeep.compaction import compact
 from tests.builders import failing
 from tests.compare import rows, values
 
@@ -68,6 +69,13 @@ def test_a_failed_write_changes_nothing(filled, frame, mode):
     assert filled.progress == {}
 
 
+def test_a_table_does_not_start_on_top_of_other_files(table, frame):
+    write_parquet(frame(*START), table.path, ["part"])
+    with pytest.raises(WriteConflict, match="adopt"):
+        table.write(frame(START[0]), "append", ["part"])
+    assert table.adopt(["part"]).write(frame(START[0]), "append").read().count() == 5
+
+
 def test_the_slower_of_two_writers_fails(spark, filled, frame):
     Table(spark, filled.path).write(frame((5, 50, "a")), "append")
     with pytest.raises(WriteConflict):
@@ -91,6 +99,8 @@ def test_odd_paths_and_partition_values_survive(spark, tmp_path, frame, prefix):
     table.write(frame(*records), "replace", ["part"])
     assert rows(table.read()) == rows(spark.table(table.name)) == records
     assert table.version().partitions == {(part,) for *_, part in records}
+    assert compact(table.write(frame(*records), "append")) == table.version().partitions
+    assert rows(spark.table(table.name)) == rows(frame(*records * 2))
 
 
 def test_the_catalog_name_follows_writers_that_know_only_the_path(spark, tmp_path, frame, prefix):
