@@ -71,13 +71,15 @@ def order_items(messages: DataFrame) -> DataFrame:
     )
     items = child_rows(orders, ["id_mensagem", "pedido", "id_cliente"], "itens", "item_index")
     sent = F.col("valor_unit")
+    sent_as = F.schema_of_variant(sent)
     kind = (
-        F.when(sent.isNull() | F.is_variant_null(sent), "missing")
-        .when(F.schema_of_variant(sent) == "STRING", "string")
-        .otherwise("number")
+        F.when(sent_as.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
+        .when(sent_as == "STRING", "string")
+        .otherwise("missing")
     )
     from_text = parse(sent.cast("string"), DoubleType(), decimal_comma=True)
-    price = F.when(F.col("price_kind") == "string", from_text).otherwise(sent.try_cast("double"))
+    price = F.when(F.col("price_kind") == "string", from_text)
+    price = price.when(F.col("price_kind") == "number", sent.try_cast("double"))
     return items.withColumn("price_kind", kind).select(
         "id_mensagem",
         "item_index",

@@ -118,8 +118,8 @@ SELECT id_mensagem, place::INT AS item_index, doc ->> '$.pedido' AS pedido,
        CASE WHEN json_type(item, '$.valor_unit') = 'VARCHAR'
             THEN {parsed("replace(item ->> '$.valor_unit', ',', '.')", "DOUBLE")}
             ELSE try_cast(item ->> '$.valor_unit' AS DOUBLE) END AS valor_unit,
-       CASE coalesce(json_type(item, '$.valor_unit'), 'NULL')
-            WHEN 'NULL' THEN 'missing' WHEN 'VARCHAR' THEN 'string' ELSE 'number' END AS price_kind
+       CASE WHEN json_type(item, '$.valor_unit') = 'VARCHAR' THEN 'string'
+            WHEN valor_unit IS NULL THEN 'missing' ELSE 'number' END AS price_kind
 FROM items"""
 
 _INCREMENTS = " UNION ALL ".join(

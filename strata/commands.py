@@ -76,11 +76,12 @@ def bronze(
     database: str | None = None,
     run_at: datetime | None = None,
     file_format: Literal["csv", "json", "text"] = "csv",
+    pattern: str = "*",
     only_new: bool = False,
 ) -> None:
     """Append one source's landed files to its Bronze table, content unchanged."""
-    options = {"run_at": run_at, "file_format": file_format, "only_new": only_new}
-    ingest(spark, input_path, output_path, table, database=database, **options)
+    files = {"file_format": file_format, "pattern": pattern, "only_new": only_new}
+    ingest(spark, input_path, output_path, table, database=database, run_at=run_at, **files)
 
 
 def silver(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import names_where
-from strata.plans.size import broadcast_if_small, estimated_bytes, fits_broadcast
+from strata.plans.size import estimated_bytes, fits_broadcast
 
 # A broadcast filter pays off on a table that is this many times larger than the filter.
 _WORTH_FILTERING = 8
@@ -23,10 +23,18 @@ def union_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFra
     return union_by_name(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
 
 
+def _paired(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    row = F.struct(*[name for name in before.columns if name not in keys])
+    old, new = before.select(*keys, row.alias("before")), after.select(*keys, row.alias("after"))
+    return old.join(new, list(keys), "full")
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with matching rows replaced whole and the other updates added."""
-    untouched = target.join(broadcast_if_small(updates.select(*keys)), list(keys), "left_anti")
-    return untouched.select(*target.columns).unionByName(updates)
+    # Not an anti-join and a union: Spark 4.1 takes such a union to be partitioned by the keys
+    # already, and a later join on them then fails now and then under adaptive execution.
+    rows = _paired(target, updates, keys).withColumn("after", F.coalesce("after", "before"))
+    return rows.select(*keys, "after.*").select(*target.columns)
 
 
 def missing_from(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,12 +60,9 @@ def compare(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFra
     in a changed row. Null equals null, and a row of nothing but nulls still counts as present.
     """
     columns = [name for name in before.columns if name not in keys]
-    paired = before.select(*keys, F.struct(*columns).alias("before")).join(
-        after.select(*keys, F.struct(*columns).alias("after")), list(keys), "full"
-    )
     old, new = F.col("before"), F.col("after")
     differing = names_where({name: ~old[name].eqNullSafe(new[name]) for name in columns})
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "changed")
-    return paired.withColumns(
+    return _paired(before, after, keys).withColumns(
         {"change_type": kind.otherwise("same"), "changed_columns": F.when(old != new, differing)}
     )

@@ -54,7 +54,7 @@ def hot_keys(df: DataFrame, on: str | Sequence[str], sample: float = 0.01) -> Da
     size of the data. They are fixed here so that both sides of a join see the same ones. The
     sample only steers the salting; no join result depends on it.
     """
-    counts = df.select(*_names(on)).sample(sample, seed=0).groupBy(*_names(on)).count()
+    counts = df.select(*_names(on)).sample(fraction=sample, seed=0).groupBy(*_names(on)).count()
     total = counts.agg(F.sum("count")).scalar()
     load = F.col("count") / total * (shuffle_width(df.sparkSession) / _HOT_PARTITION_SHARE)
     hot = counts.select(*_names(on), F.ceil(load).cast("int").alias("_salts")).where("_salts > 1")
@@ -64,7 +64,7 @@ def hot_keys(df: DataFrame, on: str | Sequence[str], sample: float = 0.01) -> Da
 def row_salt(df: DataFrame, salts: Column) -> Column:
     """A number below ``salts`` that scatters the rows of ``df``, the same when a task is re-run.
 
-    The task's own number goes into it so that even exact copies are spread.
+    The task's own number goes into it, so exact copies stay together only within one task.
     """
     content = [
         quoted(field.name)

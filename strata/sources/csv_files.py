@@ -18,8 +18,6 @@ from strata.session import local_frame
 from strata.sources.landing import LandedFiles
 from strata.storage.table import WRITE_ID
 
-CSV_PATTERN = "*.{csv,CSV,csv.gz,csv.bz2}"
-
 _RESERVED = (*CONTROL.fieldNames(), "dt_landing", WRITE_ID, "_line", "_ragged")
 _HEADERS = (
     "_file string, dt_landing date, arquivo_origem string, "
@@ -45,8 +43,8 @@ class CsvFiles:
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "CsvFiles":
-        """All CSV files at any depth below a folder."""
-        return cls.of(LandedFiles.under(spark, folder, CSV_PATTERN))
+        """All files at any depth below a folder, whatever their names end in."""
+        return cls.of(LandedFiles.under(spark, folder))
 
     @classmethod
     def of(cls, files: LandedFiles) -> "CsvFiles":

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from strata.errors import MissingInput
 from strata.functions.columns import quoted
 
-_SNAPSHOT_MARK = "__v"
+_SNAPSHOT_SUFFIX = r"__v[0-9]{10}_[0-9a-f]{8}"
 
 
 def _literal(value: str | None) -> str:
@@ -48,7 +48,8 @@ def register(
 def publish(
     spark: SparkSession,
     name: str,
-    snapshot_id: str,
+    version: int,
+    version_id: str,
     root: str,
     schema: StructType,
     partition_by: Sequence[str],
@@ -61,7 +62,7 @@ def publish(
     folders, given with their partition values, become a partitioned table of their own, and
     ``name`` is a view that switches to it. The table before it stays for queries under way.
     """
-    snapshot = f"{name}{_SNAPSHOT_MARK}{snapshot_id}"
+    snapshot = f"{name}__v{version:010d}_{version_id[:8]}"
     register(spark, snapshot, root, schema, partition_by)
     clauses = []
     for folder, values in folders.items():
@@ -80,9 +81,10 @@ def publish(
 
 
 def _forget_old_snapshots(spark: SparkSession, name: str, live: str) -> None:
-    database, _, table = name.rpartition(".")
-    pattern = _literal(f"{table}{_SNAPSHOT_MARK}*")
-    listed = spark.sql(f"SHOW TABLES IN {identifier(database)} LIKE {pattern}").collect()
-    snapshots = sorted(f"{database}.{row.tableName}".lower() for row in listed)
-    for snapshot in [other for other in snapshots if other != live.lower()][:-1]:
+    """Snapshots are external tables, so dropping one takes away a name and no file."""
+    database, _, table = name.lower().rpartition(".")
+    listed = spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
+    pattern = re.compile(re.escape(table) + _SNAPSHOT_SUFFIX)
+    names = [f"{database}.{row.tableName}" for row in listed if pattern.fullmatch(row.tableName)]
+    for snapshot in sorted(set(names) - {live.lower()})[:-1]:
         spark.sql(f"DROP TABLE IF EXISTS {identifier(snapshot)}")

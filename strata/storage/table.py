@@ -162,7 +162,10 @@ class Table:
         schema = StructType([*StructType.fromDDL(_FILE), *partition_fields])
         below_root = F.substr("path", F.lit(len(self.path) + 2))
         folder = F.regexp_replace(below_root, "/[^/]*$", "").alias("folder")
-        listing = self._scan(now.folders, schema, "binaryFile")
+        if now.folders:
+            listing = self._scan(now.folders, schema, "binaryFile")
+        else:
+            listing = local_frame(self.spark, [], schema)
         return listing.select(*now.partition_by, folder, "length")
 
     def changed_partitions(self, since: int) -> set[Partition]:
@@ -256,7 +259,8 @@ class Table:
             catalog.publish(
                 self.spark,
                 self.name,
-                snapshot_id=f"{now.number:010d}_{now.id[:8]}",
+                version=now.number,
+                version_id=now.id,
                 root=self.path,
                 schema=now.schema.add(WRITE_ID, StringType()),
                 partition_by=partition_by,

@@ -83,6 +83,7 @@ FILES = [
 
 _ITEM = {"id_venda": 1, "id_produto": LONG_MAX, "quantidade": 2}
 _PRICES_AS_SENT = [1, 61.75, -0.5, 1e3, "61,75", " 5 ", "1.500,00", "N/D", "", "1e3", None]
+_PRICES_AS_SENT += [1e30, 10**45, True, [1]]
 _ORDER = {
     "pedido": 'P"1\n😀',
     "data_venda": "2026-03-08 02:30:00",
@@ -158,11 +159,11 @@ def _tables(random: Random) -> dict[str, list[tuple]]:
     }
 
 
-def write_dataset(folder: Path, seed: int = 1) -> str:
+def write_dataset(folder: Path, seed: int = 1, max_rows: int | None = None) -> str:
     """Write every table of a dataset into ``folder`` and return its path."""
     for name, rows in _tables(Random(seed)).items():
         fields = [field.split() for field in SCHEMAS[name].split(", ")]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows[:max_rows]]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

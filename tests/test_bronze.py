@@ -61,7 +61,7 @@ def test_each_file_is_read_by_its_own_header(tmp_path, load):
     land(tmp_path, "vendas/empty.csv")
     land(tmp_path, "vendas/notes.txt", "not", "data")
     (tmp_path / "vendas/b.csv.gz").write_bytes(gzip.compress(b"c,a\n3,4\nc,a"))
-    stored = load().read()
+    stored = load(pattern="*.{csv,csv.gz}").read()
     assert rows(stored.select("a", "b", "c", "d")) == [
         ("1", "2", None, None),
         ("4", None, "3", None),
@@ -70,6 +70,12 @@ def test_each_file_is_read_by_its_own_header(tmp_path, load):
     assert len(stored.inputFiles()) == 1
 
 
+def test_every_file_is_loaded_by_default_except_hidden_ones(tmp_path, load):
+    for name in ("part-0", "export.txt", "_SUCCESS", ".upload.csv"):
+        land(tmp_path, f"vendas/{name}", "name", name)
+    assert values(load().read(), "name") == ["export.txt", "part-0"]
+
+
 def test_a_file_split_over_tasks_loses_only_its_header(spark, tmp_path, landed):
     land(tmp_path, "vendas/a.csv", "n", *map(str, range(5000)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")

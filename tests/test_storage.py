@@ -113,6 +113,14 @@ def test_the_catalog_name_follows_writers_that_know_only_the_path(spark, tmp_pat
     assert spark.sql(f"SHOW TABLES IN {prefix}_silver").count() == 3
 
 
+def test_publishing_leaves_tables_with_similar_names_alone(spark, tmp_path, frame, prefix):
+    name = f"{prefix}_silver.things"
+    frame(*START).write.saveAsTable(f"{name}__v0")
+    for _ in range(3):
+        Table(spark, str(tmp_path), name).write(frame(), "replace")
+    assert rows(spark.table(f"{name}__v0")) == START
+
+
 def test_an_export_is_plain_parquet_and_never_overwrites(spark, filled, frame, tmp_path):
     filled.write(frame(), "replace").export(f"{tmp_path}/out", version=0)
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == START

@@ -62,6 +62,10 @@ def test_compaction_leaves_large_files_alone_and_counts_as_no_change(spark, tabl
     assert table.read_appended(after=3).count() == 0
 
 
+def test_an_empty_table_has_nothing_to_compact(fragmented):
+    assert compact(fragmented.drop_partitions(fragmented.version().partitions)) == set()
+
+
 def test_a_compaction_that_stops_loses_and_doubles_nothing(fragmented, monkeypatch):
     monkeypatch.setattr("strata.upkeep.compaction.fixed_files", lambda _: lambda df, _: failing(df))
     with pytest.raises(PySparkException):
