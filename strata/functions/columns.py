@@ -1,7 +1,7 @@
 """Small building blocks for expressions over a list of columns."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -30,3 +30,8 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in order and joined by commas; null if there is none."""
     names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]
     return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once per row, however often ``use`` refers to it, even inside lambdas."""
+    return F.transform(F.array(value), use)[0]

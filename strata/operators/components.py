@@ -16,34 +16,59 @@ from pyspark.sql import functions as F
 
 from strata.operators.joins import lookup
 from strata.plans.metrics import Meter
-from strata.storage.scratch import materialize
+from strata.storage.scratch import materialize, workspace
+from strata.workers import ship_package
 
 EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each bigint ``node`` on an edge (``a``, ``b``) with an arbitrary ``component`` id.
+    """Label each bigint ``node`` on an edge (``a``, ``b``) with one node of its ``component``.
 
     Edges from a node to itself are ignored.
     """
     passes: list[DataFrame] = []
-    while True:
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        meter = Meter(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
-        edges = materialize(meter.frame)
-        if passes and not meter.get():
-            break
-        tasks = max(1, ceil(meter.get() / edges_per_task))
-        leaders = materialize(_leaders(edges, tasks, seed=len(passes)))
-        passes.append(leaders)
-        if tasks == 1:
-            break
-        edges = _rename(_rename(edges, "a", leaders, edges), "b", leaders, edges)
-
-    labels = passes.pop()
-    for leaders in reversed(passes):
-        labels = materialize(_rename(leaders, "component", labels, leaders))
-    return labels
+    with workspace(edges.sparkSession) as space:
+        while True:
+            ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+            meter = Meter(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+            edges = space.materialize(meter.frame)
+            tasks = max(1, ceil(meter.get() / edges_per_task))
+            labels = _leaders(edges, tasks, seed=len(passes))
+            if tasks == 1:
+                break
+            passes.append(space.materialize(labels))
+            edges = _rename(_rename(edges, "a", passes[-1], edges), "b", passes[-1], edges)
+
+        for leaders in reversed(passes):
+            labels = _rename(leaders, "component", space.materialize(labels), leaders)
+        return materialize(labels)
+
+
+class Forest:
+    """Union-find over the positions of an array, for the share of a graph that one task holds."""
+
+    def __init__(self, size: int):
+        self._parent = np.arange(size)
+
+    def roots(self, nodes: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The smallest position that each of the nodes is connected to."""
+        roots = self._parent[nodes]
+        while (roots != (above := self._parent[roots])).any():
+            self._parent[nodes] = roots = above
+        return roots
+
+    def link(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Add edges, and tell for each whether it was needed to connect its ends."""
+        needed, pending = np.zeros(len(left), bool), np.arange(len(left))
+        while len(pending):
+            a, b = self.roots(left[pending]), self.roots(right[pending])
+            pending, a, b = (values[a != b] for values in (pending, a, b))
+            larger, first = np.unique(np.maximum(a, b), return_index=True)
+            self._parent[larger] = np.minimum(a, b)[first]
+            self.roots(larger)
+            needed[pending[first]] = True
+        return needed
 
 
 def _rename(df: DataFrame, column: str, labels: DataFrame, stored: DataFrame) -> DataFrame:
@@ -67,16 +92,14 @@ def _leaders(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
         ranks = np.r_[rank_a, rank_b][first]
         by_rank = np.argsort(ranks)
         nodes, ranks = nodes[by_rank], ranks[by_rank]
-        left, right = np.split(np.argsort(by_rank)[ends], 2)
-        parent = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            left, right = parent[left], parent[right]
-        yield pa.record_batch([nodes, nodes[parent], ranks[parent]], ["node", "leader", "rank"])
-
-    ranked = edges.repartition(tasks, "a", "b").select(
+        forest = Forest(len(nodes))
+        forest.link(*np.split(np.argsort(by_rank)[ends], 2))
+        root = forest.roots()
+        yield pa.record_batch([nodes, nodes[root], ranks[root]], ["node", "leader", "rank"])
+
+    ship_package(edges.sparkSession)
+    dealt = edges.repartition(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    ranked = dealt.select(
         "a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b")]
     )
     seen = ranked.mapInArrow(link_share, "node bigint, leader bigint, rank bigint")

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -60,6 +60,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return Workspace(scratch_folder(df.sparkSession)).materialize(df)
 
 
+def store_in_turn(
+    df: DataFrame,
+    steps: Sequence[Callable[[DataFrame], DataFrame]],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Apply the steps, storing each result and giving it up as soon as the next one is stored."""
+    if not steps:
+        return df
+    with workspace(df.sparkSession) as space:
+        return store(steps[-1](store_in_turn(df, steps[:-1], space.materialize)))
+
+
 def freeze(df: DataFrame) -> DataFrame:
     """Checkpoint a frame reliably, which also keeps its partitions and their row order."""
     context = df.sparkSession.sparkContext
