@@ -5,10 +5,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.masking import digits
+from strata.functions.masking import digits, token
 from strata.operators.components import connected_components
 from strata.operators.joins import lookup
-from strata.storage.scratch import materialize
+from strata.storage.scratch import workspace
 
 
 def _eleven_digits(name: str) -> Column:
@@ -17,11 +17,12 @@ def _eleven_digits(name: str) -> Column:
 
 
 def _identifiers(registry: DataFrame) -> DataFrame:
+    """Each account's identifiers, hashed, so that none is stored or shuffled in clear."""
     folded = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     email = F.when(F.col("email").contains("@"), folded)
     values = F.array(_eleven_digits("cpf"), _eleven_digits("telefone"), email)
     listed = registry.select("id_cliente", F.posexplode(values).alias("kind", "value"))
-    return listed.where(F.col("value") != "")
+    return listed.where(F.col("value") != "").withColumn("value", token(F.col("value")))
 
 
 def identity_groups(registry: DataFrame) -> DataFrame:
@@ -30,14 +31,15 @@ def identity_groups(registry: DataFrame) -> DataFrame:
     Each account gets the smallest id and the size of its group. Accounts are linked only to the
     first account with the same identifier, so a widely shared one gives n links, not n² pairs.
     """
-    identifiers = materialize(_identifiers(registry))
-    shared = (
-        identifiers.groupBy("kind", "value")
-        .agg(F.min("id_cliente").alias("b"), F.count("*").alias("accounts"))
-        .where("accounts > 1")
-    )
-    links = lookup(identifiers, shared, ["kind", "value"], "inner")
-    members = connected_components(links.select(F.col("id_cliente").alias("a"), "b"))
+    with workspace(registry.sparkSession) as work:
+        identifiers = work.materialize(_identifiers(registry))
+        shared = (
+            identifiers.groupBy("kind", "value")
+            .agg(F.min("id_cliente").alias("b"), F.count("*").alias("accounts"))
+            .where("accounts > 1")
+        )
+        links = lookup(identifiers, shared, ["kind", "value"], "inner")
+        members = connected_components(links.select(F.col("id_cliente").alias("a"), "b"))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -1,36 +1,47 @@
-"""The bookmark of a Bronze table: which landed files it has loaded.
+"""The bookmark of a Bronze table: a table of the landed files that it has loaded.
 
-Each load leaves a list of its files beside the table. The list counts only once the version that
-adds the rows names it, so a load that stops at any point is either wholly done or not at all.
+A load drafts the list of its files, and names the draft in the write that adds their rows. Only a
+draft that is named there ever joins the bookmark, so a load that stops at any point is either
+wholly done or not at all.
 """
 
 from uuid import uuid4
 
-from strata.session import local_frame
+from pyspark.sql import DataFrame
+
 from strata.sources.landing import LandedFiles
-from strata.storage.files import escape_glob
+from strata.storage.files import Location, escape_glob
 from strata.storage.table import Table
 
-_PROGRESS_KEY = "loaded_file_lists"
+_LAST_LIST = "last_file_list"
+_RESETS = "bookmark_resets"
 
 
-def unseen(bronze: Table, files: LandedFiles) -> LandedFiles:
-    """The files that the table has not loaded since its last reset, whatever their folder date."""
-    lists = bronze.progress.get(_PROGRESS_KEY)
-    if not lists:
-        return files
-    loaded = bronze.spark.read.text([escape_glob(f"{bronze.path}/{name}") for name in lists])
-    present = local_frame(bronze.spark, [(name,) for name in files.names], "value string")
-    return files.only(row.value for row in present.join(loaded, "value", "left_anti").collect())
+def loaded_files(bronze: Table) -> DataFrame | None:
+    """The ``name`` of each file loaded since the last reset, whatever its folder date, if any."""
+    folder = _settled(bronze)
+    if folder.is_empty():
+        return None
+    return bronze.spark.read.text(escape_glob(str(folder))).toDF("name")
 
 
-def including(bronze: Table, files: LandedFiles) -> dict[str, list[str]]:
+def including(bronze: Table, files: LandedFiles) -> dict[str, str]:
     """The progress that, written along with their rows, adds ``files`` to the bookmark."""
-    name = f"_bookmark/{uuid4().hex}.txt"
-    (bronze.root / name).create_text("\n".join(files.names))
-    return {_PROGRESS_KEY: [*bronze.progress.get(_PROGRESS_KEY, []), name]}
+    name = f"{uuid4().hex}.txt"
+    (_settled(bronze).parent / name).create_text("\n".join(files.names))
+    return {_LAST_LIST: name}
 
 
 def reset(bronze: Table) -> None:
     """Forget all files, so that the next run loads each again. Loaded rows stay."""
-    bronze.note_progress({_PROGRESS_KEY: []})
+    _settled(bronze)
+    bronze.note_progress({_RESETS: bronze.progress.get(_RESETS, 0) + 1, _LAST_LIST: None})
+
+
+def _settled(bronze: Table) -> Location:
+    """The bookmark's folder, with the list of the last load in it."""
+    folder = bronze.beside / f"bookmark/{bronze.progress.get(_RESETS, 0)}"
+    if name := bronze.progress.get(_LAST_LIST):
+        folder.make_folder()
+        (folder.parent / name).ensure_moved_to(folder / name)
+    return folder

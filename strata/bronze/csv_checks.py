@@ -12,7 +12,7 @@ from strata.model import Entity
 from strata.operators.joins import lookup
 from strata.operators.projection import ColumnMapping, apply_mapping
 from strata.plans.metrics import Meter
-from strata.sources.csv_files import CsvFiles
+from strata.sources.csv_files import CsvFiles, stored_name
 from strata.storage.layout import as_given
 from strata.storage.scratch import materialize
 from strata.storage.table import Table
@@ -111,7 +111,7 @@ def load_strict(files: CsvFiles, entity: Entity, target: Table) -> DataFrame:
     accepted = verdicts.where(F.col("error").isNull()).select("arquivo_origem")
     rows = lookup(judged, accepted, "arquivo_origem", "left_semi")
     target.write(rows.select(*entity.columns, "arquivo_origem"), "append", layout=as_given)
-    stored = target.read_appended(after=target.version().number - 1)
+    stored = target.read_files(target.last_write.incoming)
     return verdicts.join(stored.groupBy("arquivo_origem").count(), "arquivo_origem", "left").select(
         F.col("arquivo_origem").alias("arquivo"),
         "status",
@@ -161,7 +161,7 @@ def read_inferred(files: CsvFiles) -> DataFrame:
     This costs one more pass, and a single odd value turns its column into text.
     """
     types = dict(_fitting_types(files).groupBy("name").agg(_narrowest(F.bit_and("fits"))).collect())
-    mapping = [ColumnMapping(name, name, types[name]) for name in files.columns]
+    mapping = [ColumnMapping(stored_name(name), name, types[name]) for name in files.columns]
     return apply_mapping(files.records(), mapping)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import quoted
 from strata.model import CONTROL
+from strata.sources.csv_files import landed_name
 
 
 def by_file(bronze: DataFrame, key: str) -> DataFrame:
@@ -24,6 +25,7 @@ def by_column(bronze: DataFrame) -> DataFrame:
     """
     landed = [name for name in bronze.columns if name not in (*CONTROL.fieldNames(), "dt_landing")]
     cells = F.array(*[F.col(quoted(name)) for name in landed]).cast("array<string>")
+    names = F.lit([landed_name(name) for name in landed]).cast("array<string>")
     filled_on = F.when(F.col("value").isNotNull(), F.col("dt_landing"))
     return (
         bronze.select("dt_landing", F.posexplode(cells).alias("column_name", "value"))
@@ -35,7 +37,7 @@ def by_column(bronze: DataFrame) -> DataFrame:
             F.min(filled_on).alias("first_dt"),
             F.max(filled_on).alias("last_dt"),
         )
-        .withColumn("column_name", F.get(F.lit(landed).cast("array<string>"), "column_name"))
+        .withColumn("column_name", F.get(names, "column_name"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from strata.functions.parsing import parse
+from strata.model import SALES
 from strata.operators.nested import child_rows
 from strata.plans.metrics import Meter
 from strata.session import run_together
@@ -70,6 +71,42 @@ def order_items(messages: DataFrame) -> DataFrame:
         "id_mensagem", "order.pedido", "order.cliente.id_cliente", "order.itens"
     )
     items = child_rows(orders, ["id_mensagem", "pedido", "id_cliente"], "itens", "item_index")
+    return _with_price(items).select(
+        "id_mensagem",
+        "item_index",
+        "pedido",
+        "id_cliente",
+        "id_venda",
+        "id_produto",
+        "quantidade",
+        "valor_unit",
+        "price_kind",
+    )
+
+
+def sales_and_rejects(messages: DataFrame) -> DataFrame:
+    """Each item as a sale with its order's customer, time and channel, and each corrupt message.
+
+    ``reason`` tells why a row cannot be used; only a corrupt message keeps its ``payload``.
+    """
+    is_corrupt = F.col("order").isNull()
+    rows = _parsed(messages.select("id_mensagem", "recebido_ts", "payload")).select(
+        "id_mensagem",
+        "recebido_ts",
+        is_corrupt.alias("is_corrupt"),
+        F.when(is_corrupt, F.col("payload")).alias("payload"),
+        "order.cliente.id_cliente",
+        parse(F.col("order.data_venda"), TimestampNTZType()).alias("data_venda"),
+        "order.canal",
+        F.when(is_corrupt, F.array(F.lit(None))).otherwise(F.col("order.itens")).alias("itens"),
+    )
+    items = _with_price(child_rows(rows, rows.columns[:-1], "itens", "item_index"))
+    reason = F.when(F.col("is_corrupt"), "corrupt").when(F.isnull(SALES.key), "key_missing")
+    message = ["id_mensagem", "recebido_ts", "payload", "item_index"]
+    return items.select(*message, *SALES.columns, reason.alias("reason"))
+
+
+def _with_price(items: DataFrame) -> DataFrame:
     sent = F.col("valor_unit")
     sent_as = F.schema_of_variant(sent)
     kind = (
@@ -80,14 +117,4 @@ def order_items(messages: DataFrame) -> DataFrame:
     from_text = parse(sent.cast("string"), DoubleType(), decimal_comma=True)
     price = F.when(F.col("price_kind") == "string", from_text)
     price = price.when(F.col("price_kind") == "number", sent.try_cast("double"))
-    return items.withColumn("price_kind", kind).select(
-        "id_mensagem",
-        "item_index",
-        "pedido",
-        "id_cliente",
-        "id_venda",
-        "id_produto",
-        "quantidade",
-        price.alias("valor_unit"),
-        "price_kind",
-    )
+    return items.withColumn("price_kind", kind).withColumn("valor_unit", price)

@@ -10,6 +10,7 @@ from strata.bronze.csv_checks import drift_report, infer_types
 from strata.bronze.orders import load_orders, order_items
 from strata.bronze.watermarks import Increment, extract_increments
 from strata.functions.custom import per_batch, per_value
+from strata.functions.money import discounted
 from strata.functions.times import instant
 from strata.model import ENTITIES, SALES, Entity
 from strata.operators.changes import union_by_name, union_labelled
@@ -92,6 +93,13 @@ def custom_discount_rule(spark: SparkSession, folder: str, factor: float = 0.9)
     )
 
 
+def discounted_prices(spark: SparkSession, folder: str, factor: float = 0.9) -> DataFrame:
+    """Every price after the same discount as a built-in expression, the form to prefer."""
+    price = F.col("valor_unit")
+    sales = load(spark, folder, SALES.name)
+    return sales.select(SALES.key, price, discounted(price, factor).alias("com_desc"))
+
+
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type that the values suggest for each column of each landed file."""
     return infer_types(CsvFiles.from_line_table(load(spark, folder, "landing_csv")))

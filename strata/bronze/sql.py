@@ -92,6 +92,8 @@ DISCOUNTED_PRICES = """
 SELECT id_venda, valor_unit, valor_unit * 0.9 AS com_desc, valor_unit * 0.9 AS com_desc_batch
 FROM vendas"""
 
+BUILT_IN_DISCOUNTS = "SELECT id_venda, valor_unit, valor_unit * 0.9 AS com_desc FROM vendas"
+
 _MESSAGES = """(
     SELECT id_mensagem, recebido_ts, CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS doc
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS doc

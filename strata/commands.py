@@ -1,6 +1,7 @@
 """The jobs as a scheduler starts them: from paths, catalog names and dates."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Literal
 
@@ -8,18 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from strata.bronze import bookmark
+from strata.bronze.csv_checks import read_inferred
 from strata.bronze.database import extract_table
 from strata.bronze.ingest import ingest
 from strata.bronze.orders import load_orders, order_items
 from strata.bronze.rows import BronzeRows, read_entity
 from strata.gold import marts
+from strata.gold.customer_history import customer_versions, sales_by_version
 from strata.gold.dashboard import follow, rebuild_gold
 from strata.gold.star import Star
-from strata.lake.chain import Lake
+from strata.lake import runs
+from strata.lake.accounts import account_for_rows
+from strata.lake.chain import ORDERS, Lake
+from strata.lake.dictionary import data_dictionary, describe_columns
 from strata.model import CUSTOMERS, SALES
+from strata.operators.nested import relationalize
+from strata.operators.projection import standardize_names
 from strata.plans.scans import limit_scan
-from strata.quality.quarantine import quarantine_sales
-from strata.quality.rules import SALES_RULES, gate
+from strata.privacy.erasure import Audited, remaining_rows
+from strata.quality.quarantine import quarantine_sales, release_mended
+from strata.quality.rules import SALES_RULES, Rule, gate
+from strata.quality.rulesets import applicable, judge_loads, read_rules
 from strata.quality.schemas import enforce_schema
 from strata.reports import find_report
 from strata.silver import updates
@@ -27,17 +37,21 @@ from strata.silver.customers import masked_customers
 from strata.silver.rebuild import rebuild_silver
 from strata.silver.sales import labels_of, with_cents
 from strata.sources import synthetic
+from strata.sources.csv_files import CsvFiles
 from strata.sources.dataset import SCHEMAS
 from strata.sources.discovery import discover_tables
 from strata.sources.jdbc import Database
 from strata.storage import catalog
-from strata.storage.layout import MEBIBYTE, as_given
+from strata.storage.history import list_versions, read_version, replaced_folders
+from strata.storage.layout import MEBIBYTE, as_given, write_parquet
 from strata.storage.table import Table
 from strata.streaming.batches import read_folder
 from strata.streaming.layers import upsert_silver
+from strata.streaming.orders import OrderTables, orders_to_gold
 from strata.upkeep import compaction
+from strata.upkeep.consistency import verified_by_path
 from strata.upkeep.health import file_health
-from strata.upkeep.retention import AgePolicy, apply_retention, purgeable_folders
+from strata.upkeep.retention import AgePolicy, apply_retention
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +68,10 @@ def _valid_silver(spark: SparkSession, silver_db: str) -> DataFrame:
     return with_cents(catalog.read_table(spark, f"{silver_db}.{SALES.name}").where("is_valid"))
 
 
+def _rules(spark: SparkSession, path: str | None) -> Sequence[Rule]:
+    return read_rules(spark, path) if path else SALES_RULES
+
+
 def run(
     spark: SparkSession,
     root: str,
@@ -63,9 +81,29 @@ def run(
     history: str | None = None,
     on_fail: FailureMode = "alert",
     rebuild: bool = False,
+    rules_path: str | None = None,
 ) -> None:
-    """The nightly run: new landed files into Bronze, then Silver, the quality check and Gold."""
-    Lake(spark, root, name, history).run(landing, run_at, rebuild=rebuild, on_fail=on_fail)
+    """The nightly run: new landed files into Bronze, then Silver, quarantine, check and Gold."""
+    options = {"rebuild": rebuild, "rules": _rules(spark, rules_path), "on_fail": on_fail}
+    Lake(spark, root, name, history).run(landing, run_at, **options)
+
+
+def unlock(spark: SparkSession, root: str) -> None:
+    """Free a lake from the hold of a run that was killed."""
+    runs.release(Lake(spark, root).run_log())
+
+
+def account(
+    spark: SparkSession, root: str, name: str = "lake", history: str | None = None
+) -> DataFrame:
+    """Tell of every Bronze row of a lake whether it is keyless, invalid, passed or superseded."""
+    return account_for_rows(Lake(spark, root, name, history))
+
+
+def dictionary(spark: SparkSession, name: str = "lake") -> DataFrame:
+    """Describe every column of a lake's three layers in the catalog, and show the result."""
+    describe_columns(spark, name)
+    return data_dictionary(spark, name)
 
 
 def bronze(
@@ -116,6 +154,17 @@ def reset_bookmark(spark: SparkSession, path: str) -> None:
     bookmark.reset(Table(spark, path))
 
 
+def infer_csv(spark: SparkSession, input_path: str) -> DataFrame:
+    """Read CSV files that have no declared schema, each column in the narrowest type that fits."""
+    return read_inferred(CsvFiles.under(spark, input_path))
+
+
+def flatten_json(spark: SparkSession, input_path: str, output_path: str, keys: list[str]) -> None:
+    """Store nested JSON lines as a flat table and, beside it, a child table for each list."""
+    for path, rows in relationalize(spark.read.json(input_path), keys, output_path).items():
+        Table(spark, path).write(standardize_names(rows), "replace", layout=as_given)
+
+
 def discover(spark: SparkSession, folder: str, database: str) -> None:
     """Register each table in a folder in the catalog, or add its new columns and partitions."""
     discover_tables(spark, folder, database)
@@ -161,11 +210,29 @@ def stream(
 ) -> None:
     """Merge Parquet files of Bronze sales into Silver: those there now, or at an interval."""
     sales = read_folder(spark, input_path, SALES.bronze_schema)
-    labels = labels_of(BronzeRows.from_catalog(spark, bronze_db))
-    query = upsert_silver(sales, labels, Table(spark, silver_path), checkpoint_path, every)
+    rows, target = BronzeRows.from_catalog(spark, bronze_db), Table(spark, silver_path)
+    query = upsert_silver(sales, labels_of(rows), target, checkpoint_path, every, rows.sales)
     query.awaitTermination()
 
 
+def stream_orders(
+    spark: SparkSession,
+    input_path: str,
+    root: str,
+    checkpoint_path: str,
+    name: str = "lake",
+    history: str | None = None,
+    every: str | None = None,
+) -> None:
+    """Carry Parquet files of JSON order messages into all three layers of a lake."""
+    lake = Lake(spark, root, name, history)
+    raw, rejected = (lake.table(layer, ORDERS) for layer in ("bronze", "quarantine"))
+    tables = OrderTables(raw, rejected, lake.silver(), lake.gold())
+    messages = read_folder(spark, input_path, SCHEMAS["landing_json"])
+    labels = labels_of(lake.bronze_rows())
+    orders_to_gold(messages, labels, tables, checkpoint_path, every).awaitTermination()
+
+
 def orders(spark: SparkSession, messages_path: str, output_root: str) -> None:
     """Turn Parquet of JSON order messages into tables of orders, items and corrupt messages."""
     messages = _read_input(spark, messages_path, "landing_json")
@@ -182,6 +249,21 @@ def quarantine(spark: SparkSession, bronze_db: str, valid_path: str, quarantine_
     quarantine_sales(sales, Table(spark, valid_path), Table(spark, quarantine_path))
 
 
+def release(
+    spark: SparkSession, valid_path: str, quarantine_path: str, corrections_path: str
+) -> None:
+    """Move the quarantined sales that Parquet corrections mend to the table of valid ones."""
+    corrections = _read_input(spark, corrections_path, "correcoes")
+    release_mended(Table(spark, valid_path), Table(spark, quarantine_path), corrections)
+
+
+def audit_erasure(spark: SparkSession, requests_path: str, paths: list[str]) -> DataFrame:
+    """Show where the tables at ``<layer>/<table>`` paths hold customers who asked for deletion."""
+    tables = [Table(spark, path) for path in paths]
+    audited = [Audited(table.root.parent.name, table.root.name, table) for table in tables]
+    return remaining_rows(audited, _read_input(spark, requests_path, "exclusoes"))
+
+
 def mask_customers(
     spark: SparkSession, bronze_db: str, registry_path: str, silver_path: str
 ) -> None:
@@ -215,9 +297,27 @@ def star(
     Star.at(spark, gold_root, gold_db).rebuild(_valid_silver(spark, silver_db), labels)
 
 
-def check(spark: SparkSession, table: str, on_fail: FailureMode = "block") -> None:
-    """Hold a sales table of the catalog to the quality rules."""
-    log.info("%s: %s", table, gate(catalog.read_table(spark, table), SALES_RULES, on_fail))
+def customer_history(spark: SparkSession, bronze_db: str, silver_db: str, gold_path: str) -> None:
+    """Rebuild the Gold table of all versions of each customer, with the sales made under them."""
+    versions = customer_versions(read_entity(spark, bronze_db, CUSTOMERS))
+    credited = sales_by_version(versions, _valid_silver(spark, silver_db))
+    Table(spark, gold_path).write(credited, "replace")
+
+
+def check(
+    spark: SparkSession, table: str, on_fail: FailureMode = "block", rules_path: str | None = None
+) -> None:
+    """Hold a table of the catalog to the rules in a file, by default to those for sales."""
+    rows = catalog.read_table(spark, table)
+    rules = applicable(_rules(spark, rules_path), rows, table)
+    log.info("%s: %s", table, gate(rows, list(rules.values()), on_fail))
+
+
+def check_loads(spark: SparkSession, tables: list[str], rules_path: str, history_path: str) -> None:
+    """Judge every load of some catalog tables by the rules in a file, and store the verdicts."""
+    rules = read_rules(spark, rules_path)
+    rows = {table: catalog.read_table(spark, table) for table in tables}
+    judge_loads(rows, rules, Table(spark, history_path))
 
 
 def sql(spark: SparkSession, query: str, max_scan_mb: int | None = None) -> DataFrame:
@@ -231,19 +331,20 @@ def report(spark: SparkSession, name: str, dataset: str) -> DataFrame:
     return find_report(name)(spark, dataset)
 
 
-def adopt(spark: SparkSession, path: str, partition_by: list[str]) -> None:
-    """Make a table of a plain partitioned Parquet folder, without copying or moving a file."""
-    Table(spark, path).adopt(partition_by)
+def versions(spark: SparkSession, path: str) -> DataFrame:
+    """List the writes to a table, newest first."""
+    return list_versions(Table(spark, path)).sort("version", ascending=False)
 
 
-def versions(spark: SparkSession, path: str) -> DataFrame:
-    """List the versions of a table, newest first."""
-    return Table(spark, path).history().sort("version", ascending=False)
+def export(spark: SparkSession, path: str, output_path: str, version: int) -> None:
+    """Copy an earlier state of a table to a new folder."""
+    table = Table(spark, path)
+    write_parquet(read_version(table, version), output_path, table.partition_by)
 
 
-def export(spark: SparkSession, path: str, output_path: str, version: int | None = None) -> None:
-    """Copy a version of a table to a new folder of plain partitioned Parquet."""
-    Table(spark, path).export(output_path, version)
+def verify(spark: SparkSession, path: str, table: str) -> None:
+    """Fail unless a table of the catalog shows just the rows of the files at a path."""
+    verified_by_path(Table(spark, path, table))
 
 
 def health(spark: SparkSession, path: str) -> DataFrame:
@@ -262,8 +363,8 @@ def expire(spark: SparkSession, path: str, today: date, after_days: int = 365) -
 
 
 def purgeable(spark: SparkSession, path: str, keep_versions: int = 1) -> None:
-    """Print the folders of a table that only its older versions still use."""
-    for folder in purgeable_folders(Table(spark, path), keep_versions):
+    """Print the folders of files that a table has replaced, for the storage system to expire."""
+    for folder in replaced_folders(Table(spark, path), keep_versions):
         print(folder)
 
 
@@ -285,11 +386,16 @@ def generate(
 
 COMMANDS = (
     run,
+    unlock,
+    account,
+    dictionary,
     bronze,
     silver,
     gold,
     extract,
     reset_bookmark,
+    infer_csv,
+    flatten_json,
     discover,
     catch_up,
     backfill,
@@ -297,18 +403,23 @@ COMMANDS = (
     delete,
     refresh_gold,
     stream,
+    stream_orders,
     orders,
     quarantine,
+    release,
+    audit_erasure,
     mask_customers,
     mart,
     top_customers,
     star,
+    customer_history,
     check,
+    check_loads,
     sql,
     report,
-    adopt,
     versions,
     export,
+    verify,
     health,
     compact,
     expire,

@@ -23,8 +23,18 @@ def to_amount(cents: Column) -> Column:
 
 
 def line_cents(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times price in cents; null if either is null or the product overflows."""
-    return F.try_multiply(to_cents(unit_price), quantity)
+    """Quantity times price in cents; null if either is null or the product overflows.
+
+    A price in whole cents is multiplied exactly. Of a finer one, only the product is rounded.
+    """
+    cents = to_cents(unit_price)
+    exact = F.when(to_amount(cents) == unit_price, F.try_multiply(cents, quantity))
+    return exact.otherwise(to_cents(unit_price * quantity))
+
+
+def discounted(price: Column, factor: float) -> Column:
+    """The built-in form of a proportional price rule, which needs no trip to Python."""
+    return price * F.lit(factor)
 
 
 def mean_amount(total_cents: Column, count: Column) -> Column:

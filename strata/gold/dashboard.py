@@ -1,8 +1,7 @@
 """The dashboard table: revenue by customer region, product category and month."""
 
 import logging
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from strata.model import MONTH, SALES
 from strata.plans.metrics import Meter
 from strata.quality.rules import GateResult, Rule, gate
 from strata.silver.sales import with_cents
-from strata.storage import catalog
+from strata.storage import catalog, derived
 from strata.storage.layout import Partition
 from strata.storage.table import Table
 
@@ -21,20 +20,19 @@ log = logging.getLogger(__name__)
 TABLE_NAME = "vendas_regiao_mes"
 CELL = ("cliente_regiao", "produto_categoria", *MONTH)
 
-_BUILT_FROM = "silver_version"
 
-
-def _write(silver: DataFrame, gold: Table, mode: str, **options: Any) -> Table:
-    read = Meter(silver.where("is_valid").select(*CELL, "valor_total", "data_venda"))
-    cells = Meter(summarize(with_cents(read.frame), CELL, HEADLINE_MEASURES))
-    gold.write(cells.frame, mode, MONTH, **options)
-    log.info("gold %s: read %d valid rows, wrote %d rows", gold.path, read.get(), cells.get())
-    return gold
+def cells(silver: DataFrame) -> DataFrame:
+    """The dashboard rows for the valid ones among Silver rows."""
+    return summarize(with_cents(silver.where("is_valid")), CELL, HEADLINE_MEASURES)
 
 
 def write_gold(silver: DataFrame, gold: Table) -> Table:
     """Replace Gold from the valid ones among Silver rows."""
-    return _write(silver, gold, "replace", progress={_BUILT_FROM: None})
+    read = Meter(silver.where("is_valid").select(*CELL, "valor_total", "data_venda", "is_valid"))
+    written = Meter(cells(read.frame))
+    gold.write(written.frame, "replace", MONTH, progress={derived.FOLLOWED_UP_TO: None})
+    log.info("gold %s: read %d valid rows, wrote %d rows", gold.path, read.get(), written.get())
+    return gold
 
 
 def write_gold_checked(
@@ -58,34 +56,16 @@ def rebuild_gold(
     return write_gold(catalog.read_table(spark, f"{silver_db}.{SALES.name}"), gold)
 
 
-def refresh_months(
-    silver: Table,
-    gold: Table,
-    months: Iterable[Partition],
-    progress: Mapping[str, Any] | None = None,
-) -> Table:
+def refresh_months(silver: Table, gold: Table, months: Iterable[Partition]) -> Table:
     """Recompute the given months and leave the files of all others alone.
 
     A month that no longer has a valid sale disappears.
     """
-    months = set(months)
-    if not months:
-        return gold.note_progress(progress or {})
-    rows = silver.read(partitions=months)
-    return _write(rows, gold, "replace_partitions", partitions=months, progress=progress)
-
-
-def stale_months(silver: Table, gold: Table) -> set[Partition]:
-    """The months in which Gold may differ from Silver: all, unless ``follow`` last wrote it."""
-    built_from = gold.progress.get(_BUILT_FROM)
-    if built_from is not None:
-        return silver.changed_partitions(built_from)
-    return silver.version().partitions | (gold.version().partitions if gold.exists else set())
+    if months := set(months):
+        gold.write(cells(silver.read(months)), "replace_partitions", MONTH, partitions=months)
+    return gold
 
 
 def follow(silver: Table, gold: Table) -> Table:
     """Refresh the months that changed in Silver, by whichever job, since the last call."""
-    progress = {_BUILT_FROM: silver.version().number}
-    if not gold.exists:
-        return _write(silver.read(), gold, "replace", progress=progress)
-    return refresh_months(silver, gold, stale_months(silver, gold), progress)
+    return derived.follow(silver, gold, cells)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.bronze.rows import BronzeRows
 from strata.functions.money import to_amount, to_cents
 from strata.gold.audit import agreement_by_region, cell_sources
+from strata.gold.customer_history import customer_versions, sales_by_version
 from strata.gold.dashboard import rebuild_gold, refresh_months, write_gold, write_gold_checked
 from strata.gold.marts import build_mart, top_customers
 from strata.gold.net_revenue import build_net_revenue
@@ -21,7 +22,7 @@ from strata.silver.rebuild import write_silver
 from strata.silver.sales import labels_of, valid_sales
 from strata.silver.updates import merge_corrections
 from strata.sources.dataset import load
-from strata.storage.layout import partition_of
+from strata.storage.layout import is_in_partitions
 from strata.storage.scratch import scratch_databases, scratch_folder
 from strata.storage.table import Table
 
@@ -52,6 +53,13 @@ def gold_top_customers(spark: SparkSession, folder: str, k: int = 100) -> DataFr
     return Table.scratch(spark).write(best, "replace").read()
 
 
+def gold_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's name and region, with the sales made under it."""
+    versions = customer_versions(load(spark, folder, "clientes"))
+    credited = sales_by_version(versions, valid_sales(load(spark, folder, "vendas")))
+    return Table.scratch(spark).write(credited, "replace").read()
+
+
 def gold_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sales fact, joined to its stored customer and product dimensions."""
     bronze, star = BronzeRows.from_dataset(spark, folder), Star.at(spark, scratch_folder(spark))
@@ -74,8 +82,8 @@ def gold_refresh_months(spark: SparkSession, folder: str) -> DataFrame:
     gold = write_gold(silver.read(), Table.scratch(spark))
 
     refresh_months(silver, gold, merge_corrections(silver, corrections, labels_of(bronze)))
-    rewritten = [F.lit(list(month)) for month in gold.changed_partitions(since=0)]
-    return gold.read().withColumn("refreshed", partition_of(MONTH).isin(rewritten))
+    rewritten = is_in_partitions(MONTH, gold.changed_partitions(since=0))
+    return gold.read().withColumn("refreshed", rewritten)
 
 
 def gold_quality_gate(

@@ -79,3 +79,19 @@ STAR_WITHOUT_KEYS = f"""
 SELECT id_venda, id_cliente, id_produto, data_venda, valor_total, cliente_nome, cliente_regiao,
        produto_categoria, produto_marca
 FROM {labelled(VALID)}"""
+
+CUSTOMER_VERSIONS = f"""
+WITH opening AS (
+         SELECT * FROM {latest("clientes", "id_cliente, ingestao_ts", "nome, regiao")}
+         WINDOW w AS (PARTITION BY id_cliente ORDER BY ingestao_ts)
+         QUALIFY row_number() OVER w = 1 OR nome IS DISTINCT FROM lag(nome) OVER w
+              OR regiao IS DISTINCT FROM lag(regiao) OVER w),
+     versions AS (
+         SELECT id_cliente, (row_number() OVER w)::INT AS version, nome, regiao,
+                ingestao_ts AS valid_from, lead(ingestao_ts) OVER w AS valid_to
+         FROM opening WINDOW w AS (PARTITION BY id_cliente ORDER BY ingestao_ts))
+SELECT v.*, count(cents) AS qtd_vendas, coalesce(sum(cents), 0) / 100 AS receita
+FROM versions v LEFT JOIN {VALID} s
+  ON s.id_cliente = v.id_cliente AND data_venda >= if(version = 1, '-infinity', valid_from)
+ AND data_venda < coalesce(valid_to, 'infinity')
+GROUP BY ALL"""

@@ -3,25 +3,36 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from strata.bronze.ingest import ingest_all
+from strata.bronze.orders import sales_and_rejects
 from strata.bronze.rows import HISTORY_SUFFIX, BronzeRows, typed
 from strata.errors import require
 from strata.functions.times import utc_now
 from strata.gold import dashboard
 from strata.lake.runs import Retry, exclusive_run, run_stages
 from strata.model import ENTITIES, SALES, Entity
+from strata.operators.changes import union_by_name
+from strata.quality.quarantine import invalid_sales, keyless_rows
 from strata.quality.rules import SALES_RULES, Rule, gate
+from strata.quality.rulesets import applicable
+from strata.session import run_together
 from strata.silver.rebuild import write_silver
 from strata.silver.sales import labels_of
 from strata.silver.updates import take_in
-from strata.sources.dataset import register_bronze
+from strata.sources.dataset import load, register_bronze
+from strata.storage.derived import follow, stale_partitions
 from strata.storage.files import Location
 from strata.storage.table import Table
 
-_READ_UP_TO = "bronze_versions"
+# The name of the table of streamed order messages, in Bronze and in the quarantine.
+ORDERS = "pedidos"
+
+_READ_UP_TO = "bronze_writes"
 
 
 @dataclass(frozen=True)
@@ -52,15 +63,27 @@ class Lake:
     def gold(self) -> Table:
         return self.table("gold", dashboard.TABLE_NAME)
 
+    def quarantine(self) -> Table:
+        """Silver's invalid sales, with their reasons."""
+        return self.table("quarantine", SALES.name)
+
+    def keyless(self, entity: Entity) -> Table:
+        """The raw Bronze rows that have no readable key."""
+        return self.table("quarantine", f"{entity.name}_sem_chave")
+
+    def run_log(self) -> Location:
+        return Location(self.spark, self.root) / "_runs"
+
     def bronze_rows(self) -> BronzeRows:
-        """All of Bronze, history included, read by catalog name."""
-        database = self.database("bronze")
-        for entity in ENTITIES:
-            if not self.spark.catalog.tableExists(f"{database}.{entity.name}"):
-                self.bronze(entity).publish()
-        if self.history:
-            register_bronze(self.spark, self.history, database, HISTORY_SUFFIX)
-        return BronzeRows.from_catalog(self.spark, database)
+        """All of Bronze, with the history and the items of streamed orders."""
+        parts = {entity: [self.bronze(entity).read()] for entity in ENTITIES}
+        for entity in ENTITIES if self.history else ():
+            parts[entity].append(load(self.spark, self.history, entity.name))
+        if (orders := self.table("bronze", ORDERS)).exists:
+            received = F.col("recebido_ts")
+            loaded = {"ingestao_ts": received, "dt_ingestao": received.cast("date")}
+            parts[SALES].append(sales_and_rejects(orders.read()).withColumns(loaded))
+        return BronzeRows(*(union_by_name(typed(p, e) for p in parts[e]) for e in ENTITIES))
 
     def run(
         self,
@@ -68,12 +91,13 @@ class Lake:
         run_at: datetime | None = None,
         *,
         rebuild: bool = False,
+        quarantine: bool = True,
         rules: Sequence[Rule] = SALES_RULES,
         on_fail: str = "alert",
         retry: Retry = Retry(),
         lease: timedelta = timedelta(hours=12),
     ) -> dict[str, str]:
-        """Load the new files below ``landing``, then update Silver, check it, and update Gold.
+        """Load the new landed files, update Silver and the quarantine, check, and update Gold.
 
         Silver and Gold take in only what is new, unless ``rebuild`` has them replaced; the rows
         are the same either way. The first failing stage raises ``StageFailed`` and publishes
@@ -84,12 +108,15 @@ class Lake:
         stages = {
             "bronze": lambda: self._load_bronze(landing, run_at),
             "silver": lambda: self._update_silver(rebuild),
+            "quarantine": self._update_quarantine,
             "quality": lambda: self._check_silver(rules, on_fail),
             "gold": lambda: dashboard.follow(self.silver(), self.gold()),
         }
+        if not quarantine:
+            del stages["quarantine"]
         if not rules:
             del stages["quality"]
-        with exclusive_run(Location(self.spark, self.root) / "_runs", lease):
+        with exclusive_run(self.run_log(), lease):
             return run_stages(stages, retry)
 
     def _load_bronze(self, landing: str, run_at: datetime) -> None:
@@ -102,24 +129,35 @@ class Lake:
             run_at=run_at,
             only_new=True,
         )
+        if self.history:
+            register_bronze(self.spark, self.history, self.database("bronze"), HISTORY_SUFFIX)
 
     def _update_silver(self, rebuild: bool) -> None:
-        silver = self.silver()
-        tables = {entity.name: self.bronze(entity) for entity in ENTITIES}
-        newest = {name: table.version().number for name, table in tables.items()}
+        silver, bronze = self.silver(), self.bronze_rows()
+        tables = {entity: self.bronze(entity) for entity in ENTITIES}
+        progress = {_READ_UP_TO: {entity.name: table.number for entity, table in tables.items()}}
         seen = silver.progress.get(_READ_UP_TO)
         if rebuild or seen is None:
-            write_silver(self.bronze_rows(), silver, {_READ_UP_TO: newest})
+            write_silver(bronze, silver, progress)
             return
+        # A day that gets a second load is read whole again, which changes nothing for the first.
         arrived = {
-            entity.name: typed(tables[entity.name].read_appended(seen[entity.name]), entity)
-            for entity in ENTITIES
-            if newest[entity.name] > seen[entity.name]
+            entity.name: typed(table.read(days), entity)
+            for entity, table in tables.items()
+            if (days := table.changed_partitions(seen[entity.name]))
         }
-        take_in(silver, labels_of(self.bronze_rows()), arrived, {_READ_UP_TO: newest})
+        take_in(silver, labels_of(bronze), arrived, progress, bronze.sales)
+
+    def _update_quarantine(self) -> None:
+        jobs = [partial(follow, self.silver(), self.quarantine(), invalid_sales)]
+        for entity in ENTITIES:
+            without_key = partial(keyless_rows, entity=entity)
+            jobs.append(partial(follow, self.bronze(entity), self.keyless(entity), without_key))
+        run_together(self.spark, jobs)
 
     def _check_silver(self, rules: Sequence[Rule], on_fail: str) -> None:
-        """Check the months that are about to reach Gold."""
+        """Check all of Silver, as a twin may lie in any month, if some of it is due for Gold."""
         silver = self.silver()
-        if months := dashboard.stale_months(silver, self.gold()):
-            gate(silver.read(partitions=months), rules, on_fail)
+        rules = list(applicable(rules, silver.read(), silver.name).values())
+        if rules and stale_partitions(silver, self.gold()):
+            gate(silver.read(), rules, on_fail)

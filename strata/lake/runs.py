@@ -77,7 +77,7 @@ def run_stages(stages: Mapping[str, Callable[[], object]], retry: Retry) -> dict
 def exclusive_run(folder: Location, lease: timedelta) -> Iterator[None]:
     """Hold the lake whose run log is in ``folder``, or raise ``RunInProgress``.
 
-    A run that is killed cannot sign off, so its hold ends by itself after ``lease``.
+    A run that is killed cannot sign off, so its hold ends after ``lease``, or by ``release``.
     """
     runs = Journal(folder)
     number = len(runs)
@@ -96,3 +96,9 @@ def exclusive_run(folder: Location, lease: timedelta) -> Iterator[None]:
         yield
     finally:
         sign(number + 1, {"released_at": utc_now().isoformat()}, "as this one outlasted its lease")
+
+
+def release(folder: Location) -> None:
+    """End the hold of a run that is known to be dead, without waiting for its lease."""
+    runs = Journal(folder)
+    runs.write(len(runs), {"released_at": utc_now().isoformat()})

@@ -18,6 +18,9 @@ _FACT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 # A key is hot when it would fill more than this part of one average shuffle partition.
 _HOT_PARTITION_SHARE = 0.25
 
+# The size of the sieve in ``sift``: at most this many integers are broadcast.
+_SIEVE_SLOTS = 1 << 21
+
 # Periods are filed in buckets of 2**12 s (about an hour), 2**18 s (three days) and so on.
 _BUCKET_BITS = (12, 18, 24, 30, 36)
 _MAX_BUCKETS = 64
@@ -47,6 +50,26 @@ def lookup(
     return salted_join(fact, dimension, on, hot, how)
 
 
+def sift(df: DataFrame, wanted: DataFrame, *on: str, how: str = "left_semi") -> DataFrame:
+    """Drop, without a shuffle, most rows that a join with ``wanted`` would find no match for.
+
+    Keys are hashed to a fixed number of slots, and the slots in use are broadcast. The more keys
+    are wanted, the less is dropped; a row with a match always stays. With ``left_anti`` the result
+    is the dropped rows instead.
+    """
+    # Equal numbers hash alike only if they have the same type.
+    types = df.schema.toNullable()
+    keys = [F.col(name).try_cast(types[name].dataType) for name in on]
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_SLOTS))
+    used = wanted.select(slot.alias("_slot")).distinct()
+    return df.join(F.broadcast(used), slot == F.col("_slot"), how)
+
+
+def narrowed(df: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
+    """``sift``, unless ``wanted`` is small enough for the join itself to need no shuffle."""
+    return df if fits_broadcast(wanted) else sift(df, wanted, *on)
+
+
 def hot_keys(df: DataFrame, on: str | Sequence[str], sample: float = 0.01) -> DataFrame:
     """The keys, null included, that would overload a task, each with the ``_salts`` it needs.
 

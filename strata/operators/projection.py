@@ -17,17 +17,16 @@ class ColumnMapping(NamedTuple):
     target_type: str
 
 
-def standard_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+def standard_names(names: Iterable[str]) -> list[str]:
     """Names trimmed, lower-cased and with spaces as underscores.
 
-    One that is empty, repeated or ``reserved`` gets its position appended, so no column is lost.
+    One that is empty or repeated gets its position appended, so no column is lost.
     """
-    taken, result = set(reserved), []
+    result = []
     for position, name in enumerate(names, start=1):
         standard = name.strip(" ").lower().replace(" ", "_") or f"column_{position}"
-        while standard in taken:
+        while standard in result:
             standard = f"{standard}_{position}"
-        taken.add(standard)
         result.append(standard)
     return result
 

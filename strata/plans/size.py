@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import quoted
+
+_TRUSTED_MARGIN = 16
+_ALLOWED_EXPANSION = 16
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's size estimate. It takes no credit for filters, and runs no job."""
@@ -10,9 +15,22 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate is of compressed bytes. Unless it is far below the limit, the rows are therefore
+    measured too, and may take only a few times the limit in memory.
+    """
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    estimate = estimated_bytes(df)
+    if estimate > limit or estimate * _TRUSTED_MARGIN <= limit:
+        return estimate <= limit
+    return _measured_bytes(df) <= _ALLOWED_EXPANSION * limit
+
+
+def _measured_bytes(df: DataFrame) -> int:
+    texts = [F.octet_length(quoted(n)) for n, kind in df.dtypes if kind in ("string", "binary")]
+    rows, *lengths = df.agg(F.count("*"), *map(F.sum, texts)).first()
+    return 8 * rows * (len(df.columns) + 1) + sum(length or 0 for length in lengths)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

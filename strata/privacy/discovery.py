@@ -16,6 +16,12 @@ PATTERNS = {
 # A whole email address. It may start only where a word does, which keeps the search linear.
 _WHOLE_EMAIL = r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)++"
 
+# A mobile or fixed phone, with or without country and area code, as people write it in free text.
+_ANY_PHONE = (
+    r"(?<![0-9])(?:(?:\+55[ -]?[0-9]{2}|(?:\+?55 ?)?\(0?[0-9]{2}\))[ -]?9?[ .]?[0-9]{4}[ .-]?"
+    r"|[0-9]{2}[ -]9?[0-9]{4}[ -]|9[0-9]{4}-)[0-9]{4}(?![0-9])"
+)
+
 
 def find_personal_data(
     df: DataFrame, columns: Sequence[str] | None = None, patterns: Mapping[str, str] = PATTERNS
@@ -38,6 +44,7 @@ def find_personal_data(
 def redact(text: Column) -> Column:
     """Free text with each piece of personal data replaced by its kind, as in "call [phone]"."""
     others = {kind: pattern for kind, pattern in PATTERNS.items() if kind != "email"}
+    others["phone"] += f"|{_ANY_PHONE}"
     for kind, pattern in {"email": _WHOLE_EMAIL, **others}.items():
         text = F.regexp_replace(text, pattern, f"[{kind}]")
     return text

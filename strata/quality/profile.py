@@ -10,6 +10,7 @@ from strata.functions.columns import all_of
 from strata.functions.sketches import distinct_estimate, distinct_sketch
 from strata.operators.ranking import top_n_per_key
 from strata.session import local_frame
+from strata.storage.scratch import materialize
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,7 +60,7 @@ def dominant_values(df: DataFrame, columns: Sequence[str], top: int = 10) -> Dat
 
     A large multiple warns that joining or partitioning by the column would be skewed.
     """
-    counts = value_counts(df, columns)
+    counts = materialize(value_counts(df, columns))
     per_column = counts.groupBy("column_name").agg(
         F.sum("n_rows").alias("total"), F.count("*").alias("n_values")
     )

@@ -7,14 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import names_where
+from strata.functions.parsing import convert
+from strata.model import MONTH, SALES, Entity
+from strata.operators.joins import narrowed
 from strata.plans.metrics import Meter
-from strata.silver.sales import AS_LOADED, current_sales, defects
+from strata.plans.size import broadcast_if_small
+from strata.silver.sales import AS_LOADED, RAW_CHANNEL, current_sales, defects, with_cents
 from strata.storage.layout import as_given
+from strata.storage.merge import merge
 from strata.storage.scratch import workspace
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+_SALE_COLUMNS = (*AS_LOADED, "valor_total")
+
 
 def quarantine_rows(
     df: DataFrame,
@@ -45,4 +52,37 @@ def quarantine_rows(
 def quarantine_sales(bronze: DataFrame, valid: Table, quarantine: Table) -> None:
     """Split the current sales by validity. An older valid version never stands in for one."""
     sales = current_sales(bronze, "canal", "ingestao_ts")
-    quarantine_rows(sales, defects(), valid, quarantine, [*AS_LOADED, "valor_total"])
+    quarantine_rows(sales, defects(), valid, quarantine, _SALE_COLUMNS)
+
+
+def release_mended(valid: Table, quarantine: Table, corrections: DataFrame) -> None:
+    """Apply corrections to quarantined sales, and move those that they mend to the valid table.
+
+    Only the latest correction of a sale counts, and not if it is older than the quarantined row.
+    The valid table is written first and by id, so a stop loses no sale and a rerun doubles none.
+    """
+    held = quarantine.read().groupBy(SALES.key).agg(F.max("ingestao_ts").alias("held_since"))
+    fixes = current_sales(narrowed(corrections, held, SALES.key), "canal", "ingestao_ts")
+    fixes = fixes.join(broadcast_if_small(held), SALES.key).where("ingestao_ts >= held_since")
+    judged = fixes.select(*_SALE_COLUMNS, names_where(defects()).alias("reasons"))
+    meter = Meter(judged, mended=F.count_if(F.isnull("reasons")))
+    with workspace(valid.spark) as work:
+        judged = work.materialize(meter.frame)
+        merge(valid, judged.where("reasons IS NULL"), SALES.key)
+        merge(quarantine, judged, SALES.key, admit=lambda rows: rows.where("reasons IS NOT NULL"))
+    remaining = quarantine.read().count()
+    log.info("%s: released %d sales, %d remain", quarantine.path, meter.get("mended"), remaining)
+
+
+def invalid_sales(silver: DataFrame) -> DataFrame:
+    """The invalid ones among Silver rows, with their ``reasons`` and their month."""
+    invalid = with_cents(silver.where("NOT is_valid")).withColumn("canal", F.col(RAW_CHANNEL))
+    return invalid.select(*_SALE_COLUMNS, names_where(defects()).alias("reasons"), *MONTH)
+
+
+def keyless_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
+    """The Bronze rows, as they are, whose key is missing or cannot be read."""
+    if entity.key not in bronze.columns:
+        return bronze
+    stored, wanted = (schema[entity.key].dataType for schema in (bronze.schema, entity.schema))
+    return bronze.where(convert(F.col(entity.key), stored, wanted, decimal_comma=True).isNull())

@@ -12,8 +12,10 @@ from strata.quality.integrity import foreign_key_summary, orphans, reconcile_cus
 from strata.quality.loads import arrivals_by_day, load_delays, load_metrics
 from strata.quality.profile import approximate_cardinality, dominant_values, profile
 from strata.quality.rules import REGISTRY_RULES, SALES_RULES, Rule, evaluate
+from strata.quality.rulesets import judge_loads, read_rules, retail_rules
 from strata.silver.sales import current
 from strata.sources.dataset import load
+from strata.storage.table import Table
 
 # Child table, key column and parent table.
 FOREIGN_KEYS = (
@@ -96,3 +98,15 @@ def load_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
 def landing_arrival_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each day, whether its sales files had landed by the nightly run."""
     return arrivals_by_day(load(spark, folder, "landing_csv").where(F.col("tabela") == SALES.name))
+
+
+def quality_rules_per_load(
+    spark: SparkSession,
+    folder: str,
+    rules_path: str | None = None,
+    tables: Sequence[str] = ("vendas", "correcoes", "clientes_pii"),
+) -> DataFrame:
+    """The verdict of each rule of a file, by default the retail rules, on every load."""
+    rules = read_rules(spark, rules_path) if rules_path else retail_rules()
+    rows = {name: load(spark, folder, name) for name in tables}
+    return judge_loads(rows, rules, Table.scratch(spark)).read()

@@ -21,29 +21,32 @@ class Rule:
     """A row fails unless the SQL ``condition`` is true for it, so a null value fails.
 
     With ``unique`` columns, it also fails if another row has the same values in them. The rule
-    passes if no row fails, or, with ``above``, if the share of sound rows is above that.
+    passes if no row fails, or if the share of sound rows meets a comparison ``share`` such as
+    ``> 0.99``. ``column`` is the column that the rule is about, if there is just one.
     """
 
     name: str
     condition: str
     unique: tuple[str, ...] = ()
-    above: float | None = None
+    share: str | None = None
+    column: str | None = None
 
 
-def not_null(name: str, column: str, above: float | None = None) -> Rule:
-    """The column is filled: in every row, or in more than the share ``above``."""
-    return Rule(name, f"{quoted(column)} IS NOT NULL", above=above)
+def not_null(name: str, column: str, share: str | None = None) -> Rule:
+    """The column is filled: in every row, or in a share of them that meets the comparison."""
+    return Rule(name, f"{quoted(column)} IS NOT NULL", share=share, column=column)
 
 
 def unique(name: str, *columns: str) -> Rule:
     """The columns are filled, and no two rows agree in all of them."""
-    return Rule(name, " AND ".join(f"{quoted(c)} IS NOT NULL" for c in columns), unique=columns)
+    filled = " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
+    return Rule(name, filled, unique=columns, column=columns[0] if len(columns) == 1 else None)
 
 
 def has_length(name: str, column: str, length: int, digits_only: bool = False) -> Rule:
     """The text has exactly ``length`` characters, or that many digits among others."""
     text = f"regexp_replace({quoted(column)}, '[^0-9]', '')" if digits_only else quoted(column)
-    return Rule(name, f"length({text}) = {length}")
+    return Rule(name, f"length({text}) = {length}", column=column)
 
 
 # What is expected of a sales table, and of the tax numbers in the customer registry.
@@ -51,7 +54,7 @@ SALES_RULES = (
     Rule("id_min", "id_venda >= 1"),
     Rule("price_positive", "valor_unit > 0"),
     unique("id_unique", "id_venda"),
-    not_null("date_complete", "data_venda", above=0.99),
+    not_null("date_complete", "data_venda", share="> 0.99"),
 )
 REGISTRY_RULES = (
     has_length("cpf_length", "cpf", 11),
@@ -59,26 +62,29 @@ REGISTRY_RULES = (
 )
 
 
-def _failure_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row: ``checked``, ``failed_<i>`` per rule, and ``failed_any``.
+def _failure_counts(df: DataFrame, rules: Sequence[Rule], per: Sequence[str] = ()) -> DataFrame:
+    """One row ``per`` group: ``checked``, ``failed_<i>`` per rule, and ``failed_any``.
 
     Rows are counted per value of the first unique key on their way to the total, which finds its
     repeats without a join. Each further unique key costs a join with its repeated values.
     """
     require(rules=rules)
     first_key, *other_keys = dict.fromkeys(r.unique for r in rules if r.unique) or [()]
-    rows, repeats = df, {}
+    # Inside a struct, a group whose value is null can be joined like any other.
+    rows = grouped = df.withColumn("_group", F.struct(*per, F.lit(0)))
+    repeats = {}
     for index, key in enumerate(other_keys):
         repeats[key] = F.col(f"_repeats_{index}").isNotNull()
-        counts = df.groupBy(*key).agg(F.count("*").alias(f"_repeats_{index}"))
-        rows = lookup(rows, counts.where(f"_repeats_{index} > 1"), key, skew_from=df)
+        within = ["_group", *key]
+        counts = grouped.groupBy(*within).agg(F.count("*").alias(f"_repeats_{index}"))
+        rows = lookup(rows, counts.where(f"_repeats_{index} > 1"), within, skew_from=grouped)
 
     fails = {
         f"failed_{i}": ~holds(F.expr(rule.condition)) | repeats.get(rule.unique, F.lit(False))
         for i, rule in enumerate(rules)
     }
     fails["failed_any"] = any_of(fails.values())
-    counts = rows.groupBy(*first_key).agg(
+    counts = rows.groupBy(*dict.fromkeys([*per, *first_key])).agg(
         F.count("*").alias("checked"), *[F.count_if(c).alias(name) for name, c in fails.items()]
     )
     if not first_key:
@@ -86,7 +92,8 @@ def _failure_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     on_key = ["failed_any", *[f"failed_{i}" for i, r in enumerate(rules) if r.unique == first_key]]
     size = F.col("checked")
     counts = counts.withColumns({n: F.when(size > 1, size).otherwise(F.col(n)) for n in on_key})
-    return counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ["checked", *fails]])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ["checked", *fails]]
+    return counts.groupBy(*per).agg(*totals)
 
 
 def _verdicts(rules: Sequence[Rule]) -> Column:
@@ -94,7 +101,10 @@ def _verdicts(rules: Sequence[Rule]) -> Column:
     for index, rule in enumerate(rules):
         failed = F.col(f"failed_{index}")
         ratio = F.coalesce(F.try_divide(checked - failed, checked), F.lit(1.0))
-        passed = failed == 0 if rule.above is None else ratio > rule.above
+        passed = failed == 0
+        if rule.share:
+            # Multiplied out, the comparison is exact.
+            passed = F.expr(f"checked = 0 OR checked - failed_{index} {rule.share} * checked")
         verdicts.append(
             F.struct(
                 F.lit(rule.name).alias("rule"),
@@ -107,9 +117,17 @@ def _verdicts(rules: Sequence[Rule]) -> Column:
     return F.array(*verdicts)
 
 
-def evaluate(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per ``rule``: rows ``checked`` and ``failed``, the ``ratio`` of sound rows, ``passed``."""
-    return _failure_counts(df, rules).select(F.inline(_verdicts(rules)))
+def evaluate(
+    df: DataFrame, rules: Sequence[Rule], per: Sequence[str] = (), position: str | None = None
+) -> DataFrame:
+    """Per ``rule``: rows ``checked`` and ``failed``, the ``ratio`` of sound rows, ``passed``.
+
+    With ``per``, each group of rows is judged by itself. ``position`` names a column for the place
+    of the rule among ``rules``, from 0.
+    """
+    each = F.posexplode(_verdicts(rules)).alias(position or "_position", "_verdict")
+    verdicts = _failure_counts(df, rules, per).select(*per, each)
+    return verdicts.select("*", "_verdict.*").drop("_position", "_verdict")
 
 
 @dataclass(frozen=True)

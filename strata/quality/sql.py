@@ -146,3 +146,20 @@ SELECT *, sum(n_rows) OVER (ORDER BY delay_days NULLS LAST) / (SELECT count(*) F
               AS loaded_share
 FROM (SELECT (dt_ingestao - data_venda::DATE)::INT AS delay_days, count(*) AS n_rows
       FROM vendas GROUP BY ALL)"""
+
+_LOADED_SALES = """(
+    SELECT *, count(*) OVER (PARTITION BY tabela, ingestao_ts, id_venda) AS copies
+    FROM (SELECT 'vendas' AS tabela, * FROM vendas
+          UNION ALL BY NAME SELECT 'correcoes' AS tabela, * FROM correcoes))"""
+
+VERDICTS_PER_LOAD = f"""
+WITH judged AS (
+    SELECT tabela, ingestao_ts, unnest([1, 3, 4, 5]) AS rule_number,
+           unnest(['id_venda', 'valor_unit', 'id_venda', 'data_venda']) AS column_name,
+           unnest([id_venda >= 1, valor_unit > 0, copies = 1, data_venda IS NOT NULL]) AS sound
+    FROM {_LOADED_SALES}
+    UNION ALL SELECT 'clientes_pii', NULL, 2, 'cpf', length(cpf) = 11 FROM clientes_pii)
+SELECT tabela, ingestao_ts, rule_number, column_name, count(*) AS checked,
+       count(*) FILTER (sound IS NOT TRUE) AS failed,
+       if(rule_number = 5, 100 * failed < checked, failed = 0) AS passed
+FROM judged GROUP BY tabela, ingestao_ts, rule_number, column_name"""

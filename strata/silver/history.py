@@ -1,5 +1,7 @@
 """Reports on how a sales table has changed."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from strata.operators.changes import compare, union_labelled, upsert
 from strata.operators.joins import lookup
 from strata.plans.size import broadcast_if_small
 from strata.silver.sales import AS_LOADED, current, with_cents
+from strata.storage.history import read_version
+from strata.storage.layout import is_in_partitions
 from strata.storage.table import Table
 
 
@@ -16,13 +20,13 @@ def _valid_revenue(among: Column) -> Column:
     return to_amount(F.sum(F.when(among & F.col("is_valid"), F.col("cents")).otherwise(0)))
 
 
-def _read_versions(sales: Table, numbers: list[int]) -> DataFrame:
-    return with_cents(union_labelled({number: sales.read(number) for number in numbers}, "version"))
+def _read_versions(sales: Table, numbers: Iterable[int]) -> DataFrame:
+    return with_cents(union_labelled({n: read_version(sales, n) for n in numbers}, "version"))
 
 
 def months_by_version(sales: Table) -> DataFrame:
     """Rows, valid rows and revenue of every month, as each stored version has them."""
-    rows = _read_versions(sales, [version.number for version in sales.versions()])
+    rows = _read_versions(sales, range(sales.number + 1))
     return rows.groupBy("version", *MONTH).agg(
         F.count("*").alias("n_rows"),
         F.count_if("is_valid").alias("n_valid"),
@@ -32,7 +36,7 @@ def months_by_version(sales: Table) -> DataFrame:
 
 def months_before_and_after(sales: Table, since: int) -> DataFrame:
     """Rows and revenue of every month in version ``since`` and now."""
-    now = sales.version().number
+    now = sales.number
     before, after = F.col("version") == since, F.col("version") == now
     return (
         _read_versions(sales, [since, now])
@@ -48,9 +52,11 @@ def months_before_and_after(sales: Table, since: int) -> DataFrame:
 
 def relabelled_sales(silver: Table, since: int) -> DataFrame:
     """The sales whose customer name or region differs from version ``since``, old beside new."""
-    months = silver.changed_partitions(since)
+    changed = is_in_partitions(MONTH, silver.changed_partitions(since))
     columns = ["id_venda", "id_cliente", "cliente_nome", "cliente_regiao"]
-    before, after = (silver.read(version, months).select(*columns) for version in (since, None))
+    before, after = (
+        read_version(silver, n).where(changed).select(*columns) for n in (since, silver.number)
+    )
     changes = compare(before, after, ["id_venda", "id_cliente"])
     return changes.where(F.col("change_type") == "changed").select(
         "id_venda",

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from strata.bronze.rows import BronzeRows
 from strata.functions.times import instant
 from strata.model import MONTH, SALES
-from strata.quality.quarantine import quarantine_sales
+from strata.operators.changes import union_labelled
+from strata.plans.size import broadcast_if_small
+from strata.quality.quarantine import quarantine_sales, release_mended
 from strata.silver.customers import masked_customers
+from strata.silver.edits import StoredEdits
 from strata.silver.history import change_report, months_by_version
-from strata.silver.rebuild import rebuild_silver
+from strata.silver.rebuild import rebuild_silver, write_silver
 from strata.silver.sales import SILVER_COLUMNS, current_sales, labels_of
 from strata.silver.updates import delete_requested, merge_corrections
 from strata.sources.dataset import load, register_bronze
+from strata.storage.history import read_version
 from strata.storage.layout import as_given
 from strata.storage.merge import merge
 from strata.storage.scratch import scratch_databases, scratch_folder
@@ -57,6 +61,27 @@ def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.read()
 
 
+def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale once corrections have reached the quarantine, with its reasons then and now."""
+    valid, quarantine = Table.scratch(spark), Table.scratch(spark)
+    quarantine_sales(load(spark, folder, "vendas"), valid, quarantine)
+    release_mended(valid, quarantine, load(spark, folder, "correcoes"))
+    before = read_version(quarantine, 0).select(SALES.key, F.col("reasons").alias("old_reasons"))
+    now = union_labelled({"quarantine": quarantine.read(), "valid": valid.read()}, "stored_in")
+    rows = now.join(broadcast_if_small(before), SALES.key, "left")
+    return rows.select(*quarantine.read().columns, "old_reasons", "stored_in")
+
+
+def lake_rebuild_with_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver sales as rebuilt from Bronze and from the stored corrections and deletion requests."""
+    silver = Table.scratch(spark)
+    edits = StoredEdits.of(silver)
+    edits.add_corrections(load(spark, folder, "correcoes"))
+    edits.add_requests(load(spark, folder, "exclusoes"))
+    write_silver(BronzeRows.from_dataset(spark, folder), silver)
+    return silver.read().select(*SILVER_COLUMNS)
+
+
 def silver_customers_masked(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver customer table, which holds no clear tax number or email."""
     rows = masked_customers(load(spark, folder, "clientes"), load(spark, folder, "clientes_pii"))
@@ -80,8 +105,8 @@ def silver_time_travel(
     for number, received in enumerate([early, ~early], start=1):
         updates = _unlabelled(corrections.where(received))
         merge(sales, updates, SALES.key, progress={"merges": number})
-    for version in sales.versions():
-        log.info("version %d committed at %s", version.number, version.committed_at)
+    for write in sales.writes():
+        log.info("version %d committed at %s", write.number, write.committed_at)
     return months_by_version(sales)
 
 

@@ -1,28 +1,40 @@
 """Building Silver sales from all of Bronze."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.bronze.rows import BronzeRows
 from strata.errors import require
 from strata.model import MONTH, SALES
 from strata.plans.metrics import Meter
-from strata.silver.sales import AS_LOADED, current, labels_of, refine
+from strata.silver.edits import StoredEdits
+from strata.silver.sales import AS_LOADED, Labels, labels_of, refine
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 
+def edited_silver_rows(
+    loads: DataFrame,
+    labels: Sequence[Labels],
+    edits: StoredEdits,
+    skew_from: DataFrame | None = None,
+) -> DataFrame:
+    """One Silver row per sale that is loaded or corrected, and not deleted."""
+    skew_from = loads if skew_from is None else skew_from
+    return refine(edits.without_deleted(edits.latest(loads), skew_from), labels, skew_from)
+
+
 def write_silver(
     bronze: BronzeRows, silver: Table, progress: Mapping[str, Any] | None = None
 ) -> Table:
-    """Replace Silver with one row per sale, invalid and undated ones included."""
+    """Replace Silver from Bronze and its stored edits, invalid and undated sales included."""
     read = Meter(bronze.sales.select(*AS_LOADED))
-    rows = refine(current(SALES, read.frame, AS_LOADED), labels_of(bronze), bronze.sales)
+    rows = edited_silver_rows(read.frame, labels_of(bronze), StoredEdits.of(silver), bronze.sales)
     written = Meter(rows, invalid=F.count_if(~F.col("is_valid")))
     silver.write(written.frame, "replace", MONTH, progress=progress)
     log.info(

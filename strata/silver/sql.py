@@ -21,7 +21,9 @@ def derived(rows: str) -> str:
            year(data_venda)::INT AS ano, month(data_venda)::INT AS mes,
            coalesce(cents > 0 AND id_cliente IS NOT NULL AND data_venda IS NOT NULL, false)
                AS is_valid
-    FROM (SELECT *, (valor_unit::DECIMAL(18, 2) * 100)::BIGINT * quantidade AS cents
+    FROM (SELECT *, if(valor_unit::DECIMAL(18, 2)::DOUBLE = valor_unit,
+                       (valor_unit::DECIMAL(18, 2) * 100)::BIGINT * quantidade,
+                       (valor_unit * quantidade * 100)::BIGINT) AS cents
           FROM {rows}))"""
 
 
@@ -66,13 +68,39 @@ SILVER_SALES = f"SELECT {_SILVER_COLUMNS} FROM {labelled(CURRENT)}"
 CORRECTED_SILVER_SALES = f"""
 SELECT {_SILVER_COLUMNS} FROM {labelled(derived(corrected(latest("vendas"))))}"""
 
-QUARANTINED_SALES = f"""
-SELECT {SALE}, ingestao_ts, valor_total,
-       concat_ws(',', CASE WHEN cents IS NULL THEN 'total_missing' END,
-                      CASE WHEN cents <= 0 THEN 'total_not_positive' END,
-                      CASE WHEN id_cliente IS NULL THEN 'customer_missing' END,
-                      CASE WHEN data_venda IS NULL THEN 'date_missing' END) AS reasons
-FROM {CURRENT} WHERE NOT is_valid"""
+_EDITED = latest(
+    "(SELECT 0 AS fix, * FROM vendas UNION ALL BY NAME SELECT 1 AS fix, * FROM correcoes)",
+    order=SALE_ORDER.replace("ingestao_ts", "ingestao_ts, fix"),
+)
+
+EDITED_SILVER_SALES = f"""
+SELECT {_SILVER_COLUMNS} FROM {labelled(derived(_EDITED))} s
+WHERE NOT EXISTS (SELECT 1 FROM exclusoes e WHERE e.id_venda = s.id_venda)
+  AND NOT EXISTS (SELECT 1 FROM exclusoes e WHERE e.id_cliente = s.id_cliente)"""
+
+
+def _with_reasons(sales: str) -> str:
+    return f"""(
+    SELECT {SALE}, ingestao_ts, valor_total,
+           nullif(concat_ws(',', CASE WHEN cents IS NULL THEN 'total_missing' END,
+                                 CASE WHEN cents <= 0 THEN 'total_not_positive' END,
+                                 CASE WHEN id_cliente IS NULL THEN 'customer_missing' END,
+                                 CASE WHEN data_venda IS NULL THEN 'date_missing' END), '')
+               AS reasons
+    FROM {sales})"""
+
+
+QUARANTINED_SALES = f"SELECT * FROM {_with_reasons(CURRENT)} WHERE reasons IS NOT NULL"
+
+SALES_AFTER_RELEASE = f"""
+WITH before AS {_with_reasons(CURRENT)},
+     fixed AS (
+         SELECT c.* FROM {_with_reasons(derived(latest("correcoes")))} c
+         JOIN before b USING (id_venda)
+         WHERE b.reasons IS NOT NULL AND c.ingestao_ts >= b.ingestao_ts),
+     after AS (FROM fixed UNION ALL FROM before ANTI JOIN fixed USING (id_venda))
+SELECT a.*, b.reasons AS old_reasons, if(a.reasons IS NULL, 'valid', 'quarantine') AS stored_in
+FROM after a JOIN before b USING (id_venda)"""
 
 MASKED_CUSTOMERS = f"""
 SELECT c.id_cliente, c.nome, coalesce(c.regiao, 'NAO_INFORMADO') AS regiao,

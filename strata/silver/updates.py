@@ -1,7 +1,7 @@
 """Changing stored Silver without rebuilding it.
 
-Each function makes at most one new version, rewrites only the months in which a sale changes,
-returns those months, and leaves the same rows when it is repeated.
+Each function writes Silver at most once, rewrites only the files in which a sale changes, returns
+their months, and leaves the same rows when it is repeated. All honour Silver's ``StoredEdits``.
 """
 
 import logging
@@ -18,9 +18,11 @@ from strata.bronze.watermarks import advance_marks, increment_after, read_marks
 from strata.errors import require
 from strata.model import CUSTOMERS, ENTITIES, MONTH, PRODUCTS, SALES, Entity
 from strata.session import run_together
-from strata.silver.sales import RAW_CHANNEL, Labels, labels_of, silver_rows
+from strata.silver.edits import REQUESTED_IDS, StoredEdits
+from strata.silver.rebuild import edited_silver_rows
+from strata.silver.sales import RAW_CHANNEL, Labels, labels_of, refine, silver_rows
 from strata.storage.layout import Partition
-from strata.storage.merge import apply_edits, delete, merge, plan_update, plan_upsert
+from strata.storage.merge import Step, apply_edits, delete, merge, plan_update, plan_upsert
 from strata.storage.scratch import workspace
 from strata.storage.table import Table
 
@@ -34,30 +36,40 @@ def take_in(
     labels: Sequence[Labels],
     arrived: Mapping[str, DataFrame],
     progress: Mapping[str, Any] | None = None,
+    bronze_sales: DataFrame | None = None,
 ) -> set[Partition]:
     """Bring Silver to what a rebuild would give, from the Bronze rows it has not seen.
 
     ``arrived`` holds those rows by table name, and ``labels`` the customers and products as they
     are now. A sale replaces the stored one only if it is the later version. Customer and product
     rows relabel the stored sales that they concern. The first sales to arrive start the table.
+
+    Without ``bronze_sales``, an outdated version that names another customer could stand in for a
+    sale that was deleted at its customer's request.
     """
-    if not silver.exists and SALES.name in arrived:
-        first = silver_rows(arrived[SALES.name], labels)
-        return silver.write(first, "replace", MONTH, progress=progress).version().partitions
+    edits, plans = StoredEdits.of(silver), []
+    if (sales := arrived.get(SALES.name)) is not None:
+        if not silver.exists:
+            first = edited_silver_rows(sales, labels, edits)
+            return silver.write(first, "replace", MONTH, progress=progress).partitions
+        sales = refine(edits.latest_of_arrived(sales, bronze_sales), labels, skew_from=sales)
     with workspace(silver.spark) as work:
-        plans = [
-            partial(plan_update, silver, work, dimension.of(arrived[entity.name]), entity.key)
-            for entity, dimension in zip((CUSTOMERS, PRODUCTS), labels, strict=True)
-            if entity.name in arrived
-        ]
-        if SALES.name in arrived:
-            sales = silver_rows(arrived[SALES.name], labels)
-            plans.append(partial(plan_upsert, silver, work, sales, SALES.key, _STORED_PRECEDENCE))
+        for entity, dimension in zip((CUSTOMERS, PRODUCTS), labels, strict=True):
+            if entity.name in arrived:
+                values = dimension.of(arrived[entity.name])
+                plans.append(partial(plan_update, silver, work, values, entity.key))
+        if sales is not None:
+            contest = SALES.key, _STORED_PRECEDENCE, _admission(edits)
+            plans.append(partial(plan_upsert, silver, work, sales, *contest))
         months = apply_edits(silver, run_together(silver.spark, plans), progress)
     log.info("silver %s: rewrote %d months", silver.path, len(months))
     return months
 
 
+def _admission(edits: StoredEdits) -> Step | None:
+    return edits.without_deleted if edits.requests.exists else None
+
+
 def catch_up(
     silver: Table, bronze: BronzeRows, control: Table, entities: Sequence[Entity] = ENTITIES
 ) -> set[Partition]:
@@ -69,7 +81,7 @@ def catch_up(
     marks = read_marks(control) if silver.exists else {}
     increments = {e.name: increment_after(bronze.of(e), marks.get(e.name)) for e in entities}
     arrived = {n: new.rows for n, new in increments.items() if not (new.is_empty and silver.exists)}
-    months = take_in(silver, labels_of(bronze), arrived)
+    months = take_in(silver, labels_of(bronze), arrived, bronze_sales=bronze.sales)
     advance_marks(control, increments)
     return months
 
@@ -80,16 +92,26 @@ def backfill(silver: Table, bronze: BronzeRows, start: date, end: date) -> set[P
     if end < start:
         raise ValueError(f"the range ends on {end}, before its start on {start}")
     loaded = bronze.sales.where(F.col("dt_ingestao").between(start, end))
-    return take_in(silver, labels_of(bronze), {SALES.name: loaded})
+    return take_in(silver, labels_of(bronze), {SALES.name: loaded}, bronze_sales=bronze.sales)
 
 
 def merge_corrections(
     silver: Table, corrections: DataFrame, labels: Sequence[Labels]
 ) -> set[Partition]:
-    """Let the latest correction of each id replace the whole sale, whatever its age, or add it."""
-    return merge(silver, silver_rows(corrections, labels), SALES.key)
+    """Let the latest correction of each id replace the whole sale, whatever its age, or add it.
+
+    The corrections are stored, so reprocessing undoes one only in favour of a later load.
+    """
+    edits = StoredEdits.of(silver)
+    edits.add_corrections(corrections)
+    return merge(silver, silver_rows(corrections, labels), SALES.key, admit=_admission(edits))
 
 
 def delete_requested(sales: Table, requests: DataFrame) -> set[Partition]:
-    """Delete the sales named by ``id_venda``, and all sales of those named by ``id_cliente``."""
-    return delete(sales, requests, [SALES.key, CUSTOMERS.key])
+    """Delete the sales named by ``id_venda``, and all sales of those named by ``id_cliente``.
+
+    The requests are stored, so no later load, correction or rebuild brings such a sale back.
+    """
+    edits = StoredEdits.of(sales)
+    edits.add_requests(requests)
+    return delete(sales, requests, REQUESTED_IDS, {"requests_applied": edits.requests.number})

@@ -5,6 +5,7 @@ reordered or missing columns under the wrong names. Here each line meets its own
 A record is one line: quoted fields may hold commas and doubled quotes, but no line break.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,22 @@ from strata.model import CONTROL
 from strata.operators.joins import lookup
 from strata.operators.projection import standard_names
 from strata.session import local_frame
-from strata.sources.landing import LandedFiles
-from strata.storage.table import WRITE_ID
+from strata.sources.landing import LandedFiles, folder_date
 
-_RESERVED = (*CONTROL.fieldNames(), "dt_landing", WRITE_ID, "_line", "_ragged")
-_HEADERS = (
-    "_file string, dt_landing date, arquivo_origem string, "
-    "header array<string>, names array<string>"
-)
+_RESERVED = (*CONTROL.fieldNames(), "dt_landing", "_line", "_ragged")
+_ESCAPE = "_landed"
+_CLASHES = re.compile(f"({'|'.join(_RESERVED)})({_ESCAPE})*")
+_HEADERS = "arquivo_origem string, dt_landing date, header array<string>, names array<string>"
+
+
+def stored_name(name: str) -> str:
+    """The name under which a landed column is stored, out of the way of the lake's own columns."""
+    return name + _ESCAPE if _CLASHES.fullmatch(name) else name
+
+
+def landed_name(stored: str) -> str:
+    """The standard name of the column that is stored under this one."""
+    return stored.removesuffix(_ESCAPE) if _CLASHES.fullmatch(stored) else stored
 
 
 class CsvFiles:
@@ -33,10 +42,10 @@ class CsvFiles:
     """
 
     def __init__(self, first_lines: DataFrame, lines: DataFrame):
-        """Both have ``_file`` and ``_line``; the first also tells where each file is from."""
+        """Both have ``arquivo_origem`` and ``_line``; the first also has ``dt_landing``."""
         header = csv_fields(F.col("_line")).alias("header")
-        found = first_lines.select("_file", "dt_landing", "arquivo_origem", header).collect()
-        rows = [(*row, standard_names(row.header, _RESERVED)) for row in sorted(found)]
+        found = first_lines.select("arquivo_origem", "dt_landing", header).collect()
+        rows = [(*row, standard_names(row.header)) for row in sorted(found)]
         self.headers = local_frame(lines.sparkSession, rows, _HEADERS)
         self.columns = list(dict.fromkeys(name for *_, names in rows for name in names))
         self._lines = lines
@@ -48,40 +57,35 @@ class CsvFiles:
 
     @classmethod
     def of(cls, files: LandedFiles) -> "CsvFiles":
-        """The given files. Only the first block of each is read to find its header."""
-        file, line = F.col("_metadata.file_path").alias("_file"), F.col("value")
-        starts = (
-            files.spark.read.text(files.paths)
-            .where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"[^\x00- ]"))
-            .select(file, line, F.monotonically_increasing_id().alias("order"))
-        )
-        first_lines = starts.groupBy("_file").agg(F.min_by(line, "order").alias("_line"))
+        """The given files, which are read once."""
+        schema = "arquivo_origem string, _line string"
+        first_lines = local_frame(files.spark, files.first_lines().items(), schema)
+        file = files.name_of(F.col("_metadata.file_path")).alias("arquivo_origem")
 
         # A separator and a quote that no line can contain make the reader return whole lines,
         # while it still skips exactly the first line of each file.
         reader = files.spark.read.options(header=True, sep="\n", quote="\r", escape="\r")
         lines = reader.csv(files.paths, "_line string").select(file, "_line")
-        return cls(first_lines.withColumns(files.provenance(F.col("_file"))), lines)
+        return cls(first_lines.withColumn("dt_landing", folder_date(first_lines[0])), lines)
 
     @classmethod
     def from_line_table(cls, table: DataFrame) -> "CsvFiles":
         """Files kept as a table of each ``linha`` with its ``arquivo``, ``dt``, ``cabecalho``."""
-        file = F.col("arquivo").alias("_file")
-        first_lines = table.select(file, "cabecalho", "dt", "arquivo").distinct()
+        first_lines = table.select("arquivo", "cabecalho", "dt").distinct()
         return cls(
-            first_lines.toDF("_file", "_line", "dt_landing", "arquivo_origem"),
-            table.select(file, F.col("linha").alias("_line")),
+            first_lines.toDF("arquivo_origem", "_line", "dt_landing"),
+            table.select("arquivo", "linha").toDF("arquivo_origem", "_line"),
         )
 
     def _split(self, per_file: DataFrame) -> DataFrame:
-        matched = lookup(self._lines, per_file, "_file", "inner")
+        matched = lookup(self._lines, per_file, "arquivo_origem", "inner")
         return matched.withColumn("fields", csv_fields(F.col("_line")))
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:
         """One row per data line with ``columns`` (default: all) as text, null if empty or absent.
 
-        They are followed by ``dt_landing``, ``arquivo_origem``, the raw ``_line``, and ``_ragged``,
-        which is true if the line has more or fewer fields than its header.
+        Each has its ``stored_name``. They are followed by ``dt_landing``, ``arquivo_origem``, the
+        raw ``_line``, and ``_ragged``: whether the line has more or fewer fields than its header.
         """
         columns = self.columns if columns is None else columns
         positions = F.array(*[F.array_position("names", name) - 1 for name in columns])
@@ -90,7 +94,7 @@ class CsvFiles:
         ).drop("header", "names")
         values = [F.get("fields", F.col("positions")[index]) for index in range(len(columns))]
         return self._split(per_file).select(
-            *[F.when(value != "", value).alias(name) for name, value in zip(columns, values)],
+            *[F.when(v != "", v).alias(stored_name(name)) for name, v in zip(columns, values)],
             "dt_landing",
             "arquivo_origem",
             "_line",
@@ -99,7 +103,7 @@ class CsvFiles:
 
     def cells(self) -> DataFrame:
         """One row per non-empty field: ``arquivo_origem``, ``position`` from 0 and ``value``."""
-        lines = self._split(self.headers.select("_file", "arquivo_origem"))
+        lines = self._split(self.headers.select("arquivo_origem"))
         # A plain explode would have Spark split every line twice more, to see that it has fields.
         fields = F.posexplode_outer("fields").alias("position", "value")
         return lines.select("arquivo_origem", fields).where(F.col("value") != "")

@@ -2,59 +2,27 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from strata.errors import MissingInput
 from strata.storage import catalog
-from strata.storage.files import Location, escape_glob
-from strata.storage.table import WRITE_ID, Table
+from strata.storage.files import Location
+from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 
-def partition_columns(folder: Location) -> list[str]:
-    """The names in the nested ``name=value`` folders below ``folder``, outermost first."""
-    columns = []
-    while children := folder.folders("*=*"):
-        columns.append(children[0].partition("=")[0])
-        folder = folder / children[0]
-    return columns
-
-
-def read_plain(
-    spark: SparkSession, folder: Location, merge_schemas: bool = False
-) -> tuple[DataFrame, list[str]]:
-    """The rows of a plain Parquet folder, and its partition columns."""
-    partition_by = partition_columns(folder)
-    # Write folders without a version are what a table's failed first write leaves behind.
-    if folder.is_empty() or WRITE_ID in partition_by:
-        raise MissingInput(f"there is no table at {folder}")
-    return spark.read.parquet(escape_glob(str(folder)), mergeSchema=merge_schemas), partition_by
-
-
 def discover_table(spark: SparkSession, path: str, database: str) -> str:
     """Register a folder in ``database`` under its own name, copying nothing, and return the name.
 
-    A later run adds the columns and partitions that have appeared since. A folder that holds a
-    versioned table is published at its current version.
+    A later run picks up the columns and partitions that have come or gone since.
     """
-    folder = Location(spark, path)
-    name = f"{database}.{folder.name}"
-    versioned = Table(spark, path, name)
-    if versioned.exists:
-        versioned.publish()
-        return name
-
-    rows, partition_by = read_plain(spark, folder, merge_schemas=True)
-    schema = rows.schema
-    catalog.register(spark, name, str(folder), schema, partition_by)
-    known = catalog.read_table(spark, name).columns
-    if added := [field for field in schema if field.name not in known]:
-        columns = StructType(added).toDDL()
-        spark.sql(f"ALTER TABLE {catalog.identifier(name)} ADD COLUMNS ({columns})")
+    name = f"{database}.{Location(spark, path).name}"
+    table = Table(spark, path)
+    schema, partition_by = table.schema, table.partition_by
+    catalog.register(spark, name, table.path, schema, partition_by)
     if partition_by:
-        spark.catalog.recoverPartitions(catalog.identifier(name))
+        spark.sql(f"REPAIR TABLE {catalog.identifier(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(catalog.identifier(name))
     log.info("%s: %d columns, partitioned by %s", name, len(schema), partition_by)
     return name

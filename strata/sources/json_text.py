@@ -1,10 +1,15 @@
 """Parsing a column of JSON text under a declared schema."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
 
-from strata.functions.columns import holds
+from strata.functions.columns import holds, once
 
+_SEAL = f"seal_{uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,20 +20,27 @@ _STRICT = {
 def parse_objects(df: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add ``name``: the ``text`` column as a struct, or null unless it is exactly one JSON object.
 
-    Spark stops at the end of the first value and takes a list for an object, so the text is parsed
-    inside an envelope whose last member must be reached. A member of the wrong type only becomes
-    null; telling that from broken syntax takes a second parse, of the faulty rows alone.
+    Spark stops at the end of the first value and takes a list for an object. So the text is parsed
+    as the first of two elements of a list, and the second must be found right after it. No text can
+    forge either, as their name is made up anew in each process. A member of the wrong type only
+    becomes null; telling that from broken syntax takes a second parse, of the faulty rows alone.
     """
-    envelope = F.concat(F.lit('{"body":['), F.col(text), F.lit('],"closed":true}'))
+    end = f'{{"{_SEAL}":true}}'
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), F.col(text), F.lit(f",{end}]}}"))
 
-    def parsed(body_type: str) -> Column:
-        members = f"body array<{body_type}>, closed boolean, fault string"
+    def parsed(element: DataType) -> Column:
+        members = StructType().add(_SEAL, ArrayType(element)).add("fault", StringType())
         return F.from_json(envelope, members, _STRICT)
 
-    def is_whole(result: Column) -> Column:
-        return holds(result["fault"].isNull() & result["closed"] & (F.size(result["body"]) == 1))
+    def is_whole(result: Column, is_end: Callable[[Column], Column]) -> Column:
+        elements = result[_SEAL]
+        ends = (F.size(elements) == 2) & is_end(F.get(elements, 1))
+        return holds(result["fault"].isNull() & ends)
 
     first = F.col(name)
-    is_object = F.col(text).rlike(r"\A\s*\{") & (is_whole(first) | is_whole(parsed("string")))
-    enveloped = df.withColumn(name, parsed(schema))
-    return enveloped.withColumn(name, F.when(is_object, F.get(first["body"], 0)))
+    is_object = F.col(text).rlike(r"\A\s*\{") & (
+        is_whole(first, lambda last: last[_SEAL])
+        | once(parsed(StringType()), lambda second: is_whole(second, lambda last: last == end))
+    )
+    enveloped = df.withColumn(name, parsed(StructType.fromDDL(schema).add(_SEAL, BooleanType())))
+    return enveloped.withColumn(name, F.when(is_object, F.get(first[_SEAL], 0).dropFields(_SEAL)))

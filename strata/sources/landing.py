@@ -1,7 +1,8 @@
 """The landing area, where sources drop files as ``<table>/dt=YYYY-MM-DD/<file>``."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from sys import intern
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from strata.errors import MissingInput
 from strata.storage.files import Location, escape_glob
 
+_READS_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class LandedFiles:
@@ -22,34 +25,49 @@ class LandedFiles:
     names: tuple[str, ...]
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str, pattern: str = "*") -> "LandedFiles":
-        """The files at any depth below ``folder`` whose name matches a glob pattern."""
+    def under(
+        cls, spark: SparkSession, folder: str, pattern: str = "*", skip: DataFrame | None = None
+    ) -> "LandedFiles":
+        """The files at any depth below ``folder`` whose name matches a glob pattern.
+
+        Those whose ``name`` is in ``skip`` are left out by a join, however many they are.
+        """
         source = Location(spark, folder)
         if not source.exists():
             raise MissingInput(f"the input path {source} does not exist")
-        listing = spark.read.text(
-            escape_glob(str(source)), recursiveFileLookup=True, pathGlobFilter=pattern
-        )
-        root = source.parent
-        return cls(spark, root, tuple(sorted(map(root.relative, listing.inputFiles()))))
+        root, options = source.parent, {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+        listing = spark.read.load(escape_glob(str(source)), "binaryFile", **options)
+        if skip is None:
+            names = map(root.relative, listing.inputFiles())
+        else:
+            landed = listing.select(F.substr("path", F.lit(len(str(root / "")) + 1)).alias("name"))
+            names = (name for (name,) in landed.join(skip, "name", "left_anti").collect())
+        return cls(spark, root, tuple(sorted(names)))
 
-    def only(self, names: Iterable[str]) -> "LandedFiles":
-        return replace(self, names=tuple(sorted(names)))
+    def first_lines(self) -> dict[str, str]:
+        """The first line of each file that has one. Only a few hundred bytes of each are read."""
+        with ThreadPoolExecutor(_READS_AT_ONCE) as pool:
+            lines = pool.map(lambda name: (self.root / name).first_line(), self.names)
+        return {name: intern(line) for name, line in zip(self.names, lines) if line is not None}
 
     @property
     def paths(self) -> list[str]:
         return [escape_glob(f"{self.root}/{name}") for name in self.names]
 
-    def provenance(self, uri: Column) -> dict[str, Column]:
-        """The folder date and the name of the file with this ``_metadata.file_path``."""
-        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return {
-            "dt_landing": F.regexp_extract(path, r".*/dt=([^/]+)/", 1).try_cast("date"),
-            "arquivo_origem": F.substr(path, F.lit(len(str(self.root).rstrip("/")) + 2)),
-        }
+    def name_of(self, uri: Column) -> Column:
+        """The name of the file with this ``_metadata.file_path``."""
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        path = F.when(uri.contains("%"), decoded).otherwise(uri)
+        return F.substr(path, F.lit(len(str(self.root / "")) + 1))
 
     def raw_lines(self, name: str = "payload") -> DataFrame:
         """Every line as it is, for formats such as JSON Lines or logs that are parsed later."""
         lines = self.spark.read.text(self.paths)
-        traced = lines.withColumns(self.provenance(F.col("_metadata.file_path")))
+        file = self.name_of(F.col("_metadata.file_path"))
+        traced = lines.withColumns({"dt_landing": folder_date(file), "arquivo_origem": file})
         return traced.withColumnRenamed("value", name)
+
+
+def folder_date(name: Column) -> Column:
+    """The date of the innermost ``dt=`` folder in the name of a file."""
+    return F.regexp_extract(name, r"(?:.*/|^)dt=([^/]+)/", 1).try_cast("date")

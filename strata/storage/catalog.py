@@ -1,15 +1,15 @@
 """Catalog names for Parquet folders. All tables are external: the catalog never owns any data."""
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from strata.errors import MissingInput
+from strata.errors import MissingInput, WriteConflict
 from strata.functions.columns import quoted
-
-_SNAPSHOT_SUFFIX = r"__v[0-9]{10}_[0-9a-f]{8}"
+from strata.storage.files import Location
 
 
 def _literal(value: str | None) -> str:
@@ -33,58 +33,93 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(identifier(name))
 
 
+def own_entry(spark: SparkSession, name: str, path: str) -> dict | None:
+    """``describe`` of a name that is taken. It must stand for an external table at ``path``."""
+    if not spark.catalog.tableExists(identifier(name)):
+        return None
+    entry, place = describe(spark, name), Location(spark, path)
+    if entry["type"] != "EXTERNAL" or not place.is_at(entry["location"]):
+        raise WriteConflict(f"the catalog has another table than {place} as {name}")
+    return entry
+
+
 def register(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> bool:
+    """Name a Parquet file or folder ``database.table``, and tell whether its entry is new.
+
+    An entry with other columns is made anew, and keeps the comments of those that stay.
+    """
+    comments = {}
+    if entry := own_entry(spark, name, path):
+        known = spark.table(identifier(name)).schema
+        if _types(known) == _types(schema) and entry["partition_columns"] == list(partition_by):
+            return False
+        comments = _comments(entry)
+        spark.sql(f"DROP TABLE {identifier(name)}")
+    _create(spark, name, path, schema, partition_by, comments)
+    return True
+
+
+def _create(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    comments: Mapping[str, str],
 ) -> None:
-    """Name a Parquet file or folder ``database.table`` without copying it, unless already done."""
     ensure_database(spark, name.rpartition(".")[0])
+    notes = {column: {"comment": text} for column, text in comments.items()}
+    fields = [StructField(f.name, f.dataType, True, notes.get(f.name)) for f in schema.toNullable()]
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({schema.toNullable().toDDL()}) "
+        f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({StructType(fields).toDDL()}) "
         f"USING parquet {layout} LOCATION {_literal(path)}"
     )
 
 
-def publish(
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def describe(spark: SparkSession, name: str) -> dict:
+    """A table's ``type``, ``location``, ``partition_columns``, and ``columns`` with comments."""
+    found = spark.sql(f"DESCRIBE EXTENDED {identifier(name)} AS JSON").collect()
+    return {"partition_columns": [], **json.loads(found[0][0])}
+
+
+def comment_columns(spark: SparkSession, name: str, comments: Mapping[str, str]) -> None:
+    """Store a comment with each of some columns, where ``DESCRIBE`` shows it."""
+    entry, schema = describe(spark, name), read_table(spark, name).schema
+    if entry["type"] != "EXTERNAL":
+        raise WriteConflict(f"{name} is not an external table")
+    # Spark cannot alter a partition column, so the entry is made anew. No file is touched.
+    spark.sql(f"DROP TABLE {identifier(name)}")
+    partition_by = entry["partition_columns"]
+    _create(spark, name, entry["location"], schema, partition_by, _comments(entry) | comments)
+    if partition_by:
+        spark.catalog.recoverPartitions(identifier(name))
+
+
+def _comments(entry: dict) -> dict[str, str]:
+    return {column["name"]: column["comment"] for column in entry["columns"] if "comment" in column}
+
+
+def update_partitions(
     spark: SparkSession,
     name: str,
-    version: int,
-    version_id: str,
-    root: str,
-    schema: StructType,
     partition_by: Sequence[str],
-    folders: Mapping[str, Sequence[str | None]],
-    visible: Sequence[str],
+    present: Mapping[str, Sequence[str | None]],
+    gone: Iterable[Sequence[str | None]],
 ) -> None:
-    """Point ``name`` at a set of partition folders in one step.
+    """Add the ``present`` folders under their partition values, and forget those that are gone."""
 
-    Moving the partitions of a live table one by one would show readers a mix of two states. So the
-    folders, given with their partition values, become a partitioned table of their own, and
-    ``name`` is a view that switches to it. The table before it stays for queries under way.
-    """
-    snapshot = f"{name}__v{version:010d}_{version_id[:8]}"
-    register(spark, snapshot, root, schema, partition_by)
-    clauses = []
-    for folder, values in folders.items():
-        spec = ", ".join(f"{quoted(c)} = {_literal(v)}" for c, v in zip(partition_by, values))
-        clauses.append(f"PARTITION ({spec}) LOCATION {_literal(f'{root}/{folder}')}")
-    if clauses:
-        spark.sql(f"ALTER TABLE {identifier(snapshot)} ADD IF NOT EXISTS {' '.join(clauses)}")
-    spark.sql(f"ANALYZE TABLE {identifier(snapshot)} COMPUTE STATISTICS NOSCAN")
-
-    query = f"SELECT {', '.join(map(quoted, visible))} FROM {identifier(snapshot)}"
-    if spark.catalog.tableExists(identifier(name)):
-        spark.sql(f"ALTER VIEW {identifier(name)} AS {query}")
-        _forget_old_snapshots(spark, name, snapshot)
-    else:
-        spark.sql(f"CREATE VIEW {identifier(name)} AS {query}")
-
-
-def _forget_old_snapshots(spark: SparkSession, name: str, live: str) -> None:
-    """Snapshots are external tables, so dropping one takes away a name and no file."""
-    database, _, table = name.lower().rpartition(".")
-    listed = spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
-    pattern = re.compile(re.escape(table) + _SNAPSHOT_SUFFIX)
-    names = [f"{database}.{row.tableName}" for row in listed if pattern.fullmatch(row.tableName)]
-    for snapshot in sorted(set(names) - {live.lower()})[:-1]:
-        spark.sql(f"DROP TABLE IF EXISTS {identifier(snapshot)}")
+    def clause(values: Sequence[str | None]) -> str:
+        pairs = (f"{quoted(c)} = {_literal(v)}" for c, v in zip(partition_by, values, strict=True))
+        return f"PARTITION ({', '.join(pairs)})"
+
+    if added := " ".join(f"{clause(v)} LOCATION {_literal(path)}" for path, v in present.items()):
+        spark.sql(f"ALTER TABLE {identifier(name)} ADD IF NOT EXISTS {added}")
+    if dropped := ", ".join(map(clause, gone)):
+        spark.sql(f"ALTER TABLE {identifier(name)} DROP IF EXISTS {dropped}")

@@ -1,13 +1,15 @@
 """Folder listings and small text files on whichever file system the session can reach."""
 
 import re
-from collections.abc import Iterator, Sequence
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 from urllib.parse import unquote
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from strata.errors import WriteConflict
@@ -15,6 +17,7 @@ from strata.errors import WriteConflict
 # Spark's readers skip names that start with an underscore or a point.
 VISIBLE = "[^_.]*"
 
+_BLANK = bytes(range(ord(" ") + 1))
 _SCHEME_AND_HOST = re.compile(r"^[^:/]+:(//[^/]*)?")
 
 
@@ -27,9 +30,11 @@ class Location:
     """A file or folder. ``str`` gives its fully qualified path, ``/`` one below it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._java("org.apache.hadoop.fs.Path")
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         given = self._to_path(str(path))
-        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(self._settings)
         self._text = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
@@ -38,6 +43,9 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return self._on_same_system(f"{self._text.rstrip('/')}/{name}")
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)
+
     def _on_same_system(self, text: str) -> "Location":
         other = copy(self)
         other._text = text
@@ -60,6 +68,10 @@ class Location:
         file, folder = (_SCHEME_AND_HOST.sub("", text) for text in (unquote(uri), self._text))
         return file.removeprefix(folder).lstrip("/")
 
+    def is_at(self, path: str) -> bool:
+        """Whether a path, as the catalog spells it, means this location."""
+        return self._text in (self._to_path(text).toString() for text in (path, unquote(path)))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -77,6 +89,15 @@ class Location:
         paths = [status.getPath().toString() for status in found if status.isDirectory()]
         return sorted(path.removeprefix(f"{self}/") for path in paths)
 
+    def names(self, pattern: str = VISIBLE) -> list[str]:
+        """All that matches a glob pattern, relative to this folder and sorted."""
+        if not (found := self._matches(pattern)):
+            return []
+        # One string crosses from the JVM much faster than a call per file.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{listed}".split(f",{self / ''}")[1:])
+
     def _matches(self, pattern: str) -> Sequence:
         return self._fs.globStatus(self._to_path(f"{escape_glob(self._text)}/{pattern}")) or []
 
@@ -100,6 +121,27 @@ class Location:
             self._fs.delete(made._path, True)
             self._fs.cancelDeleteOnExit(made._path)
 
+    @contextmanager
+    def working_folder(self, keep_on_failure: Callable[["Location"], bool]) -> Iterator["Location"]:
+        """Like ``temporary_folder``, but it outlives a crash, and a failure that says so."""
+        made = self / uuid4().hex
+        made.make_folder()
+        try:
+            yield made
+        except Exception:
+            if not keep_on_failure(made):
+                self._fs.delete(made._path, True)
+            raise
+        self._fs.delete(made._path, True)
+
+    def ensure_moved_to(self, target: "Location") -> None:
+        """Rename, unless this or another process has done so already."""
+        try:
+            self.move_to(target)
+        except (WriteConflict, Py4JJavaError):
+            if self.exists() or not target.exists():
+                raise
+
     def move_to(self, target: "Location") -> None:
         """Rename, refusing to replace anything."""
         if target.exists() or not self._fs.rename(self._path, target._path):
@@ -112,6 +154,21 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str | None:
+        """The first line that is not blank, of a text file that may be compressed."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec, stream = codecs.getCodec(self._path), self._fs.open(self._path)
+        try:
+            stream, text = codec.createInputStream(stream) if codec else stream, b""
+            while True:
+                more = stream.readNBytes(max(512, len(text)))
+                text = (text + more).removeprefix(BOM_UTF8) + (b"" if more else b"\n")
+                lines = [line for line in re.split(rb"[\r\n]", text)[:-1] if line.strip(_BLANK)]
+                if lines or not more:
+                    return lines[0].decode(errors="replace") if lines else None
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Create this file, which appears whole or not at all and must not exist yet."""
         draft = self._on_same_system(f"{self}.{uuid4().hex}.draft")

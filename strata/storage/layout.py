@@ -3,7 +3,7 @@
 A layout is a function of the rows and the partition columns.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +51,11 @@ def partition_of(columns: Sequence[str]) -> Column:
     return F.array(*values).cast("array<string>")
 
 
+def is_in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
+    wanted = [F.lit(list(partition)).cast("array<string>") for partition in partitions]
+    return partition_of(columns).isin(wanted)
+
+
 def rows_per_partition(df: DataFrame, columns: Sequence[str]) -> dict[Partition, int]:
     """The partitions that the rows belong to, each with its number of rows."""
     counts = df.groupBy(*columns).count().select(partition_of(columns), "count").collect()

@@ -1,7 +1,7 @@
-"""Upserts, updates and deletes that rewrite only the partitions in which a row changes.
+"""Upserts, updates and deletes that rewrite only the files in which a row changes.
 
 Each is first planned as an ``Edit``, from the few columns that tell where it applies. Several
-edits can then be applied in one pass over those partitions, which makes one version.
+edits can then be applied in one pass over those files, whose other rows are not shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,121 +13,137 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.changes import union_by_name
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, narrowed, sift
 from strata.plans.metrics import Meter
 from strata.plans.size import broadcast_if_small, fits_broadcast
 from strata.session import run_together
-from strata.storage.layout import (
-    Partition,
-    as_given,
-    balanced,
-    is_fragmented,
-    partition_of,
-    partitions_of,
-)
+from strata.storage.layout import Partition, as_given, balanced, is_fragmented
 from strata.storage.scratch import Workspace, workspace
-from strata.storage.table import Table
+from strata.storage.table import Table, partition_at
+
+_FILE = "_metadata.file_path"
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Edit:
-    """A change to ``partitions``: ``apply`` joins their rows to ``side``, ``added`` are new."""
+    """``apply`` changes rows of ``files`` that match ``side`` in ``column``. ``added`` are new."""
 
-    partitions: set[Partition]
+    files: set[str]
     side: DataFrame
-    apply: Callable[[DataFrame], DataFrame]
+    column: str
+    apply: Step
     added: DataFrame | None = None
 
 
 def plan_upsert(
-    table: Table, work: Workspace, updates: DataFrame, key: str, order: Sequence[str] = ()
+    table: Table,
+    work: Workspace,
+    updates: DataFrame,
+    key: str,
+    order: Sequence[str] = (),
+    admit: Step | None = None,
 ) -> Edit:
     """Replace or insert whole rows. The table and the ``updates`` each hold one row per ``key``.
 
     With ``order``, an update counts only if it is greater than the stored row in those columns,
-    so batches may be replayed or come out of turn.
+    so batches may be replayed or come out of turn. An update that the filter ``admit`` drops
+    still displaces the stored row.
     """
-    partition_by = table.version().partition_by
-    incoming = Meter(
-        updates.select(*table.version().schema.fieldNames()),
-        least=F.min(key),
-        greatest=F.max(key),
-        entered=F.collect_set(partition_of(partition_by)),
-    )
+    stored = table.read()
+    incoming = Meter(updates.select(*stored.columns), least=F.min(key), greatest=F.max(key))
     added = work.materialize(incoming.frame)
-    entered = set(map(tuple, incoming.get("entered", [])))
 
     # Keys tend to grow with time, so their range lets Parquet skip most files by their statistics.
     in_range = F.col(key).between(incoming.get("least", None), incoming.get("greatest", None))
+    holders = stored.select(key, F.struct(*order, key).alias("_old"), _FILE).where(in_range)
     challengers = added.select(key, F.struct(*order, key).alias("_new"))
-    wins = F.col("_new") > F.struct(*order, key) if order else F.lit(True)
-    contests = table.read().where(in_range).join(broadcast_if_small(challengers), key)
+    contests = narrowed(holders, challengers, key).join(broadcast_if_small(challengers), key)
+    wins = F.col("_new") > F.col("_old") if order else F.lit(True)
     decided = Meter(
-        contests.select(key, wins.alias("_wins"), partition_of(partition_by).alias("_partition")),
-        left=F.collect_set(F.when(F.col("_wins"), F.col("_partition"))),
+        contests.select(key, wins.alias("_wins"), "file_path"),
+        hit=F.collect_set(F.when(F.col("_wins"), F.col("file_path"))),
         outdated=F.count_if(~F.col("_wins")),
     )
-    verdicts = work.materialize(decided.frame.drop("_partition"))
+    verdicts = work.materialize(decided.frame.drop("file_path"))
+    displaced, outdated = (verdicts.where(c).select(key) for c in ("_wins", "NOT _wins"))
 
-    def without(rows: DataFrame, won: bool) -> DataFrame:
-        keys = verdicts.where(F.col("_wins") == won).select(key)
+    def without(keys: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(broadcast_if_small(keys), key, "left_anti")
 
     if decided.get("outdated"):
-        added = without(added, won=False)
-        entered = partitions_of(added, partition_by)
-    left = set(map(tuple, decided.get("left", [])))
-    return Edit(entered | left, verdicts, partial(without, won=True), added)
+        added = without(outdated, added)
+    added = admit(added) if admit else added
+    is_filtered = admit or decided.get("outdated")
+    adds_nothing = added.isEmpty() if is_filtered else not incoming.get()
+    files = set(map(table.root.relative, decided.get("hit", [])))
+    return Edit(files, displaced, key, partial(without, displaced), None if adds_nothing else added)
 
 
 def plan_update(table: Table, work: Workspace, values: DataFrame, column: str) -> Edit:
     """Give every row the other columns of the row of ``values`` that it equals in ``column``."""
     names = [name for name in values.columns if name != column]
     side = work.materialize(values.select(column, F.struct(*names).alias("_new")))
-    new, partition_by = F.col("_new"), table.version().partition_by
-    stored = table.read().select(column, F.struct(*names).alias("_old"), *partition_by)
-    outdated = lookup(stored, side, column, "inner").where(new != F.col("_old"))
+    stored = table.read().select(column, F.struct(*names).alias("_old"), _FILE)
+    new, matching = F.col("_new"), narrowed(stored, side, column)
+    outdated = lookup(matching, side, column, "inner").where(new != F.col("_old"))
 
     def overwrite(rows: DataFrame) -> DataFrame:
         updated = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in names}
-        return lookup(rows, side, column, skew_from=stored).withColumns(updated).drop("_new")
+        return lookup(rows, side, column, skew_from=matching).withColumns(updated).drop("_new")
 
-    return Edit(partitions_of(outdated, partition_by), side, overwrite)
+    return Edit(_files_of(table, outdated), side, column, overwrite)
 
 
 def plan_delete(table: Table, requests: DataFrame, column: str) -> Edit:
     """Delete the rows that equal any request in ``column``. Nulls match nothing."""
     side = requests.select(column).dropna().distinct()
-    partition_by = table.version().partition_by
-    stored = table.read().select(*dict.fromkeys([column, *partition_by]))
-    hit = partitions_of(lookup(stored, side, column, "left_semi"), partition_by)
-    return Edit(hit, side, lambda rows: lookup(rows, side, column, "left_anti", skew_from=stored))
+    matching = narrowed(table.read().select(column, _FILE), side, column)
+
+    def drop(rows: DataFrame) -> DataFrame:
+        return lookup(rows, side, column, "left_anti", skew_from=matching)
+
+    return Edit(_files_of(table, lookup(matching, side, column, "left_semi")), side, column, drop)
+
+
+def _files_of(table: Table, rows: DataFrame) -> set[str]:
+    return {table.root.relative(uri) for (uri,) in rows.select("file_path").distinct().collect()}
 
 
 def apply_edits(
     table: Table, edits: Sequence[Edit], progress: Mapping[str, Any] | None = None
 ) -> set[Partition]:
-    """Rewrite the partitions that the edits touch, drop those left empty, and return them all.
+    """Rewrite the files that the edits touch, and return the partitions whose rows changed.
 
-    If the edits are small enough to broadcast, stored rows go from file to file without a shuffle.
-    Added rows get files of their own, which a later rewrite folds in once there are too many.
+    Stored rows go from file to file. An edit that is too large to broadcast shuffles only the rows
+    that may match it, and these get files of their own, together with the added rows.
     """
-    edits = [edit for edit in edits if edit.partitions]
-    touched = {partition for edit in edits for partition in edit.partitions}
-    if not touched:
-        table.note_progress(progress or {})
-        return touched
-
-    rows = table.read(partitions=touched)
+    files = sorted({file for edit in edits for file in edit.files})
     added = [edit.added for edit in edits if edit.added is not None]
-    layout = balanced
-    if all(fits_broadcast(edit.side) for edit in edits) and not is_fragmented(rows, len(touched)):
-        layout, added = as_given, [balanced(new, table.version().partition_by) for new in added]
-    for edit in edits:
-        rows = edit.apply(rows)
-    rows = union_by_name([rows, *added])
-    table.write(rows, "replace_partitions", partitions=touched, layout=layout, progress=progress)
-    return touched
+    if not files and not added:
+        table.note_progress(progress or {})
+        return set()
+
+    stored, partition_by = table.read_files(files), table.partition_by
+    passing, shuffled = stored, []
+    for edit in (edit for edit in edits if edit.files):
+        if fits_broadcast(edit.side):
+            passing, shuffled = edit.apply(passing), [edit.apply(rows) for rows in shuffled]
+        else:
+            suspects = union_by_name([*shuffled, sift(passing, edit.side, edit.column)])
+            passing = sift(passing, edit.side, edit.column, how="left_anti")
+            shuffled = [edit.apply(suspects)]
+
+    moving = [*shuffled, *added]
+    if is_fragmented(stored, len({partition_at(file, partition_by) for file in files})):
+        rows = balanced(union_by_name([passing, *moving]), partition_by)
+    elif moving:
+        rows = passing.unionByName(balanced(union_by_name(moving), partition_by))
+    else:
+        rows = passing
+    table.replace_files("merge", files, rows.select(*stored.columns), as_given, progress)
+    return set(map(tuple, table.last_write.partitions))
 
 
 def merge(
@@ -136,17 +152,20 @@ def merge(
     key: str,
     *,
     order: Sequence[str] = (),
+    admit: Step | None = None,
     progress: Mapping[str, Any] | None = None,
 ) -> set[Partition]:
-    """Upsert in one new version, and return the partitions that a row entered or left."""
+    """Upsert in one write, and return the partitions that a row entered or left."""
     with workspace(table.spark) as work:
-        return apply_edits(table, [plan_upsert(table, work, updates, key, order)], progress)
-
+        return apply_edits(table, [plan_upsert(table, work, updates, key, order, admit)], progress)
 
-def delete(table: Table, requests: DataFrame, columns: Sequence[str]) -> set[Partition]:
-    """Delete the rows that equal a request in any one of ``columns``, and return their partitions.
 
-    Earlier versions hold the rows until their folders are purged; see ``upkeep.retention``.
-    """
+def delete(
+    table: Table,
+    requests: DataFrame,
+    columns: Sequence[str],
+    progress: Mapping[str, Any] | None = None,
+) -> set[Partition]:
+    """Delete the rows that equal a request in any one of ``columns``; return their partitions."""
     plans = [partial(plan_delete, table, requests, column) for column in columns]
-    return apply_edits(table, run_together(table.spark, plans))
+    return apply_edits(table, run_together(table.spark, plans), progress)

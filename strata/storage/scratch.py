@@ -28,8 +28,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return str(Location(spark, _shared_root(spark)).make_temporary_folder("strata"))
+    """A new shared path that, with all that is put beside it, lasts as long as the application."""
+    return str(Location(spark, _shared_root(spark)).make_temporary_folder("strata") / "data")
 
 
 @dataclass(frozen=True)

@@ -1,86 +1,62 @@
-"""Partitioned Parquet tables that change by writing a new folder and then pointing to it.
-
-Spark cannot overwrite a folder that it is reading, cannot empty a partition by dynamic overwrite,
-and leaves half a table when an overwrite fails. So no file is ever changed or removed here::
-
-    vendas/write_id=5f0c.../ano=2026/mes=6/part-....snappy.parquet
-    vendas/write_id=5f0c.../ano=2026/mes=7/part-....snappy.parquet
-    vendas/write_id=a91e.../ano=2026/mes=7/part-....snappy.parquet
-    vendas/_versions/0000000000.json    June and July of the first write
-    vendas/_versions/0000000001.json    June of the first write, July of the second
-
-A write that fails is never listed in a version, and every earlier version stays readable.
-"""
+"""A table: a plain folder of partitioned Parquet, which any tool can read by its path."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
-from datetime import datetime
-from itertools import pairwise
 from typing import Any
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from strata.errors import MissingInput, SchemaMismatch, WriteConflict
+from strata.errors import MissingInput, SchemaMismatch
 from strata.functions.columns import quoted
 from strata.functions.times import utc_now
 from strata.session import local_frame
-from strata.storage import catalog
-from strata.storage.files import Location, escape_glob
+from strata.storage import catalog, swap
+from strata.storage.files import VISIBLE, Location, escape_glob
 from strata.storage.journal import Journal
 from strata.storage.layout import Layout, Partition, write_parquet
 from strata.storage.scratch import scratch_folder
 
-WRITE_ID = "write_id"
 MODES = ("append", "replace", "replace_partitions")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table: its folders, and how far the job that feeds it had come."""
+class Write:
+    """The note of a write: what it moves in and out, and how far the job that made it had come."""
 
     number: int
-    id: str
     committed_at: str
     operation: str
     columns: dict
     partition_by: list[str]
-    folders: list[str]
-    added: list[str]
-    progress: dict[str, Any]
     catalog_name: str | None
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-    @property
-    def partitions(self) -> set[Partition]:
-        return {self.partition(folder) for folder in self.folders}
-
-    def partition(self, folder: str) -> Partition:
-        return _folder_values(folder, self.partition_by)
+    progress: dict[str, Any]
+    staged: str
+    incoming: list[str]
+    outgoing: list[str]
+    partitions: list[list[str | None]]
 
 
 class Table:
-    """A table at ``path``, kept under the catalog ``name`` (``database.table``) if one is given.
+    """The Parquet at ``path``, kept under the catalog ``name`` (``database.table``) if it has one.
 
-    The object sees the version that was current when it was opened, followed by its own writes.
-    If someone else has written since, its next write fails with ``WriteConflict``. Columns whose
-    name starts with an underscore are stored, but left out of the catalog name.
+    The folder may as well have been written by another tool. Writes go through ``storage.swap``.
+    If someone else has written since this object was opened, its next write raises
+    ``WriteConflict``. A frame from ``read`` is good until its files are replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
-        self._name = name
         self.root = Location(spark, path)
-        self._journal = Journal(self.root / "_versions")
-        self._current: Version | None = None
+        self.beside = self.root.parent / f"_{self.root.name}"
+        self.last_write: Write | None = None
+        self._name = name
+        self._notes = Journal(self.beside / "writes")
         self.refresh()
 
     @classmethod
@@ -88,95 +64,95 @@ class Table:
         """A new table that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
+    def refresh(self) -> "Table":
+        """Catch up with other writers, and finish the last write if it stopped halfway."""
+        self.last_write = self._newest_write()
+        if self.last_write and swap.is_unfinished(self.beside / self.last_write.staged):
+            self._exchange(self.last_write)
+        return self
+
     @property
     def path(self) -> str:
         return str(self.root)
 
     @property
     def name(self) -> str | None:
-        """The catalog name. It is stored, so a job that knows only the path keeps it current."""
-        return self._name or (self._current and self._current.catalog_name)
+        """The catalog name. It is noted, so a job that knows only the path keeps it current."""
+        return self._name or (self.last_write and self.last_write.catalog_name)
 
     @property
     def exists(self) -> bool:
-        return self._current is not None
+        return self.last_write is not None or not self.root.is_empty()
+
+    @property
+    def number(self) -> int:
+        """The number of the last write, from 0 on; -1 before the first."""
+        return self.last_write.number if self.last_write else -1
 
     @property
     def progress(self) -> dict[str, Any]:
-        """What writers noted along with their rows, such as a bookmark or a batch number."""
-        return dict(self._current.progress) if self._current else {}
+        """What writers noted along with their rows, such as a batch number."""
+        return dict(self.last_write.progress) if self.last_write else {}
 
-    def refresh(self) -> "Table":
-        """Move on to the newest version in storage."""
-        count = len(self._journal)
-        self._current = Version(**self._journal.read(count - 1)) if count else None
-        return self
+    @property
+    def partition_by(self) -> list[str]:
+        if self.last_write:
+            return self.last_write.partition_by
+        columns, folder = [], self.root
+        while children := folder.folders(f"{VISIBLE}=*"):
+            columns.append(children[0].partition("=")[0])
+            folder = folder / children[0]
+        return columns
 
-    def version(self, number: int | None = None) -> Version:
-        """A version by number, or the current one."""
-        if self._current is None:
+    @property
+    def schema(self) -> StructType:
+        """As last written, or else merged from the files."""
+        if self.last_write:
+            return StructType.fromJson(self.last_write.columns)
+        if not self.exists:
             raise MissingInput(f"there is no table at {self.path}")
-        if number is None or number == self._current.number:
-            return self._current
-        if not 0 <= number < self._current.number:
-            raise MissingInput(f"the table at {self.path} has no version {number}")
-        return Version(**self._journal.read(number))
-
-    def versions(self, after: int = -1, until: int | None = None) -> list[Version]:
-        return [self.version(number) for number in range(after + 1, self.version(until).number + 1)]
-
-    def history(self) -> DataFrame:
-        """One row per version: when and how it was made, and how many folders it wrote."""
-        rows = [
-            (v.number, datetime.fromisoformat(v.committed_at), v.operation, len(v.added))
-            for v in self.versions()
-        ]
-        schema = "version int, committed_at timestamp_ntz, operation string, n_folders_written int"
-        return local_frame(self.spark, rows, schema)
-
-    def read(
-        self,
-        version: int | None = None,
-        partitions: Iterable[Partition] | None = None,
-        metadata: bool = False,
-    ) -> DataFrame:
-        """The rows of a version; with ``partitions``, no other folder is even listed.
+        return self.spark.read.parquet(escape_glob(self.path), mergeSchema=True).schema
 
-        ``metadata`` adds Spark's ``_metadata`` column, which describes the file of each row.
-        """
-        state = self.version(version)
-        wanted = state.partitions if partitions is None else set(partitions)
-        folders = [folder for folder in state.folders if state.partition(folder) in wanted]
-        return self._scan(folders, state.schema, also=["_metadata"] if metadata else [])
+    @property
+    def partitions(self) -> set[Partition]:
+        return set(self._folders().values())
+
+    def writes(self, after: int = -1) -> list[Write]:
+        return [Write(**self._notes.read(number)) for number in range(after + 1, self.number + 1)]
+
+    def changed_partitions(self, since: int) -> set[Partition]:
+        """The partitions whose rows were written or dropped after write ``since``."""
+        changes = [write for write in self.writes(since) if write.operation != "compact"]
+        return {tuple(partition) for write in changes for partition in write.partitions}
 
-    def read_appended(self, after: int, until: int | None = None) -> DataFrame:
-        """The rows appended after version ``after``, up to ``until``. Rewrites add none."""
-        last = self.version(until)
-        appends = [v for v in self.versions(after, last.number) if v.operation == "append"]
-        return self._scan([folder for v in appends for folder in v.added], last.schema)
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some ``partitions``, for which no other folder is even listed."""
+        return self.read_files([""] if partitions is None else self._folders(partitions))
+
+    def read_files(self, paths: Iterable[str], below: Location | None = None) -> DataFrame:
+        """The rows of files or folders, given relative to the table or to another folder."""
+        schema, base = self.schema, below or self.root
+        paths = [escape_glob(str(base / path)) for path in paths]
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=str(base))
+        return rows.select(*map(quoted, schema.fieldNames()))
 
     def files(self) -> DataFrame:
-        """One row per data file, which is not opened: its partition, ``folder`` and ``length``."""
-        now = self.version()
-        partition_fields = [now.schema[name] for name in now.partition_by]
-        schema = StructType([*StructType.fromDDL(_FILE), *partition_fields])
-        below_root = F.substr("path", F.lit(len(self.path) + 2))
-        folder = F.regexp_replace(below_root, "/[^/]*$", "").alias("folder")
-        if now.folders:
-            listing = self._scan(now.folders, schema, "binaryFile")
-        else:
+        """One row per data file, which is not opened: its partition, ``file`` and ``length``."""
+        columns, partition_by = self.schema, self.partition_by
+        schema = StructType([*StructType.fromDDL(_FILE), *(columns[n] for n in partition_by)])
+        if self.root.is_empty():
             listing = local_frame(self.spark, [], schema)
-        return listing.select(*now.partition_by, folder, "length")
+        else:
+            listing = self.spark.read.load(escape_glob(self.path), "binaryFile", schema)
+        file = F.substr("path", F.lit(len(self.path) + 2)).alias("file")
+        return listing.select(*partition_by, file, "length")
 
-    def changed_partitions(self, since: int) -> set[Partition]:
-        """The partitions whose rows were written or dropped after version ``since``."""
-        steps = pairwise([self.version(since), *self.versions(after=since)])
-        return {
-            new.partition(folder)
-            for old, new in steps
-            if new.operation != "rearrange"
-            for folder in set(old.folders) ^ set(new.folders)
-        }
+    def file_names(self, partitions: Iterable[Partition] | None = None) -> list[str]:
+        """The data files of some or all partitions, relative to the table."""
+        if partitions is None:
+            return self.root.names(file_pattern(self.partition_by))
+        patterns = [f"{escape_glob(folder)}/{VISIBLE}" for folder in self._folders(partitions)]
+        return [file for pattern in patterns for file in self.root.names(pattern)]
 
     def write(
         self,
@@ -189,7 +165,7 @@ class Table:
         layout: Layout | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> "Table":
-        """Write snappy Parquet, and make the rows and ``progress`` visible together.
+        """Write snappy Parquet, and make the rows and ``progress`` count together or not at all.
 
         ``append`` adds rows, and may add columns. ``replace`` swaps the whole content.
         ``replace_partitions`` swaps the partitions that ``df`` has rows for, and empties the other
@@ -197,162 +173,146 @@ class Table:
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-        self._refuse_foreign_files()
-        if partition_by is None:
-            partition_by = self._current.partition_by if self._current else ()
-        base = None if mode == "replace" else self._current
-        schema = _evolve(base, df.schema, partition_by)
-
-        added = self._add_folders(df, partition_by, layout, max_rows_per_file)
-        kept = base.folders if base else []
-        if mode == "replace_partitions":
-            replaced = {*partitions, *(_folder_values(folder, partition_by) for folder in added)}
-            kept = [folder for folder in kept if base.partition(folder) not in replaced]
-        return self._commit(mode, schema, partition_by, kept, added, progress)
-
-    def rearrange(self, folders: Sequence[str], layout: Layout) -> "Table":
-        """Replace some of the current folders by the same rows in other files."""
-        now = self.version()
-        if unknown := set(folders) - set(now.folders):
-            raise MissingInput(f"the table at {self.path} has no folders {sorted(unknown)}")
-        added = self._add_folders(self._scan(folders, now.schema), now.partition_by, layout)
-        kept = sorted(set(now.folders) - set(folders))
-        return self._commit("rearrange", now.schema, now.partition_by, kept, added)
+        partition_by = self.partition_by if partition_by is None else list(partition_by)
+        fresh = mode == "replace" or not self.exists
+        schema = df.schema if fresh else self._widened(df.schema, partition_by)
+        with self._staging() as staged:
+            options = {"max_rows_per_file": max_rows_per_file, "layout": layout}
+            write_parquet(df, str(staged), partition_by, append=True, **options)
+            if mode == "replace_partitions":
+                written = staged.names(file_pattern(partition_by))
+                partitions = {*partitions, *(partition_at(f, partition_by) for f in written)}
+            outgoing = [] if mode == "append" else self.file_names(None if fresh else partitions)
+            return self._commit(mode, staged, outgoing, progress, schema, partition_by)
+
+    def replace_files(
+        self,
+        operation: str,
+        files: Sequence[str],
+        rows: DataFrame | None = None,
+        layout: Layout | None = None,
+        progress: Mapping[str, Any] | None = None,
+    ) -> "Table":
+        """Take ``files`` out of the table, and put ``rows`` with the same columns in."""
+        schema, partition_by = self.schema if rows is None else rows.schema, self.partition_by
+        with self._staging() as staged:
+            if rows is not None:
+                write_parquet(rows, str(staged), partition_by, append=True, layout=layout)
+            return self._commit(operation, staged, files, progress, schema, partition_by)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> "Table":
         """Take partitions out of the table without reading or writing any row."""
-        now, dropped = self.version(), set(partitions)
-        kept = [folder for folder in now.folders if now.partition(folder) not in dropped]
-        return self._commit("drop_partitions", now.schema, now.partition_by, kept)
+        return self.replace_files("drop_partitions", self.file_names(partitions))
 
     def note_progress(self, progress: Mapping[str, Any]) -> "Table":
-        """Store progress that comes without rows. If it is already there, no version is made."""
-        now = self.version()
-        if {**now.progress, **progress} == now.progress:
+        """Store progress that comes without rows, unless it is there already."""
+        if {**self.progress, **progress} == self.progress:
             return self.publish()
-        return self._commit("progress", now.schema, now.partition_by, now.folders, (), progress)
+        return self.replace_files("progress", [], progress=progress)
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> "Table":
         """Start as an empty table, unless there is one already."""
-        self._refuse_foreign_files()
-        return self.publish() if self.exists else self._commit("create", schema, partition_by, ())
-
-    def adopt(self, partition_by: Sequence[str], schema: StructType | None = None) -> "Table":
-        """Take over the plain ``column=value`` Parquet folders at the path, copying nothing."""
         if self.exists:
-            raise WriteConflict(f"{self.path} is a table already")
-        folders = _partition_folders(self.root, partition_by) if partition_by else []
-        if not folders and not (schema and self.root.is_empty()):
-            raise MissingInput(f"{self.path} has no folders partitioned by {list(partition_by)}")
-        schema = schema or self.spark.read.parquet(escape_glob(self.path), mergeSchema=True).schema
-        return self._commit("append", schema, partition_by, (), folders)
-
-    def export(self, path: str, version: int | None = None) -> None:
-        """Copy a version to a new folder of plain Parquet, for readers that go by path alone."""
-        write_parquet(self.read(version), path, self.version(version).partition_by)
-
-    def publish(self) -> "Table":
-        """Point the catalog name at the current version. Every write does this itself."""
+            return self.publish()
+        with self._staging() as staged:
+            return self._commit("create", staged, [], None, schema, list(partition_by))
+
+    def publish(self, changed: Iterable[Partition] = ()) -> "Table":
+        """Register the name, if any, or bring its ``changed`` partitions up to date."""
         if self.name:
-            now = self.version()
-            partition_by = [*now.partition_by, WRITE_ID]
-            catalog.publish(
-                self.spark,
-                self.name,
-                version=now.number,
-                version_id=now.id,
-                root=self.path,
-                schema=now.schema.add(WRITE_ID, StringType()),
-                partition_by=partition_by,
-                folders={folder: _folder_values(folder, partition_by) for folder in now.folders},
-                visible=[name for name in now.schema.fieldNames() if not name.startswith("_")],
-            )
+            partition_by = self.partition_by
+            is_new = catalog.register(self.spark, self.name, self.path, self.schema, partition_by)
+            if partition_by and (is_new or (changed := set(changed))):
+                present = self._folders(None if is_new else changed)
+                gone = () if is_new else changed - set(present.values())
+                folders = {str(self.root / folder): values for folder, values in present.items()}
+                catalog.update_partitions(self.spark, self.name, partition_by, folders, gone)
+            self.spark.catalog.refreshTable(catalog.identifier(self.name))
         return self
 
-    def _refuse_foreign_files(self) -> None:
-        """A table that starts among other files would silently leave their rows out."""
-        if not self.exists and self.root.count() > self.root.count(f"{WRITE_ID}=*"):
-            raise WriteConflict(f"{self.path} holds other files; adopt them or use another path")
+    def _folders(self, partitions: Iterable[Partition] | None = None) -> dict[str, Partition]:
+        columns = self.partition_by
+        folders = self.root.names("/".join(f"{name}=*" for name in columns)) if columns else [""]
+        found = {folder: partition_at(folder, columns) for folder in folders}
+        wanted = set(found.values() if partitions is None else partitions)
+        return {folder: partition for folder, partition in found.items() if partition in wanted}
 
-    def _scan(
-        self,
-        folders: Sequence[str],
-        schema: StructType,
-        file_format: str = "parquet",
-        also: Sequence[str] = (),
-    ) -> DataFrame:
-        def scan(some: Sequence[str], stored: StructType) -> DataFrame:
-            paths = [escape_glob(f"{self.path}/{folder}") for folder in some]
-            rows = self.spark.read.load(paths, file_format, stored, basePath=self.path)
-            return rows.selectExpr(*map(quoted, schema.fieldNames()), *also)
-
-        # Adopted folders lie one level above written ones, and one scan needs one depth.
-        written = [folder for folder in folders if folder.startswith(f"{WRITE_ID}=")]
-        adopted = [folder for folder in folders if not folder.startswith(f"{WRITE_ID}=")]
-        if not written:
-            return scan(adopted, schema)
-        rows = scan(written, StructType([*schema]).add(WRITE_ID, StringType()))
-        return rows.unionByName(scan(adopted, schema)) if adopted else rows
-
-    def _add_folders(
-        self,
-        df: DataFrame,
-        partition_by: Sequence[str],
-        layout: Layout | None,
-        max_rows: int | None = None,
-    ) -> list[str]:
-        target = self.root / f"{WRITE_ID}={uuid4().hex}"
-        write_parquet(df, str(target), partition_by, max_rows_per_file=max_rows, layout=layout)
-        return [f"{target.name}/{f}".rstrip("/") for f in _partition_folders(target, partition_by)]
+    def _staging(self) -> AbstractContextManager[Location]:
+        def is_needed(staged: Location) -> bool:
+            noted = self._newest_write()
+            return noted is not None and noted.staged.endswith(staged.name)
+
+        return (self.beside / "staged").working_folder(keep_on_failure=is_needed)
+
+    def _newest_write(self) -> Write | None:
+        count = len(self._notes)
+        return Write(**self._notes.read(count - 1)) if count else None
 
     def _commit(
         self,
         operation: str,
+        staged: Location,
+        outgoing: Sequence[str],
+        progress: Mapping[str, Any] | None,
         schema: StructType,
-        partition_by: Sequence[str],
-        kept: Sequence[str],
-        added: Sequence[str] = (),
-        progress: Mapping[str, Any] | None = None,
+        partition_by: list[str],
     ) -> "Table":
-        version = Version(
-            number=self._current.number + 1 if self._current else 0,
-            id=uuid4().hex,
+        if self.name and not (self.last_write and self.last_write.catalog_name == self.name):
+            catalog.own_entry(self.spark, self.name, self.path)
+        incoming = staged.names(file_pattern(partition_by))
+        touched = {partition_at(file, partition_by) for file in (*incoming, *outgoing)}
+        write = Write(
+            number=self.number + 1,
             committed_at=utc_now().isoformat(),
             operation=operation,
             columns=schema.toNullable().jsonValue(),
-            partition_by=list(partition_by),
-            folders=[*kept, *added],
-            added=list(added),
-            progress={**self.progress, **(progress or {})},
+            partition_by=partition_by,
             catalog_name=self.name,
+            progress={**self.progress, **(progress or {})},
+            staged=f"staged/{staged.name}",
+            incoming=incoming,
+            outgoing=swap.with_emptied_folders(self.root, outgoing, incoming),
+            partitions=[list(partition) for partition in touched],
         )
-        self._journal.write(version.number, asdict(version))
-        self._current = version
-        return self.publish()
+        self._notes.write(write.number, asdict(write))
+        self.last_write = write
+        return self._exchange(write)
+
+    def _exchange(self, write: Write) -> "Table":
+        staged, replaced = self.beside / write.staged, self.replaced_by(write.number)
+        swap.exchange(self.root, staged, write.incoming, replaced, write.outgoing)
+        self.publish(map(tuple, write.partitions))
+        swap.mark_finished(staged)
+        return self
 
+    def replaced_by(self, number: int) -> Location:
+        """Where the files lie that write ``number`` took out of the table."""
+        return self.beside / f"replaced/{number}"
 
-def _partition_folders(folder: Location, partition_by: Sequence[str]) -> list[str]:
-    return folder.folders("/".join(f"{name}=*" for name in partition_by)) if partition_by else [""]
+    def _widened(self, incoming: StructType, partition_by: list[str]) -> StructType:
+        """The stored columns followed by the new ones. Types and partitioning may not change."""
+        if partition_by != self.partition_by:
+            raise SchemaMismatch(
+                f"the table is partitioned by {self.partition_by}, not {partition_by}"
+            )
+        fields = {field.name.lower(): field for field in self.schema}
+        for field in incoming.toNullable():
+            stored = fields.setdefault(field.name.lower(), field)
+            if stored.dataType != field.dataType:
+                raise SchemaMismatch(
+                    f"column {field.name} is stored as {stored.dataType.simpleString()}, "
+                    f"not {field.dataType.simpleString()}"
+                )
+        return StructType(list(fields.values()))
 
 
-def _folder_values(folder: str, columns: Sequence[str]) -> Partition:
-    named = dict(part.split("=", 1) for part in folder.split("/"))
-    values = (named.get(column, _NULL_FOLDER) for column in columns)
-    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
+def file_pattern(partition_by: Sequence[str]) -> str:
+    """The glob pattern of the data files below a folder with these partition columns."""
+    return "/".join([*(f"{name}=*" for name in partition_by), VISIBLE])
 
 
-def _evolve(base: Version | None, incoming: StructType, partition_by: Sequence[str]) -> StructType:
-    """The stored columns followed by the new ones. Types and partitioning may not change."""
-    if base is None:
-        return incoming
-    if list(partition_by) != base.partition_by:
-        raise SchemaMismatch(f"the table is partitioned by {base.partition_by}, not {partition_by}")
-    fields = {field.name.lower(): field for field in base.schema}
-    for field in incoming.toNullable():
-        stored = fields.setdefault(field.name.lower(), field)
-        if stored.dataType != field.dataType:
-            raise SchemaMismatch(
-                f"column {field.name} is stored as {stored.dataType.simpleString()}, "
-                f"not {field.dataType.simpleString()}"
-            )
-    return StructType(list(fields.values()))
+def partition_at(path: str, columns: Sequence[str]) -> Partition:
+    """The partition that the ``name=value`` folders of a relative path stand for."""
+    named = dict(part.split("=", 1) for part in path.split("/") if "=" in part)
+    values = (named.get(column, _NULL_FOLDER) for column in columns)
+    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)

@@ -4,7 +4,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from strata.storage.table import Table
@@ -39,6 +40,10 @@ class Batch:
     stream_id: str
     number: int
 
+    @property
+    def id(self) -> str:
+        return f"{self.stream_id}/{self.number}"
+
     @property
     def progress(self) -> dict[str, int]:
         return {self._key: self.number}
@@ -54,15 +59,19 @@ class Batch:
         """Append rows made from this batch, unless an earlier attempt did."""
         if not self.is_in(table):
             table.write(rows, "append", partition_by, progress=self.progress)
+        self.tidy(table)
+
+    def tidy(self, table: Table) -> None:
+        """Merge the table's small files, if it is this batch's turn."""
         if (self.number + 1) % BATCHES_PER_COMPACTION == 0:
             compact(table)
 
     def appended(self, table: Table) -> DataFrame:
-        """The rows that this batch appended to a table, in whichever attempt, as read back."""
-        number = table.version().number
-        while number > 0 and table.version(number - 1).progress.get(self._key) == self.number:
-            number -= 1
-        return table.read_appended(after=number - 1, until=number)
+        """The rows that this batch, in whichever attempt, appended last with its ``batch_id``."""
+        # The append may have been followed by a compaction.
+        writes = table.writes(after=max(table.number - 2, -1))
+        last = [write for write in writes if write.operation == "append"][-1]
+        return table.read(map(tuple, last.partitions)).where(F.col("batch_id") == self.id)
 
 
 def for_each_batch(
@@ -78,16 +87,6 @@ def for_each_batch(
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(Batch(rows, context.getLocalProperty("sql.streaming.queryId"), number))
 
-    return _start(stream.writeStream.foreachBatch(on_batch), checkpoint, every)
-
-
-def append_to_folder(
-    stream: DataFrame, path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Start writing the stream to a plain Parquet folder, each row once; see ``for_each_batch``."""
-    return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, every)
-
-
-def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+    return writer.start(checkpointLocation=checkpoint)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.money import to_cents
-from strata.functions.times import month_columns
 from strata.gold.marts import summarize
 from strata.model import LOAD_DAY, MONTH, SALES
 from strata.operators.changes import missing_from, union_by_name
@@ -27,6 +26,7 @@ from strata.storage.table import Table
 from strata.streaming.batches import Batch, for_each_batch
 
 ALLOWED_DELAY = timedelta(hours=72)
+DAY = ("dt",)
 
 
 def append_messages(
@@ -35,22 +35,30 @@ def append_messages(
     """Append every delivered message to Bronze unchanged, under the day it was received."""
 
     def handle(batch: Batch) -> None:
-        control = {
-            "dt_ingestao": F.col("recebido_ts").cast("date"),
-            "batch_id": F.lit(f"{batch.stream_id}/{batch.number}"),
-        }
-        batch.append(bronze, batch.rows.withColumns(control), LOAD_DAY)
+        batch.append(bronze, as_received(batch, batch.rows), LOAD_DAY)
 
     return for_each_batch(messages, checkpoint, handle, every)
 
 
 def append_first_occurrences(
-    sales: DataFrame, output: Table, checkpoint: str, every: str | None = None
+    stream: DataFrame,
+    output: Table,
+    checkpoint: str,
+    every: str | None = None,
+    *,
+    columns: Sequence[str] = tuple(SALES.columns),
+    time: str = "data_venda",
 ) -> StreamingQuery:
-    """Append each different content of a sale once, however long after it a repeat arrives."""
-    return for_each_batch(
-        sales, checkpoint, lambda batch: _append_unseen(batch, batch.rows, output), every
-    )
+    """Append each different value of ``columns`` once, however late it or a repeat arrives.
+
+    The output is partitioned by the day of ``time``, one of the columns, and a batch is compared
+    only with the stored rows of its own days.
+    """
+
+    def handle(batch: Batch) -> None:
+        _append_unseen(batch, batch.rows.select(*columns), time, output)
+
+    return for_each_batch(stream, checkpoint, handle, every)
 
 
 def append_enriched(
@@ -61,7 +69,7 @@ def append_enriched(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append every arriving row enriched and flagged, with the labels as they are at the start."""
-    labels = _pinned(labels)
+    labels = pinned(labels)
 
     def handle(batch: Batch) -> None:
         batch.append(output, refine(batch.rows, labels).drop(RAW_CHANNEL), MONTH)
@@ -75,13 +83,18 @@ def upsert_silver(
     silver: Table,
     checkpoint: str,
     every: str | None = None,
+    bronze_sales: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Merge each batch into Silver, which then holds the latest version of every sale so far."""
-    labels = _pinned(labels)
+    """Merge each batch into Silver, which then holds the latest version of every sale so far.
+
+    See ``take_in`` for ``bronze_sales``.
+    """
+    labels = pinned(labels)
 
     def handle(batch: Batch) -> None:
         if not batch.is_in(silver):
-            take_in(silver, labels, {SALES.name: batch.rows}, batch.progress)
+            take_in(silver, labels, {SALES.name: batch.rows}, batch.progress, bronze_sales)
+        batch.tidy(silver)
 
     return for_each_batch(sales, checkpoint, handle, every)
 
@@ -102,20 +115,20 @@ def maintain_daily_revenue(
     ``n_late``. That is a property of the row, unlike a watermark, which depends on what came
     before it. Timely rows count once, for which ``counted`` remembers them.
     """
-    (customers,) = _pinned([customers])
+    (customers,) = pinned([customers])
     is_late = F.col("ingestao_ts") > F.col("data_venda") + F.lit(allowed_delay)
 
     def handle(batch: Batch) -> None:
         if batch.is_in(daily):
             return
         valid = with_derived(batch.rows).where("is_valid")
-        run_together(
-            daily.spark,
-            [
-                lambda: batch.append(late, valid.where(is_late).select(*AS_LOADED, *MONTH), MONTH),
-                lambda: _append_unseen(batch, valid.where(~is_late), counted),
-            ],
-        )
+        set_aside = valid.where(is_late).select(*AS_LOADED, *MONTH)
+        on_time = valid.where(~is_late).select(*SALES.columns)
+        writes = [
+            lambda: batch.append(late, set_aside.withColumn("batch_id", F.lit(batch.id)), MONTH),
+            lambda: _append_unseen(batch, on_time, "data_venda", counted),
+        ]
+        run_together(daily.spark, writes)
         timely = with_derived(batch.appended(counted)).withColumn("qtd_vendas", F.lit(1))
         delayed = with_derived(batch.appended(late)).withColumn("n_late", F.lit(1)).drop("cents")
         _add_to_daily(batch, union_by_name([timely, delayed]), customers, daily)
@@ -123,30 +136,34 @@ def maintain_daily_revenue(
     return for_each_batch(sales, checkpoint, handle, every)
 
 
-def _pinned(labels: Sequence[Labels]) -> list[Labels]:
+def pinned(labels: Sequence[Labels]) -> list[Labels]:
     """The labels computed once, instead of once per batch."""
     jobs = [partial(materialize, dimension.rows) for dimension in labels]
     stored = run_together(labels[0].rows.sparkSession, jobs)
     return [replace(dimension, rows=rows) for dimension, rows in zip(labels, stored)]
 
 
-def _stored_in_months_of(rows: DataFrame, table: Table) -> DataFrame:
-    return table.read(partitions=partitions_of(rows, MONTH))
+def as_received(batch: Batch, messages: DataFrame) -> DataFrame:
+    """Stamp messages with the day of their receipt and with their batch."""
+    day = F.col("recebido_ts").cast("date")
+    return messages.withColumns({"dt_ingestao": day, "batch_id": F.lit(batch.id)})
 
 
-def _append_unseen(batch: Batch, sales: DataFrame, seen: Table) -> None:
-    """Equal sales have the same date, so only the months in the batch can hold a repeat."""
+def _append_unseen(batch: Batch, rows: DataFrame, time: str, seen: Table) -> None:
+    """Equal rows have the same ``time``, so only the days in the batch can hold a repeat."""
     if batch.is_in(seen):
         return
-    rows = sales.select(*SALES.columns).withColumns(month_columns())
-    new = missing_from(rows, _stored_in_months_of(rows, seen)) if seen.exists else rows.distinct()
-    batch.append(seen, new, MONTH)
+    rows = rows.withColumn("dt", F.col(time).cast("date"))
+    new = rows.distinct()
+    if seen.exists:
+        new = missing_from(rows, seen.read(partitions_of(rows, DAY)))
+    batch.append(seen, new.withColumn("batch_id", F.lit(batch.id)), DAY)
 
 
 def _add_to_daily(batch: Batch, additions: DataFrame, customers: Labels, daily: Table) -> None:
     parts = [customers.attach(additions)]
     if daily.exists:
-        so_far = _stored_in_months_of(additions, daily)
+        so_far = daily.read(partitions_of(additions, MONTH))
         parts.append(so_far.withColumn("cents", to_cents(F.col("receita"))))
     counts = ["qtd_vendas", "n_late"]
     measures = ["receita", *[F.sum(name).alias(name) for name in counts]]

@@ -1,44 +1,36 @@
 """Merging the small files that repeated appends leave behind."""
 
 import logging
-from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from strata.storage.layout import Partition, fixed_files
+from strata.storage.layout import Partition, fixed_files, partition_of
 from strata.storage.table import Table
 from strata.upkeep.health import HEALTHY_FILE_BYTES
 
 log = logging.getLogger(__name__)
 
-# Files are small if they average less than this part of the target size.
+# A file is small if it has less than this part of the target size.
 _SMALL_SHARE = 0.75
 
 
 def compact(table: Table, target_bytes: int = HEALTHY_FILE_BYTES) -> set[Partition]:
     """Merge the small files of each partition, and return the partitions that had some to merge.
 
-    Folders of large files are not touched, so the work follows the small files and not the table.
-    They become files of one to two times ``target_bytes``, or a single smaller one, all in one
-    version, so a stop loses and doubles nothing.
+    Large files are not touched, so the work follows the small files and not the table. They become
+    files of one to two times ``target_bytes``, or a single smaller one, all in one write, so a stop
+    loses and doubles nothing.
     """
-    now = table.version()
-    folders = (
+    fragmented = (
         table.files()
-        .groupBy("folder")
-        .agg(F.count("*").alias("files"), F.sum("length").alias("size"))
-        .where(F.col("size") / F.col("files") < target_bytes * _SMALL_SHARE)
+        .where(F.col("length") < target_bytes * _SMALL_SHARE)
+        .groupBy(partition_of(table.partition_by))
+        .agg(F.collect_list("file").alias("files"), F.sum("length"))
+        .where(F.size("files") > 1)
+        .collect()
     )
-    small = defaultdict(list)
-    for found in folders.collect():
-        small[now.partition(found.folder)].append(found)
-
-    sources, wanted = [], {}
-    for partition, parts in small.items():
-        if sum(part.files for part in parts) > 1:
-            sources += [part.folder for part in parts]
-            wanted[partition] = max(1, sum(part.size for part in parts) // target_bytes)
-    if sources:
-        table.rearrange(sources, fixed_files(wanted))
-    log.info("%s: compacted %d of %d partitions", table.path, len(wanted), len(now.partitions))
+    wanted = {tuple(partition): max(1, size // target_bytes) for partition, _, size in fragmented}
+    if small := [file for _, files, _ in fragmented for file in files]:
+        table.replace_files("compact", small, table.read_files(small), fixed_files(wanted))
+    log.info("%s: merged %d files in %d partitions", table.path, len(small), len(wanted))
     return set(wanted)

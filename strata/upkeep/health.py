@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.sources.discovery import read_plain
 from strata.storage.layout import MEBIBYTE
 from strata.storage.table import Table
 
@@ -25,16 +24,13 @@ def file_health(
     file_bytes: int = HEALTHY_FILE_BYTES,
     partition_bytes: int = WORTHWHILE_PARTITION_BYTES,
 ) -> DataFrame:
-    """Files, rows and bytes per partition of the table or plain Parquet folder at ``path``.
+    """Files, rows and bytes per partition of the Parquet folder at ``path``.
 
     A partition is ``fragmented`` if it has several files that average less than ``file_bytes``,
     and ``undersized`` if all of it is smaller than ``partition_bytes``.
     """
     table = Table(spark, path)
-    if table.exists:
-        scan, partition_by = table.read(metadata=True), table.version().partition_by
-    else:
-        scan, partition_by = read_plain(spark, table.root)
+    scan, partition_by = table.read(), table.partition_by
     n_files, n_bytes = F.count("*"), F.sum("file_size")
     return (
         per_file(scan, partition_by)

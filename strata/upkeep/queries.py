@@ -15,7 +15,7 @@ def write_capped_files(spark: SparkSession, folder: str, max_rows: int = 1_000_0
     sales = load(spark, folder, "vendas").withColumns(month_columns())
     table = Table.scratch(spark).write(sales, "replace", MONTH, max_rows_per_file=max_rows)
     span = F.min("data_venda").alias("first_sale"), F.max("data_venda").alias("last_sale")
-    files = per_file(table.read(metadata=True), MONTH, *span)
+    files = per_file(table.read(), MONTH, *span)
     return files.groupBy(*MONTH).agg(
         F.sum("file_rows").alias("n_rows"),
         F.min("first_sale").alias("first_sale"),

@@ -1,15 +1,15 @@
-"""Ageing Bronze out, and finding the folders that storage may then purge."""
+"""Ageing Bronze out."""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.errors import SchemaMismatch
 from strata.model import LOAD_DAY
 from strata.session import local_frame
+from strata.storage.layout import rows_per_partition
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -29,36 +29,23 @@ class AgePolicy:
 
 
 def apply_retention(bronze: Table, today: date, policy: AgePolicy = AgePolicy()) -> DataFrame:
-    """Drop the expired load days from the table, and report every day's tier and row counts.
+    """Take the expired load days out of the table, and report every day's tier and row counts.
 
     The decision needs only the partition names, so no row is read or rewritten for it.
     """
-    before = bronze.version()
-    if tuple(before.partition_by) != LOAD_DAY:
+    if tuple(bronze.partition_by) != LOAD_DAY:
         raise SchemaMismatch(f"{bronze.path} is not partitioned by {LOAD_DAY[0]}")
-    days = [date.fromisoformat(day) for (day,) in before.partitions if day]
-    ages = [(day, (today - day).days, policy.tier((today - day).days)) for day in days]
-    if expired := [(day.isoformat(),) for day, _, tier in ages if tier == "expired"]:
+    before = rows_per_partition(bronze.read(), LOAD_DAY)
+    days = {(day,): date.fromisoformat(day) for (day,) in bronze.partitions if day}
+    ages = {partition: (today - day).days for partition, day in days.items()}
+    if expired := [partition for partition, age in ages.items() if policy.tier(age) == "expired"]:
         bronze.drop_partitions(expired)
     log.info("%s: dropped %d of %d load days", bronze.path, len(expired), len(days))
 
-    report = local_frame(bronze.spark, ages, "dt_ingestao date, age_days int, tier string")
-    for name, rows in (("n_before", bronze.read(before.number)), ("n_after", bronze.read())):
-        counts = rows.groupBy(*LOAD_DAY).agg(F.count("*").alias(name))
-        report = report.join(counts, list(LOAD_DAY), "left").fillna(0, [name])
-    return report
-
-
-def purgeable_folders(table: Table, keep_versions: int = 1) -> list[str]:
-    """The folders that only versions older than the newest ``keep_versions`` still use.
-
-    The library never deletes table files. Hand this list to the storage system's own expiry to
-    free the space, and to finish erasing deleted rows. Jobs that follow the table incrementally
-    must have caught up first.
-    """
-    if keep_versions < 1:
-        raise ValueError("the current version must be kept")
-    versions = table.versions()
-    live = {folder for version in versions[-keep_versions:] for folder in version.folders}
-    written = {folder for version in versions for folder in version.added}
-    return sorted(f"{table.path}/{folder}" for folder in written - live)
+    after = rows_per_partition(bronze.read(), LOAD_DAY)
+    rows = [
+        (days[part], age, policy.tier(age), before.get(part, 0), after.get(part, 0))
+        for part, age in ages.items()
+    ]
+    schema = "dt_ingestao date, age_days int, tier string, n_before bigint, n_after bigint"
+    return local_frame(bronze.spark, rows, schema)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strata.sources.dataset import SCHEMAS
+from strata.storage.table import Table
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -38,6 +39,19 @@ def plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def by_path(table: Table) -> DataFrame:
+    """A table as any tool reads it that knows only its path."""
+    return table.spark.read.parquet(table.path).select(*table.read().columns)
+
+
+def on_disk(table: Table) -> list[str]:
+    """The folder of each Parquet file below a table's path, and each folder without any."""
+    root = Path(table.path.removeprefix("file:"))
+    holders = [file.parent for file in root.rglob("*.parquet")]
+    empty = [path for path in root.rglob("*") if path.is_dir() and not any(path.rglob("*.parquet"))]
+    return sorted(str(folder.relative_to(root)) for folder in holders + empty)
+
+
 def _sort_key(row: tuple) -> list[str]:
     """Exact values first, so that the last bit of a float cannot reorder equal rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

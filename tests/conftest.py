@@ -80,6 +80,6 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def prefix(spark):
-    """The start of the names of three empty catalog databases, one per layer."""
-    with scratch_databases(spark, "bronze", "silver", "gold") as name:
+    """The start of the names of empty catalog databases, one per layer."""
+    with scratch_databases(spark, "bronze", "silver", "gold", "quarantine") as name:
         yield name

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from strata.bronze import bookmark, csv_checks, inventory
 from strata.bronze.ingest import ingest, ingest_all
-from strata.bronze.orders import load_orders
+from strata.bronze.orders import load_orders, order_items
 from strata.bronze.watermarks import extract_increments, read_marks
 from strata.errors import MissingInput
 from strata.model import SALES
@@ -102,7 +102,7 @@ def test_loading_again_appends_every_row_again(tmp_path, load):
 def test_the_bookmark_lets_each_file_in_once_until_it_is_reset(tmp_path, load):
     land(tmp_path, "vendas/dt=2026-07-22/a.csv", "id_venda", "1")
     load(1, only_new=True)
-    assert load(2, only_new=True).version().number == 0
+    assert load(2, only_new=True).number == 0
     land(tmp_path, "vendas/dt=2026-07-01/late.csv", "id_venda", "2")
     bookmark.reset(load(3, only_new=True))
     stored = load(4, only_new=True).read().select("ingestao_ts", "id_venda")
@@ -197,3 +197,42 @@ def test_marks_advance_only_after_the_increment_is_written(spark, table, tmp_pat
     assert extract(1, 2, 3) == [3]
     assert extract(1) == []
     assert read_marks(table) == {"vendas": night(3), "other": night(9)}
+
+
+def test_a_payload_cannot_close_its_own_envelope(spark, table):
+    # These payloads are malformed on purpose, all but the last.
+    payloads = [
+        '{"pedido":"A"}],"x":[1',
+        '{"pedido":"B","itens":[{"id_venda":1}]}],"closed":true} junk',
+        '{"pedido":"C"}],"body":[{"pedido":"D"}',
+        '{"pedido":"E"},{"pedido":"F"}]}',
+        '{"pedido":"G"}',
+    ]
+    records = [(number, night(1), payload) for number, payload in enumerate(payloads)]
+    messages = local_frame(spark, records, SCHEMAS["landing_json"])
+    load_orders(messages, table, Table.scratch(spark))
+    assert values(table.read(), "pedido") == ["G"]
+    assert order_items(messages).isEmpty()
+
+
+def test_headers_that_clash_with_control_columns_are_reported_by_name(tmp_path, load, landed):
+    land(tmp_path, "vendas/dt=2026-07-21/a.csv", "Batch ID,write_id,batch_id_landed", "7,8,9")
+    names, stored = ["batch_id", "batch_id_landed", "write_id"], load().read()
+    extra = csv_checks.drift_report(landed(), SALES).where("finding = 'extra'")
+    for report in csv_checks.infer_types(landed()), extra, inventory.by_column(stored):
+        assert values(report, "column_name") == names
+    assert rows(stored.select("batch_id", "batch_id_landed")) == [("20260801020000", "7")]
+
+
+def test_a_load_reads_its_new_files_about_once(spark, tmp_path, load):
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    land(tmp_path, "vendas/dt=2026-07-21/a b+é%.csv", SALES_HEADER, *[GOOD_LINE] * 20_000)
+    load(only_new=True)
+    land(tmp_path, "vendas/dt=2026-07-22/b.csv", SALES_HEADER, *[GOOD_LINE] * 20_000)
+    before = bytes_read()
+    load(2, only_new=True)
+    size = (tmp_path / "vendas/dt=2026-07-22/b.csv").stat().st_size
+    assert size <= bytes_read() - before < 1.1 * size

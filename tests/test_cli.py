@@ -6,14 +6,14 @@ import pytest
 
 from strata.bronze.sql import ORDER_ITEMS
 from strata.cli import main
-from strata.gold.sql import TOP_CUSTOMERS
+from strata.gold.sql import CUSTOMER_VERSIONS, TOP_CUSTOMERS
 from strata.session import local_frame
 from strata.silver.queries import catalogued_silver
 from strata.silver.sql import MASKED_CUSTOMERS, QUARANTINED_SALES
 from strata.sources.dataset import SCHEMAS
 from strata.storage.table import Table
-from tests.builders import bronze_frame, night, sale
-from tests.compare import assert_matches_sql, assert_same, values
+from tests.builders import bronze_frame, land, night, sale
+from tests.compare import assert_matches_sql, assert_same, rows, values
 
 
 @pytest.fixture
@@ -55,9 +55,9 @@ def test_corrections_that_lack_a_column_are_refused(spark, strata, tmp_path, cap
 def test_the_three_jobs_give_what_the_nightly_run_gives(spark, strata, lake, tmp_path):
     for name in ("vendas", "clientes", "produtos"):
         strata(f"bronze --input-path ~/landing/{name} --output-path ~/raw/{name} --table {name}")
-    strata("silver --attach @bronze=~/raw --bronze-db @bronze --silver-path ~/clean/vendas")
-    strata("discover --folder ~/clean --database @silver")
-    strata("gold --silver-db @silver --gold-path ~/summary")
+    strata("silver --attach @raw=~/raw --bronze-db @raw --silver-path ~/clean/vendas")
+    strata("discover --folder ~/clean --database @clean")
+    strata("gold --silver-db @clean --gold-path ~/summary")
     nightly = Table(spark, f"{tmp_path}/gold/vendas_regiao_mes").read()
     assert_same(Table(spark, f"{tmp_path}/summary").read(), nightly)
     assert sum(values(nightly, "qtd_vendas")) > 250
@@ -100,11 +100,50 @@ def test_a_lake_can_be_checked_and_kept_up(spark, strata, lake, tmp_path, capsys
     strata(f"purgeable {path}")
     health = spark.read.parquet(f"{tmp_path}/health").first()
     assert (health.n_files, health.n_rows) == (1, 602)
-    strata("adopt --path ~/plain --partition-by dt_ingestao")
     assert Table(spark, f"{tmp_path}/plain").read().count() == 301
     shown = capsys.readouterr().out
     assert "expired" in shown and "drop_partitions" in shown
-    assert shown.count("/dt_ingestao=2026-08-01") == 3
+    assert shown.count("/_vendas/replaced/") == 2
+
+
+def test_a_lake_takes_rules_orders_and_audits(spark, strata, lake, prefix, awkward_data, tmp_path):
+    def saved(command):
+        strata(f"{command} --save-to ~/{command.split()[0]}")
+        return spark.read.parquet(f"{tmp_path}/{command.split()[0]}")
+
+    (tmp_path / "rules").write_text('Rules = [IsUnique "id_venda", ColumnLength "cpf" == 11]')
+    strata("check --table @silver.vendas --rules-path ~/rules")
+    strata("check-loads --tables @bronze.vendas --rules-path ~/rules --history-path ~/verdicts")
+    assert values(spark.read.parquet(f"{tmp_path}/verdicts"), "passed") == [False]
+
+    spark.read.parquet(f"{awkward_data}/landing_json.parquet").write.parquet(f"{tmp_path}/inbox")
+    whole = f"--root ~ --name {prefix}"
+    strata(f"stream-orders --input-path ~/inbox {whole} --checkpoint-path ~/state")
+    streamed = rows(spark.table(f"{prefix}_silver.vendas"))
+    assert saved(f"dictionary --name {prefix}").where("description IS NULL").isEmpty()
+    strata("unlock --root ~")
+    strata(f"run {whole} --landing ~/landing --rebuild --rules-path ~/rules --on-fail block")
+    strata("verify --path ~/silver/vendas --table @silver.vendas")
+    silver = spark.table(f"{prefix}_silver.vendas")
+    assert rows(silver) == streamed
+    assert silver.schema["mes"].metadata["comment"].endswith("Made from: vendas.data_venda")
+    sales = saved(f"account {whole}").where("tabela = 'vendas'").first()
+    assert sales.n_passed + sales.n_invalid == len(streamed)
+    requests = f"--requests-path {awkward_data}/exclusoes.parquet"
+    found = saved(f"audit-erasure {requests} --paths ~/bronze/vendas ~/silver/vendas")
+    assert set(values(found, "layer")) == {"bronze", "silver", "history"}
+
+
+def test_files_without_a_declared_schema_become_tables(spark, strata, tmp_path):
+    land(tmp_path, "csv/a.csv", "Batch ID,price", "1,2.5")
+    land(tmp_path, "json/a.json", '{"ID": 1, "Sold To": {"city": "Natal"}, "items": [{"n": 2}]}')
+    strata("infer-csv --input-path ~/csv --save-to ~/typed")
+    strata("flatten-json --input-path ~/json --output-path ~/flat --keys ID")
+    names = "typed", "flat", "flat_items"
+    typed, flat, items = (spark.read.parquet(f"{tmp_path}/{name}") for name in names)
+    assert typed.dtypes == [("batch_id", "int"), ("price", "double")]
+    assert flat.first().asDict() == {"id": 1, "sold_to_city": "Natal"}
+    assert rows(items) == [(1, 0, 2)]
 
 
 def test_further_tables_are_built_from_the_layers(spark, strata, prefix, awkward_data, tmp_path):
@@ -120,7 +159,9 @@ def test_further_tables_are_built_from_the_layers(spark, strata, prefix, awkward
     strata(f"top-customers {bronze} {silver} --gold-path ~/top")
     strata(f"mart {silver} --gold-path ~/mart --dimensions ano canal --measures qtd_vendas receita")
     strata(f"star {bronze} {silver} --gold-root ~/star --gold-db @gold")
+    strata(f"customer-history {bronze} {silver} --gold-path ~/versions")
 
+    assert_matches_sql(stored("versions"), CUSTOMER_VERSIONS, awkward_data)
     assert_matches_sql(stored("itens"), ORDER_ITEMS, awkward_data)
     assert_matches_sql(stored("invalid"), QUARANTINED_SALES, awkward_data)
     assert_matches_sql(stored("masked"), MASKED_CUSTOMERS, awkward_data)

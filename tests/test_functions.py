@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, IntegerType, TimestampNTZType
 
 from strata.functions.custom import per_batch, per_value
 from strata.functions.masking import mask, token
-from strata.functions.money import line_cents, mean_amount, to_cents, value_band
+from strata.functions.money import discounted, line_cents, mean_amount, to_cents, value_band
 from strata.functions.parsing import csv_fields, parse
 from strata.functions.times import instant, seconds_between
 from strata.privacy.discovery import redact
@@ -106,3 +106,19 @@ def test_redaction_takes_whole_values_from_anywhere_in_a_text(check):
 def test_python_rules_never_see_a_null(check, wrap):
     check(lambda x: wrap(lambda price: price / 2, x), "double", {3.0: 1.5, None: None, 0.0: 0.0})
     check(lambda x: wrap(lambda n: n + 1, x, "bigint"), "bigint", {2**60: 2**60 + 1, None: None})
+
+
+def test_both_python_rules_equal_the_built_in_one(spark):
+    price = F.when(F.col("id") > 0, F.col("id") / 7 - 3)
+    forms = per_value(lambda v: v * 0.9, price), per_batch(lambda v: v * 0.9, price)
+    found = spark.range(100).select(discounted(price, 0.9), *forms).collect()
+    assert all(built_in == by_value == by_batch for built_in, by_value, by_batch in found)
+
+
+def test_phones_are_redacted_however_they_are_written(spark):
+    # The numbers are made up for the test.
+    phones = ["+55 11 91234-5678", "(11) 3123-4567", "+55 (21) 98888 7777", "11 3123-4567"]
+    texts = local_frame(spark, [(f"call {phone}.",) for phone in phones], "text string")
+    assert {text for (text,) in texts.select(redact(texts.text)).collect()} == {"call [phone]."}
+    harmless = "2026-07-21 10:00, 2025-2026"
+    assert spark.range(1).select(redact(F.lit(harmless))).first()[0] == harmless

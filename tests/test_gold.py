@@ -46,7 +46,7 @@ def test_following_silver_rewrites_only_its_changed_months(spark, bronze, silver
     follow(silver, follow(silver, table))
     assert values(agreement_by_region(silver.read(), table.read()), "agrees") == [True]
     assert table.changed_partitions(since=0) == {month(JULY)}
-    assert (table.version().number, table.version().partitions) == (1, {month(MAY), month(JUNE)})
+    assert (table.number, table.partitions) == (1, {month(MAY), month(JUNE)})
 
 
 def test_a_gate_blocks_gold_or_only_alerts(silver, table, caplog):

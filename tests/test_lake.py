@@ -7,13 +7,15 @@ import pytest
 
 from strata.errors import SchemaMismatch
 from strata.gold.sql import REVENUE_BY_REGION_CATEGORY_MONTH
+from strata.lake.accounts import account_for_rows
 from strata.lake.chain import Lake
-from strata.lake.runs import Retry, RunInProgress, StageFailed, exclusive_run
-from strata.model import ENTITIES
+from strata.lake.runs import Retry, RunInProgress, StageFailed, exclusive_run, release
+from strata.model import ENTITIES, SALES
 from strata.quality.rules import GateBlocked
 from strata.storage.files import Location
+from strata.storage.history import read_version
 from tests.builders import SALES_HEADER, land, night
-from tests.compare import assert_matches_sql, assert_same, rows
+from tests.compare import assert_matches_sql, assert_same, by_path, on_disk, rows, values
 
 
 @pytest.fixture
@@ -37,7 +39,7 @@ def revenue(lake):
 
 
 def versions(lake):
-    return [table.version().number for table in (lake.bronze(), lake.silver(), lake.gold())]
+    return [table.number for table in (lake.bronze(), lake.silver(), lake.gold())]
 
 
 def test_night_after_night_equals_a_rebuild(lake, landing):
@@ -52,8 +54,22 @@ def test_night_after_night_equals_a_rebuild(lake, landing):
     assert versions(lake) == [1, 1, 1]
 
     lake.run(str(landing), night(3), rebuild=True)
-    assert_same(lake.silver().read(2), lake.silver().read(1))
-    assert_same(lake.gold().read(2), lake.gold().read(1))
+    for table in lake.silver(), lake.gold():
+        assert_same(by_path(table), read_version(table, 1))
+
+
+def test_the_quarantine_holds_bad_rows_until_a_load_mends_them(lake, landing):
+    land(landing, "vendas/dt=2026-07-31/b.csv", SALES_HEADER, "3,,1,1,-7,2026-06-15 12:00:00,app")
+    lake.run(str(landing), night(1))
+    assert values(lake.quarantine().read(), "reasons") == ["total_not_positive,customer_missing"]
+    keyless = lake.keyless(SALES).read().select("id_venda", "arquivo_origem")
+    assert rows(keyless) == [("x", "vendas/dt=2026-07-31/a.csv")]
+
+    land(landing, "vendas/dt=2026-08-01/b.csv", SALES_HEADER, "3,1,1,1,7,2026-06-15 12:00:00,app")
+    lake.run(str(landing), night(2))
+    accounts = account_for_rows(lake, held_before=read_version(lake.quarantine(), 0))
+    assert rows(accounts)[-1] == ("vendas", 5, 1, 0, 3, 1, 0, 1)
+    assert on_disk(lake.quarantine()) == []
 
 
 def test_earlier_history_is_read_where_it_lies(spark, tmp_path, prefix, awkward_data):
@@ -68,7 +84,7 @@ def test_a_restart_after_a_failure_loads_no_file_twice(lake, landing, tmp_path):
     land(tmp_path, "lake/silver", "A file where the Silver folder belongs.")
     with pytest.raises(StageFailed, match="stage silver failed") as failure:
         lake.run(str(landing), night(1))
-    assert [*failure.value.statuses.values()] == ["succeeded", "failed", *["not_started"] * 2]
+    assert [*failure.value.statuses.values()] == ["succeeded", "failed", *["not_started"] * 3]
     assert not lake.gold().exists
 
     (tmp_path / "lake/silver").unlink()
@@ -97,6 +113,14 @@ def test_only_one_run_holds_a_lake(spark, lake, landing):
     assert not lake.bronze().exists
 
 
+def test_the_hold_of_a_dead_run_can_be_released(spark, tmp_path):
+    runs = Location(spark, str(tmp_path))
+    with pytest.raises(RunInProgress, match="outlasted"), exclusive_run(runs, timedelta(hours=12)):
+        release(runs)
+        with exclusive_run(runs, timedelta(hours=1)):
+            pass
+
+
 def test_the_hold_of_a_run_ends_with_its_lease(spark, tmp_path):
     runs = Location(spark, str(tmp_path))
     with pytest.raises(RunInProgress, match="outlasted"), exclusive_run(runs, timedelta(0)):

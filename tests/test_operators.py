@@ -179,8 +179,8 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(skewed):
 
 
 def test_standard_names_lose_no_column(spark):
-    names = standard_names([" ID Venda ", "id_venda", "", "batch_id"], reserved=["batch_id"])
-    assert names == ["id_venda", "id_venda_2", "column_3", "batch_id_4"]
+    names = standard_names([" ID Venda ", "id_venda", "", "Batch ID"])
+    assert names == ["id_venda", "id_venda_2", "column_3", "batch_id"]
     assert standardize_names(spark.range(1).toDF("Valor Unit")).columns == ["valor_unit"]
 
 

@@ -20,8 +20,8 @@ RULES = [
     unique("b_unique", "b"),
     has_length("two_characters", "b", 2),
     has_length("two_digits", "b", 2, digits_only=True),
-    not_null("mostly_filled", "b", above=0.7),
-    not_null("nearly_filled", "b", above=0.8),
+    not_null("mostly_filled", "b", share="> 0.7"),
+    not_null("nearly_filled", "b", share="> 0.8"),
 ]
 
 

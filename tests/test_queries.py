@@ -25,6 +25,7 @@ EXPECTED = {
     "apply_column_mapping": bronze.SALES_IN_ENGLISH,
     "null_cleanup": bronze.SALES_WITH_NULL_POLICY,
     "custom_discount_rule": bronze.DISCOUNTED_PRICES,
+    "discounted_prices": bronze.BUILT_IN_DISCOUNTS,
     "csv_infer_types": bronze.INFERRED_TYPES,
     "schema_drift_report": bronze.SCHEMA_DRIFT,
     "json_orders_ingest": bronze.ORDERS,
@@ -33,6 +34,8 @@ EXPECTED = {
     "silver_transform": silver.SILVER_SALES,
     "silver_merge_corrections": silver.CORRECTED_SILVER_SALES,
     "silver_quarantine": silver.QUARANTINED_SALES,
+    "quarantine_release": silver.SALES_AFTER_RELEASE,
+    "lake_rebuild_with_edits": silver.EDITED_SILVER_SALES,
     "silver_customers_masked": silver.MASKED_CUSTOMERS,
     "silver_delete_requests": silver.SALES_AFTER_DELETIONS,
     "silver_time_travel": silver.MONTHS_BY_VERSION,
@@ -40,6 +43,7 @@ EXPECTED = {
     "gold_aggregate": gold.REVENUE_BY_REGION_CATEGORY_MONTH,
     "gold_channel_day": gold.SALES_BY_CHANNEL_AND_DAY,
     "gold_top_customers": gold.TOP_CUSTOMERS,
+    "gold_customer_history": gold.CUSTOMER_VERSIONS,
     "gold_star_schema": gold.STAR_WITHOUT_KEYS,
     "gold_net_revenue": gold.NET_REVENUE,
     "gold_refresh_months": gold.CORRECTED_DASHBOARD,
@@ -47,6 +51,7 @@ EXPECTED = {
     "silver_gold_agreement": gold.LAYER_AGREEMENT,
     "trace_gold_to_files": gold.CELL_SOURCES,
     "quality_ruleset_report": quality.RULE_VERDICTS,
+    "quality_rules_per_load": quality.VERDICTS_PER_LOAD,
     "column_profile": quality.SALES_PROFILE,
     "key_skew_report": quality.DOMINANT_KEY_VALUES,
     "referential_summary": quality.FOREIGN_KEY_COUNTS,

@@ -10,10 +10,12 @@ from strata.bronze.rows import BronzeRows
 from strata.bronze.watermarks import read_marks
 from strata.errors import MissingInput
 from strata.model import ENTITIES
+from strata.session import local_frame
 from strata.silver.history import months_before_and_after, relabelled_sales
 from strata.silver.rebuild import rebuild_silver, write_silver
 from strata.silver.sales import labels_of, silver_rows
-from strata.silver.updates import backfill, catch_up, merge_corrections, take_in
+from strata.silver.updates import backfill, catch_up, delete_requested, merge_corrections, take_in
+from strata.storage.history import read_version
 from strata.storage.table import Table
 from tests.builders import (
     JULY,
@@ -27,7 +29,7 @@ from tests.builders import (
     product,
     sale,
 )
-from tests.compare import assert_same, rows, values
+from tests.compare import assert_same, by_path, rows, values
 
 
 def rebuilt(bronze):
@@ -43,7 +45,7 @@ def test_validity_is_never_unknown(spark, table, caplog):
         stored = write_silver(bronze_rows(spark, sales * 2), table).read()
     flags = [flag for _, flag in rows(stored.select("id_venda", "is_valid"))]
     assert flags == [False] * len(invalid) + [True] * len(valid)
-    assert table.version().partitions == {month(JUNE), (None, None)}
+    assert table.partitions == {month(JUNE), (None, None)}
     assert "read 18 rows, wrote 9 sales, 6 of them invalid" in caplog.text
 
 
@@ -95,7 +97,7 @@ def test_catching_up_rewrites_only_the_months_that_change(spark, table):
     bronze = bronze_rows(spark, [*first, *(sale(n, loaded=2, data_venda=JULY) for n in (2, 3))])
     assert catch_up(table, bronze, control) == {month(JUNE), month(JULY), (None, None)}
     assert catch_up(table, bronze, control) == set()
-    assert table.version().partitions == {month(MAY), month(JULY)}
+    assert table.partitions == {month(MAY), month(JULY)}
     assert read_marks(control) == {"vendas": night(2), "clientes": night(1), "produtos": night(1)}
     assert_same(table.read(), rebuilt(bronze))
 
@@ -104,7 +106,7 @@ def test_a_stop_before_the_marks_are_stored_does_no_harm(spark, table):
     bronze = bronze_rows(spark, [sale(1), sale(1, loaded=2, quantidade=3)])
     write_silver(bronze, table)
     assert catch_up(table, bronze, control=Table.scratch(spark)) == set()
-    assert table.version().number == 0
+    assert table.number == 0
 
 
 def test_only_customers_who_changed_relabel_their_sales(spark, table):
@@ -140,4 +142,31 @@ def test_a_correction_replaces_a_sale_even_if_it_is_older(spark, table):
     corrections = bronze_frame(spark, [sale(1, loaded=1), sale(1, loaded=2, id_cliente=None)])
     merge_corrections(write_silver(bronze, table), corrections, labels_of(bronze))
     assert rows(table.read().select("cliente_regiao", "is_valid")) == [("NAO_INFORMADO", False)]
-    assert values(table.read(0), "is_valid") == [True]
+    assert values(read_version(table, 0), "is_valid") == [True]
+
+
+def test_deletions_and_corrections_outlast_all_reprocessing(spark, table, either_join):
+    loads = [sale(1), sale(2), sale(3), sale(3, loaded=2, id_cliente=7), sale(4, quantidade=9)]
+    bronze = bronze_rows(spark, loads)
+    requests = local_frame(spark, [(2, None), (None, 7)], "id_venda bigint, id_cliente bigint")
+    corrections = bronze_frame(spark, [sale(2, loaded=3), sale(4, quantidade=1), sale(5)])
+    delete_requested(write_silver(bronze, table), requests)
+    for reprocess in (
+        lambda: merge_corrections(table, corrections, labels_of(bronze)),
+        lambda: backfill(table, bronze, date(2026, 8, 1), date(2026, 8, 1)),
+        lambda: catch_up(table, bronze, Table.scratch(spark), ENTITIES[:1]),
+        lambda: write_silver(bronze, table),
+    ):
+        reprocess()
+        assert rows(by_path(table).select("id_venda", "quantidade")) == [(1, 2), (4, 1), (5, 2)]
+
+    later = [sale(1, loaded=4, id_cliente=7), sale(3, loaded=4), sale(4, loaded=4, quantidade=3)]
+    backfill(table, bronze_rows(spark, loads + later), date(2026, 8, 4), date(2026, 8, 4))
+    assert rows(by_path(table).select("id_venda", "quantidade")) == [(3, 2), (4, 3), (5, 2)]
+
+
+def test_a_total_is_rounded_and_not_its_price(spark):
+    prices = [(10, 1.234), (1000, 0.004), (3, 0.1)]
+    sales = [sale(n, quantidade=units, valor_unit=price) for n, (units, price) in enumerate(prices)]
+    silver = rebuilt(bronze_rows(spark, sales))
+    assert values(silver.where("is_valid"), "valor_total") == [0.3, 4.0, 12.34]

@@ -29,16 +29,16 @@ def test_discovery_picks_up_new_partitions_and_columns(spark, tmp_path, prefix):
         return discover_tables(spark, str(tmp_path), f"{prefix}_bronze")
 
     for size in (5, 1):
-        Table(spark, f"{tmp_path}/versioned").write(spark.range(size), "replace")
-    plain, versioned = add((1, 2026, 6), "a bigint")
-    assert add((2, "x", 2026, 7), "a bigint, b string") == [plain, versioned]
+        Table(spark, f"{tmp_path}/written").write(spark.range(size), "replace")
+    plain, written = add((1, 2026, 6), "a bigint")
+    assert add((2, "x", 2026, 7), "a bigint, b string") == [plain, written]
     assert rows(spark.table(plain)) == [(1, None, 2026, 6), (2, "x", 2026, 7)]
-    assert rows(spark.table(versioned)) == [(0,)]
+    assert rows(spark.table(written)) == [(0,)]
 
 
 def test_an_unfinished_first_write_is_not_taken_for_a_table(spark, tmp_path):
-    spark.range(1).write.parquet(f"{tmp_path}/vendas/write_id=0")
-    with pytest.raises(MissingInput, match="no table at"):
+    spark.range(1).write.parquet(f"{tmp_path}/_vendas/staged/0")
+    with pytest.raises(MissingInput, match="no tables in"):
         discover_tables(spark, str(tmp_path), "unused")
 
 
@@ -75,7 +75,9 @@ def test_a_database_is_extracted_in_full_or_from_its_bookmark(spark, database, t
     assert extract(2, changed_at="changed") == []
     insert((7, night(1).replace(microsecond=1)))
     assert extract(3, changed_at="changed") == [7]
-    assert extract(4) == [None, -5, 7, 2**62]
+    insert((8, night(1).replace(microsecond=1)), (9, None))
+    assert extract(4, changed_at="changed") == [8, 9]
+    assert extract(5) == [None, -5, 7, 8, 9, 2**62]
     assert "made-up" not in repr(database)
 
 

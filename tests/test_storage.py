@@ -1,5 +1,6 @@
-"""Versioned tables, their catalog names, merges, file layout and scratch space."""
+"""Parquet tables, their catalog names, merges, file layout and scratch space."""
 
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from strata.errors import MissingInput, SchemaMismatch, WriteConflict
 from strata.plans.scans import scan_size
 from strata.session import local_frame
+from strata.storage.files import Location
+from strata.storage.history import list_versions, read_version
 from strata.storage.layout import as_given, write_parquet
 from strata.storage.merge import apply_edits, delete, merge, plan_update, plan_upsert
 from strata.storage.scratch import CHECKPOINT_SETTING, materialize, workspace
 from strata.storage.table import Table
 from strata.upkeep.compaction import compact
+from strata.upkeep.consistency import CatalogOutOfStep, verified_by_path
 from tests.builders import failing
-from tests.compare import rows, values
+from tests.compare import assert_same, by_path, on_disk, rows, values
 
 START = [(1, 10, "a"), (2, 20, "a"), (3, 30, "b"), (4, 40, None)]
 
@@ -35,20 +39,20 @@ def files_of(table, part):
     return table.read(partitions=[(part,)]).inputFiles()
 
 
-def test_each_write_makes_a_version_that_stays_readable(spark, filled, frame):
+def test_the_path_holds_only_the_present_and_earlier_states_stay_readable(spark, filled, frame):
     filled.write(frame(START[0]), "append").write(frame((9, 90, "c")), "replace")
     reopened = Table(spark, filled.path)
-    assert rows(reopened.read(0)) == START
-    assert rows(reopened.read(1)) == [START[0], *START]
-    assert rows(reopened.read()) == [(9, 90, "c")]
-    assert rows(reopened.read_appended(after=0)) == [START[0]]
-    history = reopened.history().sort("committed_at").collect()
+    assert rows(by_path(reopened)) == rows(reopened.read()) == [(9, 90, "c")]
+    assert on_disk(reopened) == ["part=c"]
+    assert rows(read_version(reopened, 0)) == START
+    assert rows(read_version(reopened, 1)) == [START[0], *START]
+    history = list_versions(reopened).sort("committed_at").collect()
     assert [row.operation for row in history] == ["replace", "append", "replace"]
 
 
 def test_what_is_not_there_fails_plainly(spark, filled, tmp_path):
     with pytest.raises(MissingInput, match="no version 1"):
-        filled.read(1)
+        read_version(filled, 1)
     with pytest.raises(MissingInput, match="no table"):
         Table(spark, f"{tmp_path}/other").read()
 
@@ -56,7 +60,8 @@ def test_what_is_not_there_fails_plainly(spark, filled, tmp_path):
 def test_replacing_partitions_can_empty_one_and_leaves_the_rest(filled, frame):
     untouched = files_of(filled, "b")
     filled.write(frame((5, 50, "a")), "replace_partitions", partitions=[(None,)])
-    assert rows(filled.read()) == [(3, 30, "b"), (5, 50, "a")]
+    assert rows(by_path(filled)) == [(3, 30, "b"), (5, 50, "a")]
+    assert on_disk(filled) == ["part=a", "part=b"]
     assert files_of(filled, "b") == untouched
     assert filled.changed_partitions(since=0) == {("a",), (None,)}
 
@@ -69,11 +74,29 @@ def test_a_failed_write_changes_nothing(filled, frame, mode):
     assert filled.progress == {}
 
 
-def test_a_table_does_not_start_on_top_of_other_files(table, frame):
+@pytest.mark.parametrize("renames", [0, 2, 4])
+def test_a_write_that_stops_among_its_renames_is_finished_by_the_next_to_open_the_table(
+    spark, filled, frame, monkeypatch, renames
+):
+    move, done = Location.ensure_moved_to, count()
+
+    def move_until_stopped(source, target):
+        if next(done) >= renames:
+            raise OSError("the process died")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="died"):
+        patch.setattr(Location, "ensure_moved_to", move_until_stopped)
+        filled.write(frame((5, 50, "a"), (6, 60, "c")), "replace", progress={"step": 1})
+    reopened = Table(spark, filled.path)
+    assert (values(by_path(reopened), "key"), reopened.progress) == ([5, 6], {"step": 1})
+    assert rows(read_version(reopened, 0)) == START
+
+
+def test_a_folder_that_another_tool_wrote_is_a_table(table, frame):
     write_parquet(frame(*START), table.path, ["part"])
-    with pytest.raises(WriteConflict, match="adopt"):
-        table.write(frame(START[0]), "append", ["part"])
-    assert table.adopt(["part"]).write(frame(START[0]), "append").read().count() == 5
+    merge(table.write(frame((5, 50, "a")), "append"), frame((3, 31, "a")), "key")
+    assert values(by_path(table), "value") == [10, 20, 31, 40, 50]
 
 
 def test_the_slower_of_two_writers_fails(spark, filled, frame):
@@ -98,34 +121,41 @@ def test_odd_paths_and_partition_values_survive(spark, tmp_path, frame, prefix):
     table = Table(spark, f"{tmp_path}/my [1] table", f"{prefix}_silver.odd")
     table.write(frame(*records), "replace", ["part"])
     assert rows(table.read()) == rows(spark.table(table.name)) == records
-    assert table.version().partitions == {(part,) for *_, part in records}
-    assert compact(table.write(frame(*records), "append")) == table.version().partitions
+    assert table.partitions == {(part,) for *_, part in records}
+    assert compact(table.write(frame(*records), "append")) == table.partitions
     assert rows(spark.table(table.name)) == rows(frame(*records * 2))
 
 
-def test_the_catalog_name_follows_writers_that_know_only_the_path(spark, tmp_path, frame, prefix):
+def test_path_and_catalog_agree_after_writers_that_know_only_the_path(spark, table, frame, prefix):
     name = f"{prefix}_silver.things"
-    Table(spark, str(tmp_path), name).write(frame(*START), "replace", ["part"])
-    for key in (5, 6, 7):
-        Table(spark, str(tmp_path)).write(frame((key, 0, "a")), "replace_partitions")
-    assert values(spark.table(name), "key") == [3, 4, 7]
-    assert scan_size(spark.table(name).where("part = 'b'")).files == 1
-    assert spark.sql(f"SHOW TABLES IN {prefix}_silver").count() == 3
-
-
-def test_publishing_leaves_tables_with_similar_names_alone(spark, tmp_path, frame, prefix):
+    Table(spark, table.path, name).write(frame(*START), "replace", ["part"])
+    changes = [
+        lambda things: things.write(frame(*START), "replace"),
+        lambda things: merge(things, frame((3, 31, "c"), (5, 50, "a")), "key"),
+        lambda things: delete(things, frame(START[3]), ["key"]),
+        compact,
+        lambda things: things.write(frame((6, 60, "a")).withColumn("new", F.lit(1)), "replace"),
+    ]
+    for change in changes:
+        change(table.refresh())
+        assert_same(spark.table(name), spark.read.parquet(table.path))
+        assert spark.sql(f"SHOW PARTITIONS {name}").count() == len(set(on_disk(table)))
+        verified_by_path(table)
+    assert scan_size(spark.table(name).where("part = 'a'")).files == 1
+    assert spark.sql(f"SHOW TABLES IN {prefix}_silver").count() == 1
+
+    write_parquet(frame((7, 70, "z")), table.path, ["part"], append=True)
+    with pytest.raises(CatalogOutOfStep):
+        verified_by_path(table)
+
+
+def test_a_name_that_belongs_to_another_table_is_refused(spark, table, frame, prefix):
     name = f"{prefix}_silver.things"
-    frame(*START).write.saveAsTable(f"{name}__v0")
-    for _ in range(3):
-        Table(spark, str(tmp_path), name).write(frame(), "replace")
-    assert rows(spark.table(f"{name}__v0")) == START
-
-
-def test_an_export_is_plain_parquet_and_never_overwrites(spark, filled, frame, tmp_path):
-    filled.write(frame(), "replace").export(f"{tmp_path}/out", version=0)
-    assert rows(spark.read.parquet(f"{tmp_path}/out")) == START
-    with pytest.raises(PySparkException, match="PATH_ALREADY_EXISTS"):
-        filled.export(f"{tmp_path}/out")
+    frame(*START).write.saveAsTable(name)
+    with pytest.raises(WriteConflict, match="another table"):
+        Table(spark, table.path, name).write(frame(), "replace")
+    assert rows(spark.table(name)) == START
+    assert not table.refresh().exists
 
 
 def test_a_row_cap_gives_neither_large_files_nor_a_swarm(spark, tmp_path):
@@ -144,7 +174,7 @@ def test_a_merge_moves_rows_and_drops_emptied_partitions(filled, frame, either_j
     assert merge(filled, updates, "key") == {("b",), ("c",), (None,)}
     merge(filled, updates, "key")
     assert rows(filled.read()) == [*START[:2], *rows(updates)]
-    assert filled.version().partitions == {("a",), ("c",)}
+    assert filled.partitions == {("a",), ("c",)}
     assert files_of(filled, "a") == untouched
 
 
@@ -154,7 +184,7 @@ def test_an_ordered_merge_ignores_older_and_equal_rows(filled, frame, either_joi
     assert merge(filled, updates, "key", order=["value"]) == set()
     assert merge(filled, frame(), "key") == set()
     assert values(filled.read(), "value") == [10, 20, 31, 40]
-    assert filled.version().number == 1
+    assert filled.number == 1
 
 
 def test_an_unpartitioned_table_can_be_merged_into(table, frame):
@@ -165,20 +195,22 @@ def test_an_unpartitioned_table_can_be_merged_into(table, frame):
     assert rows(table.read()) == [(1, 11, "z"), *START[2:]]
 
 
-def test_several_edits_make_one_version(spark, filled, frame, either_join):
+def test_several_edits_make_one_write(spark, filled, frame, either_join):
     new_values = frame((0, None, "a"), (0, 30, "b")).select("part", "value")
     with workspace(spark) as work:
         update = plan_update(filled, work, new_values, "part")
         insert = plan_upsert(filled, work, frame((5, 50, "c")), "key")
         assert apply_edits(filled, [update, insert], {"step": 1}) == {("a",), ("c",)}
     assert rows(filled.read()) == [(1, None, "a"), (2, None, "a"), *START[2:], (5, 50, "c")]
-    assert (filled.version().number, filled.progress) == (1, {"step": 1})
+    assert (filled.number, filled.progress) == (1, {"step": 1})
 
 
-def test_a_merge_folds_in_the_small_files_that_it_meets(table, frame):
+def test_a_merge_rewrites_only_the_files_it_hits_and_folds_small_ones(table, frame, either_join):
     scattered = frame(*[(key, 0, "a") for key in range(100)]).repartition(20)
-    table.write(scattered, "replace", ["part"], layout=as_given)
+    before = set(table.write(scattered, "replace", ["part"], layout=as_given).file_names())
     merge(table, frame((0, 1, "a")), "key")
+    assert len(before - set(table.file_names())) == 1
+    merge(table, scattered, "key")
     assert (len(files_of(table, "a")), table.read().count()) == (1, 100)
 
 
@@ -187,7 +219,7 @@ def test_deletes_match_either_column_and_never_null(filled, frame, either_join):
     assert delete(filled, requests, ["key", "part"]) == {("a",), ("b",)}
     assert delete(filled, requests, ["key", "part"]) == set()
     assert values(filled.read(), "key") == [2, 4]
-    assert filled.version().partitions == {("a",), (None,)}
+    assert filled.partitions == {("a",), (None,)}
 
 
 def test_scratch_lies_in_the_shared_folder_and_a_merge_leaves_none(spark, filled, frame):

@@ -1,21 +1,23 @@
 """Streams across batches, restarts and batches that are handed over twice."""
 
+import json
 from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from strata.model import SALES
+from strata.operators.changes import missing_from
 from strata.session import local_frame
 from strata.silver.sales import labels_of, silver_rows
 from strata.sources.dataset import SCHEMAS
 from strata.storage.table import Table
 from strata.streaming import layers
-from strata.streaming.batches import append_to_folder, read_folder
-from strata.streaming.watermarked import closed_day_revenue, drop_recent_repeats
+from strata.streaming.batches import read_folder
+from strata.streaming.closing import DayBooks, close_days
+from strata.streaming.orders import OrderTables, orders_to_gold
 from tests.builders import JULY, JUNE, MAY, bronze_frame, bronze_rows, month, night, sale
-from tests.compare import assert_same, rows, values
+from tests.compare import assert_same, by_path, rows, values
 
 
 class CrashesOnce(Table):
@@ -23,7 +25,7 @@ class CrashesOnce(Table):
 
     def write(self, *arguments, **options):
         super().write(*arguments, **options)
-        if self.version().number == 0:
+        if self.number == 0:
             raise OSError("the process died")
         return self
 
@@ -62,7 +64,7 @@ def test_each_delivered_message_is_appended_once(spark, feed_with_crash):
     bronze = CrashesOnce.scratch(spark)
     feed_with_crash(partial(layers.append_messages, bronze=bronze), batch, batch)
     assert rows(bronze.read().select(batch.columns)) == rows(batch.union(batch))
-    assert bronze.version().partitions == {("2026-08-01",), ("2026-08-02",)}
+    assert bronze.partitions == {("2026-08-01",), ("2026-08-02",)}
     assert len(set(values(bronze.read(), "batch_id"))) == 2
 
 
@@ -99,7 +101,7 @@ def test_streamed_silver_equals_the_batch_build(spark, labels, feed_with_crash):
     second = [sale(1, loaded=4, data_venda=MAY), sale(2, loaded=2, data_venda=JULY)]
     feed_with_crash(partial(layers.upsert_silver, labels=labels, silver=silver), first, second)
     assert_same(silver.read(), silver_rows(bronze_frame(spark, first + second), labels))
-    assert silver.version().partitions == {month(JUNE), month(JULY)}
+    assert silver.partitions == {month(JUNE), month(JULY)}
 
 
 @pytest.mark.parametrize("crash_after", ["late", "counted", "daily"])
@@ -120,30 +122,66 @@ def test_daily_revenue_counts_no_batch_twice(spark, labels, feed_with_crash, cra
     assert values(tables["late"].read(), "id_venda") == [2, 2, 3]
 
 
-def sold_on(id_venda, day):
-    return sale(id_venda, data_venda=datetime(2026, 3, day, 2, 30))
+def sold_on(id_venda, day, **changes):
+    time = datetime(2026, 3, day, 2, 30)
+    return sale(id_venda, **{"data_venda": time, "ingestao_ts": time, **changes})
 
 
-def test_a_watermark_emits_closed_days_and_drops_what_comes_after(spark, feed, tmp_path):
-    def start(stream, checkpoint):
-        days = closed_day_revenue(stream, [], "1 day")
-        return append_to_folder(days, f"{tmp_path}/out", checkpoint)
-
-    misdated = [sale(9, data_venda=datetime(year, 1, 1)) for year in (1969, 2030)]
-    feed(start, [sold_on(1, 6), sold_on(2, 8), *misdated])
-    feed(start, [sold_on(3, 6), sold_on(4, 8), sold_on(5, 20)])
-    emitted = rows(spark.read.parquet(f"{tmp_path}/out"))
-    assert [(str(dt), *sums) for dt, *sums in emitted] == [
-        ("2026-03-06", 20.0, 1),
-        ("2026-03-08", 40.0, 2),
+@pytest.mark.parametrize("crash_after", ["late", "closed", "open"])
+def test_closed_open_and_late_rows_add_up_to_the_stream(spark, feed_with_crash, crash_after):
+    tables = {name: Table.scratch(spark) for name in ("closed", "open", "late")}
+    books = DayBooks(**tables | {crash_after: CrashesOnce.scratch(spark)}, dimensions=[])
+    misdated = [sold_on(9, 7, data_venda=datetime(year, 1, 1)) for year in (1969, 2030)]
+    feed_with_crash(
+        partial(close_days, books=books, delay=timedelta(days=1)),
+        [sold_on(1, 6), sold_on(2, 8), *misdated],
+        [sold_on(3, 6), sold_on(4, 8), sold_on(5, 20), sold_on(6, 20, quantidade=0)],
+    )
+    assert [(str(dt), *rest) for dt, *rest in rows(books.totals())] == [
+        ("1969-01-01", 20.0, 1, "closed"),
+        ("2026-03-06", 20.0, 1, "closed"),
+        ("2026-03-06", 20.0, 1, "late"),
+        ("2026-03-08", 40.0, 2, "closed"),
+        ("2026-03-20", 20.0, 1, "open"),
+        ("2030-01-01", 20.0, 1, "open"),
     ]
 
 
-def test_recent_repeats_are_remembered_across_a_restart(spark, feed, tmp_path):
-    def start(stream, checkpoint):
-        once = drop_recent_repeats(stream, [SALES.key], "data_venda", "2 days")
-        return append_to_folder(once, f"{tmp_path}/out", checkpoint)
-
-    feed(start, [sold_on(1, 8), sold_on(1, 8)])
-    feed(start, [sold_on(1, 9), sold_on(2, 7)])
-    assert values(spark.read.parquet(f"{tmp_path}/out"), "id_venda") == [1, 2]
+def test_a_message_passes_once_even_if_its_first_delivery_is_weeks_late(spark, table, feed):
+    for deliveries in ([(1, 20), (1, 20)], [(3, 28)], [(2, 1), (1, 20)], [(2, 1)]):
+        records = [(number, night(day), None) for number, day in deliveries]
+        messages = local_frame(spark, records, SCHEMAS["landing_json"])
+        options = {"output": table, "columns": messages.columns, "time": "recebido_ts"}
+        feed(partial(layers.append_first_occurrences, **options), messages)
+    assert values(by_path(table), "id_mensagem") == [1, 2, 3]
+
+
+def test_a_batch_is_compared_only_with_the_stored_rows_of_its_days(table, feed, monkeypatch):
+    start = partial(layers.append_first_occurrences, output=table)
+    feed(start, [sold_on(day, day) for day in (1, 2, 28)])
+    compared = []
+
+    def note_files(new, stored):
+        compared.extend(file.split("/")[-2] for file in stored.inputFiles())
+        return missing_from(new, stored)
+
+    monkeypatch.setattr(layers, "missing_from", note_files)
+    feed(start, [sold_on(1, 1), sold_on(3, 1)])
+    assert compared == ["dt=2026-03-01"]
+    assert values(table.read(), "id_venda") == [1, 2, 3, 28]
+
+
+@pytest.mark.parametrize("crash_after", ["quarantine", "silver"])
+def test_orders_reach_gold_once(spark, labels, feed_with_crash, crash_after):
+    names = ("bronze", "quarantine", "silver", "gold")
+    kinds = [CrashesOnce if name == crash_after else Table for name in names]
+    tables = OrderTables(*(kind.scratch(spark) for kind in kinds))
+    item = {"id_venda": 7, "id_produto": 1, "quantidade": 2, "valor_unit": "1,50"}
+    order = {"data_venda": str(JUNE), "cliente": {"id_cliente": 1}, "itens": [item, {}]}
+    # The second payload is cut off on purpose.
+    first = [(1, night(1), json.dumps(order)), (2, night(1), '{"itens":[')]
+    batches = [local_frame(spark, b, SCHEMAS["landing_json"]) for b in (first, first[:1])]
+    feed_with_crash(partial(orders_to_gold, labels=labels, tables=tables), *batches)
+    assert values(tables.bronze.read(), "id_mensagem") == [1, 1, 2]
+    assert values(tables.quarantine.read(), "reason") == ["corrupt", *["key_missing"] * 2]
+    assert rows(by_path(tables.gold).select("cliente_regiao", "receita")) == [("Sul", 3.0)]

@@ -13,24 +13,25 @@ from strata.model import LOAD_DAY
 from strata.plans.scans import ScanTooLarge, limit_scan, scan_size
 from strata.session import local_frame
 from strata.silver.rebuild import write_silver
+from strata.storage.history import replaced_folders
 from strata.storage.layout import as_given, write_parquet
 from strata.storage.table import Table
 from strata.upkeep.compaction import compact
 from strata.upkeep.health import file_health
-from strata.upkeep.retention import apply_retention, purgeable_folders
+from strata.upkeep.retention import apply_retention
 from strata.upkeep.scan_costs import month_revenue_costs
 from tests.builders import failing
-from tests.compare import assert_same, rows, values
+from tests.compare import by_path, on_disk, rows, values
 
 TODAY = date(2026, 8, 4)
 
 
 @pytest.fixture
 def fragmented(spark, table):
-    """A plain folder taken over as a table: one file in partition 0, and six in the null one."""
+    """A folder written by Spark alone: one file in partition 0, and six in the null one."""
     df = spark.range(6000, numPartitions=6).withColumn("part", F.when(F.col("id") < 10, 0))
     write_parquet(df, table.path, ["part"], layout=as_given)
-    return table.adopt(["part"])
+    return table
 
 
 def test_compaction_merges_only_fragmented_partitions(spark, fragmented):
@@ -41,7 +42,8 @@ def test_compaction_merges_only_fragmented_partitions(spark, fragmented):
     assert compact(fragmented) == {(None,)}
     assert compact(fragmented) == set()
     assert health()[0] == (None, 1, 5990, 5990, 5990, False, True)
-    assert_same(fragmented.read(), fragmented.read(0))
+    assert on_disk(fragmented) == ["part=0", "part=__HIVE_DEFAULT_PARTITION__"]
+    assert values(by_path(fragmented), "id") == list(range(6000))
 
 
 def test_compaction_splits_a_large_partition_by_the_target_size(fragmented):
@@ -59,11 +61,17 @@ def test_compaction_leaves_large_files_alone_and_counts_as_no_change(spark, tabl
     assert len(files) == 2 and large in files
     assert table.read().count() == 50_015
     assert table.changed_partitions(since=3) == set()
-    assert table.read_appended(after=3).count() == 0
+
+
+def test_one_large_file_does_not_hide_the_small_ones_beside_it(spark, table):
+    spark.range(200_000, numPartitions=1).write.parquet(table.path)
+    spark.range(8, numPartitions=8).write.parquet(table.path, "append")
+    compact(table, target_bytes=100_000)
+    assert (len(on_disk(table)), by_path(table).count()) == (2, 200_008)
 
 
 def test_an_empty_table_has_nothing_to_compact(fragmented):
-    assert compact(fragmented.drop_partitions(fragmented.version().partitions)) == set()
+    assert compact(fragmented.drop_partitions(fragmented.partitions)) == set()
 
 
 def test_a_compaction_that_stops_loses_and_doubles_nothing(fragmented, monkeypatch):
@@ -83,10 +91,12 @@ def test_retention_drops_only_expired_days(spark, table):
     assert rows(apply_retention(table, TODAY).drop(*LOAD_DAY)) == [*kept, (365, "expired", 1, 0)]
     assert rows(apply_retention(table, TODAY).drop(*LOAD_DAY)) == kept
     assert set(table.read().inputFiles()) < files
+    assert on_disk(table) == sorted(f"dt_ingestao={day}" for _, day in days[:-1])
+    assert values(by_path(table), "age") == list(tiers)
 
-    (folder,) = purgeable_folders(table)
-    assert folder.endswith("dt_ingestao=2025-08-04")
-    assert purgeable_folders(table, keep_versions=2) == []
+    (folder,) = replaced_folders(table)
+    assert values(spark.read.parquet(folder), "age") == [365]
+    assert replaced_folders(table, keep_versions=2) == []
 
 
 def test_retention_refuses_a_table_that_is_not_by_load_day(fragmented):
