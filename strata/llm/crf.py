@@ -26,8 +26,8 @@ def forward_backward(emissions: np.ndarray, bounds: np.ndarray, stay: float) ->
     odds = np.insert(np.exp(np.clip(emissions, -_STRONGEST, _STRONGEST)), bounds[1:], 0)
     factor = np.exp(stay)
     ones = np.ones(len(odds))
-    forward = odds * _messages(factor * odds, ones, odds)[:-1]
-    backward = _messages(factor * odds[::-1], ones, odds[::-1])[-2::-1]
+    forward = odds * _messages(factor * odds, ones, odds, ones)[:-1]
+    backward = _messages(factor * odds[::-1], ones, odds[::-1], ones)[-2::-1]
 
     marginals = forward * backward
     marginals /= 1 + marginals
@@ -39,20 +39,19 @@ def forward_backward(emissions: np.ndarray, bounds: np.ndarray, stay: float) ->
     )
 
 
-def _messages(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """1, and what each step ``m -> (a m + b) / (c m + 1)`` in turn makes of the message before it.
+def _messages(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """1, and what each step ``m -> (a m + b) / (c m + d)`` in turn makes of the message before it.
 
     Two such steps make one of the same form. Halving the chain again and again thus gives every
     message exactly, in a logarithmic number of array operations.
     """
     messages = np.ones(len(a) + 1)
     if len(a) > 1:
-        even = slice(0, len(a) - 1, 2)
-        (a1, b1, c1), (a2, b2, c2) = (a[even], b[even], c[even]), (a[1::2], b[1::2], c[1::2])
-        scale = 1 / (c2 * b1 + 1)
-        messages[::2] = _messages(
-            (a2 * a1 + b2 * c1) * scale, (a2 * b1 + b2) * scale, (c2 * a1 + c1) * scale
-        )
+        a1, b1, c1, d1 = (entry[:-1:2] for entry in (a, b, c, d))
+        a2, b2, c2, d2 = (entry[1::2] for entry in (a, b, c, d))
+        both = a2 * a1 + b2 * c1, a2 * b1 + b2 * d1, c2 * a1 + d2 * c1, c2 * b1 + d2 * d1
+        scale = 1 / (both[2] + both[3])
+        messages[::2] = _messages(*(entry * scale for entry in both))
     before = messages[:-1:2]
-    messages[1::2] = (a[::2] * before + b[::2]) / (c[::2] * before + 1)
+    messages[1::2] = (a[::2] * before + b[::2]) / (c[::2] * before + d[::2])
     return messages
