@@ -34,6 +34,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = False) -> D
     With ``decode``, the ids are also turned back into the text ``decoded``. Both equal what the
     ``tokenizers`` library gives with no special tokens added or skipped. Null and empty texts have
     no ids and decode to the empty string.
+
+    Every row, repeated or without an id too, is encoded whole and by itself. Other columns are
+    ignored, and no rows give no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Bpe(tokenizer))
 

@@ -38,6 +38,9 @@ def plan_mix(
     Null is a source like any other. A source without a positive weight gives nothing, and weights
     given twice add up. Null and empty texts are never taken. Repeated rows count one by one, so
     some may be drawn and others not; the result as a whole is the same in every run.
+
+    A text is taken whole or not at all, other columns only tell rows apart, and no rows give an
+    empty plan.
     """
     plan = _plan(docs, weights, share, max_copies, seed)
     taken = (F.col("size") * F.col("copies")).alias("taken")

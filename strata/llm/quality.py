@@ -90,6 +90,9 @@ def judge_quality(
     A text has ``base_failed`` with too few words or too many repeated ones. It is kept if it has
     not, and its ``probability`` of being good reaches ``min_probability``. All measures of a null
     or empty text are 0.
+
+    Every row, repeated or without an id too, is judged whole and by itself. Other columns are
+    ignored, and no rows give no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -34,6 +34,8 @@ def near_duplicate_groups(
 
     A group's id is its smallest ``doc_id``, and null only if all of its ids are. Rows are grouped
     by their texts alone, whether or not they share an id.
+
+    Texts of any length count whole, other columns are ignored, and no rows give no groups.
     """
     prints = _fingerprinted(docs, F.col("doc_id"), shingle_words)
     members = _components(prints, max_distance)

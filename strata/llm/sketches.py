@@ -113,6 +113,10 @@ def from_text(digits: Column) -> Column:
 def fingerprint_documents(
     docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Per row ``doc_id``, the ``sketch`` of its text and its estimated ``n_shingles``."""
+    """Per row ``doc_id``, the ``sketch`` of its text and its estimated ``n_shingles``.
+
+    Null and empty texts have the empty sketch. Every row, repeated or without an id too, is
+    sketched whole and by itself. Other columns are ignored, and no rows give no result.
+    """
     sketched = docs.select("doc_id", sketch(F.col("text"), k, shingle_words).alias("sketch"))
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))

@@ -44,6 +44,8 @@ def write_tokens(
     A shard holds whole documents with about ``shard_bytes`` of text, or one longer document. Null
     and empty texts are just the end id. Null ids come last, equal ids go by a hash of their text,
     and repeated rows are all stored.
+
+    Other columns are ignored, and no rows make an empty stream.
     """
     if not 0 <= end_id < 1 << 24:
         raise ValueError("the end id must be from 0 to 2**24 - 1")

@@ -119,6 +119,9 @@ def score_toxicity(
 
     A span is a run of tokens that are more likely toxic than not: ``start`` and ``end`` in code
     points, and the highest ``probability`` in it. Texts without a word, null ones too, score 0.
+
+    Every row, repeated or without an id too, is scored whole and by itself. Other columns are
+    ignored, and no rows give no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
