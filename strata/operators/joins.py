@@ -18,8 +18,8 @@ _FACT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 # A key is hot when it would fill more than this part of one average shuffle partition.
 _HOT_PARTITION_SHARE = 0.25
 
-# The size of the sieve in ``sift``: at most this many integers are broadcast.
-_SIEVE_SLOTS = 1 << 21
+# The bitmap of ``sift`` has this many 64-bit words, and no more rows than that are broadcast.
+_SIEVE_WORDS = 1 << 17
 
 # Periods are filed in buckets of 2**12 s (about an hour), 2**18 s (three days) and so on.
 _BUCKET_BITS = (12, 18, 24, 30, 36)
@@ -53,16 +53,19 @@ def lookup(
 def sift(df: DataFrame, wanted: DataFrame, *on: str, how: str = "left_semi") -> DataFrame:
     """Drop, without a shuffle, most rows that a join with ``wanted`` would find no match for.
 
-    Keys are hashed to a fixed number of slots, and the slots in use are broadcast. The more keys
-    are wanted, the less is dropped; a row with a match always stays. With ``left_anti`` the result
-    is the dropped rows instead.
+    The wanted keys are hashed into a bitmap of fixed size, which is broadcast. The more they are,
+    the less is dropped; a row with a match always stays. With ``left_anti`` the result is the
+    dropped rows instead.
     """
     # Equal numbers hash alike only if they have the same type.
     types = df.schema.toNullable()
     keys = [F.col(name).try_cast(types[name].dataType) for name in on]
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_SLOTS))
-    used = wanted.select(slot.alias("_slot")).distinct()
-    return df.join(F.broadcast(used), slot == F.col("_slot"), how)
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return df.join(F.broadcast(sieve), is_set, how)
 
 
 def narrowed(df: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
