@@ -81,9 +81,9 @@ class Bilinear:
         symbols = len(self.noise)
         rows = np.r_[trigrams[:, :2].ravel(), symbols + trigrams[:, 2], symbols + noise.ravel()]
         terms = [by_predicted @ positions.T, pull * predicted, -push.transpose(0, 2, 1) @ grouped]
-        gradient = np.zeros((len(self.state), width), self.state.dtype)
         cells = (rows[:, None] * width + np.arange(width)).ravel()
-        np.add.at(gradient.ravel(), cells, np.concatenate([term.ravel() for term in terms]))
+        sums = np.bincount(cells, np.concatenate(terms, axis=None), len(self.state) * width)
+        gradient = sums.reshape(-1, width).astype(self.state.dtype)
         gradient[2 * symbols :] = embedded.T @ by_predicted
         return gradient
 
