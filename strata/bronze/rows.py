@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.model import ENTITIES, Entity
+from strata.model import ENTITIES, LOAD_DAY, Entity
 from strata.operators.projection import conform
+from strata.plans.size import has_size
 from strata.sources.dataset import load
 from strata.storage import catalog
 
@@ -20,10 +21,17 @@ def typed(rows: DataFrame, entity: Entity) -> DataFrame:
     return conform(rows, entity.bronze_schema).where(F.col(entity.key).isNotNull())
 
 
+def _sized(rows: DataFrame) -> DataFrame:
+    """Spark takes a partitioned catalog table to be huge until a filter makes it list the files."""
+    (day,) = LOAD_DAY
+    every_day = F.coalesce(F.length(F.col(day).cast("string")), F.lit(0)) >= 0
+    return rows.where(every_day) if day in rows.columns and not has_size(rows) else rows
+
+
 def read_entity(spark: SparkSession, database: str, entity: Entity) -> DataFrame:
     """An entity's typed rows by catalog name, together with its history table if it has one."""
     name = f"{database}.{entity.name}"
-    rows = typed(catalog.read_table(spark, name), entity)
+    rows = typed(_sized(catalog.read_table(spark, name)), entity)
     if spark.catalog.tableExists(catalog.identifier(name + HISTORY_SUFFIX)):
         rows = rows.unionByName(typed(catalog.read_table(spark, name + HISTORY_SUFFIX), entity))
     return rows

@@ -14,6 +14,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def has_size(df: DataFrame) -> bool:
+    """Whether the estimate rests on anything. Without statistics it is in the exabytes."""
+    return estimated_bytes(df) < 1 << 60
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
 

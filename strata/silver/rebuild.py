@@ -13,6 +13,7 @@ from strata.model import MONTH, SALES
 from strata.plans.metrics import Meter
 from strata.silver.edits import StoredEdits
 from strata.silver.sales import AS_LOADED, Labels, labels_of, refine
+from strata.storage.layout import sorted_by
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def write_silver(
     read = Meter(bronze.sales.select(*AS_LOADED))
     rows = edited_silver_rows(read.frame, labels_of(bronze), StoredEdits.of(silver), bronze.sales)
     written = Meter(rows, invalid=F.count_if(~F.col("is_valid")))
-    silver.write(written.frame, "replace", MONTH, progress=progress)
+    silver.write(written.frame, "replace", MONTH, layout=sorted_by(SALES.key), progress=progress)
     log.info(
         "silver %s: read %d rows, wrote %d sales, %d of them invalid",
         silver.path,

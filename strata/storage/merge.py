@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import any_of
 from strata.operators.changes import union_by_name
 from strata.operators.joins import lookup, narrowed, sift
 from strata.plans.metrics import Meter
@@ -52,11 +53,15 @@ def plan_upsert(
     still displaces the stored row.
     """
     stored = table.read()
-    incoming = Meter(updates.select(*stored.columns), least=F.min(key), greatest=F.max(key))
+    # Keys tend to grow with time, so their range lets Parquet skip most of the table by its
+    # statistics. Stray negative keys get a range of their own.
+    is_negative = F.col(key).cast("string").startswith("-")
+    sides = [F.when(is_negative == negative, F.col(key)) for negative in (False, True)]
+    ranges = F.array(*[F.array(F.min(side), F.max(side)) for side in sides])
+    incoming = Meter(updates.select(*stored.columns), ranges=ranges)
     added = work.materialize(incoming.frame)
 
-    # Keys tend to grow with time, so their range lets Parquet skip most files by their statistics.
-    in_range = F.col(key).between(incoming.get("least", None), incoming.get("greatest", None))
+    in_range = any_of(F.col(key).between(*ends) for ends in incoming.get("ranges", []))
     holders = stored.select(key, F.struct(*order, key).alias("_old"), _FILE).where(in_range)
     challengers = added.select(key, F.struct(*order, key).alias("_new"))
     contests = narrowed(holders, challengers, key).join(broadcast_if_small(challengers), key)

@@ -117,8 +117,11 @@ class Table:
     def partitions(self) -> set[Partition]:
         return set(self._folders().values())
 
+    def write_at(self, number: int) -> Write:
+        return Write(**self._notes.read(number))
+
     def writes(self, after: int = -1) -> list[Write]:
-        return [Write(**self._notes.read(number)) for number in range(after + 1, self.number + 1)]
+        return [self.write_at(number) for number in range(after + 1, self.number + 1)]
 
     def changed_partitions(self, since: int) -> set[Partition]:
         """The partitions whose rows were written or dropped after write ``since``."""
@@ -246,7 +249,7 @@ class Table:
 
     def _newest_write(self) -> Write | None:
         count = len(self._notes)
-        return Write(**self._notes.read(count - 1)) if count else None
+        return self.write_at(count - 1) if count else None
 
     def _commit(
         self,

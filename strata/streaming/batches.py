@@ -68,9 +68,9 @@ class Batch:
 
     def appended(self, table: Table) -> DataFrame:
         """The rows that this batch, in whichever attempt, appended last with its ``batch_id``."""
-        # The append may have been followed by a compaction.
-        writes = table.writes(after=max(table.number - 2, -1))
-        last = [write for write in writes if write.operation == "append"][-1]
+        # The append may have been followed by compactions.
+        newest_first = map(table.write_at, range(table.number, -1, -1))
+        last = next(write for write in newest_first if write.operation == "append")
         return table.read(map(tuple, last.partitions)).where(F.col("batch_id") == self.id)
 
 

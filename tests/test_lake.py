@@ -5,12 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 
+from strata.bronze.rows import read_entity
 from strata.errors import SchemaMismatch
 from strata.gold.sql import REVENUE_BY_REGION_CATEGORY_MONTH
 from strata.lake.accounts import account_for_rows
 from strata.lake.chain import Lake
 from strata.lake.runs import Retry, RunInProgress, StageFailed, exclusive_run, release
-from strata.model import ENTITIES, SALES
+from strata.model import ENTITIES, PRODUCTS, SALES
+from strata.plans.size import fits_broadcast
 from strata.quality.rules import GateBlocked
 from strata.storage.files import Location
 from strata.storage.history import read_version
@@ -52,6 +54,7 @@ def test_night_after_night_equals_a_rebuild(lake, landing):
     lake.run(str(landing), night(2))
     assert revenue(lake) == [(5, "Sul", 30.0), (7, "Norte", 5.0)]
     assert versions(lake) == [1, 1, 1]
+    assert fits_broadcast(read_entity(lake.spark, lake.database("bronze"), PRODUCTS))
 
     lake.run(str(landing), night(3), rebuild=True)
     for table in lake.silver(), lake.gold():
