@@ -23,10 +23,10 @@ from strata.llm.batches import Columns, map_batches, map_texts, text_slices
 from strata.llm.edits import are_similar
 from strata.llm.hamming import majority
 from strata.llm.pigeonhole import pairs_across, spanning_pairs
-from strata.llm.rows import packed, row_key, sift
+from strata.llm.rows import packed, row_key
 from strata.llm.texts import LOW_BYTES, Texts, bounds_of, scramble, sum_within
 from strata.operators.components import connected_components
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, sift
 from strata.plans.metrics import Meter
 from strata.storage.scratch import Workspace, materialize, workspace
 
@@ -52,6 +52,9 @@ def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     equal ids by a hash of the row, and then the earliest in its text. Lines that are blank or only
     punctuation always stay. A null text stays null and has no lines; a text may end up empty. Rows
     that are equal in all columns are one document, and come out once.
+
+    Lines of any length are compared whole, other columns only tell rows apart, and no rows give no
+    result.
     """
     return _edited(docs, matching).select("row.doc_id", "n_lines", "removed", "text")
 

@@ -28,9 +28,11 @@ from strata.storage.scratch import materialize
 
 TASK_SIZE = 2_000_000
 
+_NEVER_CROWDED = 500
 _SMALL_BUCKET = 96
+_FEW_OUTSIDERS = 384
 _PAIRS_AT_ONCE = 1 << 18
-_FINER = "mask bigint, finer array<bigint>"
+_FINER = "table int, finer array<struct<table int, mask bigint>>"
 
 
 def spanning_pairs(
@@ -55,46 +57,56 @@ def _search(fingerprints: DataFrame, max_distance: int, task_size: int) -> DataF
     if not 0 <= max_distance <= 6:
         raise ValueError("max_distance must be from 0 to 6")
     grouped = "group" in fingerprints.columns
+    dealt, masks = _deal_buckets(fingerprints, max_distance, task_size)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if not (share := list(batches)):
             return
-        masks, values, *groups = (column.to_numpy() for column in pa.Table.from_batches(share))
-        for mask in np.unique(masks).tolist():
-            held = values[masks == mask]
+        tables, values, *groups = (column.to_numpy() for column in pa.Table.from_batches(share))
+        for table in np.unique(tables):
+            held = values[tables == table]
             forest = Forest(len(held))
-            group_of = groups[0][masks == mask].take if grouped else forest.roots
-            buckets = held.view(np.uint64), np.arange(len(held)), mask & ALL_BITS
+            group_of = groups[0][tables == table].take if grouped else forest.roots
+            buckets = held.view(np.uint64), np.arange(len(held)), masks[table]
             for left, right in _close_pairs(*buckets, max_distance, group_of):
                 wanted = group_of(left) != group_of(right) if grouped else forest.link(left, right)
                 if wanted.any():
                     yield np.sort([held[left[wanted]], held[right[wanted]]], axis=0)
 
-    dealt = _deal_buckets(fingerprints, max_distance, task_size)
     return map_batches(dealt, search, "a bigint, b bigint").distinct()
 
 
-def _deal_buckets(fingerprints: DataFrame, max_distance: int, task_size: int) -> DataFrame:
-    """Each row once per ``mask`` that it is joined on, a bucket's rows in the same partition."""
-    spark, columns = fingerprints.sparkSession, fingerprints.columns
+def _deal_buckets(
+    fingerprints: DataFrame, max_distance: int, task_size: int
+) -> tuple[DataFrame, list[int]]:
+    """Each row once per ``table`` that it is joined in, and the mask of bits that each joins on.
+
+    The rows of a bucket are in the same partition. A bucket is split into further tables if it
+    exceeds ``task_size``, or twice the even share of a shuffle partition.
+    """
+    spark, columns, masks = fingerprints.sparkSession, fingerprints.columns, []
+
+    def new_tables(mask: int) -> list[tuple[int, int]]:
+        masks.extend(finer := _refine(mask, max_distance))
+        return list(enumerate(map(signed, finer), len(masks) - len(finer)))
+
     bucket = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bucket")
-    blocks = F.lit([signed(mask) for mask in _refine(0, max_distance)]).cast("array<bigint>")
-    members = fingerprints.select(F.explode(blocks).alias("mask"), *columns)
-    is_crowded = F.col("count") > max(task_size, _SMALL_BUCKET)
+    blocks = F.lit([mask for _, mask in new_tables(0)]).cast("array<bigint>")
+    members = fingerprints.select(F.posexplode(blocks).alias("table", "mask"), *columns)
+    rows, width = fingerprints.count() * len(masks), shuffle_width(spark)
+    limit = max(min(task_size, max(2 * rows // width, _NEVER_CROWDED)), _SMALL_BUCKET)
     while True:
-        sizes = Meter(
-            members.groupBy("mask", bucket).count(),
-            total=F.sum("count"),
-            masks=F.collect_set(F.when(is_crowded, F.col("mask"))),
-        )
-        crowded = materialize(sizes.frame.where(is_crowded))
-        if not (masks := sizes.get("masks", [])):
-            tasks = max(shuffle_width(spark), ceil((sizes.get("total") or 0) / task_size))
-            return members.repartition(tasks, "mask", bucket)
-        finer = [(m, [signed(f) for f in _refine(m & ALL_BITS, max_distance)]) for m in masks]
-        splits = materialize(crowded.join(local_frame(spark, finer, _FINER), "mask").drop("count"))
-        members = lookup(members.select("*", bucket), splits, ["mask", "bucket"]).select(
-            F.explode(F.coalesce("finer", F.array("mask"))).alias("mask"), *columns
+        sizes = members.groupBy("table", bucket).count().where(F.col("count") > limit)
+        meter = Meter(sizes, total=F.sum("count"), tables=F.collect_set("table"))
+        crowded = materialize(meter.frame)
+        if not meter.get():
+            tasks = max(width, ceil(rows / task_size))
+            return members.repartition(tasks, "table", bucket).drop("mask"), masks
+        rows += meter.get("total") * max_distance
+        finer = [(table, new_tables(masks[table])) for table in sorted(meter.get("tables"))]
+        splits = materialize(crowded.join(local_frame(spark, finer, _FINER), "table").drop("count"))
+        members = lookup(members.select("*", bucket), splits, ["table", "bucket"]).select(
+            F.inline(F.coalesce("finer", F.array(F.struct("table", "mask")))), *columns
         )
 
 
@@ -116,16 +128,17 @@ def _close_pairs(
     max_distance: int,
     group_of: Callable[[np.ndarray], np.ndarray],
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Close pairs of ``members`` that agree on ``mask``, but none from a bucket of one group."""
+    """Close pairs of ``members`` that agree on ``mask``: all across groups, and some within."""
     members = members.take(np.argsort(values.take(members) & np.uint64(mask)))
     held, groups = values.take(members), group_of(members)
     starts = np.flatnonzero(np.r_[True, np.diff(held & np.uint64(mask)) != 0])
     sizes = np.diff(starts, append=len(members))
-    mixed = np.minimum.reduceat(groups, starts) < np.maximum.reduceat(groups, starts)
-    large = mixed & (sizes > _SMALL_BUCKET)
+    outsiders = groups != np.repeat(groups[starts + sizes // 2], sizes)
+    n_outsiders = np.add.reduceat(outsiders, starts, dtype=np.int64)
+    small, large = (n_outsiders > 0) & (sizes <= _SMALL_BUCKET), n_outsiders > _FEW_OUTSIDERS
 
-    for size in np.flatnonzero(np.bincount(sizes[mixed & ~large])).tolist():
-        firsts, (left, right) = starts[mixed & (sizes == size)], _places_of_pairs(size)
+    for size in np.flatnonzero(np.bincount(sizes[small])).tolist():
+        firsts, (left, right) = starts[small & (sizes == size)], _places_of_pairs(size)
         for some in np.array_split(firsts, ceil(len(firsts) * len(left) / _PAIRS_AT_ONCE)):
             block = held[np.arange(size)[:, None] + some]
             close = np.flatnonzero(np.bitwise_count(block[left] ^ block[right]) <= max_distance)
@@ -133,6 +146,15 @@ def _close_pairs(
                 pair, bucket = np.divmod(close, len(some))
                 yield members[some[bucket] + left[pair]], members[some[bucket] + right[pair]]
 
+    # In a dense cluster nearly all are of one group, and only the others need comparing.
+    for bucket in np.flatnonzero((n_outsiders > 0) & ~small & ~large):
+        places = np.arange(starts[bucket], starts[bucket] + sizes[bucket])
+        others = places[outsiders[places]]
+        for some in np.array_split(places, ceil(len(others) * len(places) / _PAIRS_AT_ONCE)):
+            close = np.bitwise_count(held[others, None] ^ held[some]) <= max_distance
+            other, place = np.divmod(np.flatnonzero(close), len(some))
+            yield members[others[other]], members[some[place]]
+
     crowd = members[np.repeat(large, sizes)]
     for finer in _refine(mask, max_distance) if len(crowd) else ():
         yield from _close_pairs(values, crowd, finer, max_distance, group_of)

@@ -10,9 +10,6 @@ from strata.functions.columns import quoted
 
 _LAST_ID = 2**63 - 1
 
-# The size of the sieve in ``sift``: at most this many integers are broadcast.
-_SIEVE_SLOTS = 1 << 21
-
 
 def row_key(docs: DataFrame) -> Column:
     """A ``key`` that only equal rows share. It sorts by id, null last, then by a content hash."""
@@ -25,14 +22,3 @@ def row_key(docs: DataFrame) -> Column:
 def packed(docs: DataFrame) -> DataFrame:
     """Each ``key`` with its whole ``row`` as a struct, where no column name can clash."""
     return docs.select(row_key(docs), F.struct(*map(quoted, docs.columns)).alias("row"))
-
-
-def sift(df: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
-    """Drop, without a shuffle, most rows that a join with ``wanted`` would find no match for.
-
-    Keys are hashed to a fixed number of slots, and the slots in use are broadcast. The more keys
-    are wanted, the less is dropped; a row with a match always stays.
-    """
-    slot = F.pmod(F.xxhash64(*on), F.lit(_SIEVE_SLOTS))
-    used = wanted.select(slot.alias("used")).distinct()
-    return df.join(F.broadcast(used), slot == F.col("used"), "left_semi")
