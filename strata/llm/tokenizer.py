@@ -3,11 +3,13 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from strata.errors import MissingInput
@@ -15,8 +17,8 @@ from strata.llm.texts import Texts
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 48
+_MEMORY_BYTES = 96 << 20
+_MEMORY_SLOT_BITS = 23
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -60,7 +62,6 @@ class Encoder:
         self.normalizers = _steps(parts["normalizer"], "normalizers")
         self.splits = _steps(parts["pre_tokenizer"], "pretokenizers")
         self.added_tokens = parts["added_tokens"]
-        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def library(self) -> Tokenizer:
@@ -87,28 +88,17 @@ class Encoder:
             letters = letters.encode().decode("latin-1").translate(LETTER_OF_BYTE)
         return [letters, match[2]] if match[2] else [letters]
 
+    @cached_property
+    def _memory(self) -> "_WordMemory":
+        return _WordMemory()
+
     def encode(self, texts: Texts) -> pa.LargeListArray:
         if not self.is_wordwise:
             return self._encode(texts.strings())
         words = texts.split()
         different, places = words.distinct()
-        packed = Texts.of(pa.array(self._recall(different), pa.large_binary()).take(places))
-        return id_lists(np.frombuffer(packed.raw, np.int32), packed.offsets[words.bounds] // 4)
-
-    def _recall(self, different: Texts) -> list[bytes]:
-        """The ids of each word as bytes. Those that come first are remembered: the common ones."""
-        words = different.byte_strings()
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        fresh = self._encode([words[at].decode(errors="replace") for at in missing])
-        packed = Texts(fresh.values.to_numpy().tobytes(), 4 * fresh.offsets.to_numpy())
-        for at, ids in zip(missing, packed.byte_strings(), strict=True):
-            found[at] = ids
-        room = missing[: _REMEMBERED_WORDS - len(self._known)]
-        self._known.update(
-            (words[at], found[at]) for at in room if len(words[at]) <= _LONGEST_REMEMBERED
-        )
-        return found
+        ids = Texts.of(self._memory.recall(different, self._encode).take(places))
+        return id_lists(np.frombuffer(ids.raw, np.int32), ids.offsets[words.bounds] // 4)
 
     def _encode(self, texts: list[str]) -> pa.LargeListArray:
         merge, encode = self.library.model.tokenize, self.library.encode_batch_fast
@@ -121,5 +111,43 @@ class Encoder:
         return pa.array(ids, pa.large_list(pa.int32()))
 
 
+class _WordMemory:
+    """The ids of the words met so far, in a fixed number of bytes. The common ones come first.
+
+    Entries alternate between a word and its ids, and a hash table points to the words.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(1 << _MEMORY_SLOT_BITS, np.int32)
+        self._data = np.zeros(_MEMORY_BYTES, np.uint8)
+        self._offsets = np.zeros(len(self._slots), np.int32)
+        self._entries = 2
+
+    def recall(self, words: Texts, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """The ids of each of these different words as bytes, from memory or else by ``encode``."""
+        slots = (words.hashes() >> (64 - _MEMORY_SLOT_BITS)).view(np.int64)
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        entries, at = pa.Array.from_buffers(pa.binary(), self._entries, buffers), self._slots[slots]
+        wanted = words.arrow(pa.large_binary())
+        is_new = pc.not_equal(entries.take(at), wanted)
+
+        new_words = wanted.filter(is_new)
+        encoded = encode(Texts.of(new_words).strings())
+        packed = Texts(encoded.values.to_numpy().tobytes(), 4 * encoded.offsets.to_numpy())
+        new_ids = packed.arrow(pa.large_binary())
+        self._remember(slots[np.flatnonzero(is_new)], new_words, new_ids)
+        return pc.replace_with_mask(entries.take(at + 1).cast(pa.large_binary()), is_new, new_ids)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        alternating = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        added = Texts.of(pa.concat_arrays([words, ids]).take(alternating))
+        first, start = self._entries, int(self._offsets[self._entries])
+        if start + len(added.raw) <= len(self._data) and first + len(added) < len(self._offsets):
+            self._data[start : start + len(added.raw)] = added.data
+            self._offsets[first : first + len(added) + 1] = start + added.offsets
+            self._entries += len(added)
+            self._slots[slots] = first + 2 * np.arange(len(words))
+
+
 def _steps(part: dict | None, members: str) -> list[dict]:
     return part.get(members, [part]) if part else []
