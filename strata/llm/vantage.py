@@ -31,9 +31,11 @@ from strata.workers import ship_package
 SHARD_SIZES = (500, 500_000)
 
 # Walsh codes are half their bits apart, so the distances to them are uncorrelated and every level
-# of a tree cuts in a new direction. The constant is arbitrary.
+# of a tree cuts in a new direction. Every second one has a bit flipped in each half: otherwise all
+# distances of a fingerprint would be even or all odd, and the even ones would keep being copied.
 _TOP_VANTAGE_POINTS = [
-    sum((code & place).bit_count() % 2 << place for place in range(64)) ^ 0x6A09E667F3BCC908
+    sum((code & place).bit_count() % 2 << place for place in range(64))
+    ^ (0x6A09E667F3BCC908, 0x6A09E666F3BCC909)[code % 2]
     for code in range(32)
 ]
 _LEVELS_PER_PASS = 8
