@@ -1,10 +1,11 @@
 """Forward-backward for a linear-chain conditional random field with the tags 0 and 1.
 
 A tagging scores the emission of each token tagged 1, and ``stay`` for each two in a row; with two
-tags, every transition matrix can be brought into that form. All chains of a batch are run as one,
+tags, every transition matrix can be brought into that form. Many whole chains are run as one,
 joined by tokens that cannot be tagged 1.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,8 @@ import numpy as np
 # Stronger emissions are as good as certain, and are cut off so that no odds overflow.
 _STRONGEST = 60.0
 
+_TOKENS_AT_ONCE = 1 << 16
+
 
 class Posterior(NamedTuple):
     """``marginals`` is each token's probability of tag 1. The rest is summed over all chains."""
@@ -23,6 +26,14 @@ class Posterior(NamedTuple):
 
 def forward_backward(emissions: np.ndarray, bounds: np.ndarray, stay: float) -> Posterior:
     """The posterior of the chains of ``emissions`` between consecutive ``bounds``."""
+    firsts = np.flatnonzero(np.diff(bounds // _TOKENS_AT_ONCE, prepend=-1)).tolist()
+    groups = [bounds[first : last + 1] for first, last in pairwise([*firsts, len(bounds)])]
+    found = [_run_as_one(emissions[some[0] : some[-1]], some - some[0], stay) for some in groups]
+    marginals, stays, log_partitions = zip(*found, strict=True)
+    return Posterior(np.concatenate(marginals), sum(stays), sum(log_partitions))
+
+
+def _run_as_one(emissions: np.ndarray, bounds: np.ndarray, stay: float) -> Posterior:
     odds = np.insert(np.exp(np.clip(emissions, -_STRONGEST, _STRONGEST)), bounds[1:], 0)
     factor = np.exp(stay)
     ones = np.ones(len(odds))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import quoted
-from strata.llm.texts import Texts, scramble, sum_within
+from strata.llm.batches import text_slices
+from strata.llm.texts import scramble
 from strata.storage.scratch import workspace
 
 
@@ -51,9 +52,13 @@ def labelled_sample(
     with workspace(docs.sparkSession) as space:
         known = space.materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
         totals = known.agg(F.count_if(~F.col("positive")), F.count_if("positive")).first()
+        # Only about twice as many ids as are wanted take part in the ranking.
+        quantile = order[0] / 2.0**64 + 0.5
         negative, positive = (
-            known.where(F.col("positive") == value).orderBy(order[0]).limit(max_rows // 2)
-            for value in (False, True)
+            known.where((F.col("positive") == value) & (quantile * total <= max_rows))
+            .orderBy(order[0])
+            .limit(max_rows // 2)
+            for value, total in zip((False, True), totals, strict=True)
         )
         drawn = docs.select("doc_id", "text").join(F.broadcast(negative.union(positive)), "doc_id")
         size = F.coalesce(F.octet_length("text"), F.lit(0))
@@ -66,20 +71,25 @@ def labelled_sample(
         table = rows.select("draw.*", F.make_valid_utf8("text").alias("text"), "positive").toArrow()
 
     table = table.sort_by([(name, "ascending") for name in table.column_names[:2]])
-    table = table.filter(_is_novel(Texts.of(table["text"].combine_chunks())))
+    table = table.filter(_is_novel(table))
     positive = table["positive"].to_numpy().astype(bool)
     per_row = np.array(totals) / np.maximum(np.bincount(positive, minlength=2), 1)
     weights = per_row[positive.astype(int)] * len(positive) / max(sum(totals), 1)
     return Sample(table["text"].combine_chunks(), positive, weights)
 
 
-def _is_novel(texts: Texts) -> np.ndarray:
+def _is_novel(texts: pa.Table) -> np.ndarray:
     """Whether at least half of a text's word triples are in no earlier text."""
-    words = texts.split()
-    hashes, owners = words.hashes(), words.owners()
-    triples = scramble(scramble(hashes) + np.roll(hashes, 1)) + np.roll(hashes, 2)
-    _, first, places = np.unique(triples, return_index=True, return_inverse=True)
-    return 2 * sum_within(owners[first][places] == owners, words.bounds) >= words.counts
+    bits = texts.nbytes.bit_length() + 1
+    seen, verdicts = np.zeros(1 << bits, bool), []
+    for _, some in text_slices(texts.to_batches()):
+        words = some.split()
+        hashes = words.hashes()
+        triples = scramble(scramble(hashes) + np.roll(hashes, 1)) + np.roll(hashes, 2)
+        for slots in np.split(triples >> (64 - bits), words.bounds[1:-1]):
+            verdicts.append(2 * seen[slots].sum() <= len(slots))
+            seen[slots] = True
+    return np.array(verdicts, bool)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
