@@ -62,7 +62,7 @@ def increment_after(bronze: DataFrame, mark: datetime | None) -> Increment:
 def extract_increments(
     sources: Mapping[str, DataFrame], control: Table, output_root: str
 ) -> dict[str, Increment]:
-    """Write each source's increment to a folder of its own, then advance the marks.
+    """Write each source's increment, if any, to a folder of its own, then advance the marks.
 
     The folder is named after the old mark, so a run that stopped before storing the marks replaces
     its own output when it is repeated. The increments are returned as read back.
@@ -71,6 +71,8 @@ def extract_increments(
 
     def extract(name: str) -> Increment:
         increment = increment_after(sources[name], marks.get(name))
+        if increment.is_empty:
+            return increment
         start = f"{increment.old_mark:%Y%m%dT%H%M%S%f}" if increment.old_mark else "start"
         output = Table(control.spark, f"{output_root}/{name}/after_{start}")
         return replace(increment, rows=output.write(increment.rows, "replace").read())
