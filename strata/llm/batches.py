@@ -95,14 +95,3 @@ def filter_texts(docs: DataFrame, accepts: Callable[[Texts], np.ndarray]) -> Dat
 
     ship_package(docs.sparkSession)
     return docs.where(accepted("text"))
-
-
-def count_words(docs: DataFrame, words_of: Callable[[Texts], Texts]) -> DataFrame:
-    """Each ``word`` of all texts with its ``count``, summed within tasks before the shuffle."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, texts in text_slices(batches, 4 * SLICE_BYTES):
-            yield pc.value_counts(words_of(texts).arrow()).flatten()
-
-    partial = map_batches(docs.select("text"), work, "word string, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))

@@ -21,15 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import Columns, count_words, map_batches, map_texts, text_slices
+from strata.llm.batches import Columns, map_batches, map_texts, text_slices
 from strata.llm.bilinear import Bilinear
 from strata.llm.texts import Pieces, Texts, bounds_of, sum_within
+from strata.llm.vocabulary import commonest, count_words
 from strata.operators.joins import lookup
 from strata.storage.scratch import materialize
 
 _EDGE, _OTHER, _FIRST_NAMED = range(3)
 _ENDING_LETTERS = 3
-_LONGEST_BROADCAST_WORD = 64
+_LONGEST_BROADCAST = 64
 
 # Documents are dealt to three stages of training by these sixteenths of a hash of their text.
 _STAGE_BOUNDS = (0, 1, 4, 16)
@@ -113,6 +114,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the text under the model, and ``base_score`` that under
     the add-one unigram model of the same counts. A null or empty text is scored as just an end.
+
+    Every row, repeated or without an id too, is scored whole and by itself. Other columns are
+    ignored, and no rows give no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.network))
     n_texts = model.n_texts
@@ -164,16 +168,14 @@ def _classes(words: pa.Array, endings: pa.Array) -> np.ndarray:
 def _lexicon(counts: DataFrame, own_words: int, ending_classes: int, listed: int) -> Lexicon:
     """The lexicon, with the shares of the known words of its named symbols."""
 
-    def commonest(table: DataFrame, n: int) -> tuple[pa.Array, np.ndarray]:
-        top = table.orderBy(F.desc("count"), "word").limit(n).toArrow()
-        return top["word"].combine_chunks().cast(pa.large_string()), top["count"].to_numpy()
+    def top(table: DataFrame, n: int) -> tuple[pa.Array, np.ndarray]:
+        rows = commonest(table, n)
+        return rows["word"].combine_chunks().cast(pa.large_string()), rows["count"].to_numpy()
 
-    short = counts.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    words, word_counts = commonest(short.where(F.col("count") >= _nth_count(short, listed)), listed)
+    words, word_counts = top(counts.where(F.octet_length("word") <= _LONGEST_BROADCAST), listed)
     by_ending = counts.groupBy(F.right("word", F.lit(_ENDING_LETTERS)).alias("word"))
-    endings, ending_shares = commonest(
-        by_ending.agg(F.sum(F.col("count") + 1).alias("count")), ending_classes
-    )
+    by_ending = materialize(by_ending.agg(F.sum(F.col("count") + 1).alias("count")))
+    endings, ending_shares = top(by_ending, ending_classes)
 
     symbols, own_shares = _classes(words, endings), word_counts[:own_words] + 1
     shares = np.r_[0, 0, ending_shares, own_shares]
@@ -183,15 +185,6 @@ def _lexicon(counts: DataFrame, own_words: int, ending_classes: int, listed: int
     return Lexicon(words, word_counts, symbols, endings, shares)
 
 
-def _nth_count(counts: DataFrame, n: int) -> int:
-    """The count of the n-th commonest word, so that tasks need not each pass on their own top n."""
-    spectrum = counts.groupBy("count").agg(F.count("*").alias("words"))
-    for count, words in spectrum.orderBy(F.desc("count")).take(n):
-        if (n := n - words) <= 0:
-            return count
-    return 0
-
-
 def _train_stage(docs: DataFrame, lexicon: Lexicon, start: Bilinear, seed: list[int]) -> Bilinear:
     """The mean of the networks that the tasks reach from ``start``, weighed by their tokens."""
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, start))

@@ -2,12 +2,13 @@
 
 A generated key is new to everything around it, whereas a name such as ``default_session_store`` is
 made of parts that the text or the corpus uses anyway. Zstandard measures that: primed with the
-corpus's commonest identifiers, it compresses the surroundings with and without the candidate, and
-the bytes that the candidate adds, per byte of its own, are its novelty.
+corpus's commonest identifiers, it compresses the surroundings with and without the candidate. The
+bytes that the candidate adds, relative to those that a random hex key would, are its novelty.
 """
 
 import re
 from collections.abc import Iterator
+from hashlib import shake_128
 from string import ascii_letters
 
 import numpy as np
@@ -16,10 +17,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import Columns, count_words, map_texts
+from strata.llm.batches import Columns, map_texts
 from strata.llm.texts import Texts
+from strata.llm.vocabulary import commonest, count_words
+from strata.storage.scratch import workspace
 
-MIN_NOVELTY = 0.65
+MIN_NOVELTY = 0.85
 NOVEL = "novel"
 
 # The known shapes by kind. A match counts if its last group, or else all of it, is this long.
@@ -51,6 +54,10 @@ _NOT_LETTERS = bytes(byte for byte in range(256) if chr(byte) not in ascii_lette
 _IDENTIFIER_PART = r"^[A-Za-z][a-z]{2,15}$"
 _SURROUNDINGS = 1024
 
+# Without these, Zstandard would misjudge the price of letters, and store a short block as it is.
+_PREAMBLE = bytes(range(256))
+_PADDING = b"\0\1" * 32
+
 # Names that code and its documentation put where a secret would be.
 _COMMON_IDENTIFIERS = """
     access account admin api application authentication authorization cache changeme client config
@@ -70,10 +77,11 @@ def identifier_dictionary(docs: DataFrame, size: int = 4096) -> bytes:
     """
     counts = count_words(docs, lambda texts: texts.split(_NOT_LETTERS))
     parts = counts.where(F.col("word").rlike(_IDENTIFIER_PART) & (F.col("count") > 1))
-    commonest = [row.word for row in parts.orderBy(F.desc("count"), "word").take(size)]
+    with workspace(docs.sparkSession) as space:
+        common = commonest(space.materialize(parts), size)["word"].to_pylist()
     forms = [f"_{w}_ -{w}- .{w}. _{w.upper()}_ {w.title()}" for w in _COMMON_IDENTIFIERS]
     # What stands last in a dictionary is the cheapest to refer to.
-    return " ".join([*reversed(commonest), *forms]).encode()
+    return " ".join([*reversed(common), *forms]).encode()
 
 
 def scan_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = MIN_NOVELTY) -> DataFrame:
@@ -83,6 +91,9 @@ def scan_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = MIN_NO
     known ``SHAPES`` are always reported. A string in one of the ``SENSITIVE_PLACES`` that no span
     covers yet is reported as ``novel`` if its novelty reaches ``min_novelty``. Null and empty texts
     have no secrets. The result holds no part of any text.
+
+    Every row, repeated or without an id too, is scanned whole and by itself. Other columns are
+    ignored, and no rows give no result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionary)
 
@@ -112,7 +123,7 @@ def scan_secrets(docs: DataFrame, dictionary: bytes, min_novelty: float = MIN_NO
 
 
 def novelty(compressor: zstandard.ZstdCompressor, match: re.Match) -> float:
-    """The compressed bytes that the last group of a match adds to its surroundings, per byte.
+    """The novelty of the last group of a match: about 1 or more if it is random.
 
     Its own copies are taken out of the surroundings: a secret that stands twice is still one.
     """
@@ -120,8 +131,16 @@ def novelty(compressor: zstandard.ZstdCompressor, match: re.Match) -> float:
     around = text[end : end + _SURROUNDINGS] + text[max(0, start - _SURROUNDINGS) : start]
     candidate = text[start:end].encode()
     context = around.encode().replace(candidate, b"")
-    added = len(compressor.compress(context + candidate)) - len(compressor.compress(context))
-    return added / len(candidate)
+
+    def block_size(content: bytes) -> int:
+        # In a block of its own, the candidate cannot change how the context is compressed.
+        stream = compressor.compressobj()
+        stream.compress(_PREAMBLE + context)
+        stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return len(stream.compress(content + _PADDING) + stream.flush())
+
+    random_key, empty = shake_128().hexdigest(len(candidate))[::2].encode(), block_size(b"")
+    return (block_size(candidate) - empty) / max(block_size(random_key) - empty, 1)
 
 
 def _matches(texts: Texts, pattern: str) -> Iterator[tuple[int, re.Match]]:
