@@ -1,49 +1,50 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is compared in a normal form: lower case, without ASCII white space and punctuation, and with
-all digits as 0 if they make up at most a fifth of it. Two lines are linked if the SimHash
-fingerprints of their sets of five-byte runs differ in few bits, and their edit similarity bears
-that out. Of all lines that links connect, the first stays.
+all digits as 0 if they make up at most a fifth of it. Two lines are linked if their edit similarity
+is high enough. Of all lines that links connect, the first stays.
 
-Lines travel as 16 bytes each. Only those with a close neighbour are read again as text.
+Equal forms always meet. Different ones are compared if they share one of the ``buckets``.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from strata.functions.columns import once
-from strata.llm.batches import Columns, map_batches, map_texts, text_slices
+from strata.llm.batches import Columns, map_batches, text_slices
+from strata.llm.buckets import LONG_TEXT, shared_buckets, sketches, sketches_agree
 from strata.llm.edits import are_similar
-from strata.llm.hamming import majority
-from strata.llm.pigeonhole import pairs_across, spanning_pairs
 from strata.llm.rows import packed, row_key
-from strata.llm.texts import LOW_BYTES, Texts, bounds_of, scramble, sum_within
+from strata.llm.texts import Texts, bounds_of, sum_within
 from strata.operators.components import connected_components
-from strata.operators.joins import lookup, sift
-from strata.plans.metrics import Meter
+from strata.operators.joins import sift
+from strata.session import shuffle_width
 from strata.storage.scratch import Workspace, materialize, workspace
 
 _IGNORED = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _IS_KEPT = bytes(byte not in _IGNORED for byte in range(256))
-_GRAM_BYTES = 5
 _LINES_AT_ONCE = 1 << 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class LineMatching:
     """When lines are the same. Those under ``min_bytes`` in normal form are never removed."""
 
-    max_distance: int = 5
     min_similarity: float = 0.8
     min_bytes: int = 1
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
 
 def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Per document ``doc_id``, ``n_lines``, the ``removed`` lines from 0 on, and the ``text`` left.
@@ -75,16 +76,19 @@ def normal_forms(lines: Texts) -> Texts:
     return Texts(data.tobytes(), bounds_of(sizes))
 
 
-def fingerprints(forms: Texts) -> np.ndarray:
-    lines = np.arange(len(forms) + 1, dtype=np.uint64) << 8 * _GRAM_BYTES
-    grams = np.repeat(lines[:-1], forms.sizes) | forms.grams(_GRAM_BYTES)
-    grams.sort()
-    grams = np.r_[grams[:1], grams[1:].compress(grams[1:] != grams[:-1])]
-    return majority(scramble(grams & LOW_BYTES[_GRAM_BYTES]), np.searchsorted(grams, lines))
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark give up a query's shuffle files when it ends, as its result is stored anyway."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    with workspace(docs.sparkSession) as space:
+    with workspace(docs.sparkSession) as space, _short_lived_shuffles(docs.sparkSession):
         removals = materialize(_removals(docs, matching, space))
 
     def without_removed(lines: Column) -> Column:
@@ -109,30 +113,17 @@ def _edited(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _removals(docs: DataFrame, matching: LineMatching, space: Workspace) -> DataFrame:
     """The ``key`` of each document that loses lines, and the numbers of the ``removed`` ones."""
-    lines = space.materialize(_fingerprinted_lines(docs, matching.min_bytes))
-    prints = space.materialize(
-        lines.groupBy("fingerprint").agg(
-            F.count("*").alias("count"), (F.min("digest") < F.max("digest")).alias("ambiguous")
-        )
-    )
-    pairs = space.materialize(spanning_pairs(prints, matching.max_distance))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint"))
-    repeated = prints.where("count > 1").select("fingerprint").union(paired)
-    in_doubt = prints.where("ambiguous").select("fingerprint").union(paired)
-
-    place = F.struct(F.struct("id", "content").alias("key"), "line").alias("place")
-    shared = sift(lines, repeated, "fingerprint").select("fingerprint", "digest", place)
-    forms = shared.groupBy("fingerprint", "digest").agg(F.min("place").alias("place"))
+    lines = _normal_lines(docs, matching.min_bytes)
+    forms = lines.groupBy("text").agg(F.min("place").alias("place"))
     forms = space.materialize(forms.withColumn("node", F.monotonically_increasing_id()))
-    compared = space.materialize(_with_text(sift(forms, in_doubt, "fingerprint"), docs))
-    grouped = _grouped(forms, _similar_groups(compared, pairs, matching, space))
-    firsts = grouped.groupBy("group").agg(F.min("place").alias("place"))
-    later = shared.join(firsts, "place", "left_anti").select("place.*")
+    labels = _similar_groups(forms.select("node", "text"), matching.min_similarity, space)
+    firsts = _grouped(forms, labels).groupBy("group").agg(F.min("place").alias("place"))
+    later = lines.join(firsts, "place", "left_anti").select("place.*")
     return later.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
-def _fingerprinted_lines(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """Per line its place, its ``fingerprint`` and a ``digest`` that tells its normal form."""
+def _normal_lines(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Per line its ``place`` and, as ``text``, its normal form."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, texts in text_slices(batches, 1 << 18):
@@ -141,24 +132,13 @@ def _fingerprinted_lines(docs: DataFrame, min_bytes: int) -> DataFrame:
             numbers = np.arange(len(owners)) - split.offsets.to_numpy()[owners]
             for first in range(0, len(owners), _LINES_AT_ONCE):
                 forms = normal_forms(Texts.of(split.values.slice(first, _LINES_AT_ONCE)))
-                digests = np.fromiter(map(xxh3_64_intdigest, forms.byte_strings()), np.uint64)
                 long = np.flatnonzero(forms.sizes >= max(min_bytes, 1))
                 keys = rows["key"].take(owners[first + long]).flatten()
-                hashes = fingerprints(forms)[long], digests[long].view(np.int64)
-                yield [*keys, numbers[first + long], *hashes]
-
-    schema = "id bigint, content bigint, line int, fingerprint bigint, digest bigint"
-    return map_batches(docs.select(row_key(docs), "text"), work, schema)
+                yield [*keys, numbers[first + long], forms.arrow().take(long)]
 
-
-def _with_text(forms: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each form's ``node`` and ``fingerprint`` with its text, read from its first ``place``."""
-    keyed = sift(docs.select(row_key(docs), "text"), forms.select("place.key"), "key")
-    lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = sift(lines.select(F.struct("key", "line").alias("place"), "text"), forms, "place")
-    found = forms.join(lines.dropDuplicates(["place"]), "place")
-    keep = ["node", "fingerprint"]
-    return map_texts(found, lambda texts: [normal_forms(texts).arrow()], "text string", keep)
+    schema = "id bigint, content bigint, line int, text string"
+    place = F.struct(F.struct("id", "content").alias("key"), "line").alias("place")
+    return map_batches(docs.select(row_key(docs), "text"), work, schema).select(place, "text")
 
 
 def _grouped(forms: DataFrame, labels: DataFrame) -> DataFrame:
@@ -166,63 +146,83 @@ def _grouped(forms: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("component", "node")).drop("component")
 
 
-def _similar_groups(
-    forms: DataFrame, pairs: DataFrame, matching: LineMatching, space: Workspace
-) -> DataFrame:
+def _similar_groups(forms: DataFrame, min_similarity: float, space: Workspace) -> DataFrame:
     """The connected components of the verified links, without verifying all pairs of a cluster.
 
-    First come just enough candidates to connect all others: the spanning ``pairs``, and each form
-    with the first of its fingerprint. Only if one of them fails can a link be missing, and then all
-    candidates between different groups are verified too.
+    First each form is compared with the leaders of its buckets, which joins most of a cluster. Then
+    all other pairs of a bucket are compared whose forms are still in different groups.
     """
-    leaders = space.materialize(forms.groupBy("fingerprint").agg(F.min("node")))
-    within = lookup(forms, leaders.toDF("fingerprint", "right"), "fingerprint")
-    across = lookup(pairs, leaders.toDF("a", "left"), "a")
-    across = lookup(across, leaders.toDF("b", "right"), "b", skew_from=pairs)
-    candidates = across.select("left", "right").union(within.select("node", "right"))
-    candidates = space.materialize(candidates.where("left != right"))
-    meter = Meter(_verified(candidates, forms, matching), complete=F.every("similar"))
-    links = space.materialize(meter.frame).where("similar")
-    labels = connected_components(links)
-    if meter.get("complete", True) is not False:
-        return labels
-
-    grouped = space.materialize(_grouped(forms.drop("text"), labels))
-    candidates = space.materialize(_candidates_across(grouped, matching.max_distance, space))
-    further = space.materialize(_verified(candidates, forms, matching).where("similar"))
-    return connected_components(links.union(further))
-
-
-def _candidates_across(forms: DataFrame, max_distance: int, space: Workspace) -> DataFrame:
-    """All nodes ``left`` and ``right`` of different groups whose fingerprints are close."""
-    cells = forms.select("fingerprint", "group").distinct()
-    divided = F.min("group") < F.max("group")
-    # A fingerprint with forms in several groups is a group of its own.
-    group = F.when(divided, -1 - F.min("node")).otherwise(F.min("group")).alias("group")
-    prints = space.materialize(forms.groupBy("fingerprint").agg(group))
-    itself = prints.where("group < 0").select("fingerprint", "fingerprint")
-    pairs = space.materialize(pairs_across(prints, max_distance).union(itself))
+    members = shared_buckets(forms, min_similarity, space)
+    nodes = members.select(F.explode(F.array("leader", "node")).alias("node"))
+    outlines = space.materialize(_outlines(sift(forms, nodes, "node")))
+
+    def links_among(candidates: DataFrame) -> DataFrame:
+        likely = space.materialize(_screened(candidates.distinct(), outlines, min_similarity))
+        return space.materialize(_verified(likely, forms, min_similarity))
+
+    links = links_among(members.select("leader", "node").toDF("a", "b"))
+    crowded = members.groupBy("bucket").count().where("count > 1")
+    others = members.join(crowded, "bucket", "left_semi").drop("leader")
+    grouped = space.materialize(_grouped(others, connected_components(links)))
+    return connected_components(links.union(links_among(_candidates_across(grouped))))
+
+
+def _candidates_across(members: DataFrame) -> DataFrame:
+    """All nodes ``a`` and ``b`` that share a ``bucket`` but not a ``group``."""
+    cells = members.select("bucket", "group").distinct()
+    return (
+        members.selectExpr("bucket", "group own", "node other")
+        .join(cells, "bucket")
+        .where("own < group")
+        .join(members, ["bucket", "group"])
+        .selectExpr("other a", "node b")
+    )
+
+
+def _outlines(forms: DataFrame) -> DataFrame:
+    """Per ``node`` what is cheap to shuffle: its ``length``, ``sketch`` and, if short, ``text``."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows, texts in text_slices(batches, 1 << 18):
+            lengths = pc.utf8_length(texts.arrow())
+            short = pc.if_else(pc.less_equal(lengths, LONG_TEXT), texts.arrow(), None)
+            yield [rows["node"], lengths, sketches(texts), short]
+
+    return map_batches(forms, work, "node bigint, length int, sketch array<bigint>, text string")
+
+
+def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs with the other columns of ``nodes`` for either end, as ``a_...`` and ``b_...``."""
+    for end in "a", "b":
+        names = [end if name == "node" else f"{end}_{name}" for name in nodes.columns]
+        pairs = pairs.join(nodes.toDF(*names), end)
+    return pairs
+
+
+def _screened(candidates: DataFrame, outlines: DataFrame, min_similarity: float) -> DataFrame:
+    """The candidates without most of those that met by accident."""
+    longer = F.greatest("a_length", "b_length")
+    allowed = ((1 - min_similarity) * longer + 1e-9).cast("int")
+    in_reach = F.call_function("levenshtein", F.col("a_text"), F.col("b_text"), allowed) >= 0
+    related = sketches_agree(F.col("a_sketch"), F.col("b_sketch"))
     return (
-        pairs.join(cells.toDF("a", "group_a"), "a")
-        .join(cells.toDF("b", "group_b"), "b")
-        .where("group_a < group_b OR (group_a > group_b AND a != b)")
-        .join(forms.selectExpr("fingerprint a", "group group_a", "node left"), ["a", "group_a"])
-        .join(forms.selectExpr("fingerprint b", "group group_b", "node right"), ["b", "group_b"])
-        .select("left", "right")
+        _with_both(candidates, outlines)
+        .where(F.abs(F.col("a_length") - F.col("b_length")) <= allowed)
+        .where(F.when(longer <= LONG_TEXT, in_reach).otherwise(related))
+        .select("a", "b")
     )
 
 
-def _verified(candidates: DataFrame, forms: DataFrame, matching: LineMatching) -> DataFrame:
-    """The nodes ``a`` and ``b`` of each candidate, and whether their texts are ``similar``."""
+def _verified(candidates: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
+    """The candidates (``a``, ``b``) whose texts are similar."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            texts = zip(batch["left_text"].to_pylist(), batch["right_text"].to_pylist())
-            similar = [are_similar(a, b, matching.min_similarity) for a, b in texts]
-            yield [batch["left"], batch["right"], similar]
-
-    joined = candidates
-    for side in "left", "right":
-        texts = forms.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text"))
-        joined = lookup(joined, texts, side, skew_from=candidates)
-    return map_batches(joined, verify, "a bigint, b bigint, similar boolean")
+            texts = zip(batch["a_text"].to_pylist(), batch["b_text"].to_pylist())
+            similar = pa.array([are_similar(a, b, min_similarity) for a, b in texts], pa.bool_())
+            yield [batch["a"].filter(similar), batch["b"].filter(similar)]
+
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("node"))
+    joined = _with_both(candidates, sift(forms, wanted, "node"))
+    spread = joined.repartition(shuffle_width(forms.sparkSession), "a", "b")
+    return map_batches(spread, verify, "a bigint, b bigint")

@@ -2,23 +2,23 @@
 
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strata.llm.edits import are_similar, edit_distance
-from strata.llm.lines import (
-    LineMatching,
-    drop_repeated_lines,
-    find_repeated_lines,
-    fingerprints,
-    normal_forms,
-)
+from strata.llm.lines import LineMatching, drop_repeated_lines, find_repeated_lines, normal_forms
 from tests.compare import rows
 from tests.llm.corpus import batch, documents, groups_of, id_and_text, prose
 
 
+@cache
+def similarity(a: str, b: str) -> float:
+    return 1 - edit_distance(a, b) / max(len(a), len(b))
+
+
 @settings(database=None, deadline=None)
 @given(st.text("abé", max_size=70), st.text("abé", max_size=70))
 def test_the_edit_distance_is_that_of_the_full_table(a, b):
@@ -58,15 +58,12 @@ def test_one_line_stays_of_each_connected_group(spark, no_broadcast, min_similar
         line, at = draw.choice(lines), draw.randrange(300)
         lines.append(line[:at] + "q" * draw.choice([0, 1, 2, 5]) + line[at:])
     draw.shuffle(lines)
-    forms = normal_forms(batch(*lines))
-    prints, forms = fingerprints(forms).view("u8").tolist(), forms.strings()
+    forms = normal_forms(batch(*lines)).strings()
     links = [
         (a, b)
         for a in range(240)
         for b in range(a)
-        if (prints[a] ^ prints[b]).bit_count() <= 5
-        and 1 - edit_distance(forms[a], forms[b]) / max(len(forms[a]), len(forms[b]))
-        >= min_similarity
+        if similarity(forms[a], forms[b]) >= min_similarity
     ]
     firsts = set(groups_of(range(240), links).values())
 
@@ -77,6 +74,27 @@ def test_one_line_stays_of_each_connected_group(spark, no_broadcast, min_similar
     assert 10 <= len(firsts) < len(set(forms)) - 50
 
 
+def test_edited_lines_go_by_their_edit_similarity_alone(spark):
+    # The lines, their replaced words and their typos are made up for the test.
+    draw, lines = random.Random(1), []
+    for seed, n_words in enumerate([6, 10, 15, 25, 40, 80] * 10):
+        words = prose(seed, n_words).split()
+        lines.append(" ".join(words))
+        for at in draw.sample(range(n_words), draw.randint(1, n_words // 5)):
+            words[at] = prose(draw.randrange(10**6), draw.choice([0, 1, 1, 2]))
+        lines.append(" ".join(words))
+    for length in range(3, 50):
+        line, at = "".join(draw.choices("abcdeéfghiñoprstü語", k=length)), draw.randrange(length)
+        lines += [line, line[:at] + draw.choice(["", "x", "xy"]) + line[at + 1 :]]
+    forms, places = normal_forms(batch(*lines)).strings(), range(len(lines))
+    links = [(a, b) for a in places for b in range(a) if similarity(forms[a], forms[b]) >= 0.8]
+    later = set(places) - set(groups_of(places, links).values())
+
+    found = find_repeated_lines(documents(spark, lines)).collect()
+    assert {row.doc_id for row in found if row.removed} == later
+    assert 80 < len(later) < len(lines) // 2
+
+
 def test_odd_rows_keep_their_columns(odd):
     result = drop_repeated_lines(odd)
     before, after = Counter(id_and_text(odd)), Counter(id_and_text(result))
