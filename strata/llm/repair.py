@@ -8,12 +8,12 @@ its turn before them anyway, so each pass here replaces all such pairs at once,
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from strata.llm.texts import bounds_of
+from strata.llm.texts import bounds_of, scramble
 
 # A rule takes about as much room as three of its uses save.
 _MIN_USES = 3
-_MIN_GAIN = 0.02
 _HEADER = np.dtype([(name, "<u8") for name in ("terminals", "rules", "symbols", "length_bits")])
 
 
@@ -73,53 +73,61 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by new symbols, pass after pass, until one gains next to nothing."""
+    """Replace frequent pairs by new symbols, pass after pass, until no pair is worth a rule."""
     sequence = ids.astype(np.uint32)
     terminals = int(sequence.max(initial=0)) + 1
     rules, lengths = np.empty((0, 2), np.uint32), np.ones(terminals, np.uint32)
-    random = np.random.default_rng(0)
+    is_open = np.ones(len(sequence), bool)
     while len(sequence) >= 2 * _MIN_USES:
-        pairs, places, numbers = _frequent_pairs(sequence, random.bit_generator.random_raw() | 1)
+        pairs, places, numbers = _frequent_pairs(sequence, is_open)
+        if not len(pairs):
+            break
         sequence[places] = len(lengths) + numbers
+        is_open[places] = is_open[places + 1]
         stays = np.ones(len(sequence), bool)
         stays[places + 1] = False
-        sequence = sequence.compress(stays)
+        sequence, is_open = sequence[stays], is_open[stays]
         rules = np.vstack([rules, pairs])
         lengths = np.r_[lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]]]
-        if len(places) <= _MIN_GAIN * len(sequence):
-            break
     return Grammar(terminals, rules, lengths, sequence)
 
 
-def _frequent_pairs(sequence: np.ndarray, factor: int) -> tuple[np.ndarray, ...]:
+def _frequent_pairs(sequence: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, ...]:
     """The pairs worth a rule, the places to replace, none overlapping, and the pair at each.
 
-    Pairs are counted in a hash table. One that finds its slot taken waits for the next pass, whose
-    hash ``factor`` is another.
+    A rare pair stays rare whatever its two symbols become part of, so its place is cleared in
+    ``is_open`` and not counted again. That makes the many late passes cheap.
     """
-    keys = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=(4,)).copy()
-    bits = max(12, len(keys).bit_length() - 1)
-    slots = (keys * np.uint64(factor) >> (64 - bits)).view(np.int64)
-    holders = np.zeros(1 << bits, np.uint64)
-    holders[slots] = keys
-    slots[holders.take(slots) != keys] = len(holders)
-    counts = np.bincount(slots, minlength=len(holders) + 1)
-    counts[-1] = 0
-
-    # Ties go by slot, and within a run of one symbol every second place wins.
-    priority = (counts << (bits + 2) | np.arange(len(counts)) << 1).take(slots)
-    priority[::2] |= 1
-    wins = priority >= _MIN_USES << (bits + 2)
+    places = np.flatnonzero(is_open[:-1])
+    keys = np.ndarray(len(sequence) - 1, np.uint64, sequence, strides=(4,))[places]
+    encoded = pa.array(keys).dictionary_encode()
+    pairs, slots = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    counts = np.bincount(slots)
+    is_open[places] = (counts >= _MIN_USES).take(slots)
+
+    # Within a run of one symbol, only every second place counts.
+    touches_next = np.diff(places) == 1
+    repeats = np.flatnonzero(touches_next & (slots[:-1] == slots[1:])) + 1
+    seconds = np.maximum.accumulate(repeats * (np.diff(repeats, prepend=-1) > 1))
+    overlapping = repeats[(repeats - seconds) % 2 == 0]
+    np.subtract.at(counts, slots[overlapping], 1)
+
+    # Ties go by a hash, so that a long repeated passage shrinks everywhere at once.
+    ranks = np.zeros(len(pairs), np.int64)
+    frequent = np.flatnonzero(counts >= _MIN_USES)
+    ranks[frequent[np.argsort(scramble(pairs[frequent]))]] = np.arange(len(frequent))
+    priority = np.where(counts >= _MIN_USES, counts << 32 | ranks, 0).take(slots)
+    priority[overlapping] = 0
+    wins = priority > 0
     beats_next = priority[:-1] > priority[1:]
-    wins[:-1] &= beats_next
-    wins[1:] &= ~beats_next
+    wins[:-1] &= beats_next | ~touches_next
+    wins[1:] &= ~(beats_next & touches_next)
 
-    places = np.flatnonzero(wins)
-    slots = slots.take(places)
-    worthwhile = np.bincount(slots, minlength=len(holders)) >= _MIN_USES
+    places, slots = places.compress(wins), slots.compress(wins)
+    worthwhile = np.bincount(slots, minlength=len(pairs)) >= _MIN_USES
     used = worthwhile.take(slots)
     numbers = (np.cumsum(worthwhile, dtype=np.int32) - 1).take(slots.compress(used))
-    return holders[worthwhile].view(np.uint32).reshape(-1, 2), places.compress(used), numbers
+    return pairs[worthwhile].view(np.uint32).reshape(-1, 2), places.compress(used), numbers
 
 
 def _pack(values: np.ndarray, bits: int) -> bytes:

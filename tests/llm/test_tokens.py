@@ -79,6 +79,21 @@ def test_repetition_becomes_rules():
     assert len(compress(np.ones(100_000, int)).rules) < 20
 
 
+def test_a_repeated_passage_is_folded_however_small_its_share():
+    once, passage = np.arange(1000, 100_000), np.arange(500)
+    ids = np.concatenate([np.r_[part, passage] for part in np.split(once, 3)])
+    grammar = compress(ids)
+    assert len(grammar.sequence) == len(once) + 3
+    assert grammar.expand().tolist() == ids.tolist()
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 2), min_size=30, max_size=300))
+def test_no_pair_is_left_with_three_uses(ids):
+    text = "".join(map(chr, compress(np.array(ids)).sequence))
+    assert all(text.count(text[at : at + 2]) < 3 for at in range(len(text) - 1))
+
+
 def test_token_files_hold_the_stream_in_id_order(spark, odd, word_bpe, tmp_path, fixed_partitions):
     path, library = f"{tmp_path}/[tokens]", Tokenizer.from_file(word_bpe)
     write_tokens(odd.repartition(3), path, word_bpe, end_id=1, shard_bytes=100)
