@@ -15,16 +15,16 @@ from math import ceil, inf, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from strata.llm.batches import Columns, map_batches, text_slices
 from strata.llm.texts import Texts, scramble
 from strata.session import shuffle_width
-from strata.storage.scratch import Workspace
+from strata.storage.scratch import Workspace, workspace
 
 LONG_TEXT = 128
+SKETCH_WORDS = 8
 
 _TINY_TEXT = 14
 _LONG_RUN = 8
@@ -38,7 +38,6 @@ _ENTRIES_PER_TASK = 2_000_000
 _GRADE_BITS, _NODE_BITS = 11, 16
 _GRADES_PER_DOUBLING = 64
 
-_SKETCH_WORDS = 8
 _MIN_AGREEING = 16
 
 
@@ -50,30 +49,28 @@ def shared_buckets(texts: DataFrame, min_similarity: float, space: Workspace) ->
     """
     entries = texts.count() * _BANDS_AT_ONCE
     tasks = max(shuffle_width(texts.sparkSession), ceil(entries / _ENTRIES_PER_TASK))
-    turns = []
-    for first in range(0, _BANDS, _BANDS_AT_ONCE):
-        dealt = _deal(texts, range(first, first + _BANDS_AT_ONCE), min_similarity, tasks)
-        turns.append(space.materialize(_gather(dealt, min_similarity)))
-    return space.materialize(reduce(DataFrame.union, turns).distinct())
+    with workspace(texts.sparkSession) as passing:
+        turns = []
+        for first in range(0, _BANDS, _BANDS_AT_ONCE):
+            dealt = _deal(texts, range(first, first + _BANDS_AT_ONCE), min_similarity, tasks)
+            turns.append(passing.materialize(_gather(dealt, min_similarity)))
+        return space.materialize(reduce(DataFrame.union, turns).distinct())
 
 
-def sketches(texts: Texts) -> pa.Array:
-    """Per text, four bits each of 128 MinHash values that no band uses."""
-    values = _min_hashes(texts, _LONG_RUN, range(-16 * _SKETCH_WORDS, 0))
+def sketches(texts: Texts) -> np.ndarray:
+    """Per text a row of words, with four bits each of 128 MinHash values that no band uses."""
+    values = _min_hashes(texts, _LONG_RUN, range(-16 * SKETCH_WORDS, 0))
     nibbles = (values >> 1 & 15).astype(np.uint8)
-    words = (nibbles[::2] << 4 | nibbles[1::2]).T.ravel().view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(0, len(words) + 1, _SKETCH_WORDS), words)
+    return (nibbles[::2] << 4 | nibbles[1::2]).T.ravel().view(np.uint64).reshape(-1, SKETCH_WORDS)
 
 
-def sketches_agree(a: Column, b: Column) -> Column:
+def sketches_agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether two texts seem to share a fifteenth of their runs; below that, bands meet by luck."""
-    differing = F.lit(0)
-    for word in range(_SKETCH_WORDS):
-        bits = a[word].bitwiseXOR(b[word])
-        for shift in 1, 2:
-            bits = bits.bitwiseOR(F.shiftright(bits, shift))
-        differing += F.bit_count(bits.bitwiseAND(0x1111111111111111))
-    return 16 * _SKETCH_WORDS - differing >= _MIN_AGREEING
+    bits = a ^ b
+    for shift in 1, 2:
+        bits |= bits >> shift
+    differing = np.bitwise_count(bits & 0x1111111111111111).sum(axis=1)
+    return 16 * SKETCH_WORDS - differing >= _MIN_AGREEING
 
 
 def _min_hashes(texts: Texts, run_bytes: int, seeds: range) -> np.ndarray:

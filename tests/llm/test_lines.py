@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,9 @@ from hypothesis import strategies as st
 
 from strata.llm.edits import are_similar, edit_distance
 from strata.llm.lines import LineMatching, drop_repeated_lines, find_repeated_lines, normal_forms
-from tests.compare import rows
+from strata.llm.screening import crossing_tiles, leader_tiles, outlines_of, screened
+from strata.session import local_frame
+from tests.compare import rows, values
 from tests.llm.corpus import batch, documents, groups_of, id_and_text, prose
 
 
@@ -108,3 +111,37 @@ def test_short_lines_can_be_spared_and_no_lines_are_no_trouble(spark, nothing):
     spared = find_repeated_lines(docs, LineMatching(min_bytes=4))
     assert rows(spared) == [(0, 2, [], "Yes.\nYes."), (1, 0, [], None)]
     assert drop_repeated_lines(nothing).isEmpty()
+
+
+def test_a_bucket_is_shuffled_by_its_members_and_not_by_its_pairs(spark):
+    members = spark.range(500).selectExpr("7L bucket", "id AS `group`", "id node")
+    assert crossing_tiles(members).count() == 500
+
+
+def test_tiles_of_a_large_bucket_are_small_and_lose_no_pair(spark):
+    group = "if(id < 40, 0, id % 7 + 1) AS `group`"
+    members = spark.range(60).selectExpr("7L bucket", "0L leader", group, "id node", "'ab' text")
+    outlines = outlines_of(members.select("node", "text"), 0.8)
+    across = [(a, b) for a, b in combinations(range(60), 2) if b >= 40 and (a < 40 or (b - a) % 7)]
+    for tiles, pairs in (
+        (crossing_tiles(members, side=8), across),
+        (leader_tiles(members.where("node > 0"), side=8), [(0, b) for b in range(1, 60)]),
+    ):
+        assert max(values(tiles.groupBy("tile").count(), "count")) < 30
+        assert rows(screened(tiles, outlines, 0.8, tasks=2).distinct()) == pairs
+
+
+def test_screening_keeps_all_similar_short_lines_and_few_others(spark):
+    # The lines and their typos are made up for the test.
+    draw, lines = random.Random(2), []
+    for length in range(1, 103, 2):
+        line, extra = "".join(draw.choices("abcdeéfghiñoprstü語", k=length)), "x" * (length // 4)
+        typos = "".join("y" if at % 5 == 4 else letter for at, letter in enumerate(line))
+        lines += [line, extra + line, line + extra, typos]
+    texts = local_frame(spark, enumerate(lines), "node bigint, text string")
+    tiles = texts.selectExpr("0L tile", "node AS `group`", "node")
+    likely = set(rows(screened(tiles, outlines_of(texts, 0.8), 0.8, tasks=2)))
+    pairs = combinations(range(len(lines)), 2)
+    links = {(a, b) for a, b in pairs if similarity(lines[a], lines[b]) >= 0.8}
+    assert links <= likely
+    assert len(likely) < 2 * len(links)
