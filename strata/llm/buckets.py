@@ -3,13 +3,13 @@
 A pair is looked for in the way that suits the length of its longer text. Up to 14 characters, two
 similar texts are sure to meet under a subsequence that they share. Longer ones meet if they agree
 on any of 128 bands of MinHash values of their byte runs. That is a matter of chance: with a share
-J of their runs in common and r values to a band, they miss each other with (1 - J**r)**128. For
-r = 3 that is 1% at J = 1/3, which a quarter of the words replaced leaves, and 4e-8 at J = 1/2.
+J of their runs in common and r values to a band, they miss each other with about (1 - J**r)**128.
+For r = 3 that is 1% at J = 1/3, which a quarter of the words replaced leaves, and 4e-8 at J = 1/2.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, count
 from math import ceil, inf, log2
 
 import numpy as np
@@ -24,7 +24,7 @@ from strata.session import shuffle_width
 from strata.storage.scratch import Workspace, workspace
 
 LONG_TEXT = 128
-SKETCH_WORDS = 8
+SKETCH_WORDS = 16
 
 _TINY_TEXT = 14
 _LONG_RUN = 8
@@ -38,7 +38,9 @@ _ENTRIES_PER_TASK = 2_000_000
 _GRADE_BITS, _NODE_BITS = 11, 16
 _GRADES_PER_DOUBLING = 64
 
-_MIN_AGREEING = 16
+# A fifteenth of the 128 values of a sketch, and those of the rest that agree by chance.
+_MIN_AGREEING = 9
+_NO_HASH = np.uint32(0xFFFFFFFF)
 
 
 def shared_buckets(texts: DataFrame, min_similarity: float, space: Workspace) -> DataFrame:
@@ -58,24 +60,27 @@ def shared_buckets(texts: DataFrame, min_similarity: float, space: Workspace) ->
 
 
 def sketches(texts: Texts) -> np.ndarray:
-    """Per text a row of words, with four bits each of 128 MinHash values that no band uses."""
-    values = _min_hashes(texts, _LONG_RUN, range(-16 * SKETCH_WORDS, 0))
-    nibbles = (values >> 1 & 15).astype(np.uint8)
-    return (nibbles[::2] << 4 | nibbles[1::2]).T.ravel().view(np.uint64).reshape(-1, SKETCH_WORDS)
+    """Per text a row of words, with one byte each of 128 MinHash values that no band uses."""
+    values = _binned_min_hashes(texts, _LONG_RUN, range(-8 * SKETCH_WORDS, 0))
+    return (values >> 8).astype(np.uint8).T.ravel().view(np.uint64).reshape(-1, SKETCH_WORDS)
 
 
 def sketches_agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether two texts seem to share a fifteenth of their runs; below that, bands meet by luck."""
     bits = a ^ b
-    for shift in 1, 2:
+    for shift in 1, 2, 4:
         bits |= bits >> shift
-    differing = np.bitwise_count(bits & 0x1111111111111111).sum(axis=1)
-    return 16 * SKETCH_WORDS - differing >= _MIN_AGREEING
+    differing = np.bitwise_count(bits & 0x0101010101010101).sum(axis=1)
+    return 8 * SKETCH_WORDS - differing >= _MIN_AGREEING
+
+
+def _odd_hashes(numbers: np.ndarray) -> np.ndarray:
+    return (scramble(numbers) >> 32).astype(np.uint32) | 1
 
 
 def _min_hashes(texts: Texts, run_bytes: int, seeds: range) -> np.ndarray:
     """Per seed and text, the smallest hash of its runs."""
-    runs = (scramble(texts.grams(run_bytes)) >> 32).astype(np.uint32) | 1
+    runs = _odd_hashes(texts.grams(run_bytes))
     factors = scramble(np.array(seeds, np.int64).view(np.uint64)).astype(np.uint32) | 1
     values, hashes = np.empty((len(seeds), len(texts)), np.uint32), np.empty_like(runs)
     for factor, smallest in zip(factors, values):
@@ -83,11 +88,32 @@ def _min_hashes(texts: Texts, run_bytes: int, seeds: range) -> np.ndarray:
     return values
 
 
+def _binned_min_hashes(texts: Texts, run_bytes: int, seeds: range) -> np.ndarray:
+    """Values that agree as often as ``_min_hashes``, without hashing a long text once per seed.
+
+    One hash deals the runs into a bin per seed, and each bin keeps its smallest. Further hashes
+    fill the bins that stayed empty (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching").
+    """
+    runs, sizes, bins = _odd_hashes(texts.grams(run_bytes)), texts.sizes, len(seeds)
+    values, unfilled = np.full((len(texts), bins), _NO_HASH), np.arange(len(texts))
+    factors = (xxh3_64_intdigest(b"%d" % seeds.start, attempt) >> 32 | 1 for attempt in count())
+    while len(unfilled):
+        hashes, known = runs * np.uint32(next(factors)), values[unfilled]
+        slots = np.repeat(np.arange(0, known.size, bins), sizes)
+        slots += (hashes >> 16) * bins >> 16
+        smallest = np.full(known.size, _NO_HASH)
+        np.minimum.at(smallest, slots, hashes)
+        values[unfilled] = known = np.where(known == _NO_HASH, smallest.reshape(-1, bins), known)
+        lacking = known.max(axis=1) == _NO_HASH
+        unfilled, runs, sizes = unfilled[lacking], runs[np.repeat(lacking, sizes)], sizes[lacking]
+    return values.T
+
+
 def _subsequences(text: str, min_similarity: float) -> set[str]:
     """What ``text`` can have in common with a similar one, if it or the other is the longer."""
     lengths = range(len(text), _TINY_TEXT + 1)
     unedited = {length - int((1 - min_similarity) * length + 1e-9) for length in lengths}
-    return {"".join(letters) for count in unedited for letters in combinations(text, count)}
+    return {"".join(letters) for size in unedited for letters in combinations(text, size)}
 
 
 def _keys(
@@ -102,7 +128,8 @@ def _keys(
         places = np.flatnonzero((lengths > above * min_similarity) & (lengths <= up_to))
         if len(places):
             seeds = range(bands.start * per_band, bands.stop * per_band)
-            values = _min_hashes(Texts.of(texts.take(places)), run_bytes, seeds)
+            min_hashes = _min_hashes if up_to <= LONG_TEXT else _binned_min_hashes
+            values = min_hashes(Texts.of(texts.take(places)), run_bytes, seeds)
             keys = np.array(bands, np.uint64)[:, None] << 32
             for part in np.split(values, per_band):
                 keys = scramble(keys + part)
@@ -137,6 +164,14 @@ def _deal(texts: DataFrame, bands: range, min_similarity: float, tasks: int) ->
     return map_batches(texts.select("node", "text"), pack, schema).repartition(tasks, "lot")
 
 
+def _not_alone(entries: np.ndarray) -> np.ndarray:
+    """The places of the few entries whose upper half recurs, by a sort that needs no index."""
+    ordered = entries >> 32 << 32 | np.arange(len(entries), dtype=np.uint64)
+    ordered.sort()
+    repeats = np.r_[False, (ordered[1:] ^ ordered[:-1]) >> 32 == 0, False]
+    return ordered[repeats[:-1] | repeats[1:]].astype(np.uint32)
+
+
 def _gather(dealt: DataFrame, min_similarity: float) -> DataFrame:
     """The entries of a key as buckets, divided wherever no similar pair can span a gap in length.
 
@@ -151,7 +186,8 @@ def _gather(dealt: DataFrame, min_similarity: float) -> DataFrame:
         entries = np.concatenate([packs.data.view(np.uint64) for packs, _ in share])
         bases = np.concatenate([np.repeat(base, packs.sizes // 8) for packs, base in share])
         del share
-        order = np.argsort(entries)
+        order = _not_alone(entries)
+        order = order[np.argsort(entries[order])]
         graded = entries[order] >> _NODE_BITS
         follows = (np.diff(graded >> _GRADE_BITS) == 0) & (np.diff(graded) <= widest_gap)
         follows = np.r_[False, follows, False]

@@ -1,29 +1,63 @@
 """Edit similarity that, unlike Spark's ``levenshtein``, is quick for long near copies."""
 
+from collections.abc import Iterator
+from itertools import starmap
 from os.path import commonprefix
 
-_ANCHOR_LENGTH = 24
-_ANCHOR_EVERY = 256
+# The length of the passages that are looked up in the other text, and the step between them.
+_FINE_ANCHORS, _COARSE_ANCHORS = (8, 8), (24, 256)
+_FINE_UP_TO = 4096
+_LEAST_REACH = 32
 
 
 def are_similar(a: str, b: str, min_similarity: float) -> bool:
-    """Whether 1 - edit distance / length of the longer string reaches ``min_similarity``."""
-    allowed = (1 - min_similarity) * max(len(a), len(b)) + 1e-9
+    """Whether 1 - edit distance / length of the longer string reaches ``min_similarity``.
+
+    Cheap bounds of the distance settle most pairs; the others are computed in full.
+    """
+    longer = max(len(a), len(b))
+    allowed = (1 - min_similarity) * longer + 1e-9
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _anchored_distance(a, b) <= allowed or edit_distance(a, b) <= allowed
+    is_short = longer <= _FINE_UP_TO
+    gaps = list(_gaps(a, b, *(_FINE_ANCHORS if is_short else _COARSE_ANCHORS)))
+    if sum(max(map(len, gap)) for gap in gaps) <= allowed:
+        return True
+    if is_short and longer - _common_letters(a, b) > allowed:
+        return False
+    return sum(starmap(edit_distance, gaps)) <= allowed or edit_distance(a, b) <= allowed
+
 
+def _gaps(a: str, b: str, length: int, step: int) -> Iterator[tuple[str, str]]:
+    """The pieces that differ, between passages that both share. Editing them turns a into b."""
+    done_a = done_b = 0
+    for at in range(0, len(a) - length + 1, step):
+        anchor, found = a[at : at + length], done_b + at - done_a
+        if not b.startswith(anchor, found):
+            found = b.find(anchor, done_b, found + at - done_a + length + _LEAST_REACH)
+        if found >= 0:
+            if a[done_a:at] != b[done_b:found]:
+                yield a[done_a:at], b[done_b:found]
+            done_a, done_b = at + length, found + length
+    yield a[done_a:], b[done_b:]
 
-def _anchored_distance(a: str, b: str) -> int:
-    """An upper bound: the cost of editing piece by piece, between passages that both share."""
-    total = done_a = done_b = 0
-    for at in range(_ANCHOR_EVERY, len(a) - _ANCHOR_LENGTH, _ANCHOR_EVERY):
-        anchor, expected = a[at : at + _ANCHOR_LENGTH], done_b + at - done_a
-        earliest = expected if b.startswith(anchor, expected) else done_b
-        if (found := b.find(anchor, earliest, expected + at - done_a)) >= 0:
-            total += edit_distance(a[done_a:at], b[done_b:found])
-            done_a, done_b = at, found
-    return total + edit_distance(a[done_a:], b[done_b:])
+
+def _places(text: str) -> dict[str, int]:
+    """Per letter, a number whose bits tell where it stands."""
+    places: dict[str, int] = {}
+    for at, letter in enumerate(text):
+        places[letter] = places.get(letter, 0) | 1 << at
+    return places
+
+
+def _common_letters(a: str, b: str) -> int:
+    """The length of a longest common subsequence. Every other letter takes an edit."""
+    places = _places(a)
+    unmatched = column = (1 << len(a)) - 1
+    for letter in b:
+        matches = unmatched & places.get(letter, 0)
+        unmatched = (unmatched + matches) | (unmatched ^ matches)
+    return len(a) - (unmatched & column).bit_count()
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -31,9 +65,7 @@ def edit_distance(a: str, b: str) -> int:
     for _ in range(2):
         shared = len(commonprefix([a, b]))
         a, b = a[shared:][::-1], b[shared:][::-1]
-    places: dict[str, int] = {}
-    for at, letter in enumerate(a):
-        places[letter] = places.get(letter, 0) | 1 << at
+    places = _places(a)
     rises = column = (1 << len(a)) - 1
     falls = 0
     for letter in b:

@@ -9,10 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from strata.llm.buckets import shared_buckets
 from strata.llm.edits import are_similar, edit_distance
 from strata.llm.lines import LineMatching, drop_repeated_lines, find_repeated_lines, normal_forms
 from strata.llm.screening import crossing_tiles, leader_tiles, outlines_of, screened
 from strata.session import local_frame
+from strata.storage.scratch import workspace
 from tests.compare import rows, values
 from tests.llm.corpus import batch, documents, groups_of, id_and_text, prose
 
@@ -145,3 +147,30 @@ def test_screening_keeps_all_similar_short_lines_and_few_others(spark):
     links = {(a, b) for a, b in pairs if similarity(lines[a], lines[b]) >= 0.8}
     assert links <= likely
     assert len(likely) < 2 * len(links)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(*[st.text("abé", max_size=size) for size in (40, 9, 9)]), min_size=1))
+def test_the_bounds_never_change_a_verdict(pieces):
+    a, b = ("x" + "".join(piece[0] + piece[side] for piece in pieces) for side in (1, 2))
+    assert are_similar(a, b, similarity(a, b))
+    assert not are_similar(a, b, similarity(a, b) + 1e-6)
+
+
+def test_clear_cases_need_no_full_edit_distance(monkeypatch):
+    monkeypatch.delattr("strata.llm.edits.edit_distance")
+    line = prose(1, 80)
+    assert are_similar(line, f"new {line[:200]} word {line[205:]}", 0.8)
+    assert not are_similar(line, prose(2, 160)[: len(line)], 0.8)
+
+
+def test_long_lines_that_differ_in_a_fifth_still_share_a_bucket(spark):
+    # The lines and their blotted passages are made up for the test.
+    draw, lines = random.Random(3), []
+    for length in [160, 400, 2000] * 100:
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+        lines += [line, "".join(c.upper() if at % 40 < 8 else c for at, c in enumerate(line))]
+    texts = local_frame(spark, enumerate([*lines, "a" * 5000]), "node bigint, text string")
+    with workspace(spark) as space:
+        met = rows(shared_buckets(texts, 0.8, space).select("leader", "node").distinct())
+    assert met == [(node, node + 1) for node in range(0, 600, 2)]
