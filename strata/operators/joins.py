@@ -19,7 +19,8 @@ _FACT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 _HOT_PARTITION_SHARE = 0.25
 
 # The bitmap of ``sift`` has this many 64-bit words, and no more rows than that are broadcast.
-_SIEVE_WORDS = 1 << 17
+# The fine one is for wide rows, where every false match is costly.
+_SIEVE_WORDS, _FINE_SIEVE_WORDS = 1 << 17, 1 << 20
 
 # Periods are filed in buckets of 2**12 s (about an hour), 2**18 s (three days) and so on.
 _BUCKET_BITS = (12, 18, 24, 30, 36)
@@ -50,7 +51,9 @@ def lookup(
     return salted_join(fact, dimension, on, hot, how)
 
 
-def sift(df: DataFrame, wanted: DataFrame, *on: str, how: str = "left_semi") -> DataFrame:
+def sift(
+    df: DataFrame, wanted: DataFrame, *on: str, how: str = "left_semi", fine: bool = False
+) -> DataFrame:
     """Drop, without a shuffle, most rows that a join with ``wanted`` would find no match for.
 
     The wanted keys are hashed into a bitmap of fixed size, which is broadcast. The more they are,
@@ -61,7 +64,7 @@ def sift(df: DataFrame, wanted: DataFrame, *on: str, how: str = "left_semi") ->
     types = df.schema.toNullable()
     keys = [F.col(name).try_cast(types[name].dataType) for name in on]
     hashed = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_FINE_SIEVE_WORDS if fine else _SIEVE_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
@@ -73,7 +76,9 @@ def narrowed(df: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     return df if fits_broadcast(wanted) else sift(df, wanted, *on)
 
 
-def hot_keys(df: DataFrame, on: str | Sequence[str], sample: float = 0.01) -> DataFrame:
+def hot_keys(
+    df: DataFrame, on: str | Sequence[str], sample: float = 0.01, tasks: int | None = None
+) -> DataFrame:
     """The keys, null included, that would overload a task, each with the ``_salts`` it needs.
 
     Shares add up to 1, so there are at most four such keys per shuffle partition, whatever the
@@ -82,7 +87,8 @@ def hot_keys(df: DataFrame, on: str | Sequence[str], sample: float = 0.01) -> Da
     """
     counts = df.select(*_names(on)).sample(fraction=sample, seed=0).groupBy(*_names(on)).count()
     total = counts.agg(F.sum("count")).scalar()
-    load = F.col("count") / total * (shuffle_width(df.sparkSession) / _HOT_PARTITION_SHARE)
+    tasks = tasks or shuffle_width(df.sparkSession)
+    load = F.col("count") / total * (tasks / _HOT_PARTITION_SHARE)
     hot = counts.select(*_names(on), F.ceil(load).cast("int").alias("_salts")).where("_salts > 1")
     return local_frame(df.sparkSession, hot.collect(), hot.schema)
 
@@ -111,7 +117,39 @@ def salted_join(
     """Shuffle join that splits the fact rows of each ``hot`` key and repeats its dimension rows."""
     if how not in _FACT_DRIVEN:
         raise ValueError(f"a salted join must be one of {_FACT_DRIVEN}, not {how!r}")
-    keys = _names(on)
+    split, repeated = _salted_sides(fact, dimension, _names(on), hot)
+    return split.join(repeated, [*_names(on), "_salt"], how).drop("_salt")
+
+
+def grouped_lookup(
+    fact: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    group: Column,
+    groups: int,
+    tasks: int,
+    skew_from: DataFrame,
+) -> DataFrame:
+    """A salted left join whose shuffle also keeps ``groups`` apart, each in ``tasks`` of its own.
+
+    The number ``group`` counts modulo ``groups``. The dimension is shuffled once for each group.
+    """
+
+    def dealt(side: DataFrame, number: Column) -> DataFrame:
+        place = F.pmod(F.hash(F.col(key).cast("string")) + F.col("_salt").cast("bigint"), tasks)
+        task = F.pmod(F.coalesce(number, F.lit(0)), groups) * tasks + place
+        return side.withColumn("_task", task.cast("int")).repartitionById(groups * tasks, "_task")
+
+    split, repeated = _salted_sides(fact, dimension, [key], hot_keys(skew_from, key, tasks=tasks))
+    repeated = repeated.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    on = ["_task", key, "_salt"]
+    joined = dealt(split, group).join(dealt(repeated, F.col("_group")).drop("_group"), on, "left")
+    return joined.drop("_task", "_salt")
+
+
+def _salted_sides(
+    fact: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     marks = hot.withColumnsRenamed({key: f"_hot_{key}" for key in keys})
     is_hot = all_of(F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys)
 
@@ -122,7 +160,7 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     split = salted(fact, row_salt(fact, salts))
     repeated = salted(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return split, repeated
 
 
 def period_join(events: DataFrame, periods: DataFrame, at: str, start: str, end: str) -> DataFrame:

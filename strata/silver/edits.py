@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from strata.model import CUSTOMERS, SALES
 from strata.operators.changes import missing_from, union_labelled
 from strata.operators.dedup import latest_by_key
-from strata.operators.joins import lookup, narrowed
-from strata.plans.size import broadcast_if_small
+from strata.operators.joins import lookup, narrowed, sift
+from strata.plans.size import broadcast_if_small, estimated_bytes
 from strata.silver.sales import AS_LOADED, current
 from strata.storage.table import Table
 
 REQUESTED_IDS = (SALES.key, CUSTOMERS.key)
 
+# From this size on, it pays to look for repeated ids before whole rows are shuffled.
+_LARGE_LOAD_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class StoredEdits:
@@ -37,7 +40,8 @@ class StoredEdits:
 
     def latest(self, loads: DataFrame) -> DataFrame:
         """The version that counts of every sale that is among ``loads`` or has been corrected."""
-        return _latest(loads, self.corrections.read() if self.corrections.exists else None)
+        corrected = self.corrections.read() if self.corrections.exists else None
+        return _latest(loads, corrected, estimated_bytes(loads))
 
     def latest_of_arrived(self, arrived: DataFrame, bronze: DataFrame | None) -> DataFrame:
         """``latest`` for the sales that have just arrived, to be weighed against those in Silver.
@@ -58,7 +62,7 @@ class StoredEdits:
             deleted = lookup(same_sales(theirs), requesters, CUSTOMERS.key, "left_semi")
             loads = loads.unionByName(deleted)
         corrected = same_sales(self.corrections.read()) if self.corrections.exists else None
-        return _latest(loads, corrected)
+        return _latest(loads, corrected, estimated_bytes(arrived))
 
     def without_deleted(self, sales: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
         """The sales that no request names; see ``lookup`` for ``skew_from``."""
@@ -75,7 +79,18 @@ def _append_new(table: Table, rows: DataFrame) -> None:
     table.write(missing_from(rows, table.read()) if table.exists else rows, "append")
 
 
-def _latest(loads: DataFrame, corrections: DataFrame | None) -> DataFrame:
+def _latest(loads: DataFrame, corrections: DataFrame | None, size: int) -> DataFrame:
+    """In loads of a large ``size``, most sales that have a single version pass unshuffled."""
+    if size < _LARGE_LOAD_BYTES:
+        return _weighed(loads, corrections)
+    loads = loads.select(*AS_LOADED)
+    versions = loads if corrections is None else loads.unionByName(corrections)
+    repeated = versions.groupBy(SALES.key).count().where("count > 1")
+    single = sift(loads, repeated, SALES.key, how="left_anti", fine=True)
+    return single.unionByName(_weighed(sift(loads, repeated, SALES.key, fine=True), corrections))
+
+
+def _weighed(loads: DataFrame, corrections: DataFrame | None) -> DataFrame:
     if corrections is None:
         return current(SALES, loads, AS_LOADED)
     versions = union_labelled({0: loads.select(*AS_LOADED), 1: corrections}, "_corrected")

@@ -12,8 +12,8 @@ from strata.errors import require
 from strata.model import MONTH, SALES
 from strata.plans.metrics import Meter
 from strata.silver.edits import StoredEdits
-from strata.silver.sales import AS_LOADED, Labels, labels_of, refine
-from strata.storage.layout import sorted_by
+from strata.silver.sales import AS_LOADED, Labels, labels_of, refine_by_month
+from strata.storage.layout import Layout, sorted_by
 from strata.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -24,10 +24,10 @@ def edited_silver_rows(
     labels: Sequence[Labels],
     edits: StoredEdits,
     skew_from: DataFrame | None = None,
-) -> DataFrame:
-    """One Silver row per sale that is loaded or corrected, and not deleted."""
+) -> tuple[DataFrame, Layout]:
+    """One Silver row per sale that is loaded or corrected and not deleted, with their layout."""
     skew_from = loads if skew_from is None else skew_from
-    return refine(edits.without_deleted(edits.latest(loads), skew_from), labels, skew_from)
+    return refine_by_month(edits.without_deleted(edits.latest(loads), skew_from), labels, skew_from)
 
 
 def write_silver(
@@ -35,9 +35,11 @@ def write_silver(
 ) -> Table:
     """Replace Silver from Bronze and its stored edits, invalid and undated sales included."""
     read = Meter(bronze.sales.select(*AS_LOADED))
-    rows = edited_silver_rows(read.frame, labels_of(bronze), StoredEdits.of(silver), bronze.sales)
+    edits = StoredEdits.of(silver)
+    rows, spread = edited_silver_rows(read.frame, labels_of(bronze), edits, bronze.sales)
     written = Meter(rows, invalid=F.count_if(~F.col("is_valid")))
-    silver.write(written.frame, "replace", MONTH, layout=sorted_by(SALES.key), progress=progress)
+    layout = sorted_by(SALES.key, spread=spread)
+    silver.write(written.frame, "replace", MONTH, layout=layout, progress=progress)
     log.info(
         "silver %s: read %d rows, wrote %d sales, %d of them invalid",
         silver.path,

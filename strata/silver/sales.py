@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,12 @@ from strata.bronze.rows import BronzeRows
 from strata.functions.columns import any_of
 from strata.functions.money import line_cents, to_amount, to_cents
 from strata.functions.times import month_columns
-from strata.model import CUSTOMERS, NO_CATEGORY, NO_REGION, PRODUCTS, SALES, Entity
+from strata.model import CUSTOMERS, MONTH, NO_CATEGORY, NO_REGION, PRODUCTS, SALES, Entity
 from strata.operators.dedup import latest_by_key
-from strata.operators.joins import lookup
+from strata.operators.joins import grouped_lookup, lookup
+from strata.plans.size import estimated_bytes, fits_broadcast
+from strata.session import shuffle_width
+from strata.storage.layout import Layout, as_given, balanced, rows_per_partition
 from strata.storage.scratch import materialize
 
 SILVER_COLUMNS = (
@@ -43,6 +47,11 @@ RAW_CHANNEL = "_canal_as_loaded"
 AS_LOADED = (*SALES.columns, "ingestao_ts")
 PRICED = ("id_venda", "id_cliente", "id_produto", "quantidade", "valor_unit", "data_venda")
 
+# A task that joins labels and writes has this many sales, and a file for each of its months.
+_MIN_TASK_SALES, _MAX_TASK_SALES = 250_000, 1_000_000
+_MONTHS_PER_TASK = 4
+_STRAY_MONTH_SHARE = 0.01
+
 
 def current(
     entity: Entity, bronze: DataFrame, columns: Sequence[str] | None = None, **aggregates: Column
@@ -152,7 +161,38 @@ def refine(
     sales: DataFrame, labels: Sequence[Labels], skew_from: DataFrame | None = None
 ) -> DataFrame:
     """Each sale as it is stored in Silver: trimmed, enriched and flagged."""
-    enriched = with_derived(with_labels(sales.select(*AS_LOADED), labels, skew_from))
+    return _as_stored(with_labels(sales.select(*AS_LOADED), labels, skew_from))
+
+
+def refine_by_month(
+    sales: DataFrame, labels: Sequence[Labels], versions: DataFrame
+) -> tuple[DataFrame, Layout]:
+    """The rows of ``refine``, and the layout that they still need for a write by month.
+
+    A dimension that is too large to broadcast is joined by a shuffle that also deals the sales out
+    by month, so the much wider result needs none. That is not done where the copies of the
+    dimension would outnumber the sales. ``versions``, which the sales come from, sizes the tasks.
+    """
+    large = [dimension for dimension in labels if not fits_broadcast(dimension.rows)]
+    dated = versions.withColumns(month_columns())
+    sizes = rows_per_partition(dated, MONTH).values() if large else ()
+    if (n_sales := sum(sizes)) >= _MIN_TASK_SALES:
+        *earlier, largest = sorted(large, key=lambda dimension: estimated_bytes(dimension.rows))
+        stray = max(sizes) * _STRAY_MONTH_SHARE
+        groups = ceil(sum(size > stray for size in sizes) / _MONTHS_PER_TASK)
+        if (groups - 1) * largest.rows.count() <= n_sales:
+            parallel = min(shuffle_width(sales.sparkSession), n_sales / _MIN_TASK_SALES)
+            tasks = ceil(max(parallel, n_sales / _MAX_TASK_SALES) / groups)
+            month = 12 * F.year("data_venda") + F.month("data_venda")
+            rows = with_labels(sales.select(*AS_LOADED), earlier, versions)
+            rows = grouped_lookup(rows, largest.rows, largest.key, month, groups, tasks, versions)
+            small = [dimension for dimension in labels if dimension not in large]
+            return _as_stored(with_labels(rows.fillna(largest.defaults), small, versions)), as_given
+    return refine(sales, labels, versions), balanced
+
+
+def _as_stored(labelled: DataFrame) -> DataFrame:
+    enriched = with_derived(labelled)
     trimmed = enriched.withColumns({RAW_CHANNEL: F.col("canal"), "canal": F.trim("canal")})
     return trimmed.select(*SILVER_COLUMNS, RAW_CHANNEL)
 

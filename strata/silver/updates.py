@@ -50,8 +50,9 @@ def take_in(
     edits, plans = StoredEdits.of(silver), []
     if (sales := arrived.get(SALES.name)) is not None:
         if not silver.exists:
-            first = edited_silver_rows(sales, labels, edits)
-            return silver.write(first, "replace", MONTH, progress=progress).partitions
+            first, layout = edited_silver_rows(sales, labels, edits)
+            silver.write(first, "replace", MONTH, layout=layout, progress=progress)
+            return silver.partitions
         sales = refine(edits.latest_of_arrived(sales, bronze_sales), labels, skew_from=sales)
     with workspace(silver.spark) as work:
         for entity, dimension in zip((CUSTOMERS, PRODUCTS), labels, strict=True):

@@ -80,11 +80,11 @@ def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def sorted_by(*columns: str) -> Layout:
-    """``balanced``, with each file sorted, so that a search for a range skips most of its pages."""
+def sorted_by(*columns: str, spread: Layout = balanced) -> Layout:
+    """``spread``, with each file sorted, so that a search for a range skips most of its pages."""
 
     def arrange(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        return balanced(df, partition_by).sortWithinPartitions(*partition_by, *columns)
+        return spread(df, partition_by).sortWithinPartitions(*partition_by, *columns)
 
     return arrange
 

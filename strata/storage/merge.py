@@ -136,8 +136,8 @@ def apply_edits(
         if fits_broadcast(edit.side):
             passing, shuffled = edit.apply(passing), [edit.apply(rows) for rows in shuffled]
         else:
-            suspects = union_by_name([*shuffled, sift(passing, edit.side, edit.column)])
-            passing = sift(passing, edit.side, edit.column, how="left_anti")
+            suspects = union_by_name([*shuffled, sift(passing, edit.side, edit.column, fine=True)])
+            passing = sift(passing, edit.side, edit.column, how="left_anti", fine=True)
             shuffled = [edit.apply(suspects)]
 
     moving = [*shuffled, *added]
