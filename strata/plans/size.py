@@ -1,13 +1,20 @@
-"""Size checks that stand in front of every broadcast of data that can grow."""
+"""Size checks in front of every broadcast of data that can grow, and bounds for tasks."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import quoted
+from strata.session import shuffle_width, tuned
 
 _TRUSTED_MARGIN = 16
 _ALLOWED_EXPANSION = 16
 
+# Rows take about ten times their size in Parquet once they are sorted or hashed.
+_TASK_SCAN_BYTES = 32 << 20
+_TASK_ROWS = 1_000_000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's size estimate. It takes no credit for filters, and runs no job."""
@@ -41,3 +48,14 @@ def _measured_bytes(df: DataFrame) -> int:
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it fits; otherwise leave the join to shuffle."""
     return F.broadcast(df) if fits_broadcast(df) else df
+
+
+def small_tasks(spark: SparkSession, shuffled_rows: int = 0) -> AbstractContextManager[None]:
+    """For jobs whose tasks hold all of their rows: more data makes more tasks, not larger ones."""
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    settings = {}
+    if split > _TASK_SCAN_BYTES:
+        settings["spark.sql.files.maxPartitionBytes"] = str(_TASK_SCAN_BYTES)
+    if (tasks := shuffled_rows // _TASK_ROWS) > shuffle_width(spark):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(tasks)
+    return tuned(spark, settings)

@@ -1,4 +1,4 @@
-"""Profiles of columns and keys, each from a single scan."""
+"""Profiles of columns and keys."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from strata.functions.columns import all_of
 from strata.functions.sketches import distinct_estimate, distinct_sketch
+from strata.operators.changes import union_labelled
 from strata.operators.ranking import top_n_per_key
-from strata.session import local_frame
+from strata.plans.size import small_tasks
 from strata.storage.scratch import materialize
 
 
@@ -25,34 +25,40 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: rows, nulls, exact different values, and the range of values or text lengths."""
+    """Per column: rows, nulls, exact different values, and the range of values or text lengths.
 
-    def value(as_type: str, *types: type) -> Column:
-        matching = [name for name in columns if isinstance(df.schema[name].dataType, types)]
-        return F.coalesce(*[c.cast(as_type) for c in [*map(F.col, matching), F.lit(None)]])
+    Each column is scanned and counted by itself, so a task holds values of only one.
+    """
+    profiles = union_labelled({name: _profile_of(df, name) for name in columns}, "column_name")
+    with small_tasks(df.sparkSession, df.count()):
+        return materialize(profiles)
+
+
+def _profile_of(df: DataFrame, name: str) -> DataFrame:
+    value, stored = F.col("value"), df.schema[name].dataType
+
+    def value_as(as_type: str, *types: type) -> Column:
+        return (value if isinstance(stored, types) else F.lit(None)).cast(as_type)
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     ranges = {
-        "number": value("double", NumericType),
-        "time": value("timestamp_ntz", DateType, TimestampType, TimestampNTZType),
-        "length": F.length(value("string", StringType)),
+        "number": value_as("double", NumericType),
+        "time": value_as("timestamp_ntz", DateType, TimestampType, TimestampNTZType),
+        "length": F.length(value_as("string", StringType)),
     }
-    is_null = all_of(F.col(name).isNull() for name in columns)
-    found = (
-        value_counts(df, columns)
-        .groupBy("column_name")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum(F.when(is_null, F.col("n_rows"))).alias("n_null"),
-            F.count_if(~is_null).alias("n_distinct"),
-            *[
-                extreme(values).alias(f"{prefix}_{kind}")
-                for kind, values in ranges.items()
-                for prefix, extreme in (("min", F.min), ("max", F.max))
-            ],
-        )
+    counts = df.groupBy(F.col(name).alias("value")).count()
+    return counts.agg(
+        rows_where(F.lit(True)).alias("n_rows"),
+        rows_where(value.isNull()).alias("n_null"),
+        F.count(value).alias("n_distinct"),
+        *[
+            extreme(values).alias(f"{prefix}_{kind}")
+            for kind, values in ranges.items()
+            for prefix, extreme in (("min", F.min), ("max", F.max))
+        ],
     )
-    names = local_frame(df.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(found, "column_name", "left").fillna(0, ["n_rows", "n_null", "n_distinct"])
 
 
 def dominant_values(df: DataFrame, columns: Sequence[str], top: int = 10) -> DataFrame:

@@ -50,14 +50,18 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold settings that change no result, and then put back those that were different."""
-    before = {name: old for name in settings if (old := spark.conf.get(name)) != settings[name]}
+    present = {name: spark.conf.get(name, None) for name in settings}
+    before = {name: value for name, value in present.items() if value != settings[name]}
     try:
         for name in before:
             spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def local_frame(

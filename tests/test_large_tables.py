@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.bronze.rows import BronzeRows
+from strata.plans.size import small_tasks
+from strata.quality.profile import profile, value_counts
+from strata.session import shuffle_width
 from strata.silver.rebuild import write_silver
 from strata.silver.sales import labels_of, silver_rows
 from strata.silver.updates import merge_corrections
@@ -45,3 +48,20 @@ def test_a_large_rebuild_keeps_corrections(spark, bronze, table):
     stored = write_silver(bronze, table).read()
     assert stored.count() == N_SALES + 1
     assert values(stored.where(F.col("quantidade") == 1), "id_venda") == [1, N_SALES]
+
+
+def test_more_rows_make_more_tasks_only_for_a_while(spark):
+    def settings():
+        return shuffle_width(spark), spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    before = settings()
+    with small_tasks(spark, 500_000_000):
+        assert settings() == (500, str(32 << 20))
+    assert settings() == before
+
+
+def test_a_profile_holds_the_values_of_one_column_at_a_time(spark):
+    names = list("abcdef")
+    df = materialize(spark.range(200_000, numPartitions=1).select(*map(F.col("id").alias, names)))
+    together = cost_of(spark, value_counts(df, names).count).task_memory
+    assert cost_of(spark, lambda: profile(df, names).collect()).task_memory < together / 2
