@@ -20,7 +20,7 @@ from strata.model import CUSTOMERS, ENTITIES, MONTH, PRODUCTS, SALES, Entity
 from strata.session import run_together
 from strata.silver.edits import REQUESTED_IDS, StoredEdits
 from strata.silver.rebuild import edited_silver_rows
-from strata.silver.sales import RAW_CHANNEL, Labels, labels_of, refine, silver_rows
+from strata.silver.sales import RAW_CHANNEL, Labels, labels_of, refine_by_month, silver_rows
 from strata.storage.layout import Partition
 from strata.storage.merge import Step, apply_edits, delete, merge, plan_update, plan_upsert
 from strata.storage.scratch import workspace
@@ -53,14 +53,14 @@ def take_in(
             first, layout = edited_silver_rows(sales, labels, edits)
             silver.write(first, "replace", MONTH, layout=layout, progress=progress)
             return silver.partitions
-        sales = refine(edits.latest_of_arrived(sales, bronze_sales), labels, skew_from=sales)
+        sales, layout = refine_by_month(edits.latest_of_arrived(sales, bronze_sales), labels, sales)
     with workspace(silver.spark) as work:
         for entity, dimension in zip((CUSTOMERS, PRODUCTS), labels, strict=True):
             if entity.name in arrived:
                 values = dimension.of(arrived[entity.name])
                 plans.append(partial(plan_update, silver, work, values, entity.key))
         if sales is not None:
-            contest = SALES.key, _STORED_PRECEDENCE, _admission(edits)
+            contest = SALES.key, _STORED_PRECEDENCE, _admission(edits), layout
             plans.append(partial(plan_upsert, silver, work, sales, *contest))
         months = apply_edits(silver, run_together(silver.spark, plans), progress)
     log.info("silver %s: rewrote %d months", silver.path, len(months))

@@ -18,7 +18,7 @@ from strata.operators.joins import lookup, narrowed, sift
 from strata.plans.metrics import Meter
 from strata.plans.size import broadcast_if_small, fits_broadcast
 from strata.session import run_together
-from strata.storage.layout import Partition, as_given, balanced, is_fragmented
+from strata.storage.layout import Layout, Partition, as_given, balanced, is_fragmented
 from strata.storage.scratch import Workspace, workspace
 from strata.storage.table import Table, partition_at
 
@@ -29,13 +29,17 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Edit:
-    """``apply`` changes rows of ``files`` that match ``side`` in ``column``. ``added`` are new."""
+    """``apply`` changes rows of ``files`` that match ``side`` in ``column``.
+
+    ``added`` are new rows. If their ``layout`` is ``as_given``, they are not shuffled.
+    """
 
     files: set[str]
     side: DataFrame
     column: str
     apply: Step
     added: DataFrame | None = None
+    layout: Layout = balanced
 
 
 def plan_upsert(
@@ -45,12 +49,13 @@ def plan_upsert(
     key: str,
     order: Sequence[str] = (),
     admit: Step | None = None,
+    layout: Layout = balanced,
 ) -> Edit:
     """Replace or insert whole rows. The table and the ``updates`` each hold one row per ``key``.
 
     With ``order``, an update counts only if it is greater than the stored row in those columns,
     so batches may be replayed or come out of turn. An update that the filter ``admit`` drops
-    still displaces the stored row.
+    still displaces the stored row. ``layout`` is ``as_given`` for updates that come by partition.
     """
     stored = table.read()
     # Keys tend to grow with time, so their range lets Parquet skip most of the table by its
@@ -77,13 +82,19 @@ def plan_upsert(
     def without(keys: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.join(broadcast_if_small(keys), key, "left_anti")
 
-    if decided.get("outdated"):
+    if decided.get("outdated") and layout is as_given and not fits_broadcast(outdated):
+        suspects = without(outdated, sift(added, outdated, key, fine=True))
+        clear = sift(added, outdated, key, how="left_anti", fine=True)
+        added = clear.unionByName(balanced(suspects, table.partition_by))
+    elif decided.get("outdated"):
         added = without(outdated, added)
-    added = admit(added) if admit else added
+    if admit:
+        added, layout = admit(added), balanced
     is_filtered = admit or decided.get("outdated")
     adds_nothing = added.isEmpty() if is_filtered else not incoming.get()
     files = set(map(table.root.relative, decided.get("hit", [])))
-    return Edit(files, displaced, key, partial(without, displaced), None if adds_nothing else added)
+    added = None if adds_nothing else added
+    return Edit(files, displaced, key, partial(without, displaced), added, layout)
 
 
 def plan_update(table: Table, work: Workspace, values: DataFrame, column: str) -> Edit:
@@ -125,8 +136,8 @@ def apply_edits(
     that may match it, and these get files of their own, together with the added rows.
     """
     files = sorted({file for edit in edits for file in edit.files})
-    added = [edit.added for edit in edits if edit.added is not None]
-    if not files and not added:
+    adding = [edit for edit in edits if edit.added is not None]
+    if not files and not adding:
         table.note_progress(progress or {})
         return set()
 
@@ -140,7 +151,8 @@ def apply_edits(
             passing = sift(passing, edit.side, edit.column, how="left_anti", fine=True)
             shuffled = [edit.apply(suspects)]
 
-    moving = [*shuffled, *added]
+    moving = [*shuffled, *(edit.added for edit in adding if edit.layout is not as_given)]
+    passing = union_by_name([passing, *(edit.added for edit in adding if edit.layout is as_given)])
     if is_fragmented(stored, len({partition_at(file, partition_by) for file in files})):
         rows = balanced(union_by_name([passing, *moving]), partition_by)
     elif moving:

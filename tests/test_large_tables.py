@@ -9,7 +9,7 @@ from strata.quality.profile import profile, value_counts
 from strata.session import shuffle_width
 from strata.silver.rebuild import write_silver
 from strata.silver.sales import labels_of, silver_rows
-from strata.silver.updates import merge_corrections
+from strata.silver.updates import merge_corrections, take_in
 from strata.storage.scratch import materialize
 from tests.builders import JUNE, bronze_frame, bronze_rows, customer, sale
 from tests.compare import assert_same, values
@@ -65,3 +65,13 @@ def test_a_profile_holds_the_values_of_one_column_at_a_time(spark):
     df = materialize(spark.range(200_000, numPartitions=1).select(*map(F.col("id").alias, names)))
     together = cost_of(spark, value_counts(df, names).count).task_memory
     assert cost_of(spark, lambda: profile(df, names).collect()).task_memory < together / 2
+
+
+def test_a_large_batch_is_not_shuffled_again_once_it_has_its_labels(spark, bronze, table):
+    def arrive(condition):
+        take_in(table, labels_of(bronze), {"vendas": bronze.sales.where(condition)})
+
+    arrive("id_venda < 300 AND data_venda IS NOT NULL")
+    # Whole rows go through the two label joins, and ids through three more shuffles.
+    assert cost_of(spark, lambda: arrive("true")).shuffled_rows < 6 * N_SALES
+    assert_same(table.read(), rebuilt(bronze))
