@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.money import line_cents, to_amount
 from strata.model import MONTH, SALES
 from strata.operators.changes import compare, union_labelled, upsert
-from strata.operators.joins import lookup
+from strata.operators.joins import lookup, sift
 from strata.plans.size import broadcast_if_small
 from strata.silver.sales import AS_LOADED, current, with_cents
 from strata.storage.history import read_version
@@ -51,12 +51,18 @@ def months_before_and_after(sales: Table, since: int) -> DataFrame:
 
 
 def relabelled_sales(silver: Table, since: int) -> DataFrame:
-    """The sales whose customer name or region differs from version ``since``, old beside new."""
+    """The sales whose customer name or region differs from version ``since``, old beside new.
+
+    Only customers who appear under several labels can have such sales, so only theirs are compared.
+    """
     changed = is_in_partitions(MONTH, silver.changed_partitions(since))
     columns = ["id_venda", "id_cliente", "cliente_nome", "cliente_regiao"]
     before, after = (
         read_version(silver, n).where(changed).select(*columns) for n in (since, silver.number)
     )
+    labels = before.union(after).drop("id_venda").distinct()
+    relabelled = labels.groupBy("id_cliente").count().where("count > 1")
+    before, after = (sift(rows, relabelled, "id_cliente", fine=True) for rows in (before, after))
     changes = compare(before, after, ["id_venda", "id_cliente"])
     return changes.where(F.col("change_type") == "changed").select(
         "id_venda",

@@ -16,7 +16,7 @@ from strata.functions.columns import any_of
 from strata.operators.changes import union_by_name
 from strata.operators.joins import lookup, narrowed, sift
 from strata.plans.metrics import Meter
-from strata.plans.size import broadcast_if_small, fits_broadcast
+from strata.plans.size import broadcast_if_small, fits_broadcast, small_tasks
 from strata.session import run_together
 from strata.storage.layout import Layout, Partition, as_given, balanced, is_fragmented
 from strata.storage.scratch import Workspace, workspace
@@ -159,7 +159,9 @@ def apply_edits(
         rows = passing.unionByName(balanced(union_by_name(moving), partition_by))
     else:
         rows = passing
-    table.replace_files("merge", files, rows.select(*stored.columns), as_given, progress)
+    # The writer sorts all rows of a task by their partition.
+    with small_tasks(table.spark):
+        table.replace_files("merge", files, rows.select(*stored.columns), as_given, progress)
     return set(map(tuple, table.last_write.partitions))
 
 

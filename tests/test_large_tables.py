@@ -1,12 +1,16 @@
 """The plans for large tables, tried on small ones: the same rows, with few of them shuffled."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.bronze.rows import BronzeRows
+from strata.model import CUSTOMERS
 from strata.plans.size import small_tasks
 from strata.quality.profile import profile, value_counts
 from strata.session import shuffle_width
+from strata.silver.history import relabelled_sales
 from strata.silver.rebuild import write_silver
 from strata.silver.sales import labels_of, silver_rows
 from strata.silver.updates import merge_corrections, take_in
@@ -75,3 +79,12 @@ def test_a_large_batch_is_not_shuffled_again_once_it_has_its_labels(spark, bronz
     # Whole rows go through the two label joins, and ids through three more shuffles.
     assert cost_of(spark, lambda: arrive("true")).shuffled_rows < 6 * N_SALES
     assert_same(table.read(), rebuilt(bronze))
+
+
+def test_only_the_sales_of_relabelled_customers_are_compared(spark, bronze, table):
+    moved = bronze_frame(spark, [customer(7, "Ana 7", "Norte", loaded=2)], CUSTOMERS)
+    labels = labels_of(replace(bronze, customers=bronze.customers.union(moved)))
+    take_in(write_silver(bronze, table), labels, {"clientes": moved})
+    assert cost_of(spark, relabelled_sales(table, since=0).collect).shuffled_rows < N_SALES / 2
+    theirs = [n for n in range(1, N_SALES, 2) if n % 101 == 7 and n % 97]
+    assert values(relabelled_sales(table, since=0), "id_venda") == theirs
