@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,11 +14,11 @@ from pyspark.sql.types import StructType
 from strata.errors import MissingInput, SchemaMismatch
 from strata.functions.columns import quoted
 from strata.functions.times import utc_now
-from strata.session import local_frame
+from strata.session import local_frame, run_together
 from strata.storage import catalog, swap
 from strata.storage.files import VISIBLE, Location, escape_glob
 from strata.storage.journal import Journal
-from strata.storage.layout import Layout, Partition, write_parquet
+from strata.storage.layout import Layout, Partition, as_given, write_parquet
 from strata.storage.scratch import scratch_folder
 
 MODES = ("append", "replace", "replace_partitions")
@@ -195,12 +196,22 @@ class Table:
         rows: DataFrame | None = None,
         layout: Layout | None = None,
         progress: Mapping[str, Any] | None = None,
+        by_folder: Mapping[str, DataFrame] | None = None,
     ) -> "Table":
-        """Take ``files`` out of the table, and put ``rows`` with the same columns in."""
+        """Take ``files`` out of the table, and put ``rows`` with the same columns in.
+
+        ``by_folder`` holds further rows by the folder of their partition, which spares their sort.
+        """
         schema, partition_by = self.schema if rows is None else rows.schema, self.partition_by
         with self._staging() as staged:
             if rows is not None:
                 write_parquet(rows, str(staged), partition_by, append=True, layout=layout)
+            write = partial(write_parquet, append=True, layout=as_given)
+            jobs = [
+                partial(write, own.drop(*partition_by), str(staged / folder))
+                for folder, own in (by_folder or {}).items()
+            ]
+            run_together(self.spark, jobs)
             return self._commit(operation, staged, files, progress, schema, partition_by)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> "Table":

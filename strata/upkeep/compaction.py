@@ -1,10 +1,12 @@
 """Merging the small files that repeated appends leave behind."""
 
 import logging
+from posixpath import dirname
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.storage.layout import Partition, fixed_files, partition_of
+from strata.storage.layout import MEBIBYTE, Partition, fixed_files, partition_of
 from strata.storage.table import Table
 from strata.upkeep.health import HEALTHY_FILE_BYTES
 
@@ -13,6 +15,10 @@ log = logging.getLogger(__name__)
 # A file is small if it has less than this part of the target size.
 _SMALL_SHARE = 0.75
 
+# The partitions with the most to merge get a job each, which neither shuffles nor sorts.
+_OWN_JOB_BYTES = 8 * MEBIBYTE
+_MAX_OWN_JOBS = 64
+
 
 def compact(table: Table, target_bytes: int = HEALTHY_FILE_BYTES) -> set[Partition]:
     """Merge the small files of each partition, and return the partitions that had some to merge.
@@ -25,12 +31,25 @@ def compact(table: Table, target_bytes: int = HEALTHY_FILE_BYTES) -> set[Partiti
         table.files()
         .where(F.col("length") < target_bytes * _SMALL_SHARE)
         .groupBy(partition_of(table.partition_by))
-        .agg(F.collect_list("file").alias("files"), F.sum("length"))
+        .agg(F.collect_list("file").alias("files"), F.sum("length").alias("size"))
         .where(F.size("files") > 1)
         .collect()
     )
-    wanted = {tuple(partition): max(1, size // target_bytes) for partition, _, size in fragmented}
+    merged, shared, wanted = {}, [], {}
+    for partition, files, size in sorted(fragmented, key=lambda found: -found.size):
+        count = max(1, size // target_bytes)
+        if size >= _OWN_JOB_BYTES and len(merged) < _MAX_OWN_JOBS:
+            merged[dirname(files[0])] = _in_tasks(table.read_files(files), count)
+        else:
+            shared += files
+            wanted[tuple(partition)] = count
     if small := [file for _, files, _ in fragmented for file in files]:
-        table.replace_files("compact", small, table.read_files(small), fixed_files(wanted))
-    log.info("%s: merged %d files in %d partitions", table.path, len(small), len(wanted))
-    return set(wanted)
+        rows = table.read_files(shared) if shared else None
+        table.replace_files("compact", small, rows, fixed_files(wanted), by_folder=merged)
+    log.info("%s: merged %d files in %d partitions", table.path, len(small), len(fragmented))
+    return {tuple(partition) for partition, _, _ in fragmented}
+
+
+def _in_tasks(scan: DataFrame, count: int) -> DataFrame:
+    """Join the tasks of a scan; only one with too few of them takes a shuffle."""
+    return scan.coalesce(count) if scan.rdd.getNumPartitions() >= count else scan.repartition(count)

@@ -22,6 +22,7 @@ from strata.upkeep.retention import apply_retention
 from strata.upkeep.scan_costs import month_revenue_costs
 from tests.builders import failing
 from tests.compare import by_path, on_disk, rows, values
+from tests.costs import cost_of
 
 TODAY = date(2026, 8, 4)
 
@@ -52,6 +53,17 @@ def test_compaction_splits_a_large_partition_by_the_target_size(fragmented):
     assert values(fragmented.files(), "part") == [None, None, None, 0]
 
 
+@pytest.mark.parametrize("part", [None, "a b/%c"])
+def test_a_partition_with_much_to_merge_is_not_shuffled(spark, table, monkeypatch, part):
+    monkeypatch.setattr("strata.upkeep.compaction._OWN_JOB_BYTES", 10_000)
+    label = F.when(F.col("id") % 500 == 0, "few").otherwise(F.lit(part))
+    df = spark.range(6000, numPartitions=6).withColumn("part", label)
+    table.write(df, "append", ["part"], layout=as_given)
+    assert cost_of(spark, lambda: compact(table)).shuffled_rows < 100
+    assert values(table.files(), "part") == [part, "few"]
+    assert rows(by_path(table)) == rows(df)
+
+
 def test_compaction_leaves_large_files_alone_and_counts_as_no_change(spark, table):
     (large,) = table.write(spark.range(50_000), "append").read().inputFiles()
     for _ in range(3):
