@@ -16,14 +16,21 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import Columns, map_batches, text_slices
 from strata.llm.buckets import LONG_TEXT, SKETCH_WORDS, sketches, sketches_agree
-from strata.llm.texts import Texts, bounds_of
+from strata.llm.letters import (
+    LETTER_CLASSES,
+    WORD_BITS,
+    allowed_edits,
+    letter_classes,
+    letter_places,
+)
+from strata.llm.texts import Texts, bounds_of, scramble
+from strata.operators.components import Forest
 
 TILE_SIDE = 1024
 
 _PAIRS_AT_ONCE = 1 << 15
 # As many letters as a number has bits are compared at either end of a short text.
-_END_LETTERS = 64
-_LETTER_CLASSES = 64
+_END_LETTERS = WORD_BITS
 
 
 def outlines_of(texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -81,16 +88,48 @@ def screened(tiles: DataFrame, outlines: DataFrame, min_similarity: float, tasks
     """The pairs ``a`` < ``b`` of the tiles, without most of those that met by accident."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in filter(len, _whole_tiles(batches)):
-            nodes = rows["node"].to_numpy()
-            for a, b in _likely_pairs(rows, min_similarity):
+        for rows in filter(len, whole_tiles(batches)):
+            nodes, screen = rows["node"].to_numpy(), Screen(rows, min_similarity)
+            for pairs in pairs_across(rows["tile"].to_numpy(), rows["group"].to_numpy()):
+                a, b = screen.likely(*pairs)
                 yield [np.minimum(nodes[a], nodes[b]), np.maximum(nodes[a], nodes[b])]
 
+    return map_batches(_dealt(tiles, outlines, tasks), work, "a bigint, b bigint")
+
+
+def circles_of(
+    tiles: DataFrame, outlines: DataFrame, min_similarity: float, tasks: int
+) -> DataFrame:
+    """The nodes of a tile that its ``screened`` pairs connect: a row per node, and none per pair.
+
+    Each ``node`` has its ``group``, its ``circle`` and the ``smallest`` node of that. A circle is
+    named after its members, so that it is the same whichever tile finds it.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in filter(len, whole_tiles(batches)):
+            nodes, groups = rows["node"].to_numpy(), rows["group"].to_numpy()
+            screen, forest = Screen(rows, min_similarity), Forest(len(rows))
+            for a, b in pairs_across(rows["tile"].to_numpy(), groups):
+                roots = forest.roots()
+                apart = np.flatnonzero(roots[a] != roots[b])
+                forest.link(*screen.likely(a[apart], b[apart]))
+            roots, names, smallest = forest.roots(), np.zeros_like(nodes), nodes.copy()
+            np.add.at(names, roots, scramble(nodes.view(np.uint64)).view(np.int64))
+            np.minimum.at(smallest, roots, nodes)
+            shared = np.bincount(roots)[roots] > 1
+            yield [column[shared] for column in (names[roots], smallest[roots], groups, nodes)]
+
+    schema = "circle bigint, smallest bigint, `group` bigint, node bigint"
+    return map_batches(_dealt(tiles, outlines, tasks), work, schema)
+
+
+def _dealt(tiles: DataFrame, outlines: DataFrame, tasks: int) -> DataFrame:
     dealt = tiles.join(outlines, "node").repartition(tasks, "tile")
-    return map_batches(dealt.sortWithinPartitions("tile", "group"), work, "a bigint, b bigint")
+    return dealt.sortWithinPartitions("tile", "group")
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sorted rows again, in batches that end where a tile does."""
     rest = []
     for batch in filter(len, batches):
@@ -102,7 +141,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rest
 
 
-def _pairs_across(tiles: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def pairs_across(tiles: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of all sorted rows that share a tile but not a group, some thousands at a time."""
     cells = np.cumsum(np.r_[False, (tiles[1:] != tiles[:-1]) | (groups[1:] != groups[:-1])])
     next_group = np.searchsorted(cells, cells, "right")
@@ -114,28 +153,32 @@ def _pairs_across(tiles: np.ndarray, groups: np.ndarray) -> Iterator[tuple[np.nd
         yield a, next_group[a] + np.arange(before[start], before[stop]) - before[a]
 
 
-def _likely_pairs(
-    rows: pa.RecordBatch, min_similarity: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    lengths, packs = rows["length"].to_numpy(), Texts.of(rows["sketch"])
-    words = np.zeros((len(rows), SKETCH_WORDS), np.uint64)
-    words[packs.sizes > 0] = packs.data.view(np.uint64).reshape(-1, SKETCH_WORDS)
-    ends = _ends(Texts.of(rows["text"]), np.where(lengths <= LONG_TEXT, lengths, 0))
-    for a, b in _pairs_across(rows["tile"].to_numpy(), rows["group"].to_numpy()):
-        longer = np.maximum(lengths[a], lengths[b])
-        allowed = ((1 - min_similarity) * longer + 1e-9).astype(np.int32)
-        near = np.abs(lengths[a] - lengths[b]) <= allowed
+class Screen:
+    """Tells from the outlines of a batch of rows which pairs of them may be similar."""
+
+    def __init__(self, rows: pa.RecordBatch, min_similarity: float):
+        self._min_similarity, self._lengths = min_similarity, rows["length"].to_numpy()
+        packs, is_short = Texts.of(rows["sketch"]), self._lengths <= LONG_TEXT
+        self._words = np.zeros((len(rows), SKETCH_WORDS), np.uint64)
+        self._words[packs.sizes > 0] = packs.data.view(np.uint64).reshape(-1, SKETCH_WORDS)
+        self._ends = _ends(Texts.of(rows["text"].filter(is_short)), self._lengths * is_short)
+
+    def likely(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        longer = np.maximum(self._lengths[a], self._lengths[b])
+        allowed = allowed_edits(longer, self._min_similarity)
+        near = np.abs(self._lengths[a] - self._lengths[b]) <= allowed
         long = np.flatnonzero(near & (longer > LONG_TEXT))
         short = np.flatnonzero(near & (longer <= LONG_TEXT))
-        for letters in ends:
-            short = short[_least_edits(letters, a[short], b[short]) <= allowed[short]]
-        likely = np.r_[short, long[sketches_agree(words[a[long]], words[b[long]])]]
-        yield a[likely], b[likely]
+        for letters in self._ends:
+            if len(short):
+                short = short[_least_edits(letters, a[short], b[short]) <= allowed[short]]
+        likely = np.r_[short, long[sketches_agree(self._words[a[long]], self._words[b[long]])]]
+        return a[likely], b[likely]
 
 
 def _ends(texts: Texts, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text the classes of its first letters and of its last ones, filled up with zeros."""
-    letters = texts.data[np.roll(texts.code_point_starts(), -1)] % _LETTER_CLASSES
+    letters = letter_classes(texts)
     windows = np.lib.stride_tricks.sliding_window_view(np.pad(letters, _END_LETTERS), _END_LETTERS)
     bounds, inside = bounds_of(lengths), np.arange(_END_LETTERS) < lengths[:, None]
     return windows[bounds[:-1] + _END_LETTERS] * inside, windows[bounds[1:]] * inside[:, ::-1]
@@ -147,11 +190,8 @@ def _least_edits(letters: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
     It is the number of letters outside a longest common subsequence, found with bits (Hyyrö, 2004).
     """
     used, which = np.unique(a, return_inverse=True)
-    places = np.zeros(len(used) * _LETTER_CLASSES, np.uint64)
-    starts = np.arange(len(used)) * _LETTER_CLASSES
-    for at, column in enumerate(letters[used].T):
-        places[starts + column] |= np.uint64(1 << at)
-    unmatched, starts = ~np.zeros(len(a), np.uint64), starts[which]
+    places = letter_places(letters[used])
+    unmatched, starts = ~np.zeros(len(a), np.uint64), which * LETTER_CLASSES
     for column in np.ascontiguousarray(letters[b].T):
         matches = unmatched & places.take(starts + column)
         unmatched = (unmatched + matches) | (unmatched ^ matches)

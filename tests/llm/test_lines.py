@@ -5,17 +5,29 @@ from collections import Counter
 from functools import cache
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strata.llm.buckets import shared_buckets
 from strata.llm.edits import are_similar, edit_distance
+from strata.llm.letters import Letters
 from strata.llm.lines import LineMatching, drop_repeated_lines, find_repeated_lines, normal_forms
-from strata.llm.screening import crossing_tiles, leader_tiles, outlines_of, screened
+from strata.llm.linking import home_tiles, linked, suspects_of
+from strata.llm.screening import (
+    Screen,
+    circles_of,
+    crossing_tiles,
+    leader_tiles,
+    outlines_of,
+    screened,
+)
 from strata.session import local_frame
-from strata.storage.scratch import workspace
+from strata.storage.scratch import materialize, workspace
 from tests.compare import rows, values
+from tests.costs import cost_of
 from tests.llm.corpus import batch, documents, groups_of, id_and_text, prose
 
 
@@ -174,3 +186,62 @@ def test_long_lines_that_differ_in_a_fifth_still_share_a_bucket(spark):
     with workspace(spark) as space:
         met = rows(shared_buckets(texts, 0.8, space).select("leader", "node").distinct())
     assert met == [(node, node + 1) for node in range(0, 600, 2)]
+
+
+def around_a_passage(count: int, flanks: range) -> list[str]:
+    # The passage and what stands around it are made up for the tests.
+    draw = random.Random(4)
+
+    def letters(length: int) -> str:
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=length))
+
+    passage = letters(150)
+    return [passage.join(map(letters, draw.choices(flanks, k=2))) for _ in range(count)]
+
+
+def test_the_pairs_of_lines_with_a_common_passage_are_not_shuffled(spark):
+    docs, found = documents(spark, around_a_passage(1500, range(35, 45))), []
+    cost = cost_of(spark, lambda: found.extend(find_repeated_lines(docs).collect()))
+    assert [row.removed for row in found] == [[]] * 1500
+    assert cost.shuffled_rows < 1500 * 1499 / 2
+
+
+@pytest.mark.parametrize("side", [16, 1024])
+def test_few_links_connect_what_all_similar_pairs_of_the_buckets_would(spark, side):
+    lines, nodes = around_a_passage(150, range(45)), range(150)
+    texts = local_frame(spark, enumerate(lines), "node bigint, text string")
+    buckets = "explode(array(node % 3, 3 + node div 50)) bucket"
+    members, outlines = texts.selectExpr(buckets, "node `group`", "node"), outlines_of(texts, 0.8)
+    circles = materialize(circles_of(crossing_tiles(members, side), outlines, 0.8, tasks=2))
+    suspects = materialize(suspects_of(circles, outlines, texts))
+    found = rows(linked(home_tiles(suspects, side), suspects, 0.8, tasks=2))
+
+    pairs = [(a, b) for a, b in combinations(nodes, 2) if a % 3 == b % 3 or a // 50 == b // 50]
+    links = [(a, b) for a, b in pairs if similarity(lines[a], lines[b]) >= 0.8]
+    assert groups_of(nodes, found) == groups_of(nodes, links)
+    assert 1 < len(set(groups_of(nodes, links).values())) < len(found) < len(links) / 2
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8, 0.95, 1])
+def test_many_pairs_at_a_time_are_judged_as_each_by_itself(monkeypatch, min_similarity):
+    # The lines and their edits are made up for the test.
+    monkeypatch.setattr("strata.llm.letters._MIN_PAIRS", 1)
+    draw, lines = random.Random(5), []
+    for length in [1, 5, 63, 64, 65, 128, 200, 450] * 60:
+        line = edited = "".join(draw.choices("abcé語", k=length))
+        for _ in range(draw.randrange(length // 8 + 2)):
+            at, size = draw.choice([0, draw.randrange(length), length]), draw.randint(1, 9)
+            added, removed = draw.choice([(size, 0), (0, size), (size, size)])
+            edited = edited[:at] + "d" * added + edited[at + removed :]
+        lines += [line, edited or "d"]
+    a = np.arange(0, len(lines), 2)
+    verdicts = [are_similar(lines[at], lines[at + 1], min_similarity) for at in a]
+    assert Letters(batch(*lines)).may_be_similar(a, a + 1, min_similarity).tolist() == verdicts
+    assert len(set(verdicts)) == 2
+
+
+def test_short_lines_are_screened_in_the_last_rows_of_a_batch_too():
+    texts = ["other", "lines", "hello", "hallo", "stuck"]
+    outlines = pa.record_batch({"length": [5] * 5, "sketch": [b""] * 5, "text": texts})
+    a, b = Screen(outlines[2:], 0.8).likely(np.array([0, 0, 1]), np.array([1, 2, 2]))
+    assert list(zip(a, b)) == [(0, 1)]
