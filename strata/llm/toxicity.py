@@ -4,8 +4,9 @@ The field learns from tagged tokens. Where only documents are labelled, the tags
 toxic document, the words that are all but confined to toxic documents are tagged as toxic.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.batches import Columns, filter_texts, map_texts
+from strata.llm.batches import Columns, filter_texts, map_texts, text_slices
 from strata.llm.crf import forward_backward
 from strata.llm.fitting import calibrate, labelled_sample, minimize, sigmoid
-from strata.llm.texts import LOW_BYTES, Pieces, Texts, scramble, sum_within
+from strata.llm.texts import LOW_BYTES, Pieces, Texts, bounds_of, scramble, sum_within
 
 THRESHOLD = 0.5
 
@@ -31,6 +32,9 @@ _MARKER_EVIDENCE = 20
 _PENALTY = 0.1
 _STEPS = 30
 
+# Training goes through its sample in slices, as the arrays take many times the size of the text.
+_BYTES_AT_ONCE, _TOKENS_AT_ONCE = 1 << 18, 1 << 16
+
 Tagger = Callable[[Pieces, np.ndarray], np.ndarray]
 
 
@@ -62,21 +66,36 @@ def tag_marker_words(tokens: Pieces, toxic: np.ndarray) -> np.ndarray:
     For a rare word that may be chance, so the word or one of its stems must prove it.
     """
     features, places = _features(tokens)
-    texts, words = _distinct_pairs(tokens.owners(), places)
     sizes = np.bincount(toxic, minlength=2)[:, None] + 1.0
 
     confined, proven = np.zeros((2, *features.shape), bool)
     for kind, hashes in enumerate(features):
         different, feature_of_word = np.unique(hashes, return_inverse=True)
-        text, feature = _distinct_pairs(texts, feature_of_word[words])
-        seen = np.bincount(toxic[text] * len(different) + feature, minlength=2 * len(different))
-        seen = seen.reshape(2, -1) + 1e-9
-        rates, pooled = seen / sizes, seen.sum(axis=0) / sizes.sum()
-        gains = seen * np.log(rates / pooled) + (sizes - seen) * np.log((1 - rates) / (1 - pooled))
-        confined[kind] = (rates[1] >= _MARKER_LIFT * rates[0])[feature_of_word]
-        proven[kind] = (2 * gains.sum(axis=0) >= _MARKER_EVIDENCE)[feature_of_word]
+        seen = np.zeros((2, len(different)), np.int64)
+        for owners, some in _owner_slices(tokens.bounds):
+            text, feature = _distinct_pairs(owners, feature_of_word[places[some]])
+            np.add.at(seen.ravel(), toxic[text] * len(different) + feature, 1)
+        slices = np.array_split(seen, len(different) // _TOKENS_AT_ONCE + 1, axis=1)
+        verdicts = np.hstack([_confined_and_proven(some + 1e-9, sizes) for some in slices])
+        confined[kind], proven[kind] = verdicts[:, feature_of_word]
     is_marker = confined[0] & (confined & proven).any(axis=0)
-    return is_marker[places] & toxic[tokens.owners()]
+    return is_marker[places] & np.repeat(toxic, tokens.counts)
+
+
+def _confined_and_proven(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Both verdicts on features that are ``seen`` in so many harmless and toxic texts."""
+    rates, pooled = seen / sizes, seen.sum(axis=0) / sizes.sum()
+    gains = seen * np.log(rates / pooled) + (sizes - seen) * np.log((1 - rates) / (1 - pooled))
+    confined = rates[1] >= _MARKER_LIFT * rates[0]
+    return np.stack([confined, 2 * gains.sum(axis=0) >= _MARKER_EVIDENCE])
+
+
+def _owner_slices(bounds: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """The tokens of a few whole texts at a time: the text of each, and where they stand."""
+    firsts = np.flatnonzero(np.diff(bounds[:-1] // _TOKENS_AT_ONCE, prepend=-1))
+    for start, stop in pairwise([*firsts, len(bounds) - 1]):
+        owners = np.repeat(np.arange(start, stop), np.diff(bounds[start : stop + 1]))
+        yield owners, slice(bounds[start], bounds[stop])
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,19 +118,41 @@ def train_toxicity(
     nothing is tagged, as without any toxic example, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
-    tokens = tokenize(Texts.of(sample.texts))
     fitted, apart = sample.split()
-    tags = tagger(tokens, sample.positive)[fitted[tokens.owners()]]
+    tokens = _tokenize_all(sample.texts)
+    tags = tagger(tokens, sample.positive)[np.repeat(fitted, tokens.counts)]
+    bounds = bounds_of(tokens.counts[fitted])
+    del tokens
     if not tags.any():
         nothing = np.zeros(0, np.uint64)
         return ToxicityModel(nothing, np.zeros(0), -30.0, 0.0, np.array([0, 0, -30.0]))
-    field = _fit_field(tokenize(Texts.of(sample.texts.filter(fitted))), tags)
-    tokens = tokenize(Texts.of(sample.texts.filter(apart)))
-    signals = _signals(tokens, field.marginals(tokens))
+    field = _fit_field(*_features(_tokenize_all(sample.texts, fitted)), bounds, tags)
+    slices = map(tokenize, _slices(sample.texts, apart))
+    signals = np.vstack([_signals(tokens, field.marginals(tokens)) for tokens in slices])
     calibration = calibrate(signals, sample.positive[apart], sample.weights[apart])
     return replace(field, calibration=calibration)
 
 
+def _slices(texts: pa.Array, wanted: np.ndarray | bool) -> Iterator[Texts]:
+    batch = pa.record_batch({"text": texts, "wanted": np.full(len(texts), wanted)})
+    for rows, some in text_slices([batch], _BYTES_AT_ONCE):
+        yield Texts.of(some.arrow().filter(rows["wanted"]))
+
+
+def _tokenize_all(texts: pa.Array, wanted: np.ndarray | bool = True) -> Pieces:
+    """``tokenize`` for the ``wanted`` ones of many texts, in little more room than the result."""
+    pa.default_memory_pool().release_unused()
+    raw, offsets, bounds, starts, read = bytearray(), bytearray(8), bytearray(8), bytearray(), 0
+    for some in _slices(texts, wanted):
+        tokens = tokenize(some)
+        offsets += (tokens.offsets[1:] + len(raw)).tobytes()
+        bounds += (tokens.bounds[1:] + len(starts) // 8).tobytes()
+        starts += (tokens.starts + read).tobytes()
+        raw += tokens.raw
+        read += len(some.raw)
+    return Pieces(bytes(raw), *(np.frombuffer(b, np.int64) for b in (offsets, bounds, starts)))
+
+
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -173,18 +214,19 @@ def _find(features: np.ndarray, known: np.ndarray) -> np.ndarray:
     return places.fill_null(-1).to_numpy().reshape(features.shape)
 
 
-def _fit_field(tokens: Pieces, tags: np.ndarray) -> ToxicityModel:
-    """Maximise the likelihood of ``tags``.
+def _fit_field(
+    features: np.ndarray, places: np.ndarray, bounds: np.ndarray, tags: np.ndarray
+) -> ToxicityModel:
+    """Maximise the likelihood of the ``tags`` of the texts between consecutive ``bounds``.
 
     Weights go to the features of toxic tokens, and to the harmless words that share one of them.
     """
-    features, places = _features(tokens)
     suspect = _find(features, features[:, places[tags]].ravel()) >= 0
     supported = np.union1d(features[suspect], features[0, suspect.any(axis=0)])
     found = _find(features, supported)
     words, columns = np.nonzero(found >= 0)[1], found[found >= 0]
-    owners = tokens.owners()
-    stays = (tags[1:] & tags[:-1] & (owners[1:] == owners[:-1])).sum()
+    stays = np.isin(np.flatnonzero(tags[1:] & tags[:-1]) + 1, bounds, invert=True).sum()
+    pa.default_memory_pool().release_unused()
 
     def totals(shares: np.ndarray, stays: float) -> np.ndarray:
         by_word = np.bincount(places, shares, features.shape[1])
@@ -198,7 +240,7 @@ def _fit_field(tokens: Pieces, tags: np.ndarray) -> ToxicityModel:
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point * unit
         emissions = np.bincount(words, weights[columns], features.shape[1]) + weights[-2]
-        posterior = forward_backward(emissions[places], tokens.bounds, weights[-1])
+        posterior = forward_backward(emissions[places], bounds, weights[-1])
         expected = totals(posterior.marginals, posterior.expected_stays)
         value = posterior.log_partition + weights @ (penalties * weights / 2 - observed)
         return value, (expected - observed + penalties * weights) * unit

@@ -1,13 +1,15 @@
 """Toxicity and quality on held-out texts. The insults and the junk are made up for the tests."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.crf import forward_backward
-from strata.llm.fitting import calibrate, labelled_sample, sigmoid
+from strata.llm.fitting import Sample, calibrate, labelled_sample, sigmoid
 from strata.llm.quality import judge_quality, train_quality
 from strata.llm.texts import bounds_of
 from strata.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -91,6 +93,20 @@ def test_held_out_insults_are_found_with_their_offsets(spark, toxicity):
     assert [texts[-1][s.start : s.end] for s in last[-1]] == ["LÜMMEL dolt", "numbskullery"]
 
 
+def test_training_takes_only_a_few_times_the_room_of_its_sample(monkeypatch):
+    toxic, filler = np.arange(800) % 4 == 0, [prose(seed, 700) for seed in range(7)]
+    texts = pa.array([f"{filler[n % 7]} {INSULTS[n % 5] * int(toxic[n])}" for n in range(800)])
+    sample = Sample(texts, toxic, np.ones(800))
+    monkeypatch.setattr("strata.llm.toxicity.labelled_sample", lambda *_: sample)
+    tracemalloc.start()
+    try:
+        model = train_toxicity(None, None)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(model.features) and peak / texts.nbytes < 7
+
+
 def test_odd_rows_are_not_toxic(spark, odd, nothing, toxicity):
     scored = score_toxicity(odd, toxicity).collect()
     assert [row.doc_id for row in scored] == [number for number, _ in id_and_text(odd)]
