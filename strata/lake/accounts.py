@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.bitmaps import bit_of, word_of
 from strata.lake.chain import Lake
 from strata.model import ENTITIES, SALES, Entity
 from strata.operators.changes import union_labelled
@@ -20,16 +21,21 @@ def account_for_rows(lake: Lake, held_before: DataFrame | None = None) -> DataFr
         keyed = {"keyed": bronze.of(entity), **(quarantines if entity is SALES else {})}
         parts = {kind: rows.select(entity.key) for kind, rows in keyed.items()}
         rows = union_labelled({**parts, "keyless": lake.keyless(entity).read().select()}, "kind")
-        kinds = ["keyed", "keyless", "held", "before"]
-        ids = rows.groupBy(entity.key).agg(*[F.count_if(rows.kind == k).alias(k) for k in kinds])
+        kinds = {kind: rows.kind == kind for kind in ("keyed", "keyless", "held", "before")}
+        bit = F.coalesce(bit_of(entity.key), F.lit(1))
+        bits = {kind: F.when(is_own, bit).otherwise(0) for kind, is_own in kinds.items()}
+        ids = rows.groupBy(word_of(entity.key)).agg(
+            *[F.count_if(kinds[kind]).alias(kind) for kind in kinds],
+            *[F.bit_or(bits[kind]).alias(f"{kind}_ids") for kind in kinds],
+        )
         counts = {
             "n_bronze": "sum(keyed + keyless)",
             "n_keyless": "sum(keyless)",
             "n_invalid": "sum(held)",
-            "n_passed": "count_if(keyed > 0 AND held = 0)",
-            "n_superseded": "sum(greatest(keyed - 1, 0))",
-            "n_entered": "count_if(held > 0 AND before = 0)",
-            "n_released": "count_if(held = 0 AND before > 0)",
+            "n_passed": "sum(bit_count(keyed_ids & ~held_ids))",
+            "n_superseded": "sum(keyed - bit_count(keyed_ids))",
+            "n_entered": "sum(bit_count(held_ids & ~before_ids))",
+            "n_released": "sum(bit_count(before_ids & ~held_ids))",
         }
         return ids.selectExpr(*[f"coalesce({sql}, 0) AS {name}" for name, sql in counts.items()])
 

@@ -23,7 +23,9 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    # In a long session Spark forgets skipped stages at once. They ran no task.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(store.lastStageAttempt, known))
     lists = [store.taskList(stage.stageId(), stage.attemptId(), 1000) for stage in stages]
     metrics = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
     return Cost(
