@@ -3,7 +3,7 @@
 Counts stay exact for any ids. Those that lie far apart just take a row each.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,10 @@ def bit_of(key: str) -> Column:
     """A word in which only the bit of the id is set."""
     place = F.col(key).cast("bigint").bitwiseAND(63).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def has_repeats(df: DataFrame, key: str) -> bool:
+    """Whether any two rows have the same id, or both have none."""
+    different = F.coalesce(F.bit_count(F.bit_or(bit_of(key))), F.lit(1))
+    words = df.groupBy(word_of(key)).agg((F.count("*") > different).alias("repeats"))
+    return words.where("repeats").count() > 0

@@ -1,7 +1,7 @@
 """A lake below one root folder, and its nightly run."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -12,6 +12,7 @@ from strata.bronze.ingest import ingest_all
 from strata.bronze.orders import sales_and_rejects
 from strata.bronze.rows import HISTORY_SUFFIX, BronzeRows, typed
 from strata.errors import require
+from strata.functions.bitmaps import has_repeats
 from strata.functions.times import utc_now
 from strata.gold import dashboard
 from strata.lake.runs import Retry, exclusive_run, run_stages
@@ -159,5 +160,10 @@ class Lake:
         """Check all of Silver, as a twin may lie in any month, if some of it is due for Gold."""
         silver = self.silver()
         rules = list(applicable(rules, silver.read(), silver.name).values())
-        if rules and stale_partitions(silver, self.gold()):
-            gate(silver.read(), rules, on_fail)
+        if not (rules and stale_partitions(silver, self.gold())):
+            return
+        # Ruling out twins shuffles far less than counting the failures of each id.
+        on_id = [rule for rule in rules if rule.unique == (SALES.key,)]
+        if on_id and not has_repeats(silver.read(), SALES.key):
+            rules = [replace(rule, unique=()) if rule in on_id else rule for rule in rules]
+        gate(silver.read(), rules, on_fail)

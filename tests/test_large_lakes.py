@@ -1,11 +1,15 @@
 """Accounts, checks and reports over a whole lake: exact, without a shuffled row for every sale."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from strata.functions.bitmaps import has_repeats
 from strata.lake.accounts import account_for_rows
 from strata.lake.chain import Lake
 from strata.model import ENTITIES
+from strata.quality.rules import SALES_RULES, GateBlocked, unique
 from strata.session import local_frame
+from strata.silver.rebuild import write_silver
 from tests.builders import JUNE, bronze_frame, sale
 from tests.compare import rows, values
 from tests.costs import cost_of
@@ -36,3 +40,18 @@ def test_rows_are_accounted_for_without_a_shuffle_of_every_id(spark, lake):
     accounts, found = account_for_rows(lake, ids(spark, [-1, 0, 63, -(2**63)])), []
     assert cost_of(spark, lambda: found.extend(rows(accounts))).shuffled_rows < len(IDS) / 10
     assert found[-1] == ("vendas", len(IDS + MOVED), 0, 5, len(IDS) - 5, len(MOVED), 3, 2)
+
+
+def test_twins_in_silver_are_looked_for_without_a_shuffle_of_every_id(spark, lake):
+    silver = write_silver(lake.bronze_rows(), lake.silver())
+    cost = cost_of(spark, lambda: lake._check_silver(SALES_RULES, "alert"))
+    assert 0 < cost.shuffled_rows < len(IDS) / 5
+    silver.write(silver.read().where("id_venda = 63").withColumn("mes", F.lit(12)), "append")
+    with pytest.raises(GateBlocked, match=f"^2 of {len(IDS) + 1} rows"):
+        lake._check_silver([unique("id_unique", "id_venda")], "block")
+
+
+def test_only_equal_ids_are_repeats(spark):
+    different = [None, -(2**63), -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    assert not has_repeats(ids(spark, different), "id_venda")
+    assert all(has_repeats(ids(spark, [*different, n]), "id_venda") for n in (None, -1, 64))
