@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import to_amount, to_cents
+from strata.model import SALES
 from strata.operators.changes import union_by_name
+from strata.operators.joins import sift
 from strata.plans.scans import scan_size
 from strata.silver.sales import valid_sales
 
@@ -15,6 +17,7 @@ def month_revenue_costs(
     """One month's revenue from raw sales, from Silver by sale time and by partition, and from Gold.
 
     Each row has the files and bytes that its way opens, and the answer, which is the same in all.
+    A file counts once, however often it is opened.
     """
     by_time = (F.year("data_venda") == year) & (F.month("data_venda") == month)
     by_partition = (F.col("ano") == year) & (F.col("mes") == month)
@@ -25,6 +28,9 @@ def month_revenue_costs(
         "gold_pruned": gold.where(by_partition).select("receita"),
     }
     sizes = {source: scan_size(rows) for source, rows in amounts.items()}
+    # Only a sale with some version in the month can count, so the others need no shuffle.
+    versions = sift(raw, raw.where(by_time), SALES.key, fine=True)
+    amounts["raw"] = valid_sales(versions).where(by_time).select("valor_total")
     return union_by_name(
         rows.agg(
             F.lit(source).alias("source"),

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.bitmaps import has_repeats
+from strata.gold.dashboard import write_gold
 from strata.lake.accounts import account_for_rows
 from strata.lake.chain import Lake
 from strata.model import ENTITIES
 from strata.quality.rules import SALES_RULES, GateBlocked, unique
 from strata.session import local_frame
 from strata.silver.rebuild import write_silver
+from strata.upkeep.scan_costs import month_revenue_costs
 from tests.builders import JUNE, bronze_frame, sale
 from tests.compare import rows, values
 from tests.costs import cost_of
@@ -55,3 +57,13 @@ def test_only_equal_ids_are_repeats(spark):
     different = [None, -(2**63), -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
     assert not has_repeats(ids(spark, different), "id_venda")
     assert all(has_repeats(ids(spark, [*different, n]), "id_venda") for n in (None, -1, 64))
+
+
+def test_a_month_of_raw_revenue_shuffles_only_sales_with_a_version_in_it(spark, lake):
+    bronze, found = lake.bronze_rows(), []
+    silver = write_silver(bronze, lake.silver()).read()
+    gold = write_gold(silver, lake.gold()).read()
+    report = month_revenue_costs(bronze.sales, silver, gold, JUNE.year, 5)
+    cost = cost_of(spark, lambda: found.extend(values(report, "receita")))
+    assert cost.shuffled_rows < len(IDS) / 4
+    assert found == [found[0]] * 4 and found[0] > 0
