@@ -148,8 +148,7 @@ def _deal(texts: DataFrame, bands: range, min_similarity: float, tasks: int) ->
                 tails = (grades << _NODE_BITS | nodes % (1 << _NODE_BITS)).view(np.uint64)
                 for places, keys in _keys(some.arrow(), lengths, bands, min_similarity):
                     entries = keys << (_GRADE_BITS + _NODE_BITS) | tails[places]
-                    # Several lots to a task even out Spark's hashing of them.
-                    lots = ((keys >> 32) * np.uint64(8 * tasks) >> 32).view(np.int64)
+                    lots = ((keys >> 32) * np.uint64(tasks) >> 32).view(np.int64)
                     found.append((lots, nodes[places] >> _NODE_BITS << _NODE_BITS, entries))
             lots, bases, entries = map(np.concatenate, zip(*found))
             for base in np.unique(batch["node"].to_numpy() >> _NODE_BITS << _NODE_BITS):
@@ -160,8 +159,8 @@ def _deal(texts: DataFrame, bands: range, min_similarity: float, tasks: int) ->
                 column = packs.arrow(pa.large_binary())
                 yield [ordered[starts] >> 32, np.full(len(starts), base), column]
 
-    schema = "lot bigint, base bigint, entries binary"
-    return map_batches(texts.select("node", "text"), pack, schema).repartition(tasks, "lot")
+    schema = "lot int, base bigint, entries binary"
+    return map_batches(texts.select("node", "text"), pack, schema).repartitionById(tasks, "lot")
 
 
 def _not_alone(entries: np.ndarray) -> np.ndarray:

@@ -1,8 +1,9 @@
 """The links that connect the similar texts of each circle, without making a row of any pair.
 
-Texts with a passage in common are in many circles together, and few of them are similar. Each text
-therefore gets a ``home``, which most of its circles' members share. A task takes one or two bounded
-parts of homes, compares each pair once, and hands on only links between groups that were apart.
+Texts with a passage in common are in many circles together, and few of them are similar. Each
+circle therefore gets a ``home``, which most circles that overlap it share, and a text goes once to
+each home of its circles. A task takes one or two bounded parts of a home, compares each pair once,
+and hands on only links between groups that were apart.
 """
 
 from collections.abc import Iterator
@@ -15,20 +16,25 @@ from pyspark.sql import functions as F
 from strata.llm.batches import Columns, map_batches
 from strata.llm.edits import are_similar
 from strata.llm.letters import Letters
-from strata.llm.screening import TILE_SIDE, Screen, pairs_across, whole_tiles
+from strata.llm.screening import TILE_SIDE, Screen, pairs_across, tiles_within, whole_tiles
 from strata.llm.texts import Texts, bounds_of
-from strata.operators.joins import sift
+from strata.operators.joins import lookup, sift
 
 _PART_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 1 << 16
 
 
 def suspects_of(circles: DataFrame, outlines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per ``node`` of any circle its ``group``, ``home``, ``circles``, outline and ``text``."""
-    nodes = circles.groupBy("node").agg(
-        F.min("group").alias("group"),
-        F.min("smallest").alias("home"),
-        F.sort_array(F.collect_set("circle")).alias("circles"),
+    """Per ``home`` each ``node`` with its ``group``, its ``circles`` there, outline and ``text``.
+
+    A circle's home is the smallest node that its own smallest node shares any circle with.
+    """
+    seats = circles.groupBy("node", "group", "smallest").agg(F.collect_set("circle").alias("some"))
+    homes = circles.groupBy("node").agg(F.min("smallest")).toDF("smallest", "home")
+    nodes = (
+        lookup(seats, homes, "smallest", skew_from=circles)
+        .groupBy(F.coalesce("home", "smallest").alias("home"), "node", "group")
+        .agg(F.array_distinct(F.flatten(F.collect_list("some"))).alias("circles"))
     )
     for details in outlines.drop("text"), texts:
         nodes = nodes.join(sift(details, circles, "node").hint("merge"), "node")
@@ -36,31 +42,13 @@ def suspects_of(circles: DataFrame, outlines: DataFrame, texts: DataFrame) -> Da
 
 
 def home_tiles(suspects: DataFrame, side: int = TILE_SIDE) -> DataFrame:
-    """Tiles in which any two nodes of a circle meet once, on different ``side``s.
+    """Tiles in which any two nodes of a home that are in different groups meet once.
 
-    A home is cut into parts of about ``side`` nodes, or fewer if they are long. A node meets the
-    parts of its own home, and of those that it shares a circle with.
+    A home is cut into parts of about ``side`` nodes, or fewer if they are long.
     """
     size = F.greatest(F.col("length") + 8 * F.size("circles"), F.lit(_PART_BYTES // side))
-    needed = F.least(F.ceil(F.sum(size) / _PART_BYTES), F.count("*"))
-    parts = suspects.groupBy("home").agg(needed.alias("parts"))
-    housed = suspects.join(parts, "home").withColumn("own", F.struct("home", "parts"))
-    members = housed.select("node", "group", "own", F.explode("circles").alias("circle"))
-    homes = members.groupBy("circle").agg(F.sort_array(F.collect_set("own")).alias("homes"))
-    visits = (
-        members.join(homes, "circle")
-        .groupBy("node", "group", "own")
-        .agg(F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes"))
-        .select("node", "group", "own", F.inline("homes"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    )
-    own = F.xxhash64("own.home", F.pmod(F.xxhash64("node"), F.col("own.parts")))
-    other = F.xxhash64("home", "part")
-    return visits.select(
-        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.when(own == other, F.col("group")).otherwise(own).alias("side"),
-        "node",
-    )
+    tiles = tiles_within(suspects, "home", F.least(size, F.lit(_PART_BYTES)), _PART_BYTES)
+    return tiles.select("tile", "side", "home", "node")
 
 
 def linked(tiles: DataFrame, suspects: DataFrame, min_similarity: float, tasks: int) -> DataFrame:
@@ -71,7 +59,7 @@ def linked(tiles: DataFrame, suspects: DataFrame, min_similarity: float, tasks:
             if links := list(_needed_links(rows, min_similarity)):
                 yield [rows["node"].take(list(ends)) for ends in zip(*links)]
 
-    dealt = tiles.join(suspects.hint("merge"), "node").repartition(tasks, "tile")
+    dealt = tiles.join(suspects.hint("merge"), ["home", "node"]).repartition(tasks, "tile")
     return map_batches(dealt.sortWithinPartitions("tile", "side"), work, "a bigint, b bigint")
 
 

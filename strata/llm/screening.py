@@ -29,6 +29,8 @@ from strata.operators.components import Forest
 TILE_SIDE = 1024
 
 _PAIRS_AT_ONCE = 1 << 15
+# A circle is wide if it has this share of the nodes of its tile.
+_WIDE_SHARE = 1 / 8
 # As many letters as a number has bits are compared at either end of a short text.
 _END_LETTERS = WORD_BITS
 
@@ -60,28 +62,42 @@ def leader_tiles(members: DataFrame, side: int = TILE_SIDE) -> DataFrame:
 def crossing_tiles(members: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """Tiles in which any two nodes meet that share a ``bucket`` but not a ``group``.
 
-    A bucket of more than ``side`` nodes is cut into parts, and each two parts make a tile. Its
-    largest group has parts of its own, which need not meet each other.
+    A bucket of up to ``side`` nodes is one tile of the same name. ``first`` is its smallest node.
     """
-    cells = members.groupBy("bucket", "group").count()
-    sizes = cells.groupBy("bucket").agg(
-        F.sum("count").alias("size"),
-        F.max("count").alias("main_size"),
-        F.max_by("group", "count").alias("main"),
+    tiles = tiles_within(members, "bucket", F.lit(1), side)
+    return tiles.select("tile", "group", "node", "bucket", "first")
+
+
+def tiles_within(members: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
+    """Each member per ``tile``. Two of one ``key`` and two groups meet once, on two ``side``s.
+
+    The members of a key that weigh more than ``limit`` are cut into parts, and each two parts make
+    a tile. Their largest group has parts of its own, which need not meet each other.
+    """
+    cells = members.groupBy(key, "group").agg(
+        F.sum(weight).alias("weight"), F.min("node").alias("first")
     )
-    stray_parts = F.ceil((F.col("size") - F.col("main_size")) / side)
-    main_parts = F.ceil(F.col("main_size") / side)
+    sizes = cells.groupBy(key).agg(
+        F.sum("weight").alias("size"),
+        F.max("weight").alias("main_size"),
+        F.min("first").alias("first"),
+        F.max(F.struct("weight", "group"))["group"].alias("main"),
+    )
+    stray_parts = F.ceil((F.col("size") - F.col("main_size")) / limit)
+    main_parts = F.ceil(F.col("main_size") / limit)
     is_main, draw = F.col("group") == F.col("main"), F.xxhash64("node")
-    own = F.when(is_main, -1 - F.pmod(draw, main_parts)).otherwise(F.pmod(draw, stray_parts))
+    part = F.when(is_main, -1 - F.pmod(draw, main_parts)).otherwise(F.pmod(draw, stray_parts))
     others = F.sequence(F.when(is_main, 0).otherwise(-main_parts), stray_parts - 1)
 
-    def tile_with(other: Column) -> Column:
-        return F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-
-    is_cut = F.col("size") > side
-    tiles = F.when(is_cut, F.transform(others, tile_with)).otherwise(F.array("bucket"))
-    mixed = members.join(sizes.where("size > main_size"), "bucket")
-    return mixed.select(F.explode(tiles).alias("tile"), "group", "node")
+    is_cut, own, other = F.col("size") > limit, F.col("own"), F.col("other")
+    of_parts = F.xxhash64(key, F.least(own, other), F.greatest(own, other))
+    return (
+        members.join(sizes.where("size > main_size"), key)
+        .withColumn("own", part)
+        .withColumn("other", F.explode(F.when(is_cut, others).otherwise(F.array(own))))
+        .withColumn("tile", F.when(is_cut, of_parts).otherwise(F.col(key)))
+        .withColumn("side", F.when(own == other, F.col("group")).otherwise(own))
+    )
 
 
 def screened(tiles: DataFrame, outlines: DataFrame, min_similarity: float, tasks: int) -> DataFrame:
@@ -103,22 +119,29 @@ def circles_of(
     """The nodes of a tile that its ``screened`` pairs connect: a row per node, and none per pair.
 
     Each ``node`` has its ``group``, its ``circle`` and the ``smallest`` node of that. A circle is
-    named after its members, so that it is the same whichever tile finds it.
+    named after its members, so that it is the same whichever tile finds it. The wide circles of a
+    bucket that was cut are one, with the bucket's name and smallest node. So a node is not in more
+    circles the more parts it meets.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in filter(len, whole_tiles(batches)):
-            nodes, groups = rows["node"].to_numpy(), rows["group"].to_numpy()
+            tiles, groups, nodes, buckets, firsts = (
+                rows[name].to_numpy() for name in ("tile", "group", "node", "bucket", "first")
+            )
             screen, forest = Screen(rows, min_similarity), Forest(len(rows))
-            for a, b in pairs_across(rows["tile"].to_numpy(), groups):
+            for a, b in pairs_across(tiles, groups):
                 roots = forest.roots()
                 apart = np.flatnonzero(roots[a] != roots[b])
                 forest.link(*screen.likely(a[apart], b[apart]))
             roots, names, smallest = forest.roots(), np.zeros_like(nodes), nodes.copy()
             np.add.at(names, roots, scramble(nodes.view(np.uint64)).view(np.int64))
             np.minimum.at(smallest, roots, nodes)
-            shared = np.bincount(roots)[roots] > 1
-            yield [column[shared] for column in (names[roots], smallest[roots], groups, nodes)]
+            sizes = np.bincount(roots)[roots]
+            in_tile = np.searchsorted(tiles, tiles, "right") - np.searchsorted(tiles, tiles)
+            is_wide = (tiles != buckets) & (sizes >= _WIDE_SHARE * in_tile)
+            names, smallest = np.where(is_wide, (buckets, firsts), (names[roots], smallest[roots]))
+            yield [column[sizes > 1] for column in (names, smallest, groups, nodes)]
 
     schema = "circle bigint, smallest bigint, `group` bigint, node bigint"
     return map_batches(_dealt(tiles, outlines, tasks), work, schema)

@@ -24,7 +24,7 @@ from strata.llm.screening import (
     outlines_of,
     screened,
 )
-from strata.session import local_frame
+from strata.session import local_frame, shuffle_width
 from strata.storage.scratch import materialize, workspace
 from tests.compare import rows, values
 from tests.costs import cost_of
@@ -188,6 +188,13 @@ def test_long_lines_that_differ_in_a_fifth_still_share_a_bucket(spark):
     assert met == [(node, node + 1) for node in range(0, 600, 2)]
 
 
+def test_a_batch_of_lines_sends_each_task_one_pack_of_keys_a_turn(spark):
+    texts = spark.range(500, numPartitions=1).selectExpr("id node", "sha2(string(id), 256) text")
+    with workspace(spark) as space:
+        cost = cost_of(spark, lambda: shared_buckets(texts, 0.8, space))
+    assert cost.shuffled_rows < 5 * shuffle_width(spark)
+
+
 def around_a_passage(count: int, flanks: range) -> list[str]:
     # The passage and what stands around it are made up for the tests.
     draw = random.Random(4)
@@ -222,6 +229,43 @@ def test_few_links_connect_what_all_similar_pairs_of_the_buckets_would(spark, si
     assert 1 < len(set(groups_of(nodes, links).values())) < len(found) < len(links) / 2
 
 
+def test_a_line_is_not_shuffled_once_for_each_of_its_circles(spark, no_broadcast):
+    texts = spark.range(200).selectExpr("id node", "'ab' text")
+    circles = texts.selectExpr("explode(sequence(1L, 99L)) circle", "node `group`", "node")
+    circles = circles.selectExpr("*", "circle % 9 smallest").where("node >= smallest")
+    suspects = materialize(suspects_of(circles, outlines_of(texts, 0.8), texts))
+    tiles = []
+    cost = cost_of(spark, lambda: tiles.extend(home_tiles(suspects).collect()))
+    assert sorted(row.node for row in tiles) == list(range(200))
+    assert cost.shuffled_rows < 5 * 200
+
+
+def test_the_parts_of_a_large_group_meet_other_lines_but_not_each_other(spark):
+    texts = spark.range(401).selectExpr("id node", "'ab' text")
+    circles = texts.selectExpr("7L circle", "0L smallest", "node div 400 `group`", "node")
+    suspects = materialize(suspects_of(circles, outlines_of(texts, 0.8), texts))
+    tiles = home_tiles(suspects, side=16)
+    assert tiles.count() < 450
+    assert {max(link) for link in rows(linked(tiles, suspects, 0.8, tasks=2))} == {400}
+
+
+def test_a_bucket_cut_into_many_parts_still_makes_one_circle(spark):
+    members = spark.range(300).selectExpr("7L bucket", "id `group`", "id node", "'ab' text")
+    outlines = outlines_of(members.select("node", "text"), 0.8)
+    circles = circles_of(crossing_tiles(members, side=16), outlines, 0.8, tasks=2)
+    assert circles.distinct().count() == 300
+
+
+def test_circles_that_overlap_lose_no_link_in_different_homes(spark):
+    texts = spark.range(30).selectExpr("id node", "'ab' text")
+    chain = [(at, at, node, node) for at in range(29) for node in (at, at + 1)]
+    schema = "circle bigint, smallest bigint, `group` bigint, node bigint"
+    circles = local_frame(spark, chain, schema)
+    suspects = materialize(suspects_of(circles, outlines_of(texts, 0.8), texts))
+    found = rows(linked(home_tiles(suspects), suspects, 0.8, tasks=2))
+    assert sorted(map(sorted, found)) == [[at, at + 1] for at in range(29)]
+
+
 @pytest.mark.parametrize("min_similarity", [0.3, 0.8, 0.95, 1])
 def test_many_pairs_at_a_time_are_judged_as_each_by_itself(monkeypatch, min_similarity):
     # The lines and their edits are made up for the test.
