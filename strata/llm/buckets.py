@@ -33,6 +33,8 @@ _SCALES = (_TINY_TEXT, 32, 3, 4), (32, LONG_TEXT, 6, 3), (LONG_TEXT, inf, _LONG_
 _BANDS = 128
 _BANDS_AT_ONCE = 32
 _ENTRIES_PER_TASK = 2_000_000
+# So many stay in the processor's cache while they are hashed.
+_RUNS_AT_ONCE = 1 << 14
 
 # From its high bits down, an entry holds a key, a grade of length and the low bits of a node.
 _GRADE_BITS, _NODE_BITS = 11, 16
@@ -75,7 +77,12 @@ def sketches_agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _odd_hashes(numbers: np.ndarray) -> np.ndarray:
-    return (scramble(numbers) >> 32).astype(np.uint32) | 1
+    hashes = np.empty(len(numbers), np.uint32)
+    for start in range(0, len(numbers), _RUNS_AT_ONCE):
+        some = slice(start, start + _RUNS_AT_ONCE)
+        hashes[some] = scramble(numbers[some]) >> 32
+    hashes |= 1
+    return hashes
 
 
 def _min_hashes(texts: Texts, run_bytes: int, seeds: range) -> np.ndarray:

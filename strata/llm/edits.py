@@ -1,8 +1,8 @@
 """Edit similarity that, unlike Spark's ``levenshtein``, is quick for long near copies."""
 
 from collections.abc import Iterator
-from itertools import starmap
-from os.path import commonprefix
+from itertools import accumulate, compress, count
+from operator import ne
 
 # The length of the passages that are looked up in the other text, and the step between them.
 _FINE_ANCHORS, _COARSE_ANCHORS = (8, 8), (24, 256)
@@ -21,11 +21,31 @@ def are_similar(a: str, b: str, min_similarity: float) -> bool:
         return False
     is_short = longer <= _FINE_UP_TO
     gaps = list(_gaps(a, b, *(_FINE_ANCHORS if is_short else _COARSE_ANCHORS)))
-    if sum(max(map(len, gap)) for gap in gaps) <= allowed:
+    excess = sum(max(map(len, gap)) for gap in gaps) - allowed
+    if excess <= 0:
         return True
-    if is_short and longer - _common_letters(a, b) > allowed:
+    # Narrow gaps mostly fit once they are edited well, and wide ones mostly do not.
+    is_doubtful = is_short and excess > allowed
+    if not is_doubtful and _saves(gaps, excess):
+        return True
+    a, b = _trimmed(a, b)
+    if is_short and max(len(a), len(b)) - _common_letters(a, b) > allowed:
         return False
-    return sum(starmap(edit_distance, gaps)) <= allowed or edit_distance(a, b) <= allowed
+    return (is_doubtful and _saves(gaps, excess)) or edit_distance(a, b) <= allowed
+
+
+def _saves(gaps: list[tuple[str, str]], edits: float) -> bool:
+    """Whether editing the gaps takes that many fewer edits than replacing them whole."""
+    savings = (max(map(len, gap)) - edit_distance(*gap) for gap in gaps)
+    return any(saved >= edits for saved in accumulate(savings))
+
+
+def _trimmed(a: str, b: str) -> tuple[str, str]:
+    """Without the beginning and the end that both share, which take no edits."""
+    for _ in range(2):
+        shared = next(compress(count(), map(ne, a, b)), min(len(a), len(b)))
+        a, b = a[shared:][::-1], b[shared:][::-1]
+    return a, b
 
 
 def _gaps(a: str, b: str, length: int, step: int) -> Iterator[tuple[str, str]]:
@@ -62,9 +82,7 @@ def _common_letters(a: str, b: str) -> int:
 
 def edit_distance(a: str, b: str) -> int:
     """The Levenshtein distance, a column of its table at a time as bits (Myers, 1999)."""
-    for _ in range(2):
-        shared = len(commonprefix([a, b]))
-        a, b = a[shared:][::-1], b[shared:][::-1]
+    a, b = _trimmed(a, b)
     places = _places(a)
     rises = column = (1 << len(a)) - 1
     falls = 0

@@ -176,6 +176,14 @@ def test_clear_cases_need_no_full_edit_distance(monkeypatch):
     assert not are_similar(line, prose(2, 160)[: len(line)], 0.8)
 
 
+def test_a_stretch_of_typos_needs_no_comparison_of_the_whole_lines(monkeypatch):
+    # The line and its typos are made up for the test.
+    monkeypatch.delattr("strata.llm.edits._common_letters")
+    line = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=400))
+    typos = "".join("#" if at in range(100, 220, 6) else c for at, c in enumerate(line))
+    assert are_similar(line, typos, 0.8)
+
+
 def test_long_lines_that_differ_in_a_fifth_still_share_a_bucket(spark):
     # The lines and their blotted passages are made up for the test.
     draw, lines = random.Random(3), []
