@@ -40,7 +40,7 @@ def map_batches(
     return df.mapInArrow(typed, struct)
 
 
-def _stretches(text: pa.Array, limit: int) -> Iterator[slice]:
+def stretches(text: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive rows with about ``limit`` bytes of text. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(text).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
@@ -62,7 +62,7 @@ def text_slices(
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Slices of the batches, each with its texts, small enough to bound a task's memory."""
     for batch in batches:
-        for rows in _stretches(batch["text"], limit):
+        for rows in stretches(batch["text"], limit):
             yield batch[rows], _valid_texts(batch["text"][rows])
 
 
@@ -89,7 +89,7 @@ def filter_texts(docs: DataFrame, accepts: Callable[[Texts], np.ndarray]) -> Dat
     @F.arrow_udf("boolean")
     def accepted(text: pa.Array) -> pa.Array:
         verdicts = np.zeros(len(text), bool)
-        for rows in _stretches(text, SLICE_BYTES):
+        for rows in stretches(text, SLICE_BYTES):
             verdicts[rows] = accepts(_valid_texts(text[rows]))
         return pa.array(verdicts)
 

@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from strata.llm.batches import Columns, map_batches, text_slices
-from strata.llm.texts import Texts, scramble
+from strata.llm.batches import Columns, map_batches, stretches, text_slices
+from strata.llm.texts import Texts, bounds_of, scramble
 from strata.session import shuffle_width
 from strata.storage.scratch import Workspace, workspace
 
@@ -33,8 +33,8 @@ _SCALES = (_TINY_TEXT, 32, 3, 4), (32, LONG_TEXT, 6, 3), (LONG_TEXT, inf, _LONG_
 _BANDS = 128
 _BANDS_AT_ONCE = 32
 _ENTRIES_PER_TASK = 2_000_000
-# So many stay in the processor's cache while they are hashed.
-_RUNS_AT_ONCE = 1 << 14
+_BYTES_AT_ONCE = 1 << 18
+_SIEVE_BITS = 22
 
 # From its high bits down, an entry holds a key, a grade of length and the low bits of a node.
 _GRADE_BITS, _NODE_BITS = 11, 16
@@ -45,13 +45,16 @@ _MIN_AGREEING = 9
 _NO_HASH = np.uint32(0xFFFFFFFF)
 
 
-def shared_buckets(texts: DataFrame, min_similarity: float, space: Workspace) -> DataFrame:
+def shared_buckets(
+    texts: DataFrame, min_similarity: float, space: Workspace, rows: int | None = None
+) -> DataFrame:
     """Per ``bucket`` of several texts, its smallest node as ``leader`` with each other ``node``.
 
     ``texts`` is a stored table of a bigint ``node`` and a ``text`` that is not empty. No bucket is
-    capped. The bands are shuffled in turns, to need less disk at a time.
+    capped; one is ``crowded`` if it has several nodes beside its leader. The bands are shuffled in
+    turns, to need less disk at a time. Giving about the number of ``rows`` saves counting them.
     """
-    entries = texts.count() * _BANDS_AT_ONCE
+    entries = (texts.count() if rows is None else rows) * _BANDS_AT_ONCE
     tasks = max(shuffle_width(texts.sparkSession), ceil(entries / _ENTRIES_PER_TASK))
     with workspace(texts.sparkSession) as passing:
         turns = []
@@ -76,18 +79,9 @@ def sketches_agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 8 * SKETCH_WORDS - differing >= _MIN_AGREEING
 
 
-def _odd_hashes(numbers: np.ndarray) -> np.ndarray:
-    hashes = np.empty(len(numbers), np.uint32)
-    for start in range(0, len(numbers), _RUNS_AT_ONCE):
-        some = slice(start, start + _RUNS_AT_ONCE)
-        hashes[some] = scramble(numbers[some]) >> 32
-    hashes |= 1
-    return hashes
-
-
 def _min_hashes(texts: Texts, run_bytes: int, seeds: range) -> np.ndarray:
     """Per seed and text, the smallest hash of its runs."""
-    runs = _odd_hashes(texts.grams(run_bytes))
+    runs = texts.gram_hashes(run_bytes)
     factors = scramble(np.array(seeds, np.int64).view(np.uint64)).astype(np.uint32) | 1
     values, hashes = np.empty((len(seeds), len(texts)), np.uint32), np.empty_like(runs)
     for factor, smallest in zip(factors, values):
@@ -101,18 +95,22 @@ def _binned_min_hashes(texts: Texts, run_bytes: int, seeds: range) -> np.ndarray
     One hash deals the runs into a bin per seed, and each bin keeps its smallest. Further hashes
     fill the bins that stayed empty (Dahlgaard, Knudsen and Thorup, "Fast similarity sketching").
     """
-    runs, sizes, bins = _odd_hashes(texts.grams(run_bytes)), texts.sizes, len(seeds)
+    runs, sizes, bins = texts.gram_hashes(run_bytes), texts.sizes, len(seeds)
     values, unfilled = np.full((len(texts), bins), _NO_HASH), np.arange(len(texts))
     factors = (xxh3_64_intdigest(b"%d" % seeds.start, attempt) >> 32 | 1 for attempt in count())
     while len(unfilled):
-        hashes, known = runs * np.uint32(next(factors)), values[unfilled]
-        slots = np.repeat(np.arange(0, known.size, bins), sizes)
+        hashes = runs * np.uint32(next(factors))
+        slots = np.repeat(np.arange(0, len(unfilled) * bins, bins), sizes)
         slots += (hashes >> 16) * bins >> 16
-        smallest = np.full(known.size, _NO_HASH)
-        np.minimum.at(smallest, slots, hashes)
-        values[unfilled] = known = np.where(known == _NO_HASH, smallest.reshape(-1, bins), known)
+        smallest = np.full((len(unfilled), bins), _NO_HASH)
+        np.minimum.at(smallest.ravel(), slots, hashes)
+        known = values.take(unfilled, axis=0)
+        np.copyto(known, smallest, where=known == _NO_HASH)
+        values[unfilled] = known
         lacking = known.max(axis=1) == _NO_HASH
-        unfilled, runs, sizes = unfilled[lacking], runs[np.repeat(lacking, sizes)], sizes[lacking]
+        if not lacking.all():
+            runs = runs[np.repeat(lacking, sizes)]
+            unfilled, sizes = unfilled[lacking], sizes[lacking]
     return values.T
 
 
@@ -126,56 +124,63 @@ def _subsequences(text: str, min_similarity: float) -> set[str]:
 def _keys(
     texts: pa.Array, lengths: np.ndarray, bands: range, min_similarity: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places in ``texts``, each with a key that the text is filed under."""
+    """Places in ``texts``, each with a column of keys that the text is filed under.
+
+    Texts of like length are hashed together, as their bins are full after as many hashes.
+    """
     for place in np.flatnonzero(lengths <= _TINY_TEXT) if 0 in bands else ():
         shared = map(str.encode, _subsequences(texts[place].as_py(), min_similarity))
         keys = np.fromiter(map(xxh3_64_intdigest, shared), np.uint64)
-        yield np.full(len(keys), place), keys
+        yield np.array([place]), keys[:, None]
     for above, up_to, run_bytes, per_band in _SCALES:
         places = np.flatnonzero((lengths > above * min_similarity) & (lengths <= up_to))
-        if len(places):
-            seeds = range(bands.start * per_band, bands.stop * per_band)
-            min_hashes = _min_hashes if up_to <= LONG_TEXT else _binned_min_hashes
-            values = min_hashes(Texts.of(texts.take(places)), run_bytes, seeds)
+        places = places[np.argsort(lengths[places])]
+        chosen, seeds = texts.take(places), range(bands.start * per_band, bands.stop * per_band)
+        min_hashes = _min_hashes if up_to <= LONG_TEXT else _binned_min_hashes
+        for some in stretches(chosen, _BYTES_AT_ONCE):
             keys = np.array(bands, np.uint64)[:, None] << 32
-            for part in np.split(values, per_band):
+            for part in np.split(min_hashes(Texts.of(chosen[some]), run_bytes, seeds), per_band):
                 keys = scramble(keys + part)
-            yield np.tile(places, len(bands)), keys.ravel()
+            yield places[some], keys
 
 
 def _deal(texts: DataFrame, bands: range, min_similarity: float, tasks: int) -> DataFrame:
     """Packs of 8-byte ``entries`` with the ``base`` of their nodes; equal keys in one partition."""
 
+    def filed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, some in text_slices([batch], 1 << 22):
+            nodes, lengths = rows["node"].to_numpy(), pc.utf8_length(some.arrow()).to_numpy()
+            grades = (np.log2(lengths) * _GRADES_PER_DOUBLING).astype(np.int64)
+            tails = (grades << _NODE_BITS | nodes % (1 << _NODE_BITS)).view(np.uint64)
+            for places, keys in _keys(some.arrow(), lengths, bands, min_similarity):
+                entries = keys << (_GRADE_BITS + _NODE_BITS) | tails[places]
+                # Narrow numbers are sorted by counting, in linear time.
+                lots = ((keys >> 32) * np.uint64(tasks) >> 32).astype(np.min_scalar_type(tasks))
+                yield lots.ravel(), entries.ravel()
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in filter(len, batches):
-            found = []
-            for rows, some in text_slices([batch], 1 << 18):
-                nodes, lengths = rows["node"].to_numpy(), pc.utf8_length(some.arrow()).to_numpy()
-                grades = (np.log2(lengths) * _GRADES_PER_DOUBLING).astype(np.int64)
-                tails = (grades << _NODE_BITS | nodes % (1 << _NODE_BITS)).view(np.uint64)
-                for places, keys in _keys(some.arrow(), lengths, bands, min_similarity):
-                    entries = keys << (_GRADE_BITS + _NODE_BITS) | tails[places]
-                    lots = ((keys >> 32) * np.uint64(tasks) >> 32).view(np.int64)
-                    found.append((lots, nodes[places] >> _NODE_BITS << _NODE_BITS, entries))
-            lots, bases, entries = map(np.concatenate, zip(*found))
-            for base in np.unique(batch["node"].to_numpy() >> _NODE_BITS << _NODE_BITS):
-                own = np.flatnonzero(bases == base)
-                ordered = np.sort(lots[own] << 32 | own)
-                starts = np.flatnonzero(np.diff(ordered >> 32, prepend=-1))
-                packs = Texts(entries[ordered & 0xFFFFFFFF].tobytes(), 8 * np.r_[starts, len(own)])
-                column = packs.arrow(pa.large_binary())
-                yield [ordered[starts] >> 32, np.full(len(starts), base), column]
+        for batch in batches:
+            bases = batch["node"].to_numpy() >> _NODE_BITS << _NODE_BITS
+            for base in np.unique(bases):
+                own = batch if (bases == base).all() else batch.filter(bases == base)
+                if not (found := list(filed(own))):
+                    continue
+                lots, entries = map(np.concatenate, zip(*found))
+                sizes, entries = np.bincount(lots), entries.take(np.argsort(lots, kind="stable"))
+                used = np.flatnonzero(sizes)
+                packs = Texts(entries.tobytes(), 8 * bounds_of(sizes[used]))
+                yield [used, np.full(len(used), base), packs.arrow(pa.large_binary())]
 
     schema = "lot int, base bigint, entries binary"
     return map_batches(texts.select("node", "text"), pack, schema).repartitionById(tasks, "lot")
 
 
 def _not_alone(entries: np.ndarray) -> np.ndarray:
-    """The places of the few entries whose upper half recurs, by a sort that needs no index."""
-    ordered = entries >> 32 << 32 | np.arange(len(entries), dtype=np.uint64)
-    ordered.sort()
-    repeats = np.r_[False, (ordered[1:] ^ ordered[:-1]) >> 32 == 0, False]
-    return ordered[repeats[:-1] | repeats[1:]].astype(np.uint32)
+    """The places of the few entries whose upper half recurs, and of some others."""
+    halves = (entries >> 32).astype(np.uint32)
+    ordered, sieve = np.sort(halves), np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[ordered[1:][ordered[1:] == ordered[:-1]] >> (32 - _SIEVE_BITS)] = True
+    return np.flatnonzero(sieve[halves >> (32 - _SIEVE_BITS)])
 
 
 def _gather(dealt: DataFrame, min_similarity: float) -> DataFrame:
@@ -190,10 +195,12 @@ def _gather(dealt: DataFrame, min_similarity: float) -> DataFrame:
         if not share:
             return
         entries = np.concatenate([packs.data.view(np.uint64) for packs, _ in share])
-        bases = np.concatenate([np.repeat(base, packs.sizes // 8) for packs, base in share])
+        ends = np.cumsum(np.concatenate([packs.sizes // 8 for packs, _ in share]))
+        bases = np.concatenate([base for _, base in share])
         del share
-        order = _not_alone(entries)
-        order = order[np.argsort(entries[order])]
+        places = _not_alone(entries)
+        entries, bases = entries[places], bases[np.searchsorted(ends, places, "right")]
+        order = np.argsort(entries)
         graded = entries[order] >> _NODE_BITS
         follows = (np.diff(graded >> _GRADE_BITS) == 0) & (np.diff(graded) <= widest_gap)
         follows = np.r_[False, follows, False]
@@ -204,7 +211,8 @@ def _gather(dealt: DataFrame, min_similarity: float) -> DataFrame:
         starts = np.flatnonzero(~follows[shared])
         sizes = np.diff(starts, append=len(nodes))
         names = np.add.reduceat(scramble(nodes.view(np.uint64)), starts).view(np.int64)
-        leaders = np.repeat(np.minimum.reduceat(nodes, starts), sizes)
-        yield [column[nodes != leaders] for column in (np.repeat(names, sizes), leaders, nodes)]
+        leaders = np.minimum.reduceat(nodes, starts)
+        names, leaders, crowded = (np.repeat(each, sizes) for each in (names, leaders, sizes > 2))
+        yield [column[nodes != leaders] for column in (names, leaders, nodes, crowded)]
 
-    return map_batches(dealt, gather, "bucket bigint, leader bigint, node bigint")
+    return map_batches(dealt, gather, "bucket bigint, leader bigint, node bigint, crowded boolean")

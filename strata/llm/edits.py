@@ -4,10 +4,16 @@ from collections.abc import Iterator
 from itertools import accumulate, compress, count
 from operator import ne
 
+import numpy as np
+
 # The length of the passages that are looked up in the other text, and the step between them.
 _FINE_ANCHORS, _COARSE_ANCHORS = (8, 8), (24, 256)
 _FINE_UP_TO = 4096
 _LEAST_REACH = 32
+# Unrelated texts have about half of their letters in common, so they are told apart this soon.
+_PROBED_PER_EDIT = 2.25
+# Setting bits one by one takes time by the square of the length.
+_BY_LETTER_UP_TO = 1024
 
 
 def are_similar(a: str, b: str, min_similarity: float) -> bool:
@@ -21,19 +27,28 @@ def are_similar(a: str, b: str, min_similarity: float) -> bool:
         return False
     is_short = longer <= _FINE_UP_TO
     gaps = list(_gaps(a, b, *(_FINE_ANCHORS if is_short else _COARSE_ANCHORS)))
-    excess = sum(max(map(len, gap)) for gap in gaps) - allowed
+    widths = [max(map(len, gap)) for gap in gaps]
+    excess = sum(widths) - allowed
     if excess <= 0:
         return True
     # Narrow gaps mostly fit once they are edited well, and wide ones mostly do not.
-    is_doubtful = is_short and excess > allowed
+    is_doubtful = (sum(widths) if is_short else max(widths)) > 2 * allowed
     if not is_doubtful and _saves(gaps, excess):
         return True
     a, b = _trimmed(a, b)
-    if is_short and max(len(a), len(b)) - _common_letters(a, b) > allowed:
+    if not is_short and _begin_apart(a, b, allowed):
+        return False
+    if max(len(a), len(b)) - _common_letters(a, b) > allowed:
         return False
     return (is_doubtful and _saves(gaps, excess)) or edit_distance(a, b) <= allowed
 
 
+def _begin_apart(a: str, b: str, edits: float) -> bool:
+    """Whether the beginnings alone show that the texts are more than that many edits apart."""
+    size = min(int(_PROBED_PER_EDIT * edits), len(a), len(b))
+    return size - _common_letters(a[:size], b[:size]) > edits
+
+
 def _saves(gaps: list[tuple[str, str]], edits: float) -> bool:
     """Whether editing the gaps takes that many fewer edits than replacing them whole."""
     savings = (max(map(len, gap)) - edit_distance(*gap) for gap in gaps)
@@ -64,6 +79,12 @@ def _gaps(a: str, b: str, length: int, step: int) -> Iterator[tuple[str, str]]:
 
 def _places(text: str) -> dict[str, int]:
     """Per letter, a number whose bits tell where it stands."""
+    if len(text) > _BY_LETTER_UP_TO:
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        return {
+            letter: int.from_bytes(np.packbits(codes == ord(letter), bitorder="little"), "little")
+            for letter in set(text)
+        }
     places: dict[str, int] = {}
     for at, letter in enumerate(text):
         places[letter] = places.get(letter, 0) | 1 << at

@@ -11,6 +11,9 @@ WHITESPACE = b" \t\n\v\f\r"
 # LOW_BYTES[n] keeps the first n bytes of a little-endian 64-bit number.
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+# So many stay in the processor's cache while they are hashed.
+_GRAMS_AT_ONCE = 1 << 14
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of the given sizes begin, and where the last one ends."""
@@ -29,11 +32,17 @@ def sum_within(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit numbers over all bits, one to one (the finaliser of SplitMix64)."""
+    values = _spread_upwards(values)
+    values ^= values >> 31
+    return values
+
+
+def _spread_upwards(values: np.ndarray) -> np.ndarray:
+    """As much of ``scramble`` as settles the upper 31 bits."""
     values = values + np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> shift
         values *= np.uint64(factor)
-    values ^= values >> 31
     return values
 
 
@@ -114,6 +123,15 @@ class Texts:
             grams[self.offsets[1:][self.sizes >= left] - left] &= LOW_BYTES[left]
         return grams
 
+    def gram_hashes(self, width: int) -> np.ndarray:
+        """An odd 32-bit hash of each of the ``grams``."""
+        grams, hashes = self.grams(width), np.empty(len(self.raw), np.uint32)
+        for start in range(0, len(grams), _GRAMS_AT_ONCE):
+            some = slice(start, start + _GRAMS_AT_ONCE)
+            hashes[some] = _spread_upwards(grams[some]) >> 32
+        hashes |= 1
+        return hashes
+
     def heads(self) -> np.ndarray:
         """The first eight bytes of each text as a number."""
         return self._octets()[self.offsets[:-1]] & LOW_BYTES[np.minimum(self.sizes, 8)]

@@ -297,3 +297,37 @@ def test_short_lines_are_screened_in_the_last_rows_of_a_batch_too():
     outlines = pa.record_batch({"length": [5] * 5, "sketch": [b""] * 5, "text": texts})
     a, b = Screen(outlines[2:], 0.8).likely(np.array([0, 0, 1]), np.array([1, 2, 2]))
     assert list(zip(a, b)) == [(0, 1)]
+
+
+def test_unrelated_long_lines_need_no_full_edit_distance(monkeypatch):
+    monkeypatch.delattr("strata.llm.edits.edit_distance")
+    one, other = prose(1, 5000)[:9000], prose(2, 5000)[:9000]
+    assert not are_similar(one, other, 0.8)
+    assert not are_similar(f"a{one}", f"b{one[:3000]}{other[3000:]}", 0.8)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_bounds_never_change_a_verdict_on_long_lines(seed):
+    # The line, its shifted beginning and its typos are made up for the test.
+    draw = random.Random(seed)
+    line, shift = "".join(draw.choices("abcdeé語😀", k=5000)), draw.randrange(400)
+    edited = "#" * shift + "".join("#" if at % 7 == 3 else c for at, c in enumerate(line))
+    edits = edited.count("#")
+    for a, b in (line, edited), (edited, line):
+        assert edit_distance(a, b) == edits
+        assert are_similar(a, b, 1 - edits / len(edited))
+        assert not are_similar(a, b, 1 - (edits - 1) / len(edited))
+
+
+def test_buckets_tell_whether_they_are_crowded_without_being_counted(spark):
+    nodes = [0, 65_535, 65_536, 1 << 33, (1 << 33) + 1, 1 << 40]
+    lines = [prose(1, 60)] * 3 + [prose(2, 60)] * 2 + ["short"]
+    texts = local_frame(spark, zip(nodes, lines), "node bigint, text string").coalesce(1)
+    with workspace(spark) as space:
+        members = rows(shared_buckets(texts, 0.8, space, rows=6).drop("bucket"))
+    assert members == [(0, 65_535, True), (0, 65_536, True), (1 << 33, (1 << 33) + 1, False)]
+
+
+def test_a_corpus_may_have_only_lines_too_short_for_bands(spark):
+    found = find_repeated_lines(documents(spark, ["Hello\nHome", "Hallo\nBack"]))
+    assert rows(found) == [(0, 2, [], "Hello\nHome"), (1, 2, [0], "Back")]
